@@ -1,0 +1,248 @@
+"""The command line: one subcommand per job. Locations may be on any Hadoop file system."""
+
+import argparse
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.domain import PUBLISHED_STATUSES, STORED_STATUSES
+from skyledger.jobs import exports, maintenance, publish, refresh
+from skyledger.jobs.end_to_end import forecasts_to_reports
+from skyledger.jobs.load import load_messages
+from skyledger.jobs.quarantine import recover_statuses
+from skyledger.periods import local_date
+from skyledger.plans.catalog import QUERIES
+from skyledger.schemas import REPORT_TABLES, STORE_TABLES
+from skyledger.session import build_session
+from skyledger.sources.database import Database
+from skyledger.sources.forecast_service import HttpTransport
+from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.text_files import read_location_lists
+from skyledger.sources.topics import open_topic
+from skyledger.sources.warehouse import Warehouse
+from skyledger.sql_functions import register_sql_functions
+from skyledger.streaming import alerts, sessions, views
+from skyledger.streaming.bridge import start_bridge
+from skyledger.streaming.ingest import start_ingest
+
+Arguments = argparse.Namespace
+
+LIVE_TABLES = {
+    "hourly-summary": views.start_hourly_summary,
+    "sliding-wind": views.start_sliding_wind,
+    "latest-conditions": views.start_latest_conditions,
+    "distinct-readings": views.start_distinct_readings,
+    "sessions": sessions.start_sessions,
+    "late-readings": alerts.start_late_readings,
+    "monthly-records": alerts.start_monthly_records,
+}
+
+TOPIC = "a folder, or kafka://<servers>/<topic>"
+
+# Options that have no default are required by the commands that take them.
+OPTIONS = {
+    "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "statement": {"help": "a Spark SQL statement"},
+    "kind": {"choices": sorted(LIVE_TABLES)},
+    "--tables": {"help": "folder with one <table>.parquet per exported table"},
+    "--warehouse": {"help": "root folder of the writable tables"},
+    "--locations": {"nargs": "+", "help": "Latin-1 CSV lists with city, lat and lng"},
+    "--responses": {"help": "Parquet folder of recorded service calls"},
+    "--endpoint": {"help": "URL of the forecast service's position query"},
+    "--log": {"help": "folder of the CSV failure log"},
+    "--source": {"help": f"topic to read: {TOPIC}"},
+    "--target": {"help": f"topic to write: {TOPIC}"},
+    "--dead-letters": {"help": f"topic for dropped payloads: {TOPIC}"},
+    "--state": {"help": "folder in which the stream saves its position"},
+    "--output": {"help": "folder to write to"},
+    "--where": {"help": "SQL condition on the rows to delete"},
+    "--load-name": {"help": "names these messages; repeating a load adds nothing"},
+    "--save": {"default": None, "help": "write the result to this folder instead of showing it"},
+    "--interval": {"default": None, "help": "such as '1 minute'; if absent, catch up and stop"},
+    "--clock": {"default": None, "type": datetime.fromisoformat, "help": "UTC time; default now"},
+    "--day": {"default": None, "type": date.fromisoformat, "help": "local date; default today"},
+    "--statuses": {"default": None, "nargs": "+", "help": "the statuses to accept"},
+    "--history": {"default": None, "help": "warehouse whose readings monthly-records starts from"},
+    "--with-reports": {"default": False, "action": "store_true", "help": "also repair reports"},
+}
+
+
+def _now(args: Arguments) -> datetime:
+    return getattr(args, "clock", None) or datetime.now(timezone.utc)
+
+
+def _present(result: DataFrame, args: Arguments) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=False)
+
+
+def _poll(spark: SparkSession, args: Arguments) -> None:
+    """Fetch this hour's forecast for every location, with the key in FORECAST_API_KEY."""
+    transport = HttpTransport(args.endpoint, os.environ.get("FORECAST_API_KEY"))
+    lines = read_location_lists(spark, args.locations)
+    publish.poll_service(lines, _now(args), transport, args.responses, args.log)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Turn recorded responses into reading messages."""
+    topic = open_topic(spark, args.target)
+    publish.publish_forecasts(spark, args.locations, args.responses, topic, args.log)
+
+
+def _bridge(spark: SparkSession, args: Arguments) -> None:
+    """Relay the UTF-8 JSON payloads of one topic to another."""
+    payloads = open_topic(spark, args.source).read_stream()
+    target, dropped = open_topic(spark, args.target), open_topic(spark, args.dead_letters)
+    for side in start_bridge(payloads, target, dropped, args.state, args.interval):
+        side.awaitTermination()
+
+
+def _import(spark: SparkSession, args: Arguments) -> None:
+    """Start a warehouse from exported store and report tables."""
+    snapshot = Snapshot(spark, args.tables)
+    Warehouse(spark, args.warehouse).import_tables(snapshot, STORE_TABLES + REPORT_TABLES)
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Stream a topic into the store."""
+    start_ingest(
+        open_topic(spark, args.source).read_stream(),
+        Warehouse(spark, args.warehouse),
+        args.state,
+        args.interval,
+        args.with_reports,
+        args.statuses or STORED_STATUSES,
+    ).awaitTermination()
+
+
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Load a whole topic into the store at once."""
+    warehouse, messages = Warehouse(spark, args.warehouse), open_topic(spark, args.source).read()
+    load_messages(warehouse, messages, args.load_name, args.statuses or STORED_STATUSES)
+
+
+def _chain(spark: SparkSession, args: Arguments) -> None:
+    """Run publisher, ingest and reports one after the other."""
+    forecasts_to_reports(spark, args.locations, args.responses, args.output)
+
+
+def _keep(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live table up to date from a topic."""
+    options = {}
+    if args.history and args.kind == "monthly-records":
+        options["history"] = Warehouse(spark, args.history)
+    messages = open_topic(spark, args.source).read_stream()
+    start = LIVE_TABLES[args.kind]
+    start(messages, args.output, args.state, args.interval, **options).awaitTermination()
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Upsert today's daily reports and this month's means and extremes."""
+    warehouse = Warehouse(spark, args.warehouse)
+    refresh.refresh_current_reports(warehouse, warehouse, _now(args))
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Recompute the reports of the whole history."""
+    warehouse = Warehouse(spark, args.warehouse)
+    refresh.backfill_reports(warehouse, warehouse)
+
+
+def _refresh_database(spark: SparkSession, args: Arguments) -> None:
+    """Recompute this month's reports in the database at the JDBC URL in DATABASE_URL."""
+    refresh.refresh_database_reports(Database(spark, os.environ["DATABASE_URL"]), _now(args))
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write the web page's JSON: cities, panels and monthly reports."""
+    warehouse, day = Warehouse(spark, args.warehouse), args.day or local_date(_now(args))
+    exports.export_city_list(warehouse, f"{args.output}/cities")
+    exports.export_city_panels(warehouse, day, f"{args.output}/panels")
+    exports.export_monthly_reports(warehouse, f"{args.output}/monthly_reports")
+
+
+def _recover(spark: SparkSession, args: Arguments) -> None:
+    """Win back quarantined readings under a wider status list."""
+    recover_statuses(Warehouse(spark, args.warehouse), args.statuses or PUBLISHED_STATUSES)
+
+
+def _delete_cities(spark: SparkSession, args: Arguments) -> None:
+    """Delete cities with their links and report rows."""
+    maintenance.delete_cities(Warehouse(spark, args.warehouse), F.expr(args.where))
+
+
+def _delete_facts(spark: SparkSession, args: Arguments) -> None:
+    """Delete facts with their links."""
+    maintenance.delete_facts(Warehouse(spark, args.warehouse), F.expr(args.where))
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """List dangling ids and repeated keys."""
+    maintenance.audit(Warehouse(spark, args.warehouse), args.output)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge small files."""
+    Warehouse(spark, args.warehouse).compact()
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a statement that may call the stored table functions."""
+    register_sql_functions(Warehouse(spark, args.warehouse))
+    _present(spark.sql(args.statement), args)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query."""
+    _present(QUERIES[args.name](spark, args.tables), args)
+
+
+COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
+    "poll": (_poll, "--locations --endpoint --responses --log --clock"),
+    "publish": (_publish, "--locations --responses --target --log"),
+    "bridge": (_bridge, "--source --target --dead-letters --state --interval"),
+    "import": (_import, "--tables --warehouse"),
+    "ingest": (_ingest, "--source --warehouse --state --interval --with-reports --statuses"),
+    "load": (_load, "--source --warehouse --load-name --statuses"),
+    "chain": (_chain, "--locations --responses --output"),
+    "keep": (_keep, "kind --source --output --state --interval --history"),
+    "refresh": (_refresh, "--warehouse --clock"),
+    "backfill": (_backfill, "--warehouse"),
+    "refresh-database": (_refresh_database, "--clock"),
+    "export": (_export, "--warehouse --output --day"),
+    "recover": (_recover, "--warehouse --statuses"),
+    "delete-cities": (_delete_cities, "--warehouse --where"),
+    "delete-facts": (_delete_facts, "--warehouse --where"),
+    "audit": (_audit, "--warehouse --output"),
+    "compact": (_compact, "--warehouse"),
+    "sql": (_sql, "statement --warehouse --save"),
+    "query": (_query, "name --tables --save"),
+}
+
+
+def parse_arguments(words: Sequence[str] | None = None) -> Arguments:
+    """Parse a command line. The result's `run(spark, arguments)` carries the command out."""
+    parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (run, options) in COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for option in options.split():
+            settings = OPTIONS[option]
+            if option.startswith("--"):
+                settings = {**settings, "required": "default" not in settings}
+            command.add_argument(option, **settings)
+    return parser.parse_args(words)
+
+
+def main() -> None:
+    arguments = parse_arguments()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
+    arguments.run(build_session(), arguments)
