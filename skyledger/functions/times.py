@@ -76,9 +76,9 @@ def format_iso_time(time: Column) -> Column:
     return F.when(text.contains("."), F.rpad(text, width, "0")).otherwise(text)
 
 
-def hour_label(time: Column) -> Column:
-    """The hour of the day as `HH:00:00`."""
-    return F.concat(F.lpad(F.hour(time).cast("string"), 2, "0"), F.lit(":00:00"))
+def hour_label(hour: Column) -> Column:
+    """An hour of the day, 0 to 23, as `HH:00:00`."""
+    return F.get(F.lit([f"{number:02}:00:00" for number in range(24)]), hour)
 
 
 def add_hours(time: Column, hours: Column | int) -> Column:

@@ -12,14 +12,13 @@ from skyledger.operators.forecasts import (
     judge_responses,
     message_fields,
 )
-from skyledger.operators.joins import spread
 from skyledger.operators.locations import plan_requests, unusable_locations, usable_locations
 from skyledger.operators.logs import event_counts, unreadable_lines
 from skyledger.operators.messages import encode_messages, judge_messages, rejection_log
 from skyledger.operators.numbering import Positions, with_ids
 from skyledger.schemas import TABLES
 from skyledger.session import cached, run_together
-from skyledger.sources.folders import child_names, materialize
+from skyledger.sources.folders import child_names, materialize, read_for_parsing
 from skyledger.sources.forecast_service import RetryPolicy, Transport, call_service
 from skyledger.sources.text_files import (
     read_csv,
@@ -83,8 +82,8 @@ def poll_service(
         last_id = read_responses(spark, responses).agg(F.zeroifnull(highest)).first()[0]
 
     # A fetch takes the id of its first call, and leaves room for the ids of its retries.
-    fetch_id = last_id + 1 + F.col("id") * (policy.retries + 1)
-    fetches = with_ids(requests, "location_id", Positions(*span), 0).withColumn("fetch_id", fetch_id)
+    numbered = with_ids(requests, "location_id", Positions(*span), 0)
+    fetches = numbered.withColumn("fetch_id", last_id + 1 + F.col("id") * (policy.retries + 1))
     calls = materialize(call_service(fetches, transport, policy, connections)).select(
         (F.col("fetch_id") + F.col("attempt") - 1).alias("response_id"), "*"
     )
@@ -103,7 +102,8 @@ def publish_forecasts(
 ) -> None:
     """Send one message per good response of a usable location, and log the fetches that failed."""
     locations = usable_locations(read_location_lists(spark, location_lists))
-    with cached(judge_responses(spread(read_responses(spark, responses), "response_id"))) as judged:
+    calls = read_for_parsing(spark, responses, TABLES["forecast_responses"])
+    with cached(judge_responses(calls)) as judged:
         fields = message_fields(judged, locations)
         envelopes = encode_messages(fields, "response_id", "fetched_at", publisher_id)
         run_together(

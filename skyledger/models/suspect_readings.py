@@ -91,7 +91,8 @@ def _status_surprises(described: DataFrame, cities: DataFrame) -> DataFrame:
     with_status = known_cities(described.where(F.col("weather_status").isNotNull()), cities)
     commonest = F.max("count").over(Window.partitionBy(CONDITIONS))
     surprise = F.log(commonest / F.col("count")).alias("status_surprise")
-    return with_status.groupBy(*CONDITIONS, "status").count().select(*CONDITIONS, "status", surprise)
+    counts = with_status.groupBy(*CONDITIONS, "status").count()
+    return counts.select(*CONDITIONS, "status", surprise)
 
 
 def score_readings(

@@ -66,7 +66,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = (), seed: int
     such as one per day. No value may be null.
     """
     scope = list(scope)
-    node = [*scope, "node"]
+    node, parent = [*scope, "node"], [*scope, "parent"]
     ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")}
     edges = edges.select(*scope, "source", "target")
     members = materialize(
@@ -86,5 +86,5 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = (), seed: int
     to_roots = lookup(from_nodes, parents.toDF(*scope, "root", "target"), [*scope, "root"])
     bridges = to_roots.where(F.col("source") != F.col("target")).select(*scope, "source", "target")
     merged = connected_components(bridges.distinct(), scope, seed + 1)
-    labelled = lookup(parents, merged.withColumnRenamed("node", "parent"), [*scope, "parent"], "left")
+    labelled = lookup(parents, merged.toDF(*parent, "component"), parent, "left")
     return labelled.select(*node, F.coalesce("component", "parent").alias("component"))

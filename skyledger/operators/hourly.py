@@ -14,10 +14,9 @@ from skyledger.operators.readings import for_city, on_days
 
 
 def label_hours(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """Add `city_name`, `recorded_date` and `recorded_hour` (`HH:00:00`) to every reading."""
-    time = F.col("recorded_at")
-    labels = {"recorded_date": F.to_date(time), "recorded_hour": hour_label(time)}
-    return with_city_name(readings, cities).withColumns(labels)
+    """Add `city_name` and `recorded_hour` (`HH:00:00`) to every reading."""
+    label = hour_label(F.hour("recorded_at"))
+    return with_city_name(readings, cities).withColumn("recorded_hour", label)
 
 
 def hourly_readings(
@@ -41,23 +40,26 @@ def hourly_readings(
 
 def hourly_summary(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Mean temperature, mean wind and the most frequent status per city and UTC hour."""
-    time = F.col("recorded_at")
-    per_status = readings.groupBy(
-        "city_id",
-        F.to_date(time).alias("recorded_date"),
-        hour_label(time).alias("recorded_hour"),
-        "weather_status",
-    ).agg(
+    hour = F.hour("recorded_at").alias("hour")
+    per_status = readings.groupBy("city_id", "recorded_date", hour, "weather_status").agg(
         F.count("*").alias("readings"),
         *mean_parts(F.col("temperature_celsius"), "temp"),
         *mean_parts(F.col("wind_speed_ms"), "wind"),
     )
-    hours = per_status.groupBy("city_id", "recorded_date", "recorded_hour").agg(
+    hours = per_status.groupBy("city_id", "recorded_date", "hour").agg(
         mean_of_parts("temp").alias("avg_temp"),
         mean_of_parts("wind").alias("avg_wind"),
         dominant_status(F.col("weather_status"), F.col("readings")).alias("dominant_status"),
     )
-    return with_city_name(hours, cities).select("city_id", "city_name", *hours.columns[1:])
+    return with_city_name(hours, cities).select(
+        "city_id",
+        "city_name",
+        "recorded_date",
+        hour_label(F.col("hour")).alias("recorded_hour"),
+        "avg_temp",
+        "avg_wind",
+        "dominant_status",
+    )
 
 
 def with_real_temperature(readings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Join and partitioning helpers that keep one busy key from stalling a job."""
+"""Joins that keep one busy key from stalling a job."""
 
 from collections.abc import Sequence
 
@@ -28,12 +28,3 @@ def with_city_name(rows: DataFrame, cities: DataFrame, name: str = "city_name")
     """Add the name of each row's city; rows of unknown cities drop out."""
     names = cities.select(F.col("id").alias("city_id"), F.col("name").alias(name))
     return rows.join(names, "city_id")
-
-
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly parsing.
-
-    A large input already has enough splits and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if scan.rdd.getNumPartitions() < cores else scan

@@ -3,14 +3,14 @@
 When the clocks go back, the repeated hour merges. When they go forward, the skipped hour is empty.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.domain import LOCAL_ZONE
-from skyledger.functions.numbers import exact_mean, mean_of_parts, mean_parts
+from skyledger.functions.numbers import exact_mean, mean_of_parts, mean_parts, measure_ratio
 from skyledger.functions.times import hour_number, hours_in_local_day, local_time
 from skyledger.operators.hourly import with_real_temperature
 from skyledger.operators.joins import known_cities, with_city_name
@@ -19,11 +19,12 @@ from skyledger.periods import utc_days_of
 from skyledger.schemas import MEASURE
 
 HOURS = range(24)
+MOMENT_PARTS = ("temp_total", "temp_count")
 
 
-def hour_slots(hour: Column, aggregate: Callable[[Column], Column]) -> Column:
-    """Aggregate: an array of 24 slots. `aggregate` is given the test for its slot's rows."""
-    return F.array(*(aggregate(hour == slot) for slot in HOURS))
+def hour_slots(hour: Column, value: Column) -> Column:
+    """Aggregate over at most one row per hour: the 24 values as an array, null where absent."""
+    return F.array(*(F.max(F.when(hour == slot, value)) for slot in HOURS))
 
 
 def empty_curve() -> Column:
@@ -31,11 +32,17 @@ def empty_curve() -> Column:
     return F.array_repeat(F.lit(None).cast(MEASURE), len(HOURS))
 
 
-def moment_means(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """`avg_temp` per `city_id` and exact `local_time`; null if there is no temperature."""
+def moment_totals(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """`temp_total` and `temp_count` per `city_id` and exact `local_time`."""
     moment = local_time(F.col("recorded_at"), zone).alias("local_time")
-    mean = exact_mean(F.col("temperature_celsius")).alias("avg_temp")
-    return readings.groupBy("city_id", moment).agg(mean)
+    totals = mean_parts(F.col("temperature_celsius"), "temp")
+    return readings.groupBy("city_id", moment).agg(*totals)
+
+
+def moments_of_day(readings: DataFrame, day: date, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The `moment_totals` of one local day. Only the UTC days that it overlaps are read."""
+    nearby = on_days(readings, utc_days_of(day, zone))
+    return moment_totals(nearby, zone).where(F.to_date("local_time") == day)
 
 
 def local_time_means(
@@ -45,35 +52,35 @@ def local_time_means(
     city_id: int | None = None,
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """The moment means of one local day, for one city or all, in order of time."""
-    nearby = for_city(on_days(readings, utc_days_of(day, zone)), city_id)
-    means = moment_means(nearby, zone).where(F.to_date("local_time") == day)
+    """The mean temperature at each exact time of one local day, for one city or all, in order."""
+    moments = moments_of_day(for_city(readings, city_id), day, zone)
+    mean = measure_ratio(F.col("temp_total"), F.col("temp_count"))
     return (
-        with_city_name(means, cities)
-        .select("city_id", "city_name", "local_time", "avg_temp")
+        with_city_name(moments, cities)
+        .select("city_id", "city_name", "local_time", mean.alias("avg_temp"))
         .orderBy("local_time", "city_id")
     )
 
 
-def _drawn_temperature() -> Column:
-    """A moment with readings but no temperature is drawn at zero."""
-    return F.coalesce("avg_temp", F.lit(0).cast(MEASURE))
+def _curves(moments: DataFrame, keys: Sequence[str], whole_hour: bool = False) -> DataFrame:
+    time = F.col("local_time")
+    parts = (F.sum(name) if whole_hour else F.max_by(name, time) for name in MOMENT_PARTS)
+    drawn = F.coalesce(measure_ratio(*parts), F.lit(0).cast(MEASURE))
+    return (
+        moments.groupBy(*keys, F.to_date(time).alias("local_date"), F.hour(time).alias("hour"))
+        .agg(drawn.alias("drawn"))
+        .groupBy(*keys, "local_date")
+        .agg(hour_slots(F.col("hour"), F.col("drawn")).alias("curve"))
+    )
 
 
-def city_curves(moments: DataFrame, cities: DataFrame) -> DataFrame:
-    """The chart `curve` per `city_id` and `local_date`, from `moment_means`.
+def city_curves(moments: DataFrame, cities: DataFrame, whole_hour: bool = False) -> DataFrame:
+    """The chart `curve` per `city_id` and `local_date`, from `moment_totals`.
 
-    A slot holds the mean at the latest moment of its hour, not the mean of the hour, and is null
-    for an hour without readings.
+    A slot holds the mean at the latest moment of its hour or, with `whole_hour`, the mean of the
+    hour. It is zero if those readings have no temperature, and null if there are no readings.
     """
-    time = F.col("local_time")
-    curve = hour_slots(F.col("hour"), lambda here: F.max_by("avg_temp", F.when(here, time)))
-    curves = (
-        moments.withColumns({"hour": F.hour(time), "avg_temp": _drawn_temperature()})
-        .groupBy("city_id", F.to_date(time).alias("local_date"))
-        .agg(curve.alias("curve"))
-    )
-    return known_cities(curves, cities)
+    return known_cities(_curves(moments, ["city_id"], whole_hour), cities)
 
 
 def any_city_curves(moments: DataFrame, cities: DataFrame) -> DataFrame:
@@ -81,22 +88,17 @@ def any_city_curves(moments: DataFrame, cities: DataFrame) -> DataFrame:
 
     Each slot comes from the city that reported last in that hour; ties go to the lowest id.
     """
-    time = F.col("local_time")
-    last_word = F.max_by(_drawn_temperature(), F.struct(time, F.bitwise_not("city_id")))
-    curve = hour_slots(F.col("hour"), lambda here: F.max(F.when(here, F.col("avg_temp"))))
-    return (
-        known_cities(moments, cities)
-        .groupBy(F.to_date(time).alias("local_date"), F.hour(time).alias("hour"))
-        .agg(last_word.alias("avg_temp"))
-        .groupBy("local_date")
-        .agg(curve.alias("curve"))
-    )
+    of_lowest_id = (F.min_by(name, "city_id").alias(name) for name in MOMENT_PARTS)
+    return _curves(known_cities(moments, cities).groupBy("local_time").agg(*of_lowest_id), [])
 
 
-def day_curves(readings: DataFrame, cities: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def day_curves(
+    readings: DataFrame, cities: DataFrame, zone: str = LOCAL_ZONE, whole_hour: bool = False
+) -> DataFrame:
     """The curve of every city and local day with a reading, as 24 rows."""
+    curves = city_curves(moment_totals(readings, zone), cities, whole_hour)
     slots = F.posexplode("curve").alias("recorded_hour", "avg_temp")
-    return city_curves(moment_means(readings, zone), cities).select("city_id", "local_date", slots)
+    return curves.select("city_id", "local_date", slots)
 
 
 def local_day_stats(readings: DataFrame, cities: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -137,12 +137,10 @@ def neighbour_outliers(
     Hourly means travel to the neighbours as one array per day, which shuffles far fewer rows.
     """
     hour = F.col("hour_start")
-    slots = hour_slots(F.col("hour"), lambda here: F.max(F.when(here, F.col("avg_temp"))))
     days = (
         hourly_temperatures(readings, cities)
-        .withColumn("hour", F.hour(hour))
         .groupBy("city_id", F.to_date(hour).alias("day"))
-        .agg(slots.alias("own"))
+        .agg(hour_slots(F.hour(hour), F.col("avg_temp")).alias("own"))
     )
     pairs = days.join(nearest_cities(cities).select("city_id", "neighbour_id"), "city_id")
     same_hour = F.transform("around", lambda means: F.get(means, F.col("hour")))
@@ -167,7 +165,7 @@ def neighbour_outliers(
 
 
 def frost_regions(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """Per UTC day, the connected sets of neighbouring cities with frost, named by their lowest id."""
+    """Each UTC day's connected sets of neighbouring frost cities, named by their lowest id."""
     temperature = F.col("temperature_celsius")
     frost_days = (
         with_real_temperature(readings)

@@ -7,9 +7,10 @@ one row per key and block carries their result from each block into the next.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.session import shuffle_partitions
 from skyledger.sources.folders import materialize
 
 Running = tuple[Callable[[str], Column], Column]
@@ -24,6 +25,11 @@ def in_blocks(rows: DataFrame, order: Sequence[str], folder: str | None = None)
     return materialize(ranged.withColumn("block", F.spark_partition_id()), folder)
 
 
+def one_task_per_block(blocks: DataFrame) -> DataFrame:
+    """Shuffle for a window within blocks. Hashing could put several full blocks into one task."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), "block")
+
+
 def with_preceding(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
@@ -34,7 +40,7 @@ def with_preceding(
     """
     valued = blocks.withColumns({name: value for name, (_, value) in columns.items()})
 
-    def over_earlier(window) -> dict[str, Column]:
+    def over_earlier(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(earlier) for name, (combine, _) in columns.items()}
 
@@ -44,9 +50,9 @@ def with_preceding(
         .withColumns(over_earlier(Window.partitionBy(*keys).orderBy("block")))
         .withColumn("is_row", F.lit(False))
     )
+    rows = valued.withColumn("is_row", F.lit(True))
     return (
-        valued.withColumn("is_row", F.lit(True))
-        .unionByName(carried_in, allowMissingColumns=True)
+        one_task_per_block(rows.unionByName(carried_in, allowMissingColumns=True))
         .withColumns(over_earlier(Window.partitionBy(*keys, "block").orderBy("is_row", *order)))
         .where("is_row")
         .drop("is_row")

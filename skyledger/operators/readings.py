@@ -1,6 +1,6 @@
 """Readings: facts joined to the cities they were measured in.
 
-Operators take `readings`, as `link_facts` gives them, together with `cities`. Wherever they can,
+Operators take `readings`, as a `History` gives them, together with `cities`. Wherever they can,
 they aggregate first and join the city afterwards. That join then sees a few rows of the busiest
 city instead of all its readings, and it drops the readings of cities that no longer exist.
 """
@@ -16,11 +16,29 @@ from skyledger.operators.joins import known_cities
 from skyledger.schemas import FACT_COLUMNS
 
 
-def link_facts(links: DataFrame, facts: DataFrame, *extra: str) -> DataFrame:
-    """One row per link whose fact exists: `link_id`, `city_id`, `weather_data_id` and the fact."""
-    return links.select(F.col("id").alias("link_id"), "city_id", "weather_data_id").join(
-        facts.select(F.col("id").alias("weather_data_id"), *FACT_COLUMNS, *extra), "weather_data_id"
-    )
+def link_facts(links: DataFrame, facts: DataFrame, *shared: str) -> DataFrame:
+    """One row per link whose fact exists.
+
+    It has `link_id`, `city_id`, `weather_data_id` and the fact's columns. `shared` names columns
+    that a link copies from its fact; a filter on one of them then reaches both scans.
+    """
+    # Both sides grow with the history, and compress so well that Spark underrates their size.
+    facts = facts.withColumnRenamed("id", "weather_data_id").hint("merge")
+    return links.withColumnRenamed("id", "link_id").join(facts, ["weather_data_id", *shared])
+
+
+def link_undated(
+    links: DataFrame, facts: DataFrame, days: Collection[date] | None = None
+) -> DataFrame:
+    """`link_facts` with `recorded_date`, for some UTC days or all, where links carry no date.
+
+    Ids mostly follow time, so the id range of the days' facts rules out most links at the scan.
+    """
+    if days is not None:
+        facts = on_days(facts, days)
+        lowest, highest = (facts.agg(end("id")).scalar() for end in (F.min, F.max))
+        links = links.where(F.col("weather_data_id").between(lowest, highest))
+    return link_facts(links, facts).withColumn("recorded_date", F.to_date("recorded_at"))
 
 
 def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
@@ -53,7 +71,7 @@ def flat_history(readings: DataFrame, cities: DataFrame) -> DataFrame:
         F.col("temperature_celsius").cast("double"),
         F.col("wind_speed_ms").cast("double"),
         "weather_status",
-        F.to_date("recorded_at").alias("recorded_date"),
+        "recorded_date",
     )
 
 

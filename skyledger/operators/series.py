@@ -12,7 +12,8 @@ from skyledger.domain import STAND_IN_TEMPERATURE
 from skyledger.functions.numbers import hundredths, measure_ratio
 from skyledger.functions.times import add_hours, hour_number, minutes_between
 from skyledger.operators.joins import known_cities, lookup, with_city_name
-from skyledger.operators.ordered import in_blocks
+from skyledger.operators.ordered import in_blocks, one_task_per_block
+from skyledger.sources.folders import materialize
 
 
 def reading_gaps(readings: DataFrame, min_hours: int = 3) -> DataFrame:
@@ -133,18 +134,12 @@ def _pieces(readings: DataFrame, max_pause: timedelta) -> DataFrame:
     order = ["recorded_at", "weather_data_id", "link_id"]
     status, time = F.col("weather_status"), F.col("recorded_at")
     rows = readings.where(status.isNotNull()).select("city_id", *order, status, "wind_speed_ms")
-    in_block = Window.partitionBy("city_id", "block").orderBy(*order)
-    last = (F.lag(column).over(in_block) for column in (status, time))
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block = Window.partitionBy("city_id", "block")
+    last = (F.lag(column).over(block.orderBy(*order)) for column in (status, time))
+    so_far = block.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        in_blocks(rows, ["city_id", *order])
-        .withColumns(
-            {
-                "starts": _starts_episode(status, time, *last, max_pause),
-                "next_status": F.lead(status).over(in_block),
-                "place": F.row_number().over(in_block),
-            }
-        )
+        one_task_per_block(in_blocks(rows, ["city_id", *order]))
+        .withColumn("starts", _starts_episode(status, time, *last, max_pause))
         .withColumn("piece", F.sum("starts").over(so_far))
         .groupBy("city_id", "block", "piece", "weather_status")
         .agg(
@@ -152,8 +147,8 @@ def _pieces(readings: DataFrame, max_pause: timedelta) -> DataFrame:
             F.max(time).alias("ended_at"),
             F.count("*").alias("readings"),
             F.max("wind_speed_ms").alias("max_wind"),
-            F.max_by("next_status", "place").alias("next_status"),
         )
+        .withColumn("next_status", F.lead(status).over(block.orderBy("piece")))
     )
 
 
@@ -184,7 +179,7 @@ def status_episodes(
 
     They are found within equal-sized blocks and then joined across the seams between blocks.
     """
-    pieces = _pieces(readings, max_pause)
+    pieces = materialize(_pieces(readings, max_pause))
     seams = known_cities(_seams(pieces, max_pause), cities)
     episode = (F.col("offset") + F.col("piece")).alias("episode")
     return (

@@ -19,10 +19,15 @@ from skyledger.functions.times import (
     seconds_between,
 )
 from skyledger.operators.joins import known_cities, lookup
-from skyledger.operators.local_days import any_city_curves, city_curves, empty_curve, moment_means
+from skyledger.operators.local_days import (
+    any_city_curves,
+    city_curves,
+    empty_curve,
+    moment_totals,
+    moments_of_day,
+)
 from skyledger.operators.ordered import as_of_join
-from skyledger.operators.readings import latest_readings, on_days
-from skyledger.periods import utc_days_of
+from skyledger.operators.readings import latest_readings
 from skyledger.schemas import MEASURE
 
 # The routes of the web page that take arguments.
@@ -49,7 +54,7 @@ def answer_graph_requests(
         F.when(is_blank(city), 0).otherwise(integer_value(city)).alias("city_id"),
         (day.isNotNull() & (is_blank(city) | is_integer(city))).alias("valid"),
     )
-    moments = moment_means(readings, zone)
+    moments = moment_totals(readings, zone)
     of_one = city_curves(moments, cities).withColumn("any_city", F.lit(False))
     of_any = any_city_curves(moments, cities).withColumns(
         {"any_city": F.lit(True), "city_id": F.lit(0)}
@@ -139,8 +144,7 @@ def city_panels(
     readings: DataFrame, cities: DataFrame, day: date, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Every city's pop-up: labels for its newest reading, and the chart of one local day."""
-    moments = moment_means(on_days(readings, utc_days_of(day, zone)), zone)
-    curves = city_curves(moments.where(F.to_date("local_time") == day), cities)
+    curves = city_curves(moments_of_day(readings, day, zone), cities)
     labels = {
         "temperature_label": display_number(F.col("temperature_celsius")),
         "wind_label": F.concat(display_number(F.col("wind_speed_ms")), F.lit(" m/s")),

@@ -152,8 +152,10 @@ def upserted(stored: str, fresh: str, key: str) -> str:
     """A subquery with a table after an upsert, and each row's `action`."""
     return f"""(
     SELECT *, 'kept' AS action FROM {stored} ANTI JOIN {fresh} USING ({key})
-    UNION ALL BY NAME SELECT *, 'updated' AS action FROM {fresh} SEMI JOIN {stored} USING ({key})
-    UNION ALL BY NAME SELECT *, 'inserted' AS action FROM {fresh} ANTI JOIN {stored} USING ({key}))"""
+    UNION ALL BY NAME
+    SELECT *, 'updated' AS action FROM {fresh} SEMI JOIN {stored} USING ({key})
+    UNION ALL BY NAME
+    SELECT *, 'inserted' AS action FROM {fresh} ANTI JOIN {stored} USING ({key}))"""
 
 
 def report_listing(cities: str = "city") -> str:

@@ -81,7 +81,8 @@ STATUS_EPISODES_SQL = f"""WITH {sql.READINGS},
 marked AS (
     SELECT *, row_number() OVER in_order AS place,
            coalesce(weather_status <> lag(weather_status) OVER in_order
-                    OR recorded_at > lag(recorded_at) OVER in_order + INTERVAL 3 HOUR, true) AS opens
+                    OR recorded_at > lag(recorded_at) OVER in_order + INTERVAL 3 HOUR,
+                    true) AS opens
     FROM readings WHERE weather_status IS NOT NULL
     WINDOW in_order AS (PARTITION BY city_id ORDER BY recorded_at, weather_data_id, link_id)),
 numbered AS (

@@ -25,6 +25,22 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("skyledger").config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the deployment asks for in a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks keep all cores busy. A cluster may not have its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for several actions. Its lineage stays, so lost blocks are recomputed."""

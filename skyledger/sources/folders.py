@@ -7,6 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.session import is_local, parallelism
+
+# With less input per core than this, a scan has too few row groups to keep all cores busy.
+MIN_BYTES_PER_CORE = 16 * 1024 * 1024
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -34,6 +39,16 @@ def file_count_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def read_for_parsing(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Read Parquet rows that are costly to process and whose first column is unique.
+
+    A small input is dealt out over all cores. A large one has enough splits and is not shuffled.
+    """
+    rows, tasks = spark.read.schema(schema).parquet(location), parallelism(spark)
+    _, size = file_count_and_bytes(spark, location)
+    return rows.repartition(tasks, rows.columns[0]) if size < tasks * MIN_BYTES_PER_CORE else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 
@@ -43,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()

@@ -55,7 +55,7 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How long to wait for an answer, how often to try again, and the first pause, which doubles."""
+    """How often to try again, how long to wait for an answer, and a first pause that doubles."""
 
     retries: int = MAX_RETRIES
     timeout_seconds: float = 10.0

@@ -7,9 +7,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.joins import spread
-from skyledger.operators.readings import link_facts, on_days
+from skyledger.operators.readings import link_undated
 from skyledger.schemas import TABLES
+from skyledger.sources.folders import read_for_parsing
 from skyledger.sources.topics import FolderTopic
 
 
@@ -25,7 +25,7 @@ class History(Protocol):
         """The city table."""
 
     def readings(self, days: Collection[date] | None = None) -> DataFrame:
-        """Linked facts, as `link_facts` gives them, of the given UTC days or of all."""
+        """The rows of `link_facts` with their UTC `recorded_date`, of the given days or all."""
 
 
 @dataclass(frozen=True)
@@ -45,15 +45,11 @@ class Snapshot:
         return self.table("city")
 
     def readings(self, days: Collection[date] | None = None) -> DataFrame:
-        links, facts = self.table("weather"), self.table("weather_data")
-        if days is not None:
-            return link_facts(links, on_days(facts, days))
-        # Both sides grow with the history and compress so well that Spark underrates their size.
-        return link_facts(links, facts.hint("merge"))
+        return link_undated(self.table("weather"), self.table("weather_data"), days)
 
     def messages(self) -> DataFrame:
         """The archived topic, spread over all cores for parsing."""
-        return spread(self.table("weather_messages"), "seq")
+        return self._for_parsing("weather_messages")
 
     def message_stream(self) -> DataFrame:
         """The archived topic as a stream."""
@@ -61,4 +57,7 @@ class Snapshot:
 
     def responses(self) -> DataFrame:
         """The recorded service calls, spread over all cores for parsing."""
-        return spread(self.table("forecast_responses"), "response_id")
+        return self._for_parsing("forecast_responses")
+
+    def _for_parsing(self, name: str) -> DataFrame:
+        return read_for_parsing(self.spark, self.location(name), TABLES[name])

@@ -128,6 +128,9 @@ class ParquetTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, one per key, in place of stored rows with the same key. Safe to repeat."""
+        if not self.partitions():
+            self.replace(rows)
+            return
         with cached(self._conform(rows)) as new:
             if touched := self.partitions_of(new):
                 kept = self.read(touched).join(new, list(self.key), "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.readings import link_facts
 from skyledger.schemas import COORDINATE, ENVELOPE, FACT, REPORT_KEYS, TABLES
 from skyledger.session import run_together
-from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.snapshot import History
 from skyledger.sources.tables import ParquetTable, Partitioning
 
 ACCEPTED = (
@@ -68,22 +68,21 @@ class Warehouse:
         return self.city.read().drop("shard")
 
     def readings(self, days: Collection[date] | None = None) -> DataFrame:
-        return link_facts(self.weather.read(days), self.weather_data.read(days).hint("merge"))
+        links, facts = self.weather.read(days).drop("seq"), self.weather_data.read(days)
+        return link_facts(links, facts, "day").withColumnRenamed("day", "recorded_date")
 
     def loaded_readings(self) -> DataFrame:
-        """The linked facts that came from messages, with their `seq`."""
-        from_message = F.col("seq").isNotNull()
-        links = self.weather.read().where(from_message)
-        facts = self.weather_data.read().where(from_message)
-        return link_facts(links, facts.hint("merge"), "seq")
+        """The readings that came from messages. Imported rows are left out at both scans."""
+        loaded = link_facts(self.weather.read(), self.weather_data.read(), "day", "seq")
+        return loaded.withColumnRenamed("day", "recorded_date")
 
-    def import_tables(self, snapshot: Snapshot, names: Iterable[str]) -> None:
-        """Copy exported tables into a new warehouse, dangling rows included."""
+    def import_tables(self, source: History, names: Iterable[str]) -> None:
+        """Copy tables of a snapshot or database into a new warehouse, dangling rows included."""
 
         def copy(name: str) -> None:
-            rows = snapshot.table(name)
+            rows = source.table(name)
             if name == "weather":
-                days = snapshot.table("weather_data").select(
+                days = source.table("weather_data").select(
                     F.col("id").alias("weather_data_id"), F.to_date("recorded_at").alias("day")
                 )
                 rows = rows.join(days.hint("merge"), "weather_data_id", "left")

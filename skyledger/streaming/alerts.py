@@ -51,7 +51,8 @@ def _watch(
             blocks = in_blocks(rows, [*keys, "seq"], folder)
             running = {name: (extreme, F.col(name)) for name, extreme in extremes.items()}
             compared = with_preceding(blocks, keys, ["seq"], **running).dropna(subset=["seq"])
-            after = blocks.groupBy(*keys).agg(*(of(name).alias(name) for name, of in extremes.items()))
+            so_far = (extreme(name).alias(name) for name, extreme in extremes.items())
+            after = blocks.groupBy(*keys).agg(*so_far)
             run_together(
                 table.spark,
                 lambda: table.append_missing(alerts(compared)),

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.operators.messages import accepted, judge_messages
 from skyledger.schemas import FACT_COLUMNS
+from skyledger.session import parallelism
 from skyledger.sources.tables import ParquetTable, Partitioning
 
 
@@ -34,7 +35,7 @@ class Batch:
 
 def spread_stream(envelopes: DataFrame) -> DataFrame:
     """Deal envelopes out over all cores, so one large file or partition is not parsed by one."""
-    return envelopes.repartition(envelopes.sparkSession.sparkContext.defaultParallelism, "seq")
+    return envelopes.repartition(parallelism(envelopes.sparkSession), "seq")
 
 
 def accepted_readings(envelopes: DataFrame) -> DataFrame:
@@ -72,8 +73,8 @@ class Carried:
     """
 
     def __init__(self, spark: SparkSession, state: str, columns: str):
-        parity = Partitioning("parity", "int", "batch % 2")
-        self._table = ParquetTable(spark, f"{state}/carried", f"batch bigint, {columns}", (), parity)
+        path, parity = f"{state}/carried", Partitioning("parity", "int", "batch % 2")
+        self._table = ParquetTable(spark, path, f"batch bigint, {columns}", (), parity)
 
     def left_by(self, number: int) -> DataFrame:
         """What the batch of this number saved; empty if it saved nothing."""

@@ -133,8 +133,8 @@ def start_latest_conditions(
 
 def distinct_readings_table(spark: SparkSession, path: str) -> ParquetTable:
     """The table of `start_distinct_readings`."""
-    key = ("city", *FACT_COLUMNS)
-    return ParquetTable(spark, path, f"city string, {FACT}", key, Partitioning.by_day("recorded_at"))
+    columns, key = f"city string, {FACT}", ("city", *FACT_COLUMNS)
+    return ParquetTable(spark, path, columns, key, Partitioning.by_day("recorded_at"))
 
 
 def start_distinct_readings(
