@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from skyledger.jobs.publish import publish_forecasts
+from skyledger.sources.folders import child_names
 from skyledger.sources.topics import FolderTopic
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.ingest import start_ingest
+from skyledger.streaming.publisher import start_publisher
 
 
 def forecasts_to_reports(
@@ -16,10 +17,14 @@ def forecasts_to_reports(
     """Publish recorded responses, ingest the messages as a stream and bring the reports up to date.
 
     Everything is written under `root`: `topic`, `failure_log`, `state` and `warehouse`. A later
-    run stores only the responses that are new by then.
+    run reads only the responses that are new by then.
     """
     topic, warehouse = FolderTopic(spark, f"{root}/topic"), Warehouse(spark, f"{root}/warehouse")
-    publish_forecasts(spark, location_lists, responses, topic, f"{root}/failure_log")
-    ingest = start_ingest(topic.read_stream(), warehouse, f"{root}/state", with_reports=True)
-    ingest.awaitTermination()
+    start_publisher(
+        spark, location_lists, responses, topic, f"{root}/failure_log", f"{root}/state/publisher"
+    ).awaitTermination()
+    if child_names(spark, topic.location):
+        start_ingest(
+            topic.read_stream(), warehouse, f"{root}/state/ingest", with_reports=True
+        ).awaitTermination()
     return warehouse

@@ -134,8 +134,7 @@ def register_cities(
 ) -> int:
     """Add the unseen names among `first_sightings`, without any readings; return how many."""
     with cached(unseen_cities(sightings, warehouse.cities(), country)) as unseen:
-        span = unseen.agg(F.count("*"), F.min("position"), F.max("position")).first()
-        positions = Positions(*span)
+        positions = Positions.of(unseen, "position")
         if positions.count:
             first_id, _ = _reserve_ids(warehouse, f"cities-{uuid.uuid4()}", positions, 0)
             warehouse.city.append(with_ids(unseen, "position", positions, first_id))

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.jobs.logbook import append_failures
 from skyledger.operators.forecasts import (
     decide_fetches,
     fetch_failure_log,
@@ -13,25 +14,16 @@ from skyledger.operators.forecasts import (
     message_fields,
 )
 from skyledger.operators.locations import plan_requests, unusable_locations, usable_locations
-from skyledger.operators.logs import event_counts, unreadable_lines
-from skyledger.operators.messages import encode_messages, judge_messages, rejection_log
+from skyledger.operators.messages import encode_messages
 from skyledger.operators.numbering import Positions, with_ids
 from skyledger.schemas import TABLES
 from skyledger.session import cached, run_together
 from skyledger.sources.folders import child_names, materialize, read_for_parsing
 from skyledger.sources.forecast_service import RetryPolicy, Transport, call_service
-from skyledger.sources.text_files import (
-    read_csv,
-    read_location_lists,
-    write_csv,
-    write_location_list,
-)
+from skyledger.sources.text_files import read_location_lists, write_location_list
 from skyledger.sources.topics import Topic
 
-
-def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Recorded service calls."""
-    return spark.read.schema(TABLES["forecast_responses"]).parquet(path)
+RESPONSES = TABLES["forecast_responses"]
 
 
 def load_locations(spark: SparkSession, lists: Sequence[str], set_aside: str) -> DataFrame:
@@ -53,11 +45,18 @@ def keep_good_fetches(responses: DataFrame, bodies: str, failure_log: str) -> Da
     run_together(
         responses.sparkSession,
         lambda: decided.where(good).select(responses.columns).write.parquet(bodies, "append"),
-        lambda: write_csv(failures, failure_log, append=True),
+        lambda: append_failures(failures, failure_log),
     )
     return decided
 
 
+def _highest_call_id(spark: SparkSession, responses: str) -> int:
+    if not child_names(spark, responses):
+        return 0
+    calls = spark.read.schema(RESPONSES).parquet(responses)
+    return calls.agg(F.max(F.greatest("response_id", "fetch_id"))).first()[0] or 0
+
+
 def poll_service(
     lines: DataFrame,
     clock: datetime,
@@ -72,56 +71,40 @@ def poll_service(
     All calls are appended to `responses` under ids above those already there. Fetches that fail in
     the end are logged and stop nothing.
     """
-    spark = lines.sparkSession
     requests = materialize(plan_requests(lines, clock))
-    ids = F.col("location_id")
-    span = requests.agg(F.count("*"), F.zeroifnull(F.min(ids)), F.zeroifnull(F.max(ids))).first()
-    last_id = 0
-    if child_names(spark, responses):
-        highest = F.max(F.greatest("response_id", "fetch_id"))
-        last_id = read_responses(spark, responses).agg(F.zeroifnull(highest)).first()[0]
-
+    numbered = with_ids(requests, "location_id", Positions.of(requests, "location_id"), 0)
     # A fetch takes the id of its first call, and leaves room for the ids of its retries.
-    numbered = with_ids(requests, "location_id", Positions(*span), 0)
-    fetches = numbered.withColumn("fetch_id", last_id + 1 + F.col("id") * (policy.retries + 1))
+    first_id = _highest_call_id(lines.sparkSession, responses) + 1
+    fetches = numbered.withColumn("fetch_id", first_id + F.col("id") * (policy.retries + 1))
     calls = materialize(call_service(fetches, transport, policy, connections)).select(
         (F.col("fetch_id") + F.col("attempt") - 1).alias("response_id"), "*"
     )
     calls.write.parquet(responses, "append")
-    write_csv(fetch_failure_log(judge_responses(calls)), failure_log, append=True)
+    append_failures(fetch_failure_log(judge_responses(calls)), failure_log)
     return calls
 
 
-def publish_forecasts(
-    spark: SparkSession,
-    location_lists: Sequence[str],
-    responses: str,
-    topic: Topic,
-    failure_log: str,
-    publisher_id: int = 0,
+def publish_responses(
+    responses: DataFrame, lines: DataFrame, topic: Topic, failure_log: str, publisher_id: int = 0
 ) -> None:
     """Send one message per good response of a usable location, and log the fetches that failed."""
-    locations = usable_locations(read_location_lists(spark, location_lists))
-    calls = read_for_parsing(spark, responses, TABLES["forecast_responses"])
-    with cached(judge_responses(calls)) as judged:
-        fields = message_fields(judged, locations)
+    with cached(judge_responses(responses)) as judged:
+        fields = message_fields(judged, usable_locations(lines))
         envelopes = encode_messages(fields, "response_id", "fetched_at", publisher_id)
         run_together(
-            spark,
+            responses.sparkSession,
             lambda: topic.append(envelopes),
-            lambda: write_csv(fetch_failure_log(judged), failure_log, append=True),
+            lambda: append_failures(fetch_failure_log(judged), failure_log),
         )
 
 
-def log_failures(responses: DataFrame, envelopes: DataFrame, failure_log: str) -> None:
-    """Append failed fetches, invalid forecast data and rejected messages to one CSV log."""
-    fetches = fetch_failure_log(judge_responses(responses))
-    messages = rejection_log(judge_messages(envelopes))
-    write_csv(fetches.unionByName(messages), failure_log, append=True)
-
-
-def summarise_logs(spark: SparkSession, logs: str, set_aside: str) -> DataFrame:
-    """Event counts of the publishers' collected CSV logs. Unreadable lines go to `set_aside`."""
-    lines = read_csv(spark, logs, TABLES["publisher_log"])
-    write_csv(unreadable_lines(lines), set_aside)
-    return event_counts(lines)
+def publish_forecasts(
+    spark: SparkSession,
+    location_lists: Sequence[str],
+    responses: str,
+    topic: Topic,
+    failure_log: str,
+) -> None:
+    """Publish a whole archive of responses for the locations in some CSV lists."""
+    lines = read_location_lists(spark, location_lists)
+    publish_responses(read_for_parsing(spark, responses, RESPONSES), lines, topic, failure_log)

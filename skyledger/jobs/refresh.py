@@ -11,8 +11,6 @@ from skyledger.operators.joins import known_cities
 from skyledger.operators.reports import daily_rows, day_totals, extreme_days, status_means
 from skyledger.periods import days_of_month, local_date
 from skyledger.session import cached, run_together
-from skyledger.sources.database import Database
-from skyledger.sources.folders import materialize, short_lived_folder
 from skyledger.sources.snapshot import History
 from skyledger.sources.tables import ParquetTable, Partitioning
 from skyledger.sources.warehouse import Warehouse
@@ -96,26 +94,3 @@ class ReportUpkeep:
             daily = daily_rows(totals.where(day.isin(sorted(days))))
             means = status_means(self._totals.read(months))
             _upsert_reports(warehouse, cities, daily, means, months)
-
-
-def refresh_database_reports(
-    database: Database, clock: datetime | None = None, zone: str = LOCAL_ZONE
-) -> None:
-    """Recompute the reports in the database, for the clock's month or else for all history."""
-    today = clock and local_date(clock, zone)
-    days = today and days_of_month(today.year, today.month)
-    with short_lived_folder(database.spark, "database") as folder:
-        # The database keeps changing; written copies give all three reports the same input.
-        cities = materialize(database.cities(), folder)
-        totals = materialize(day_totals(database.readings(days), cities), folder)
-        daily, month = daily_rows(totals), F.trunc("report_date", "month")
-        months = [row[0] for row in totals.select(month).distinct().collect()]
-        stored = database.table("daily_report").where(month.isin(months))
-        merged = stored.join(daily, ["report_date", "city_id"], "left_anti").unionByName(daily)
-        database.upsert_reports(
-            {
-                "daily_report": daily,
-                "monthly_avg_by_status": status_means(totals),
-                "monthly_extremes": extreme_days(merged, cities),
-            }
-        )

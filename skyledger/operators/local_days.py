@@ -92,13 +92,17 @@ def any_city_curves(moments: DataFrame, cities: DataFrame) -> DataFrame:
     return _curves(known_cities(moments, cities).groupBy("local_time").agg(*of_lowest_id), [])
 
 
+def curve_rows(curves: DataFrame) -> DataFrame:
+    """Each `curve` as 24 rows of `recorded_hour` and `avg_temp`."""
+    slots = F.posexplode("curve").alias("recorded_hour", "avg_temp")
+    return curves.select("*", slots).drop("curve")
+
+
 def day_curves(
     readings: DataFrame, cities: DataFrame, zone: str = LOCAL_ZONE, whole_hour: bool = False
 ) -> DataFrame:
     """The curve of every city and local day with a reading, as 24 rows."""
-    curves = city_curves(moment_totals(readings, zone), cities, whole_hour)
-    slots = F.posexplode("curve").alias("recorded_hour", "avg_temp")
-    return curves.select("city_id", "local_date", slots)
+    return curve_rows(city_curves(moment_totals(readings, zone), cities, whole_hour))
 
 
 def local_day_stats(readings: DataFrame, cities: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -19,6 +19,12 @@ class Positions:
     first: int
     last: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, position: str) -> "Positions":
+        """Measure a frame's `position` column, which must be unique."""
+        ends = (F.zeroifnull(end(position)) for end in (F.min, F.max))
+        return cls(*rows.agg(F.count("*"), *ends).first())
+
     @property
     def sparse(self) -> bool:
         return self.last - self.first >= self.count * MAX_IDS_PER_ROW

@@ -1,7 +1,8 @@
 """Named queries over a folder of exported tables.
 
 Each is a function of `(spark, folder)` that returns a DataFrame. The folder is only read: a query
-that writes does so in a new work folder, on copies, and returns what it wrote.
+that writes does so in a new work folder, on copies, and returns what it wrote. Queries that need
+nothing but the store and the reports also take the root folder of a warehouse.
 
 Where plain SQL can state a query's result, a `..._SQL` constant beside it does so for DuckDB, in
 the most direct way and without regard for scale. The tests hold each query to its statement.

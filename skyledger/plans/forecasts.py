@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.domain import FORECAST_PARAMETERS, PRECIPITATION_NAMES
-from skyledger.jobs import end_to_end, publish
+from skyledger.jobs import end_to_end, logbook, publish
 from skyledger.operators import forecasts
 from skyledger.operators.locations import plan_requests
 from skyledger.operators.messages import decode_messages
 from skyledger.plans import sql_fragments as sql
 from skyledger.plans.workspace import report_listing
-from skyledger.schemas import FAILURE_LOG, MESSAGE_FIELDS
+from skyledger.schemas import MESSAGE_FIELDS
 from skyledger.sources.folders import materialize, work_folder
 from skyledger.sources.snapshot import Snapshot
-from skyledger.sources.text_files import read_csv, write_location_list
+from skyledger.sources.text_files import write_location_list
 from skyledger.sources.topics import FolderTopic
 
 _LOCATIONS = r"""usable AS (
@@ -171,8 +171,8 @@ extremes AS {sql.extremes_of("daily", "places")}
 def failure_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """One CSV log of failed fetches, invalid forecast data and rejected messages, read back."""
     data, log = Snapshot(spark, folder), work_folder(spark, "failure-log")
-    publish.log_failures(data.responses(), data.messages(), log)
-    return read_csv(spark, log, FAILURE_LOG)
+    logbook.log_failures(data.responses(), data.messages(), log)
+    return logbook.read_failures(spark, log)
 
 
 def flatten_forecast_values(spark: SparkSession, folder: str) -> DataFrame:

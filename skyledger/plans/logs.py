@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs.publish import summarise_logs
+from skyledger.jobs.logbook import summarise_logs
 from skyledger.operators import logs, series
 from skyledger.plans import sql_fragments as sql
 from skyledger.sources.folders import work_folder

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import maps, neighbours
 from skyledger.operators.cities import alias_groups
 from skyledger.plans import sql_fragments as sql
-from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.warehouse import open_history
 
 
 def nearest_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's five nearest cities, as stand-ins for missing or doubtful readings."""
-    return neighbours.nearest_cities(Snapshot(spark, folder).cities())
+    return neighbours.nearest_cities(open_history(spark, folder).cities())
 
 
 NEAREST_CITIES_SQL = f"""WITH placed AS (
@@ -29,7 +29,7 @@ FROM pairs QUALIFY place <= 5"""
 
 def neighbour_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The city-hours whose temperature is over five degrees from the surrounding cities'."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return neighbours.neighbour_outliers(data.readings(), data.cities())
 
 
@@ -45,7 +45,7 @@ GROUP BY 1, 2, 3 HAVING neighbours >= 3 AND abs(deviation) > 5"""
 
 def frost_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's connected regions of neighbouring cities with frost."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return neighbours.frost_regions(data.readings(), data.cities())
 
 
@@ -70,7 +70,7 @@ JOIN frost USING (frost_date, city_id) GROUP BY ALL"""
 
 def city_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every city with the group of stored cities that are the same place under other names."""
-    return alias_groups(Snapshot(spark, folder).cities())
+    return alias_groups(open_history(spark, folder).cities())
 
 
 CITY_ALIAS_GROUPS_SQL = f"""WITH RECURSIVE keyed AS (
@@ -90,7 +90,7 @@ JOIN city own ON own.id = city_id JOIN city canonical ON canonical.id = canonica
 
 def map_grid_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Readings summed up per map cell and UTC hour, for a heat-map layer."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return maps.hourly_grid(data.readings(), data.cities())
 
 
@@ -103,5 +103,5 @@ FROM readings WHERE {sql.ON_MAP} GROUP BY 1, 2, 3"""
 
 def fill_temperature_map(spark: SparkSession, folder: str) -> DataFrame:
     """One gap-free temperature layer per day, spread smoothly from the cities over the map."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return maps.filled_temperature_map(data.readings(), data.cities())

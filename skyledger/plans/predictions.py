@@ -10,7 +10,7 @@ from skyledger.models.suspect_readings import score_readings
 from skyledger.models.temperature_ahead import predict_ahead
 from skyledger.models.weather_status import predict_status
 from skyledger.operators.hourly import hourly_temperatures
-from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.warehouse import open_history
 
 TRAINING_CUTOFF = date(2024, 11, 7)
 
@@ -19,7 +19,7 @@ def city_temperature_model(
     spark: SparkSession, folder: str, origin: date = date(2024, 10, 1)
 ) -> DataFrame:
     """Each city's temperature level at `origin`, its trend and its day-night swing."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return fit_daily_cycles(hourly_temperatures(data.readings(), data.cities()), origin)
 
 
@@ -27,7 +27,7 @@ def predict_temperature_ahead(
     spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Six-hour forecasts for the hours from `cutoff` on, learnt from those before it."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return predict_ahead(hourly_temperatures(data.readings(), data.cities()), cutoff)
 
 
@@ -35,17 +35,17 @@ def predict_weather_status(
     spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """A predicted status for the readings from `cutoff` on and for earlier ones that lack one."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return predict_status(data.readings(), data.cities(), cutoff)
 
 
 def climate_zones(spark: SparkSession, folder: str, zones: int = 4) -> DataFrame:
     """The cities clustered by relative warmth and daily temperature range."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return assign_zones(data.table("daily_report"), data.cities(), zones)
 
 
 def score_suspect_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading scored by how far it is from the normal of its city, hour and season."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return score_readings(data.readings(), data.cities())

@@ -12,8 +12,8 @@ from skyledger.periods import utc_days_of
 from skyledger.plans import sql_fragments as sql
 from skyledger.schemas import MESSAGE_FIELDS
 from skyledger.sources.folders import work_folder
-from skyledger.sources.snapshot import Snapshot
 from skyledger.sources.topics import FolderTopic
+from skyledger.sources.warehouse import open_history
 from skyledger.sql_functions import register_sql_functions
 
 # The day on which the clocks went back in 2024.
@@ -22,7 +22,8 @@ LONGEST_DAY = date(2024, 10, 27)
 
 def weather_history(spark: SparkSession, folder: str) -> DataFrame:
     """The store as one flat history, written by date and listed newest first."""
-    written = export_history(Snapshot(spark, folder), f"{work_folder(spark, 'export')}/history")
+    path = f"{work_folder(spark, 'export')}/history"
+    written = export_history(open_history(spark, folder), path)
     return written.orderBy(F.desc("recorded_at"), "link_id")
 
 
@@ -35,7 +36,8 @@ FROM readings ORDER BY recorded_at DESC"""
 def replay_store_as_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading sent to a topic as a message again, and parsed back from there."""
     topic = FolderTopic(spark, work_folder(spark, "topic"))
-    return decode_messages(replay_history(Snapshot(spark, folder), topic)).select(*MESSAGE_FIELDS)
+    envelopes = replay_history(open_history(spark, folder), topic)
+    return decode_messages(envelopes).select(*MESSAGE_FIELDS)
 
 
 REPLAY_STORE_AS_MESSAGES_SQL = f"""WITH {sql.READINGS}
@@ -47,7 +49,7 @@ FROM readings"""
 
 def latest_readings(spark: SparkSession, folder: str, city_id: int | None = None) -> DataFrame:
     """The newest reading of every city, or of one."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return readings.latest_readings(data.readings(), data.cities(), city_id)
 
 
@@ -61,7 +63,7 @@ def hourly_readings(
     spark: SparkSession, folder: str, day: date = LONGEST_DAY, city_id: int | None = None
 ) -> DataFrame:
     """Every reading of one UTC day with its hour, for one city or all."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return hourly.hourly_readings(data.readings([day]), data.cities(), day, city_id)
 
 
@@ -71,10 +73,13 @@ SELECT city_id, city AS city_name, strftime(recorded_at, '%H:00:00') AS recorded
 FROM readings WHERE recorded_date = DATE '2024-10-27' ORDER BY city_name, recorded_hour"""
 
 
-def hourly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean temperature, mean wind and the most frequent status of every city and UTC hour."""
-    data = Snapshot(spark, folder)
-    return hourly.hourly_summary(data.readings(), data.cities())
+def hourly_summary(
+    spark: SparkSession, folder: str, day: date | None = None, city_id: int | None = None
+) -> DataFrame:
+    """Mean temperature, mean wind and the most frequent status per city and UTC hour."""
+    data = open_history(spark, folder)
+    chosen = readings.for_city(data.readings([day] if day else None), city_id)
+    return hourly.hourly_summary(chosen, data.cities())
 
 
 HOURLY_SUMMARY_SQL = f"""WITH {sql.READINGS}
@@ -89,7 +94,7 @@ def sql_table_functions(
     spark: SparkSession, folder: str, day: date = date(2024, 10, 5)
 ) -> DataFrame:
     """A day's hourly means beside its daily and monthly report, through the SQL functions."""
-    register_sql_functions(Snapshot(spark, folder))
+    register_sql_functions(open_history(spark, folder))
     return spark.sql(
         f"""
         SELECT h.city_id, h.city_name, h.recorded_hour, h.avg_temp, h.dominant_status,
@@ -116,7 +121,7 @@ def local_time_means(
     spark: SparkSession, folder: str, day: date = LONGEST_DAY, city_id: int | None = None
 ) -> DataFrame:
     """Mean temperature per city and exact wall-clock time of one local day."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return local_days.local_time_means(data.readings(utc_days_of(day)), data.cities(), day, city_id)
 
 
@@ -127,7 +132,7 @@ FROM moments WHERE local_time::DATE = DATE '2024-10-27' ORDER BY local_time"""
 
 def day_curves(spark: SparkSession, folder: str) -> DataFrame:
     """The chart's 24-slot temperature curve of every city and local day."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return local_days.day_curves(data.readings(), data.cities())
 
 
@@ -137,9 +142,38 @@ FROM (SELECT *, {sql.EACH_HOUR} FROM (SELECT DISTINCT city_id, local_date FROM s
 LEFT JOIN slots USING (city_id, local_date, hour)"""
 
 
+def any_city_day_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The curve that the chart draws for each local day when no city is chosen."""
+    data = open_history(spark, folder)
+    curves = local_days.any_city_curves(local_days.moment_totals(data.readings()), data.cities())
+    return local_days.curve_rows(curves)
+
+
+ANY_CITY_DAY_CURVES_SQL = f"""WITH {sql.CURVE_SLOTS}
+SELECT DISTINCT ON (local_date, hour) local_date, hour AS recorded_hour, drawn AS avg_temp
+FROM (SELECT *, {sql.EACH_HOUR} FROM (SELECT DISTINCT local_date FROM slots))
+LEFT JOIN slots USING (local_date, hour) ORDER BY local_date, hour, last_time DESC, city_id"""
+
+
+def hourly_mean_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Day curves that show the mean of each whole hour, not just that of its last readings."""
+    data = open_history(spark, folder)
+    return local_days.day_curves(data.readings(), data.cities(), whole_hour=True)
+
+
+HOURLY_MEAN_CURVES_SQL = f"""WITH {sql.READINGS},
+slots AS (
+    SELECT city_id, local_time::DATE AS local_date, hour(local_time)::INT AS hour,
+           coalesce({sql.mean("temperature_celsius")}, 0)::DECIMAL(5,2) AS avg_temp
+    FROM readings GROUP BY ALL)
+SELECT city_id, local_date, hour AS recorded_hour, avg_temp
+FROM (SELECT *, {sql.EACH_HOUR} FROM (SELECT DISTINCT city_id, local_date FROM slots))
+LEFT JOIN slots USING (city_id, local_date, hour)"""
+
+
 def local_day_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics per city and local day, with a mean in which every hour weighs the same."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return local_days.local_day_stats(data.readings(), data.cities())
 
 
@@ -162,7 +196,7 @@ FROM used JOIN weighted USING (city_id, local_date) GROUP BY ALL"""
 
 def country_day_curves(spark: SparkSession, folder: str) -> DataFrame:
     """The whole country's curve for every local day, each city weighing the same."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return local_days.country_curves(data.readings(), data.cities())
 
 

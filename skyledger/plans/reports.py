@@ -10,12 +10,13 @@ from skyledger.plans import sql_fragments as sql
 from skyledger.plans.workspace import report_listing, working_copy
 from skyledger.schemas import REPORT_TABLES
 from skyledger.sources.folders import materialize
-from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.snapshot import History
+from skyledger.sources.warehouse import open_history
 
 
 def daily_city_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Minimum, maximum and mean temperature of every city on every UTC day."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return reports.daily_stats(data.readings(), data.cities())
 
 
@@ -26,7 +27,7 @@ FROM {sql.daily_of("readings")} JOIN city ON id = city_id"""
 
 def monthly_status_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature of all readings per month and status."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return reports.status_means(reports.day_totals(data.readings(), data.cities()))
 
 
@@ -35,14 +36,14 @@ MONTHLY_STATUS_MEANS_SQL = f"WITH {sql.READINGS} SELECT * FROM {sql.means_of('re
 
 def monthly_extreme_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's coldest and warmest city-day among the stored daily reports."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return reports.extreme_days(data.table("daily_report"), data.cities())
 
 
 MONTHLY_EXTREME_DAYS_SQL = f"SELECT * FROM {sql.extremes_of('daily_report')}"
 
 
-def _upsert_into_copy(data: Snapshot, name: str, rows: DataFrame) -> DataFrame:
+def _upsert_into_copy(data: History, name: str, rows: DataFrame) -> DataFrame:
     table, new = getattr(working_copy(data, name), name), materialize(rows)
     table.upsert(new)
     after = table.read().drop(table.partitioning.column)
@@ -52,7 +53,7 @@ def _upsert_into_copy(data: Snapshot, name: str, rows: DataFrame) -> DataFrame:
 def upsert_daily_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The daily reports after merging in fresh statistics, with what happened to each row."""
     fresh = daily_city_stats(spark, folder).drop("city")
-    return _upsert_into_copy(Snapshot(spark, folder), "daily_report", fresh)
+    return _upsert_into_copy(open_history(spark, folder), "daily_report", fresh)
 
 
 UPSERT_DAILY_REPORTS_SQL = f"""WITH {sql.READINGS}, fresh AS {sql.daily_of("readings")}
@@ -63,7 +64,7 @@ FROM {sql.upserted("daily_report", "fresh", "report_date, city_id")}"""
 def upsert_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly means after merging in fresh ones, with what happened to each row."""
     fresh = monthly_status_means(spark, folder)
-    return _upsert_into_copy(Snapshot(spark, folder), "monthly_avg_by_status", fresh)
+    return _upsert_into_copy(open_history(spark, folder), "monthly_avg_by_status", fresh)
 
 
 UPSERT_MONTHLY_MEANS_SQL = f"""WITH {sql.READINGS}, fresh AS {sql.means_of("readings")}
@@ -73,7 +74,7 @@ SELECT * FROM {sql.upserted("monthly_avg_by_status", "fresh", "report_month, wea
 def upsert_monthly_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly extremes after merging in fresh ones, with what happened to each row."""
     fresh = monthly_extreme_days(spark, folder)
-    return _upsert_into_copy(Snapshot(spark, folder), "monthly_extremes", fresh)
+    return _upsert_into_copy(open_history(spark, folder), "monthly_extremes", fresh)
 
 
 UPSERT_MONTHLY_EXTREMES_SQL = f"""WITH fresh AS {sql.extremes_of("daily_report")}
@@ -83,7 +84,7 @@ FROM {sql.upserted("monthly_extremes", "fresh", "report_month")}"""
 
 def report_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """All three report tables, rebuilt from nothing but the stored history."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     warehouse = working_copy(data)
     backfill_reports(data, warehouse)
     return report_listing(warehouse, data.cities())
@@ -100,7 +101,7 @@ def report_refresh_cycle(
     spark: SparkSession, folder: str, clock: datetime = datetime(2024, 10, 8, 22, 30)
 ) -> DataFrame:
     """All three report tables after one scheduled refresh at the given UTC time."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     warehouse = working_copy(data, *REPORT_TABLES)
     refresh_current_reports(data, warehouse, clock)
     return report_listing(warehouse, data.cities())
@@ -112,7 +113,7 @@ REPORT_REFRESH_CYCLE_SQL = f"""WITH {sql.READINGS},
 
 def daily_reports_listing(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The stored daily reports of one day or of all, with city names, newest first."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return reports.list_daily_reports(data.table("daily_report"), data.cities(), day)
 
 
@@ -125,7 +126,7 @@ def daily_reports_for_month(
     spark: SparkSession, folder: str, year: int = 2024, month: int = 9
 ) -> DataFrame:
     """One month of stored daily reports, with city names."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return reports.daily_reports_of_month(data.table("daily_report"), data.cities(), year, month)
 
 
@@ -138,7 +139,7 @@ WHERE year(report_date) = 2024 AND month(report_date) = 9"""
 def stale_report_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The daily reports that are missing or no longer agree with the stored readings."""
     fresh = materialize(daily_city_stats(spark, folder).drop("city"))
-    return reports.stale_reports(fresh, Snapshot(spark, folder).table("daily_report"))
+    return reports.stale_reports(fresh, open_history(spark, folder).table("daily_report"))
 
 
 STALE_REPORT_AUDIT_SQL = f"""WITH {sql.READINGS}, fresh AS {sql.daily_of("readings")}
@@ -155,7 +156,7 @@ WHERE finding IS NOT NULL AND report_date IN (SELECT recorded_date FROM readings
 
 def status_board(spark: SparkSession, folder: str) -> DataFrame:
     """The lowest and highest temperature that the status board shows for each month."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return reports.status_board(data.table("monthly_avg_by_status"), data.table("monthly_extremes"))
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import series, summaries
 from skyledger.operators.hourly import hourly_temperatures
 from skyledger.plans import sql_fragments as sql
-from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.warehouse import open_history
 
 
 def interpolate_missing_hours(spark: SparkSession, folder: str) -> DataFrame:
     """A regular hourly temperature series per city, with gaps of up to six hours bridged."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return series.interpolate_hours(hourly_temperatures(data.readings(), data.cities()))
 
 
@@ -35,7 +35,7 @@ FROM framed"""
 
 def rolling_temperature_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's daily mean against its previous 30 days, with new highs and lows."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return series.rolling_anomaly(data.table("daily_report"), data.cities())
 
 
@@ -54,7 +54,7 @@ GROUP BY 1, 2, 3"""
 
 def frost_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's runs of consecutive frost days."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return series.frost_spells(data.table("daily_report"), data.cities())
 
 
@@ -73,7 +73,7 @@ FROM dated GROUP BY ALL"""
 
 def status_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's readings condensed into episodes of unchanged precipitation."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return series.status_episodes(data.readings(), data.cities())
 
 
@@ -96,7 +96,7 @@ FROM numbered GROUP BY city_id, episode, weather_status"""
 
 def temperature_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature by month, city and status with every subtotal, for drill-down."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return summaries.temperature_cube(data.readings(), data.cities())
 
 
@@ -109,7 +109,7 @@ FROM readings GROUP BY CUBE (report_month, city_id, weather_status) HAVING count
 
 def monthly_city_ranking(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
     """Each month's warmest, coldest and windiest cities."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return summaries.city_rankings(data.readings(), data.cities(), places)
 
 
@@ -131,11 +131,11 @@ FROM entries WHERE score IS NOT NULL QUALIFY place <= 10"""
 
 def approx_cities_per_status(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of how many cities saw each kind of precipitation, per day and per month."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return summaries.cities_per_status(data.readings(), data.cities())
 
 
 def approx_weather_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of each city's monthly temperature spread and its high winds."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     return summaries.weather_quantiles(data.readings(), data.cities())

@@ -10,7 +10,7 @@ from skyledger.operators.integrity import deleted_rows, deletions_per_day
 from skyledger.plans import sql_fragments as sql
 from skyledger.plans.workspace import working_copy
 from skyledger.sources.folders import work_folder
-from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.warehouse import open_history
 
 
 def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +19,7 @@ def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
     The same audit checks every unique key; it lists repeats in a table of their own and logs them.
     """
     output = work_folder(spark, "audit")
-    audit(Snapshot(spark, folder), output)
+    audit(open_history(spark, folder), output)
     reader = spark.read.schema("rule string, row_id bigint, period date")
     return reader.parquet(f"{output}/violations")
 
@@ -42,7 +42,7 @@ WHERE city_id NOT IN (SELECT id FROM city)"""
 
 def delete_cities_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that go when the cities off the map are deleted with all that depends on them."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     warehouse = working_copy(data, "city", "weather", "daily_report", "monthly_extremes")
     delete_cities(warehouse, off_map())
     return deleted_rows(data.table, warehouse.table)
@@ -60,7 +60,7 @@ WHERE min_city_id IN (FROM gone) OR max_city_id IN (FROM gone)"""
 
 def delete_readings_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, what goes and what stays when stand-in temperatures are purged with their links."""
-    data = Snapshot(spark, folder)
+    data = open_history(spark, folder)
     warehouse = working_copy(data, "weather_data", "weather")
     delete_facts(warehouse, F.col("temperature_celsius") == STAND_IN_TEMPERATURE)
     return deletions_per_day(data.table, warehouse.table)

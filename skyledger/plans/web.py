@@ -11,6 +11,7 @@ from skyledger.plans import sql_fragments as sql
 from skyledger.plans.readings import LATEST_READINGS_SQL, LONGEST_DAY
 from skyledger.sources.folders import work_folder
 from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.warehouse import open_history
 
 _REQUESTS = r"""requests AS (
     SELECT *, coalesce(regexp_full_match(city_id_arg, ' *[+-]?\d+ *'), false) AS has_city,
@@ -103,7 +104,7 @@ WHERE route = '/api/latest_weather_for_city' AND q.city_id IN (SELECT id FROM ci
 def export_city_list(spark: SparkSession, folder: str) -> DataFrame:
     """The map's markers, exported as JSON and read back."""
     path = f"{work_folder(spark, 'export')}/cities"
-    return exports.export_city_list(Snapshot(spark, folder), path)
+    return exports.export_city_list(open_history(spark, folder), path)
 
 
 EXPORT_CITY_LIST_SQL = """
@@ -113,7 +114,7 @@ SELECT id, name, latitude::DOUBLE AS lat, longitude::DOUBLE AS lon FROM city"""
 def export_city_panels(spark: SparkSession, folder: str, day: date = LONGEST_DAY) -> DataFrame:
     """Every city's pop-up, with labels and a day's chart, exported as JSON and read back."""
     path = f"{work_folder(spark, 'export')}/panels"
-    return exports.export_city_panels(Snapshot(spark, folder), day, path)
+    return exports.export_city_panels(open_history(spark, folder), day, path)
 
 
 EXPORT_CITY_PANELS_SQL = f"""WITH {sql.CURVE_SLOTS},
@@ -135,7 +136,7 @@ FROM charts LEFT JOIN ({LATEST_READINGS_SQL}) USING (city_id)"""
 def export_monthly_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The report of every month, exported as JSON and read back in order."""
     path = f"{work_folder(spark, 'export')}/monthly"
-    written = exports.export_monthly_reports(Snapshot(spark, folder), path)
+    written = exports.export_monthly_reports(open_history(spark, folder), path)
     return written.orderBy("report_month", "weather_status")
 
 

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame
 from skyledger.operators.reports import all_reports
 from skyledger.schemas import REPORT_TABLES
 from skyledger.sources.folders import work_folder
-from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.snapshot import History
 from skyledger.sources.warehouse import Warehouse
 
 
-def working_copy(snapshot: Snapshot, *tables: str) -> Warehouse:
+def working_copy(source: History, *tables: str) -> Warehouse:
     """A new warehouse that starts with copies of the named tables."""
-    warehouse = Warehouse(snapshot.spark, work_folder(snapshot.spark, "warehouse"))
-    warehouse.import_tables(snapshot, tables)
+    warehouse = Warehouse(source.spark, work_folder(source.spark, "warehouse"))
+    warehouse.import_tables(source, tables)
     return warehouse
 
 

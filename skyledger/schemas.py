@@ -3,6 +3,8 @@
 Timestamps have no zone and hold UTC. A month is written as its first day.
 """
 
+from pyspark.sql.types import StructType
+
 MEASURE = "decimal(5,2)"
 COORDINATE = "decimal(9,6)"
 
@@ -77,3 +79,8 @@ REPORT_KEYS = {
     "monthly_extremes": ("report_month",),
 }
 REPORT_TABLES = tuple(REPORT_KEYS)
+
+
+def column_names(table: str) -> list[str]:
+    """The declared columns of one of the `TABLES`."""
+    return StructType.fromDDL(TABLES[table]).names

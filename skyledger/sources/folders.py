@@ -18,12 +18,6 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def is_file(spark: SparkSession, location: str) -> bool:
-    """Whether the location is a single file."""
-    file_system, path = _resolve(spark, location)
-    return file_system.isFile(path)
-
-
 def child_names(spark: SparkSession, folder: str) -> set[str]:
     """Names directly under a folder; empty if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -49,6 +43,20 @@ def read_for_parsing(spark: SparkSession, location: str, schema: str) -> DataFra
     return rows.repartition(tasks, rows.columns[0]) if size < tasks * MIN_BYTES_PER_CORE else rows
 
 
+def stream_parquet(
+    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, or a single archive file, as a stream."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    file_system, path = _resolve(spark, location)
+    if file_system.isFile(path):
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        location = f"{location[:-1]}[{location[-1]}]"
+    return reader.parquet(location)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.functions.times import utc_time
 from skyledger.schemas import ENVELOPE
-from skyledger.sources.folders import child_names, is_file
+from skyledger.sources.folders import child_names, stream_parquet
 
 MAX_KAFKA_PARTITIONS = 2**16
 
@@ -29,13 +29,7 @@ class FolderTopic:
         return self.spark.read.schema(ENVELOPE).parquet(self.location)
 
     def read_stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(ENVELOPE)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if not is_file(self.spark, self.location):
-            return reader.parquet(self.location)
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(f"{self.location[:-1]}[{self.location[-1]}]")
+        return stream_parquet(self.spark, self.location, ENVELOPE, self.files_per_batch)
 
     def append(self, envelopes: DataFrame) -> None:
         """Add the envelopes whose position is still free, so that sending twice does no harm."""
@@ -100,11 +94,14 @@ def kafka_envelopes(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """`kafka://<servers>/<topic>` names a Kafka topic; anything else is a folder."""
+def open_topic(spark: SparkSession, address: str, batch_size: int | None = None) -> Topic:
+    """`kafka://<servers>/<topic>` names a Kafka topic; anything else is a folder.
+
+    `batch_size` paces a stream: it counts a Kafka topic's messages or a folder's files.
+    """
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, files_per_batch=batch_size)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://<servers>/<topic>, got {address!r}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, messages_per_batch=batch_size)

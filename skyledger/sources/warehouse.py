@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.readings import link_facts
-from skyledger.schemas import COORDINATE, ENVELOPE, FACT, REPORT_KEYS, TABLES
+from skyledger.schemas import COORDINATE, ENVELOPE, FACT, REPORT_KEYS, TABLES, column_names
 from skyledger.session import run_together
-from skyledger.sources.snapshot import History
+from skyledger.sources.folders import child_names
+from skyledger.sources.snapshot import History, Snapshot
 from skyledger.sources.tables import ParquetTable, Partitioning
 
 ACCEPTED = (
@@ -80,7 +81,7 @@ class Warehouse:
         """Copy tables of a snapshot or database into a new warehouse, dangling rows included."""
 
         def copy(name: str) -> None:
-            rows = source.table(name)
+            rows = source.table(name).select(column_names(name))
             if name == "weather":
                 days = source.table("weather_data").select(
                     F.col("id").alias("weather_data_id"), F.to_date("recorded_at").alias("day")
@@ -98,3 +99,10 @@ class Warehouse:
         appended = (self.weather_data, self.weather, self.accepted, self.quarantine)
         for table in (*appended, self.city, self.loads):
             table.compact(max_small_files)
+
+
+def open_history(spark: SparkSession, folder: str) -> History:
+    """The store and the reports in a folder, which holds either exported tables or a warehouse."""
+    names = child_names(spark, folder)
+    is_warehouse = "city" in names and "city.parquet" not in names
+    return Warehouse(spark, folder) if is_warehouse else Snapshot(spark, folder)

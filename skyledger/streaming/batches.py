@@ -33,9 +33,9 @@ class Batch:
     name: str
 
 
-def spread_stream(envelopes: DataFrame) -> DataFrame:
-    """Deal envelopes out over all cores, so one large file or partition is not parsed by one."""
-    return envelopes.repartition(parallelism(envelopes.sparkSession), "seq")
+def spread_stream(rows: DataFrame, unique_key: str = "seq") -> DataFrame:
+    """Deal rows out over all cores, so that one large file or partition is not parsed by one."""
+    return rows.repartition(parallelism(rows.sparkSession), unique_key)
 
 
 def accepted_readings(envelopes: DataFrame) -> DataFrame:
