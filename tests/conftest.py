@@ -4,6 +4,10 @@ from pathlib import Path
 import pytest
 
 from skyledger.session import build_session
+from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.warehouse import Warehouse
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +43,31 @@ def medium(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def snapshot_of(spark, tmp_path_factory):
+    """Makes a snapshot from rows per table name. Tables that are not named are empty."""
+
+    def make(**tables: list[tuple]) -> Snapshot:
+        return Snapshot(spark, write_tables(tmp_path_factory.mktemp("tables"), tables))
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def odd(snapshot_of) -> str:
+    return snapshot_of(**odd_tables()).folder
+
+
+@pytest.fixture(scope="session")
+def empty(snapshot_of) -> str:
+    return snapshot_of().folder
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
