@@ -18,7 +18,7 @@ LAYER = "map_date date, cell_row int, cell_col int, observed boolean, temp_kelvi
 
 
 def _city_cells(cities: DataFrame) -> DataFrame:
-    return cities.where(on_map()).select(F.col("id").alias("city_id"), *grid_cell())
+    return cities.select(F.col("id").alias("city_id"), *grid_cell())
 
 
 def hourly_grid(readings: DataFrame, cities: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def hourly_grid(readings: DataFrame, cities: DataFrame) -> DataFrame:
         *mean_parts(real_temperature(), "temp"),
     )
     return (
-        city_hours.join(_city_cells(cities), "city_id")
+        city_hours.join(_city_cells(cities.where(on_map())), "city_id")
         .groupBy("hour_start", "cell_row", "cell_col")
         .agg(
             F.count("*").alias("cities"),
@@ -71,6 +71,7 @@ def filled_temperature_map(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """One gap-free layer of mean temperature per UTC day.
 
     Spark reduces a day's readings to at most 420 observed cells; only those reach the solver.
+    The last column of cells reaches a little beyond the map, and cities there count too.
     """
     city_days = (
         with_real_temperature(readings)
@@ -78,8 +79,10 @@ def filled_temperature_map(readings: DataFrame, cities: DataFrame) -> DataFrame:
         .agg(*mean_parts(F.col("temperature_celsius"), "temp"))
     )
     celsius = F.sum("temp_total") / F.sum("temp_count") / 100
+    row, column = F.col("cell_row"), F.col("cell_col")
+    in_grid = row.between(0, GRID_ROWS - 1) & column.between(0, GRID_COLUMNS - 1)
     return (
-        city_days.join(_city_cells(cities).where(F.col("cell_row") < GRID_ROWS), "city_id")
+        city_days.join(_city_cells(cities).where(in_grid), "city_id")
         .groupBy("map_date", "cell_row", "cell_col")
         .agg((celsius + KELVIN_AT_ZERO_CELSIUS).alias("temp_kelvin"))
         .groupBy("map_date")
