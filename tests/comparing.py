@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 
 from skyledger.schemas import TABLES
 
-SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+SPARK_TYPE_NAMES = {
+    "blob": "binary",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+    "varchar": "string",
+}
 
 
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
@@ -56,9 +61,11 @@ def _spark_type_name(duckdb_type) -> str:
     return SPARK_TYPE_NAMES.get(name, name)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
-    """The result has the statement's columns, types and rows."""
+def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> int:
+    """The result has the statement's columns, types and rows. Returns how many rows that is."""
     expected = open_tables(folder).sql(statement)
     columns = list(zip(expected.columns, map(_spark_type_name, expected.types)))
     assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)

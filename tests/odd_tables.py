@@ -25,9 +25,10 @@ CITIES = [
     (9, "Silent", "Denmark", 56.2, 10.1),
     (0, "Zero", "Denmark", 56.15, 10.21),
     (-3, "Below", "Denmark", 55.7, 12.6),
+    (10, "Off the map, in the grid", "Denmark", 55.1, 15.3),
     (2**40, "Far \U0001f327", "Denmark", 56.14, 10.22),
 ]
-CITY_IDS = [1] * 7 + [2, 3, 4, 5, 6, 7, 8, 0, -3, 2**40, 99]
+CITY_IDS = [1] * 7 + [2, 3, 4, 5, 6, 7, 8, 10, 0, -3, 2**40, 99]
 NAMES = ["Århus"] * 8 + [city[1] for city in CITIES] + ["Newtown", "newtown", " Newtown"]
 DAYS = ["2024-03-31", "2024-09-30", "2024-10-05", "2024-10-09", "2024-10-27", "2024-11-07"]
 MINUTES = [-121, -60, -1, 0, 0, 30, 59, 60, 90, 150, 180, 330, 331, 780, 1319, 1380, 1439]

@@ -24,12 +24,13 @@ ORDERS = {
 }
 
 
-def check(spark: SparkSession, folder: str, name: str) -> None:
+def check(spark: SparkSession, folder: str, name: str, has_rows: bool) -> None:
     result = QUERIES[name](spark, folder)
     if statement(name):
-        assert_matches_sql(result, folder, statement(name))
+        rows = assert_matches_sql(result, folder, statement(name))
     else:
-        assert result.collect() == []
+        rows = result.count()
+    assert bool(rows) == has_rows
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +44,8 @@ def checks(request, spark, small, odd, empty):
     ]
     pool = ThreadPoolExecutor(5)
     yield {
-        (tables, name): pool.submit(check, spark.newSession(), folders[tables], name)
-        for tables, name in selected
+        (kind, name): pool.submit(check, spark.newSession(), folders[kind], name, kind != "empty")
+        for kind, name in selected
     }
     pool.shutdown(cancel_futures=True)
 
