@@ -178,6 +178,12 @@ def _delete_facts(spark: SparkSession, args: Namespace) -> None:
     maintenance.delete_facts(Warehouse(spark, args.warehouse), F.expr(args.where))
 
 
+@command("delete-dangling", "--warehouse")
+def _delete_dangling(spark: SparkSession, args: Namespace) -> None:
+    """Delete links and report rows that point to an absent city or fact."""
+    maintenance.delete_dangling(Warehouse(spark, args.warehouse))
+
+
 @command("audit", "--tables --output")
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """List dangling ids and repeated keys."""

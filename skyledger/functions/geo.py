@@ -32,14 +32,21 @@ def grid_cell() -> list[Column]:
     ]
 
 
+def spot() -> Column:
+    """A row's `latitude` and `longitude` as a struct of doubles."""
+    return F.struct(*(F.col(name).cast("double").alias(name) for name in ("latitude", "longitude")))
+
+
 def distance_m(here: Column, there: Column) -> Column:
-    """Great-circle distance in whole metres between two structs of `latitude` and `longitude`."""
+    """Great-circle distance in whole metres between two spots; null if a coordinate is."""
 
     def haversine(field: str) -> Column:
         return F.pow(F.sin(F.radians(there[field] - here[field]) / 2), 2)
 
     narrowing = F.cos(F.radians(here["latitude"])) * F.cos(F.radians(there["latitude"]))
-    angle = 2 * F.asin(F.sqrt(haversine("latitude") + narrowing * haversine("longitude")))
+    share = haversine("latitude") + narrowing * haversine("longitude")
+    # Rounding can push the share just outside 0 to 1 for antipodes and impossible latitudes.
+    angle = 2 * F.atan2(F.sqrt(F.abs(share)), F.sqrt(F.abs(1 - share)))
     return F.floor(angle * EARTH_RADIUS_M + 0.5)
 
 

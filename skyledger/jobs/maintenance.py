@@ -5,11 +5,13 @@ no dangling id, and running it again finishes the work.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.operators.integrity import repeated_keys, violations
+from skyledger.schemas import FOREIGN_KEYS
 from skyledger.session import run_together
 from skyledger.sources.snapshot import History
 from skyledger.sources.warehouse import Warehouse
@@ -24,16 +26,12 @@ def delete_cities(warehouse: Warehouse, condition: Column) -> None:
     """
     ids = warehouse.city.read().where(condition).select("id")
 
-    def delete_extremes() -> None:
-        for side in ("min_city_id", "max_city_id"):
-            warehouse.monthly_extremes.delete_matching(ids.toDF(side))
+    def delete_dependents(name: str) -> None:
+        for column, target in FOREIGN_KEYS[name].items():
+            if target == "city":
+                warehouse.writable(name).delete_matching(ids.toDF(column))
 
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.weather.delete_matching(ids.toDF("city_id")),
-        lambda: warehouse.daily_report.delete_matching(ids.toDF("city_id")),
-        delete_extremes,
-    )
+    run_together(warehouse.spark, *(partial(delete_dependents, name) for name in FOREIGN_KEYS))
     warehouse.city.delete_where(condition)
 
 
@@ -44,6 +42,20 @@ def delete_facts(warehouse: Warehouse, condition: Column) -> None:
     warehouse.weather_data.delete_where(condition)
 
 
+def delete_dangling(warehouse: Warehouse) -> None:
+    """Delete the links and report rows that point to an absent city or fact.
+
+    Afterwards the tables satisfy the foreign keys of a relational database.
+    """
+
+    def clean(name: str) -> None:
+        for column, target in FOREIGN_KEYS[name].items():
+            ids = warehouse.table(target).select(F.col("id").alias(column))
+            warehouse.writable(name).keep_matching(ids)
+
+    run_together(warehouse.spark, *(partial(clean, name) for name in FOREIGN_KEYS))
+
+
 def audit(history: History, output: str) -> dict[str, int]:
     """Write `violations` and `repeated_keys` under a new folder; return and log their counts."""
     spark, counts = history.spark, {}

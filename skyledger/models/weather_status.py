@@ -1,47 +1,86 @@
-"""A classifier that fills in a reading's precipitation status."""
+"""A classifier that fills in a reading's precipitation status.
+
+All signals are coarse whole numbers, so Spark reduces any number of readings to a count per
+combination, and the tree learns from those counts.
+"""
 
 from datetime import date
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.domain import PUBLISHED_STATUSES, STAND_IN_TEMPERATURE
+from skyledger.domain import PUBLISHED_STATUSES
 from skyledger.functions.numbers import real_temperature
-from skyledger.functions.times import minutes_between
+from skyledger.functions.times import hour_number
 from skyledger.operators.joins import known_cities
-from skyledger.operators.ordered import as_of_join
 from skyledger.sources.folders import materialize
 
-# Values that no measurement takes, which let the tree treat "missing" as a case of its own.
-NO_WIND = -1
-NEVER = 10**9
+STEPS_PER_HOUR = 6
+
+NUMBER_SIGNALS = ("temperature", "wind", "previous_age")
+STATUS_SIGNALS = ("previous_label", "country_label")
+
+# A value that no signal takes, which lets the tree treat "missing" as a case of its own.
+MISSING = -1000
+
+# Every leaf of the tree holds at least this many training readings.
+MIN_LEAF_READINGS = 20
+
+
+def _coarsened(readings: DataFrame) -> DataFrame:
+    """Add the `hour` and its `step`, whole measures, and the status as a `label` from 0."""
+    hour, minute = hour_number(F.col("recorded_at")), F.minute("recorded_at")
+    position = F.array_position(F.lit(list(PUBLISHED_STATUSES)), F.col("weather_status"))
+    return readings.withColumns(
+        {
+            "hour": hour,
+            "step": hour * STEPS_PER_HOUR + F.floor(minute * STEPS_PER_HOUR / 60),
+            "temperature": real_temperature().cast("int"),
+            "wind": F.col("wind_speed_ms").cast("int"),
+            "label": F.nullifzero(position) - 1,
+        }
+    )
 
 
-def with_previous_status(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each reading with the `latest` strictly earlier reading of its city that has a status."""
-    rows = known_cities(readings, cities).select(
+def _past_of_steps(steps: DataFrame) -> DataFrame:
+    """What was known just before each city's step: its own last state, and the country's."""
+    in_order = Window.partitionBy("city_id").orderBy("step")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last_labelled = F.max(F.when(F.col("label").isNotNull(), F.col("step"))).over(before)
+    # One row per calendar hour, however many cities there are.
+    hour_before = F.broadcast(
+        steps.groupBy((F.col("hour") + 1).alias("hour"), "label")
+        .agg(F.count("label").alias("steps"))
+        .groupBy("hour")
+        .agg(F.max_by("label", F.struct("steps", "label")).alias("country_label"))
+    )
+    return steps.join(hour_before, "hour", "left").select(
         "city_id",
-        F.col("recorded_at").alias("time"),
-        F.col("link_id").alias("row_id"),
-        "weather_status",
-        real_temperature().alias("temperature"),
-        F.col("wind_speed_ms").alias("wind"),
+        "step",
+        "country_label",
+        F.last("label", ignorenulls=True).over(before).alias("previous_label"),
+        F.last("temperature", ignorenulls=True).over(before).alias("previous_temperature"),
+        F.floor(F.log2(F.col("step") - last_labelled)).alias("previous_age"),
+    )
+
+
+def with_signals(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add each reading's signals: its measures, and statuses from earlier steps only."""
+    rows = _coarsened(readings)
+    steps = rows.groupBy("city_id", "hour", "step").agg(
+        F.max("label").alias("label"), F.max("temperature").alias("temperature")
     )
-    known = rows.where(F.col("weather_status").isNotNull())
-    return as_of_join(rows, known, "city_id", inclusive=False)
+    past = materialize(_past_of_steps(known_cities(steps, cities)))
+    temperature = F.coalesce("temperature", "previous_temperature")
+    return rows.join(past.hint("merge"), ["city_id", "step"]).withColumn("temperature", temperature)
 
 
 def _features() -> Column:
-    """The reading's measures, the previous status and its age; never the reading's own status."""
-    previous = F.col("latest.weather_status")
-    values = [
-        F.coalesce("temperature", "latest.temperature", F.lit(STAND_IN_TEMPERATURE)),
-        F.coalesce("wind", "latest.wind", F.lit(NO_WIND)),
-        F.coalesce(minutes_between(F.col("latest.time"), F.col("time")), F.lit(NEVER)),
-        *(previous.eqNullSafe(status) for status in PUBLISHED_STATUSES),
-    ]
+    labels = range(len(PUBLISHED_STATUSES))
+    values = [F.coalesce(name, F.lit(MISSING)) for name in NUMBER_SIGNALS]
+    values += [F.col(name).eqNullSafe(label) for name in STATUS_SIGNALS for label in labels]
     return array_to_vector(F.array([value.cast("double") for value in values]))
 
 
@@ -53,22 +92,20 @@ def predict_status(
     A decision tree learns from the earlier readings with a status that a publisher can send.
     If there are none, nothing can be predicted and the result is empty.
     """
-    statuses = F.lit(list(PUBLISHED_STATUSES))
-    status, before_cutoff = F.col("weather_status"), F.to_date("time") < cutoff
-    classes = {"ml_attr": {"type": "nominal", "vals": list(PUBLISHED_STATUSES)}}
-    label = (F.array_position(statuses, status) - 1).cast("double").alias("label", metadata=classes)
-    rows = materialize(with_previous_status(readings, cities)).withColumn("features", _features())
-    training = rows.where(before_cutoff & status.isin(list(PUBLISHED_STATUSES)))
-    wanted = rows.where(~before_cutoff | status.isNull())
-    if training.isEmpty():
-        predicted = wanted.limit(0).withColumn("prediction", F.lit(0.0))
+    rows, before_cutoff = with_signals(readings, cities), F.col("recorded_date") < cutoff
+    training = rows.where(before_cutoff & F.col("label").isNotNull())
+    counts = materialize(training.groupBy(*NUMBER_SIGNALS, *STATUS_SIGNALS, "label").count())
+    wanted = rows.where(~before_cutoff | F.col("weather_status").isNull())
+    if total := counts.agg(F.sum("count")).first()[0]:
+        leaf_share = MIN_LEAF_READINGS / max(total, 3 * MIN_LEAF_READINGS)
+        tree = DecisionTreeClassifier(
+            maxDepth=depth, maxBins=64, weightCol="count", minWeightFractionPerNode=leaf_share
+        )
+        model = tree.setSeed(0).fit(counts.withColumn("features", _features()))
+        predicted = model.transform(wanted.withColumn("features", _features()))
     else:
-        tree = DecisionTreeClassifier(maxDepth=depth, maxBins=64, minInstancesPerNode=20, seed=0)
-        predicted = tree.fit(training.select("features", label)).transform(wanted)
+        predicted = wanted.limit(0).withColumn("prediction", F.lit(0.0))
+    status = F.get(F.lit(list(PUBLISHED_STATUSES)), F.col("prediction").cast("int"))
     return predicted.select(
-        F.col("row_id").alias("link_id"),
-        "city_id",
-        F.col("time").alias("recorded_at"),
-        "weather_status",
-        F.get(statuses, F.col("prediction").cast("int")).alias("predicted_status"),
+        "link_id", "city_id", "recorded_at", "weather_status", status.alias("predicted_status")
     )

@@ -1,11 +1,11 @@
-"""The city dimension: registering new names and finding places that are stored twice."""
+"""The city dimension: registering names, and finding places that are misplaced or stored twice."""
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.domain import DEFAULT_COUNTRY
-from skyledger.functions.geo import on_map
+from skyledger.functions.geo import distance_m, on_map, spot
 from skyledger.operators.components import connected_components
 from skyledger.operators.joins import lookup
 from skyledger.sources.folders import materialize
@@ -35,6 +35,28 @@ def with_city_id(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return lookup(rows, ids, "city")
 
 
+def coordinate_conflicts(accepted: DataFrame, cities: DataFrame, max_m: int = 1000) -> DataFrame:
+    """The positions that messages give for a stored city, if they are over `max_m` from its own.
+
+    A city keeps its first coordinates and is known by name alone, so a wrong first position, or
+    two places under one name, would go unnoticed. `distance_m` is null if the city lacks a
+    coordinate.
+    """
+    reported = (
+        accepted.dropna(subset=["latitude", "longitude"])
+        .groupBy("city", "latitude", "longitude")
+        .agg(F.count("*").alias("messages"), F.max("recorded_at").alias("last_recorded_at"))
+    )
+    stored = cities.select("id", "name", spot()).toDF("city_id", "city", "stored")
+    distance = F.col("distance_m")
+    return (
+        reported.join(stored, "city")
+        .withColumn("distance_m", distance_m(F.col("stored"), spot()))
+        .where(distance.isNull() | (distance > max_m))
+        .select("city_id", *reported.columns, distance)
+    )
+
+
 def _comparable_name(name: Column) -> Column:
     """The name in Unicode NFC, for which Spark has no function, trimmed and in lower case."""
 

@@ -6,18 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.schemas import REPORT_KEYS
+from skyledger.schemas import PRIMARY_KEYS
 
 # Gives the table of a name, as `Snapshot.table` and `Warehouse.table` do.
 Tables = Callable[[str], DataFrame]
 
-UNIQUE_KEYS = (
-    ("city", ("id",)),
-    ("city", ("name",)),
-    ("weather_data", ("id",)),
-    ("weather", ("id",)),
-    *REPORT_KEYS.items(),
-)
+UNIQUE_KEYS = (*PRIMARY_KEYS.items(), ("city", ("name",)))
 
 # The id and the period by which a row is named in a listing of deleted rows.
 ROW_NAMES = {

@@ -75,7 +75,7 @@ def filled_temperature_map(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """
     city_days = (
         with_real_temperature(readings)
-        .groupBy("city_id", F.to_date("recorded_at").alias("map_date"))
+        .groupBy("city_id", F.col("recorded_date").alias("map_date"))
         .agg(*mean_parts(F.col("temperature_celsius"), "temp"))
     )
     celsius = F.sum("temp_total") / F.sum("temp_count") / 100

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.domain import EARTH_RADIUS_M, MAP_NORTH, MAP_SOUTH, MAP_WEST
-from skyledger.functions.geo import distance_m, on_map, z_order
+from skyledger.functions.geo import distance_m, on_map, spot, z_order
 from skyledger.functions.times import add_hours
 from skyledger.operators.components import connected_components
 from skyledger.operators.hourly import hourly_temperatures, with_real_temperature
@@ -45,7 +45,7 @@ def _sites(placed: DataFrame, count: int) -> DataFrame:
         .agg(F.min("id").alias("site"), F.collect_list("id").alias("ids"))
         .withColumns(
             {
-                "spot": F.struct(latitude.alias("latitude"), longitude.alias("longitude")),
+                "spot": spot(),
                 "x": F.floor((longitude - float(MAP_WEST)) * METRES_PER_DEGREE_EAST),
                 "y": F.floor((latitude - float(MAP_SOUTH)) * METRES_PER_DEGREE_NORTH),
             }
@@ -170,7 +170,7 @@ def frost_regions(readings: DataFrame, cities: DataFrame) -> DataFrame:
     frost_days = (
         with_real_temperature(readings)
         .where(temperature < 0)
-        .groupBy("city_id", F.to_date("recorded_at").alias("frost_date"))
+        .groupBy("city_id", F.col("recorded_date").alias("frost_date"))
         .agg(F.min(temperature).alias("lowest_temp"))
     )
     frost = materialize(known_cities(frost_days, cities.where(on_map())))

@@ -59,22 +59,19 @@ def with_preceding(
     )
 
 
-def as_of_join(probes: DataFrame, records: DataFrame, key: str, inclusive: bool) -> DataFrame:
-    """Give each probe the `latest` record of its key before its time, or null if there is none.
+def as_of_join(probes: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """Give each probe the `latest` record of its key at or before its time; null if there is none.
 
     Both frames have the key, `time` and a unique `row_id`. `latest` is a struct of the record's
-    time and its other columns, which also break ties between records, greatest first. With
-    `inclusive`, a record at the probe's own time counts. Probes and records are merged into one
-    timeline, so they are never paired.
+    time and its other columns, which also break ties between records, greatest first. Probes and
+    records are merged into one timeline, so they are never paired.
     """
-    values = records.drop(key, "time", "row_id").columns
-    timeline = probes.withColumn("turn", F.lit(1 if inclusive else -1)).unionByName(
-        records.select(
-            key, "time", "row_id", F.lit(0).alias("turn"), F.struct("time", *values).alias("latest")
-        ),
+    record = F.struct("time", *records.drop(key, "time", "row_id").columns).alias("latest")
+    timeline = probes.withColumn("is_probe", F.lit(True)).unionByName(
+        records.select(key, "time", "row_id", F.lit(False).alias("is_probe"), record),
         allowMissingColumns=True,
     )
-    order = ["time", "turn", "row_id"]
+    order = ["time", "is_probe", "row_id"]
     blocks = in_blocks(timeline, [key, *order])
     answered = with_preceding(blocks, [key], order, latest=(F.max, F.col("latest")))
-    return answered.where(F.col("turn") != 0).select(*probes.columns, "latest")
+    return answered.where("is_probe").select(*probes.columns, "latest")

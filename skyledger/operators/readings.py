@@ -36,7 +36,7 @@ def link_undated(
     """
     if days is not None:
         facts = on_days(facts, days)
-        lowest, highest = (facts.agg(end("id")).scalar() for end in (F.min, F.max))
+        lowest, highest = facts.agg(F.min("id"), F.max("id")).first()
         links = links.where(F.col("weather_data_id").between(lowest, highest))
     return link_facts(links, facts).withColumn("recorded_date", F.to_date("recorded_at"))
 
@@ -47,8 +47,9 @@ def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
         return rows.limit(0)
     start = F.lit(f"{min(days)} 00:00:00").cast("timestamp_ntz")
     end = F.lit(f"{max(days)} 23:59:59.999999").cast("timestamp_ntz")
-    time = F.col("recorded_at")
-    return rows.where(time.between(start, end) & time.cast("date").isin(sorted(days)))
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    on_listed_day = F.expr(f"CAST(recorded_at AS date) IN ({listed})")
+    return rows.where(F.col("recorded_at").between(start, end) & on_listed_day)
 
 
 def for_city(rows: DataFrame, city_id: int | None) -> DataFrame:

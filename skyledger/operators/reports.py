@@ -21,7 +21,7 @@ EXTREME_COLUMNS = tuple(
 def daily_stats(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Minimum, maximum and mean temperature per city and UTC day; nulls if it has none."""
     temperature = F.col("temperature_celsius")
-    stats = readings.groupBy(F.to_date("recorded_at").alias("report_date"), "city_id").agg(
+    stats = readings.groupBy(F.col("recorded_date").alias("report_date"), "city_id").agg(
         F.min(temperature).alias("min_temp"),
         F.max(temperature).alias("max_temp"),
         exact_mean(temperature).alias("avg_temp"),
@@ -30,11 +30,9 @@ def daily_stats(readings: DataFrame, cities: DataFrame) -> DataFrame:
     return named.select("report_date", "city_id", "city", *DAILY_VALUES)
 
 
-def day_totals(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """Temperature totals per UTC day, city and status: one pass that serves all three reports."""
+def _totals(readings: DataFrame, cities: DataFrame, period: Column) -> DataFrame:
     temperature = F.col("temperature_celsius")
-    day = F.to_date("recorded_at").alias("report_date")
-    totals = readings.groupBy(day, "city_id", "weather_status").agg(
+    totals = readings.groupBy(period.alias("report_date"), "city_id", "weather_status").agg(
         F.min(temperature).alias("min_temp"),
         F.max(temperature).alias("max_temp"),
         *mean_parts(temperature, "temp"),
@@ -42,6 +40,16 @@ def day_totals(readings: DataFrame, cities: DataFrame) -> DataFrame:
     return known_cities(totals, cities)
 
 
+def day_totals(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """Temperature totals per UTC day, city and status: one pass that serves all three reports."""
+    return _totals(readings, cities, F.col("recorded_date"))
+
+
+def month_totals(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """The same totals per month, which is enough for `status_means`."""
+    return _totals(readings, cities, month_start(F.col("recorded_date")))
+
+
 def daily_rows(totals: DataFrame) -> DataFrame:
     """The rows of `daily_report` for some `day_totals`."""
     return totals.groupBy("report_date", "city_id").agg(

@@ -28,6 +28,7 @@ from skyledger.operators.local_days import (
 )
 from skyledger.operators.ordered import as_of_join
 from skyledger.operators.readings import latest_readings
+from skyledger.periods import utc_days_of
 from skyledger.schemas import MEASURE
 
 # The routes of the web page that take arguments.
@@ -42,6 +43,13 @@ def _http_status(found: Column) -> Column:
     return F.when(~F.col("valid"), 400).when(found, 200).otherwise(404).alias("http_status")
 
 
+def graph_days(requests: DataFrame, zone: str = LOCAL_ZONE) -> set[date]:
+    """The UTC days whose readings the graph requests need. The calendar bounds their number."""
+    asked = requests.where(F.col("route") == GRAPH_ROUTE).select(date_value(F.col("date_arg")))
+    local_days = (row[0] for row in asked.distinct().collect() if row[0])
+    return {day for local_day in local_days for day in utc_days_of(local_day, zone)}
+
+
 def answer_graph_requests(
     requests: DataFrame, readings: DataFrame, cities: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
@@ -120,7 +128,7 @@ def freshness(requests: DataFrame, readings: DataFrame, cities: DataFrame) -> Da
         "weather_data_id",
         "temperature_celsius",
     )
-    return as_of_join(asked, shown, "city_id", inclusive=True).select(
+    return as_of_join(asked, shown, "city_id").select(
         F.col("row_id").alias("request_id"),
         "city_id",
         "latest.weather_data_id",

@@ -15,7 +15,7 @@ QUANTILE_ACCURACY = 500
 
 
 def _report_month() -> Column:
-    return month_start(F.col("recorded_at")).alias("report_month")
+    return month_start(F.col("recorded_date")).alias("report_month")
 
 
 def temperature_cube(readings: DataFrame, cities: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def cities_per_status(readings: DataFrame, cities: DataFrame) -> DataFrame:
     day = F.col("day")
     city_days = (
         readings.where(F.col("weather_status").isNotNull())
-        .groupBy(F.to_date("recorded_at").alias("day"), "weather_status", "city_id")
+        .groupBy(F.col("recorded_date").alias("day"), "weather_status", "city_id")
         .count()
     )
     return (

@@ -1,6 +1,7 @@
 """Calendar arithmetic on job arguments: clocks, days and months."""
 
 from calendar import monthrange
+from contextlib import suppress
 from datetime import date, datetime, time, timezone
 from zoneinfo import ZoneInfo
 
@@ -19,8 +20,12 @@ def local_date(clock: datetime, zone: str = LOCAL_ZONE) -> date:
 
 def utc_days_of(local_day: date, zone: str = LOCAL_ZONE) -> set[date]:
     """The one or two UTC days that a local day overlaps."""
-    ends = (datetime.combine(local_day, end, ZoneInfo(zone)) for end in (time.min, time.max))
-    return {as_utc(end).date() for end in ends}
+    days = set()
+    for end in (time.min, time.max):
+        # The calendar's first and last local day reach beyond it in UTC.
+        with suppress(OverflowError):
+            days.add(as_utc(datetime.combine(local_day, end, ZoneInfo(zone))).date())
+    return days
 
 
 def days_of_month(year: int, month: int) -> list[date]:

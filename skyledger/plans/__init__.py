@@ -5,5 +5,6 @@ that writes does so in a new work folder, on copies, and returns what it wrote.
 nothing but the store and the reports also take the root folder of a warehouse.
 
 Where plain SQL can state a query's result, a `..._SQL` constant beside it does so for DuckDB, in
-the most direct way and without regard for scale. The tests hold each query to its statement.
+the most direct way and without regard for scale. The tests hold each query to its statement. Where
+ids, estimates or predictions leave a result open, the statement gives the part that is fixed.
 """

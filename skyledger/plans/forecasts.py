@@ -11,6 +11,7 @@ from skyledger.operators import forecasts
 from skyledger.operators.locations import plan_requests
 from skyledger.operators.messages import decode_messages
 from skyledger.plans import sql_fragments as sql
+from skyledger.plans.messages import VALIDATE_MESSAGES_SQL
 from skyledger.plans.workspace import report_listing
 from skyledger.schemas import MESSAGE_FIELDS
 from skyledger.sources.folders import materialize, work_folder
@@ -175,6 +176,21 @@ def failure_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     return logbook.read_failures(spark, log)
 
 
+FAILURES_WITHOUT_DETAILS_SQL = f"""WITH {_FIRST_VALUES},
+failures AS (
+    SELECT CASE WHEN http_status IS DISTINCT FROM 200 OR json_valid(body) IS NOT true
+                THEN 'API Fetch Failed'
+                WHEN reject_reason IS NOT NULL THEN 'API Data Invalid' END AS event,
+           fetch_id AS source_id, r.fetched_at AS time
+    FROM forecast_responses r LEFT JOIN firsts USING (response_id)
+    QUALIFY attempt = max(attempt) OVER (PARTITION BY fetch_id)
+    UNION ALL SELECT 'Message Rejected', seq, arrived_at
+    FROM weather_messages JOIN ({VALIDATE_MESSAGES_SQL}) USING (seq)
+    WHERE reject_reason IS NOT NULL)
+SELECT event, source_id, strftime(time, '%d/%m-%Y-%H:%M:%S') AS logged_at
+FROM failures WHERE event IS NOT NULL"""
+
+
 def flatten_forecast_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every parameter and forecast hour of the responses, written as a long table."""
     return materialize(forecasts.flatten_values(Snapshot(spark, folder).responses()))

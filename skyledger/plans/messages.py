@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.domain import PUBLISHED_STATUSES
 from skyledger.jobs import load
 from skyledger.jobs.quarantine import recover_statuses, sort_messages
-from skyledger.operators import feed, messages
-from skyledger.operators.cities import first_sightings
+from skyledger.operators import cities, feed, messages
 from skyledger.operators.readings import with_city
 from skyledger.plans import sql_fragments as sql
 from skyledger.plans.workspace import working_copy
@@ -72,7 +71,7 @@ def register_cities(spark: SparkSession, folder: str) -> DataFrame:
     data = Snapshot(spark, folder)
     warehouse = working_copy(data, "city")
     passed = messages.accepted(messages.judge_messages(data.messages()))
-    sightings = materialize(first_sightings(passed))
+    sightings = materialize(cities.first_sightings(passed))
     load.register_cities(warehouse, sightings)
     return (
         warehouse.cities()
@@ -82,6 +81,28 @@ def register_cities(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+REGISTERED_CITIES_WITHOUT_IDS_SQL = f"""WITH {sql.JUDGED_MESSAGES}
+SELECT *, (SELECT count(*) FROM accepted WHERE city = name) AS messages FROM (
+    SELECT name, country, latitude, longitude, false AS is_new FROM city
+    UNION ALL (SELECT DISTINCT ON (city) city, 'Denmark', latitude, longitude, true FROM accepted
+               WHERE city NOT IN (SELECT name FROM city) ORDER BY city, seq))"""
+
+
+def coordinate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The positions in messages that lie over a kilometre from the stored city of that name."""
+    data = Snapshot(spark, folder)
+    passed = messages.accepted(messages.judge_messages(data.messages()))
+    return cities.coordinate_conflicts(passed, data.cities())
+
+
+COORDINATE_CONFLICTS_SQL = f"""WITH {sql.JUDGED_MESSAGES}
+SELECT id AS city_id, city, m.latitude, m.longitude, count(*) AS messages,
+       max(recorded_at) AS last_recorded_at, {sql.metres("c", "m")} AS distance_m
+FROM accepted m JOIN city c ON name = city
+WHERE m.latitude IS NOT NULL AND m.longitude IS NOT NULL AND coalesce(distance_m > 1000, true)
+GROUP BY ALL"""
+
+
 def load_messages_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The readings that a bulk load of the archive adds to a copy of the store, with their ids."""
     data = Snapshot(spark, folder)
@@ -91,6 +112,10 @@ def load_messages_batch(spark: SparkSession, folder: str) -> DataFrame:
     return added.select("seq", "weather_data_id", "link_id", "city", *FACT_COLUMNS)
 
 
+LOADED_READINGS_WITHOUT_IDS_SQL = f"""WITH {sql.JUDGED_MESSAGES}
+SELECT seq, city, recorded_at, temperature_celsius, wind_speed_ms, weather_status FROM accepted"""
+
+
 def feed_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per publisher and day, how much of the feed was accepted, rejected or patched up."""
     return feed.daily_quality(messages.judge_messages(Snapshot(spark, folder).messages()))
@@ -112,3 +137,9 @@ FROM (SELECT *, reject_reason IS NULL AS passed FROM judged) GROUP BY 1, 2"""
 def approx_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's estimated median and tail delay between a reading's time and its arrival."""
     return feed.arrival_lag(messages.parse_messages(Snapshot(spark, folder).messages()))
+
+
+ALL_ARRIVAL_LAGS_SQL = f"""WITH {sql.PARSED_MESSAGES}
+SELECT arrived_at::DATE AS arrival_date,
+       list(floor((epoch_us(arrived_at) - epoch_us(sent_at)) / 1e6)) AS lags
+FROM parsed WHERE sent_at IS NOT NULL GROUP BY 1 ORDER BY 1"""

@@ -13,13 +13,9 @@ def nearest_cities(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_cities(open_history(spark, folder).cities())
 
 
-NEAREST_CITIES_SQL = f"""WITH placed AS (
-    SELECT id, radians(latitude) AS phi, radians(longitude) AS lam FROM city WHERE {sql.ON_MAP}),
+NEAREST_CITIES_SQL = f"""WITH placed AS (SELECT * FROM city WHERE {sql.ON_MAP}),
 pairs AS (
-    SELECT a.id AS city_id, b.id AS neighbour_id,
-           round(2 * 6371000 * asin(sqrt(
-               pow(sin((b.phi - a.phi) / 2), 2)
-               + cos(a.phi) * cos(b.phi) * pow(sin((b.lam - a.lam) / 2), 2))))::BIGINT AS distance_m
+    SELECT a.id AS city_id, b.id AS neighbour_id, {sql.metres("a", "b")} AS distance_m
     FROM placed a JOIN placed b ON a.id <> b.id)
 SELECT city_id,
        row_number() OVER (PARTITION BY city_id ORDER BY distance_m, neighbour_id)::INT AS place,
@@ -105,3 +101,11 @@ def fill_temperature_map(spark: SparkSession, folder: str) -> DataFrame:
     """One gap-free temperature layer per day, spread smoothly from the cities over the map."""
     data = open_history(spark, folder)
     return maps.filled_temperature_map(data.readings(), data.cities())
+
+
+OBSERVED_MAP_CELLS_SQL = f"""WITH {sql.READINGS}
+SELECT recorded_date AS map_date, floor((latitude - 54.45) * 4)::INT AS cell_row,
+       floor((longitude - 7.85) * 4)::INT AS cell_col, avg(real_temp) + 273.15 AS temp_kelvin
+FROM readings
+WHERE real_temp IS NOT NULL AND cell_row BETWEEN 0 AND 13 AND cell_col BETWEEN 0 AND 29
+GROUP BY ALL"""

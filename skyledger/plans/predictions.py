@@ -10,6 +10,7 @@ from skyledger.models.suspect_readings import score_readings
 from skyledger.models.temperature_ahead import predict_ahead
 from skyledger.models.weather_status import predict_status
 from skyledger.operators.hourly import hourly_temperatures
+from skyledger.plans import sql_fragments as sql
 from skyledger.sources.warehouse import open_history
 
 TRAINING_CUTOFF = date(2024, 11, 7)
@@ -23,6 +24,9 @@ def city_temperature_model(
     return fit_daily_cycles(hourly_temperatures(data.readings(), data.cities()), origin)
 
 
+HOURLY_TEMPERATURES_SQL = f"WITH {sql.HOURLY_MEANS} SELECT * FROM hourly"
+
+
 def predict_temperature_ahead(
     spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -31,6 +35,12 @@ def predict_temperature_ahead(
     return predict_ahead(hourly_temperatures(data.readings(), data.cities()), cutoff)
 
 
+HOURS_TO_PREDICT_SQL = f"""WITH {sql.HOURLY_MEANS}
+SELECT a.city_id, a.hour_start, a.avg_temp AS actual_temp, b.avg_temp AS earlier_temp
+FROM hourly a JOIN hourly b ON a.city_id = b.city_id AND a.hour_start = b.hour_start + to_hours(6)
+WHERE a.hour_start >= DATE '{TRAINING_CUTOFF}'"""
+
+
 def predict_weather_status(
     spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -39,12 +49,29 @@ def predict_weather_status(
     return predict_status(data.readings(), data.cities(), cutoff)
 
 
+READINGS_TO_PREDICT_SQL = f"""WITH {sql.READINGS}
+SELECT link_id, city_id, recorded_at, weather_status FROM readings
+WHERE recorded_at >= DATE '{TRAINING_CUTOFF}' OR weather_status IS NULL"""
+
+TRAINING_STATUSES_SQL = f"""WITH {sql.READINGS}
+SELECT mode(weather_status) AS commonest, list(DISTINCT weather_status) AS seen FROM readings
+WHERE recorded_at < DATE '{TRAINING_CUTOFF}' AND weather_status IS NOT NULL"""
+
+
 def climate_zones(spark: SparkSession, folder: str, zones: int = 4) -> DataFrame:
     """The cities clustered by relative warmth and daily temperature range."""
     data = open_history(spark, folder)
     return assign_zones(data.table("daily_report"), data.cities(), zones)
 
 
+CLIMATE_FEATURES_SQL = """WITH used AS (
+    SELECT *, avg(avg_temp) OVER (PARTITION BY report_date) AS overall
+    FROM daily_report SEMI JOIN city ON id = city_id
+    WHERE min_temp <> -273 AND max_temp IS NOT NULL AND avg_temp IS NOT NULL)
+SELECT city_id, avg(avg_temp - overall) AS warmth, avg(max_temp - min_temp) AS daily_range
+FROM used GROUP BY ALL"""
+
+
 def score_suspect_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading scored by how far it is from the normal of its city, hour and season."""
     data = open_history(spark, folder)

@@ -28,7 +28,7 @@ FROM {sql.daily_of("readings")} JOIN city ON id = city_id"""
 def monthly_status_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature of all readings per month and status."""
     data = open_history(spark, folder)
-    return reports.status_means(reports.day_totals(data.readings(), data.cities()))
+    return reports.status_means(reports.month_totals(data.readings(), data.cities()))
 
 
 MONTHLY_STATUS_MEANS_SQL = f"WITH {sql.READINGS} SELECT * FROM {sql.means_of('readings')}"
@@ -44,7 +44,7 @@ MONTHLY_EXTREME_DAYS_SQL = f"SELECT * FROM {sql.extremes_of('daily_report')}"
 
 
 def _upsert_into_copy(data: History, name: str, rows: DataFrame) -> DataFrame:
-    table, new = getattr(working_copy(data, name), name), materialize(rows)
+    table, new = working_copy(data, name).writable(name), materialize(rows)
     table.upsert(new)
     after = table.read().drop(table.partitioning.column)
     return reports.upsert_actions(data.table(name), new, after, list(table.key))

@@ -29,6 +29,14 @@ def number(document: str, path: str) -> str:
     return f"CASE WHEN {is_number} THEN json_extract_string({document}, {path})::DOUBLE END"
 
 
+def metres(a: str, b: str) -> str:
+    """The great-circle distance between the coordinates of two rows."""
+    return f"""round(2 * 6371000 * asin(sqrt(
+        pow(sin(radians({b}.latitude - {a}.latitude) / 2), 2)
+        + cos(radians({a}.latitude)) * cos(radians({b}.latitude))
+          * pow(sin(radians({b}.longitude - {a}.longitude) / 2), 2))))::BIGINT"""
+
+
 def dominant(source: str, keys: str) -> str:
     """A subquery with the most frequent status per key."""
     return f"""(

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators.joins import with_city_name
 from skyledger.operators.readings import with_city
 from skyledger.plans import sql_fragments as sql
+from skyledger.plans.messages import REGISTERED_CITIES_WITHOUT_IDS_SQL
 from skyledger.plans.workspace import report_listing, working_copy
 from skyledger.schemas import FACT_COLUMNS, REPORT_TABLES, STORE_TABLES
 from skyledger.sources.folders import work_folder
@@ -57,14 +58,19 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     return added.select("seq", "city_id", "city", "country", "latitude", "longitude", *FACT_COLUMNS)
 
 
+INGESTED_READINGS_WITHOUT_IDS_SQL = f"""WITH {sql.JUDGED_MESSAGES}
+SELECT seq, city, country, c.latitude, c.longitude, recorded_at, temperature_celsius, wind_speed_ms,
+       weather_status
+FROM accepted JOIN ({REGISTERED_CITIES_WITHOUT_IDS_SQL}) c ON name = city"""
+
+
 def ingest_stream_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals per city and day of a store whose ingest was stopped and restarted."""
     archive = Snapshot(spark, folder).table("weather_messages")
     warehouse = run_restart_drill(archive, work_folder(spark, "drill"))
-    day = F.to_date("recorded_at").alias("recorded_date")
     totals = (
         warehouse.readings()
-        .groupBy("city_id", day)
+        .groupBy("city_id", "recorded_date")
         .agg(
             F.count("*").alias("readings"),
             F.sum(F.col("temperature_celsius").cast("decimal(8,2)")).alias("temp_sum"),

@@ -135,7 +135,20 @@ def approx_cities_per_status(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.cities_per_status(data.readings(), data.cities())
 
 
+EXACT_CITIES_PER_STATUS_SQL = f"""WITH {sql.READINGS}
+SELECT grain, period, weather_status, count(*) AS readings, count(DISTINCT city_id) AS cities
+FROM (SELECT *, unnest(['day', 'month']) AS grain, unnest([recorded_date, report_month]) AS period
+      FROM readings)
+WHERE weather_status IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
+
 def approx_weather_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of each city's monthly temperature spread and its high winds."""
     data = open_history(spark, folder)
     return summaries.weather_quantiles(data.readings(), data.cities())
+
+
+ALL_MONTHLY_MEASURES_SQL = f"""WITH {sql.READINGS}
+SELECT city_id, report_month, count(real_temp) AS temp_count, count(wind_speed_ms) AS wind_count,
+       list(real_temp) AS temperatures, list(wind_speed_ms) AS winds
+FROM readings GROUP BY 1, 2 ORDER BY 1, 2"""

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from skyledger.domain import STAND_IN_TEMPERATURE
 from skyledger.functions.geo import off_map
-from skyledger.jobs.maintenance import audit, delete_cities, delete_facts
+from skyledger.jobs.maintenance import audit, delete_cities, delete_dangling, delete_facts
 from skyledger.operators.integrity import deleted_rows, deletions_per_day
 from skyledger.plans import sql_fragments as sql
 from skyledger.plans.workspace import working_copy
+from skyledger.schemas import FOREIGN_KEYS
 from skyledger.sources.folders import work_folder
 from skyledger.sources.warehouse import open_history
 
@@ -74,3 +75,20 @@ SELECT recorded_at::DATE AS recorded_date,
        count(w.id) FILTER (NOT gone) AS links_left
 FROM (SELECT *, temperature_celsius IS NOT DISTINCT FROM -273 AS gone FROM weather_data) f
 LEFT JOIN weather w ON w.weather_data_id = f.id GROUP BY 1"""
+
+
+def delete_dangling_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that go when all that points to an absent city or fact is deleted."""
+    data = open_history(spark, folder)
+    warehouse = working_copy(data, "city", "weather_data", *FOREIGN_KEYS)
+    delete_dangling(warehouse)
+    return deleted_rows(data.table, warehouse.table)
+
+
+DELETE_DANGLING_ROWS_SQL = """WITH known AS (SELECT id FROM city)
+SELECT 'weather' AS table_name, id AS row_id, NULL::DATE AS period FROM weather
+WHERE city_id NOT IN (FROM known) OR weather_data_id NOT IN (SELECT id FROM weather_data)
+UNION ALL SELECT 'daily_report', city_id, report_date FROM daily_report
+WHERE city_id NOT IN (FROM known)
+UNION ALL SELECT 'monthly_extremes', NULL, report_month FROM monthly_extremes
+WHERE min_city_id NOT IN (FROM known) OR max_city_id NOT IN (FROM known)"""

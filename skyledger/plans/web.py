@@ -23,7 +23,8 @@ def serve_graph_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to every request for a temperature curve."""
     data = Snapshot(spark, folder)
     requests = data.table("page_requests")
-    return serving.answer_graph_requests(requests, data.readings(), data.cities())
+    readings = data.readings(serving.graph_days(requests))
+    return serving.answer_graph_requests(requests, readings, data.cities())
 
 
 SERVE_GRAPH_REQUESTS_SQL = f"""WITH {sql.CURVE_SLOTS}, {_REQUESTS},

@@ -72,6 +72,13 @@ TABLES = {
 
 STORE_TABLES = ("city", "weather_data", "weather")
 
+# Each table's columns that point to the `id` of another table.
+FOREIGN_KEYS = {
+    "weather": {"city_id": "city", "weather_data_id": "weather_data"},
+    "daily_report": {"city_id": "city"},
+    "monthly_extremes": {"min_city_id": "city", "max_city_id": "city"},
+}
+
 # The key of each report table; its first column is the period.
 REPORT_KEYS = {
     "daily_report": ("report_date", "city_id"),
@@ -80,6 +87,8 @@ REPORT_KEYS = {
 }
 REPORT_TABLES = tuple(REPORT_KEYS)
 
+PRIMARY_KEYS = dict.fromkeys(STORE_TABLES, ("id",)) | REPORT_KEYS
+
 
 def column_names(table: str) -> list[str]:
     """The declared columns of one of the `TABLES`."""

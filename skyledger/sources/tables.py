@@ -145,6 +145,12 @@ class ParquetTable:
         doomed = values.distinct().withColumn("doomed", F.lit(True))
         self._delete(lambda rows: lookup(rows, doomed, values.columns, "left"))
 
+    def keep_matching(self, keys: DataFrame) -> None:
+        """Delete the rows that equal no row of `keys`, whose rows must be distinct."""
+        known = keys.withColumn("known", F.lit(True)).hint("merge")
+        doomed = F.when(F.col("known").isNull(), True).alias("doomed")
+        self._delete(lambda rows: rows.join(known, keys.columns, "left").select("*", doomed))
+
     def compact(self, max_small_files: int = 16) -> set[str]:
         """Merge the files of partitions that hold many small ones; return those partitions."""
         scattered = set()

@@ -18,7 +18,7 @@ CSV_DIALECT = {
 }
 
 # A CSV file with quoted line breaks cannot be split, so no file may outgrow one task.
-CSV_LINES_PER_FILE = 500_000
+CSV_LINES_PER_FILE = 100_000
 
 LOCATION_COLUMNS = ("city", "lat", "lng")
 

@@ -12,6 +12,9 @@ from skyledger.sources.folders import child_names, stream_parquet
 
 MAX_KAFKA_PARTITIONS = 2**16
 
+# A busy Kafka partition is read by several tasks of at most this many records.
+KAFKA_RECORDS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -55,26 +58,33 @@ class KafkaTopic:
     messages_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._options(subscribe=self.name))
+        reader = self.spark.read.format("kafka").options(**self._read_options())
         return kafka_envelopes(reader.load())
 
     def read_stream(self) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets=self.starting_offsets)
+        options = self._read_options() | {"startingOffsets": self.starting_offsets}
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
         return kafka_envelopes(self.spark.readStream.format("kafka").options(**options).load())
 
     def append(self, envelopes: DataFrame) -> None:
         writer = envelopes.select("value").write.format("kafka")
-        writer.options(**self._options(topic=self.name)).save()
+        writer.options(**self._write_options()).save()
 
     def stream_writer(self, envelopes: DataFrame) -> DataStreamWriter:
         """A sink that holds each payload at least once."""
         writer = envelopes.select("value").writeStream.format("kafka")
-        return writer.options(**self._options(topic=self.name))
+        return writer.options(**self._write_options())
+
+    def _read_options(self) -> dict[str, str]:
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "maxRecordsPerPartition": str(KAFKA_RECORDS_PER_TASK),
+        }
 
-    def _options(self, **options: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **options}
+    def _write_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
 
 Topic = FolderTopic | KafkaTopic

@@ -62,8 +62,12 @@ class Warehouse:
         self.quarantine = table("quarantine", QUARANTINE, ("load", "seq"), reason)
         self.loads = table("loads", LOADS, ("load",), Partitioning.by_hash("load", shards=1))
 
+    def writable(self, name: str) -> ParquetTable:
+        """The table of a name, for changing it."""
+        return getattr(self, name)
+
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name).read()
+        return self.writable(name).read()
 
     def cities(self) -> DataFrame:
         return self.city.read().drop("shard")
@@ -87,7 +91,7 @@ class Warehouse:
                     F.col("id").alias("weather_data_id"), F.to_date("recorded_at").alias("day")
                 )
                 rows = rows.join(days.hint("merge"), "weather_data_id", "left")
-            getattr(self, name).replace(rows.withColumn("seq", F.lit(None)))
+            self.writable(name).replace(rows.withColumn("seq", F.lit(None)))
 
         names = list(names)
         if occupied := [name for name in names if getattr(self, name).partitions()]:

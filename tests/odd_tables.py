@@ -103,11 +103,12 @@ def _forecasts(dice: Random) -> dict[str, list[tuple]]:
             shapes = ["{}", '{"ranges": 5}', '{"ranges": {"temperature-0m": [1]}}', "[]", "null"]
             other = json.dumps({"ranges": {"a/b": {"values": [1, "2", None]}}})
             return dice.choice([None, "", "<html>", forecast_body()[:-5], other, *shapes])
+        hours = ["2024-12-05T12:00:00Z", "2024-12-05T13:00:00Z"]
         return forecast_body(
             dice.choice([[273.65, 280], [274.65, 271.5], [283.4, None], [None, 275], None, []]),
-            dice.choice([[0.15], [0.25], [4.45, "x"], [7], [None], ["x"]]),
+            dice.choice([[0.15], [0.25], [4.45, "x"], [7], [None], ["x"], 5, {"values": [1]}]),
             dice.choice([[None], [1], [1.9], [2], [7], [8], [-0.5]]),
-            dice.choice([["2024-12-05T12:00:00Z", "2024-12-05T13:00:00Z"], ["soon"], None]),
+            dice.choice([hours, hours, ["soon"], [{}, hours[1]], None, "now", {"ranges": {}}]),
         )
 
     lines = [
@@ -152,12 +153,13 @@ def _log(dice: Random) -> list[tuple]:
 
 def _requests(dice: Random) -> list[tuple]:
     malformed = [None, "", " ", "1.0", "x", "\u0661", "1\n", "9" * 30]
+    odd_dates = [None, "2024-02-30", "2024-1-5", "20241005", "0001-01-01", "9999-12-31"]
     return [
         (
             number,
             _time(dice),
             dice.choice([GRAPH_ROUTE, LATEST_ROUTE, MONTHLY_ROUTE, "/"]),
-            dice.choice([*DAYS, *DAYS, None, "2024-02-30", "2024-1-5", "20241005", "1999-01-01"]),
+            dice.choice([*DAYS, *DAYS, *odd_dates]),
             dice.choice([*map(str, CITY_IDS), " +01 ", "9", None, *malformed]),
             dice.choice(["2024"] * 12 + [" +2024", "-1", *malformed]),
             dice.choice(["6", "7", "8", "09", "10"] * 3 + ["0", "13", *malformed]),

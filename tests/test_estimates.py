@@ -5,7 +5,6 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from skyledger.plans import messages, trends
-from skyledger.plans.sql_fragments import PARSED_MESSAGES, READINGS
 from tests.comparing import run_sql
 
 
@@ -26,9 +25,7 @@ def assert_near_quantile(estimate, values, quantile, tolerance):
 
 
 def test_arrival_lag(spark, folder):
-    lags = f"""WITH {PARSED_MESSAGES}
-        SELECT arrived_at::DATE, list(floor((epoch_us(arrived_at) - epoch_us(sent_at)) / 1e6))
-        FROM parsed WHERE sent_at IS NOT NULL GROUP BY 1 ORDER BY 1"""
+    lags = messages.ALL_ARRIVAL_LAGS_SQL
     found = sorted(messages.approx_arrival_lag(spark, folder).collect())
     for row, (day, values) in zip(found, run_sql(folder, lags), strict=True):
         assert (row.arrival_date, row.messages, row.max_lag) == (day, len(values), max(values))
@@ -37,10 +34,7 @@ def test_arrival_lag(spark, folder):
 
 
 def test_weather_quantiles(spark, folder):
-    measures = f"""WITH {READINGS}
-        SELECT city_id, report_month, count(real_temp), count(wind_speed_ms), list(real_temp),
-               list(wind_speed_ms)
-        FROM readings GROUP BY 1, 2 ORDER BY 1, 2"""
+    measures = trends.ALL_MONTHLY_MEASURES_SQL
     found = sorted(trends.approx_weather_quantiles(spark, folder).collect())
     for row, (*exact, temperatures, winds) in zip(found, run_sql(folder, measures), strict=True):
         assert list(row[:4]) == exact
@@ -50,11 +44,7 @@ def test_weather_quantiles(spark, folder):
 
 
 def test_cities_per_status(spark, folder):
-    counts = f"""WITH {READINGS}
-        SELECT grain, period, weather_status, count(*), count(DISTINCT city_id)
-        FROM (SELECT *, unnest(['day', 'month']) AS grain,
-                     unnest([recorded_date, report_month]) AS period FROM readings)
-        WHERE weather_status IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+    counts = trends.EXACT_CITIES_PER_STATUS_SQL
     found = sorted(trends.approx_cities_per_status(spark, folder).collect())
     for row, (*exact, cities) in zip(found, run_sql(folder, counts), strict=True):
         assert list(row[:4]) == exact

@@ -9,23 +9,11 @@ from skyledger.operators.integrity import repeated_keys, violations
 from skyledger.operators.messages import accepted, judge_messages
 from skyledger.operators.readings import with_city
 from skyledger.plans import messages, streams
-from skyledger.plans.sql_fragments import JUDGED_MESSAGES
 from skyledger.schemas import STORE_TABLES
 from skyledger.sources.tables import ParquetTable
 from tests.builders import cities, envelopes, files_under, message, plain_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
-ALL_CITIES = f"""WITH {JUDGED_MESSAGES},
-all_cities AS (
-    SELECT name, country, latitude, longitude, false AS is_new FROM city
-    UNION ALL (SELECT DISTINCT ON (city) city, 'Denmark', latitude, longitude, true FROM accepted
-               WHERE city NOT IN (SELECT name FROM city) ORDER BY city, seq))"""
-
-ADDED_READINGS = f"""{ALL_CITIES}
-SELECT seq, city, country, c.latitude, c.longitude, recorded_at, temperature_celsius, wind_speed_ms,
-       weather_status
-FROM accepted JOIN all_cities c ON name = city"""
-
 
 def assert_rising_above(ids, floor):
     assert ids == sorted(set(ids))
@@ -36,7 +24,7 @@ def assert_rising_above(ids, floor):
 def test_ingest_stores_every_accepted_message_with_its_city(spark, request, tables):
     folder = request.getfixturevalue(tables)
     added = streams.ingest_stream(spark, folder)
-    assert_matches_sql(added.drop("city_id"), folder, ADDED_READINGS)
+    assert_matches_sql(added.drop("city_id"), folder, streams.INGESTED_READINGS_WITHOUT_IDS_SQL)
     stored = dict(run_sql(folder, "SELECT name, id FROM city"))
     ((highest,),) = run_sql(folder, "SELECT max(city_id) FROM weather")
     pairs = set(plain_rows(added, "city", "city_id"))
@@ -47,7 +35,7 @@ def test_ingest_stores_every_accepted_message_with_its_city(spark, request, tabl
 
 def test_a_bulk_load_gives_ids_that_rise_with_the_position(spark, odd):
     added = messages.load_messages_batch(spark, odd)
-    expected = f"SELECT * EXCLUDE (country, latitude, longitude) FROM ({ADDED_READINGS})"
+    expected = messages.LOADED_READINGS_WITHOUT_IDS_SQL
     assert_matches_sql(added.drop("weather_data_id", "link_id"), odd, expected)
     ((last_link, last_fact),) = run_sql(odd, "SELECT max(id), max(weather_data_id) FROM weather")
     rows = sorted(added.collect())
@@ -57,10 +45,9 @@ def test_a_bulk_load_gives_ids_that_rise_with_the_position(spark, odd):
 
 def test_new_cities_are_numbered_by_their_first_accepted_message(spark, odd):
     table = messages.register_cities(spark, odd)
-    expected = f"""{ALL_CITIES}
-        SELECT *, (SELECT count(*) FROM accepted WHERE city = name) AS messages FROM all_cities"""
-    assert_matches_sql(table.drop("id"), odd, expected)
-    first_seen = dict(run_sql(odd, f"{ALL_CITIES} SELECT city, min(seq) FROM accepted GROUP BY 1"))
+    assert_matches_sql(table.drop("id"), odd, messages.REGISTERED_CITIES_WITHOUT_IDS_SQL)
+    latest_first = sorted(run_sql(odd, messages.LOADED_READINGS_WITHOUT_IDS_SQL), reverse=True)
+    first_seen = {name: seq for seq, name, *_ in latest_first}
     rows = table.collect()
     new = sorted((row for row in rows if row.is_new), key=lambda row: first_seen[row.name])
     assert_rising_above([row.id for row in new], max(row.id for row in rows if not row.is_new))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from skyledger.models.temperature_ahead import predict_ahead
 from skyledger.models.weather_status import predict_status
 from skyledger.plans import predictions
-from skyledger.plans.sql_fragments import HOURLY_MEANS, READINGS
 from tests.builders import cities, frame, store
 from tests.comparing import assert_same_rows, run_sql
 
@@ -23,7 +22,7 @@ CUTOFF = predictions.TRAINING_CUTOFF
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_daily_cycles_equal_numpy_least_squares(spark, request, tables):
     folder, series = request.getfixturevalue(tables), defaultdict(list)
-    for city_id, hour, degrees in run_sql(folder, f"WITH {HOURLY_MEANS} FROM hourly"):
+    for city_id, hour, degrees in run_sql(folder, predictions.HOURLY_TEMPERATURES_SQL):
         days = (hour - datetime(2024, 10, 1)) / timedelta(days=1)
         series[city_id].append((days, float(degrees), hour.hour))
     expected = {}
@@ -42,10 +41,7 @@ def test_daily_cycles_equal_numpy_least_squares(spark, request, tables):
 def test_the_temperature_forecast_beats_persistence(spark, request, tables):
     folder = request.getfixturevalue(tables)
     rows = predictions.predict_temperature_ahead(spark, folder).collect()
-    examples = f"""WITH {HOURLY_MEANS}
-        SELECT a.*, b.avg_temp FROM hourly a JOIN hourly b
-          ON a.city_id = b.city_id AND a.hour_start = b.hour_start + INTERVAL 6 HOUR
-        WHERE a.hour_start >= DATE '{CUTOFF}'"""
+    examples = predictions.HOURS_TO_PREDICT_SQL
     assert_same_rows([row[:4] for row in rows], run_sql(folder, examples))
     error = mean(abs(row.predicted_temp - float(row.actual_temp)) for row in rows)
     persistence = mean(abs(float(row.earlier_temp - row.actual_temp)) for row in rows)
@@ -75,12 +71,9 @@ def test_the_temperature_forecast_is_finite_with_little_or_no_training(spark, od
 def test_the_status_model_beats_the_commonest_status(spark, request, tables):
     folder = request.getfixturevalue(tables)
     rows = predictions.predict_weather_status(spark, folder).collect()
-    wanted = f"""WITH {READINGS} SELECT link_id, city_id, recorded_at, weather_status FROM readings
-        WHERE recorded_at >= DATE '{CUTOFF}' OR weather_status IS NULL"""
+    wanted = predictions.READINGS_TO_PREDICT_SQL
     assert_same_rows([row[:4] for row in rows], run_sql(folder, wanted))
-    training = f"""WITH {READINGS} SELECT mode(weather_status), list(DISTINCT weather_status)
-        FROM readings WHERE recorded_at < DATE '{CUTOFF}' AND weather_status IS NOT NULL"""
-    ((commonest, seen),) = run_sql(folder, training)
+    ((commonest, seen),) = run_sql(folder, predictions.TRAINING_STATUSES_SQL)
     assert {row.predicted_status for row in rows} <= set(seen)
     known = [row for row in rows if row.weather_status]
     accuracy = mean(row.predicted_status == row.weather_status for row in known)
@@ -90,7 +83,7 @@ def test_the_status_model_beats_the_commonest_status(spark, request, tables):
 def test_the_status_model_cannot_see_the_status_it_predicts(snapshot_of):
     dice, start = Random(6), datetime(2024, 11, 6)
     coin_flips = [
-        (1, start + timedelta(minutes=3 * step), 1, 1, dice.choice(["Rain", "Ash"]))
+        (1, start + timedelta(minutes=3 * step), 1, 1, dice.choice(["Rain", "Snow"]))
         for step in range(960)
     ]
     data = snapshot_of(city=cities("A"), **store(coin_flips * 2))
@@ -102,12 +95,7 @@ def test_the_status_model_cannot_see_the_status_it_predicts(snapshot_of):
 def test_climate_zones_are_a_good_stable_clustering(spark, request, tables):
     folder = request.getfixturevalue(tables)
     rows = sorted(predictions.climate_zones(spark, folder).collect())
-    features = """
-        SELECT city_id, avg(lead), avg(max_temp - min_temp) FROM (
-            SELECT *, avg_temp - avg(avg_temp) OVER (PARTITION BY report_date) AS lead
-            FROM daily_report SEMI JOIN city ON id = city_id
-            WHERE min_temp <> -273 AND max_temp IS NOT NULL AND avg_temp IS NOT NULL)
-        GROUP BY 1"""
+    features = predictions.CLIMATE_FEATURES_SQL
     assert_same_rows([row[:3] for row in rows], run_sql(folder, features))
     points, zones = np.array([row[1:3] for row in rows]), np.array([row.zone for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

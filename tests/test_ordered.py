@@ -25,8 +25,7 @@ def test_a_running_sum_over_one_key_is_spread_evenly(spark):
     assert max(map(tasks.count, set(tasks))) < 150
 
 
-@pytest.mark.parametrize("inclusive", [True, False])
-def test_as_of_join_agrees_with_a_search(spark, inclusive):
+def test_as_of_join_agrees_with_a_search(spark):
     dice = Random(2)
     probes = [(dice.choice("aaaabc"), dice.randrange(30), number) for number in range(300)]
     records = [(dice.choice("aaaabd"), dice.randrange(3, 30), n, -n) for n in range(300)]
@@ -34,11 +33,10 @@ def test_as_of_join_agrees_with_a_search(spark, inclusive):
     frames = frame(spark, columns, probes), frame(spark, f"{columns}, value int", records)
 
     def search(key, time):
-        end = time + 1 if inclusive else time
-        earlier = [(at, value) for of, at, _, value in records if of == key and at < end]
+        earlier = [(at, value) for of, at, _, value in records if of == key and at <= time]
         return max(earlier, default=None)
 
-    found = dict(plain_rows(as_of_join(*frames, "key", inclusive), "row_id", "latest"))
+    found = dict(plain_rows(as_of_join(*frames, "key"), "row_id", "latest"))
     assert found == {number: search(key, time) for key, time, number in probes}
 
 

@@ -65,6 +65,7 @@ def test_daily_statistics_read_only_the_columns_they_need(spark, small):
     ("name", "table", "pushed"),
     [
         ("hourly_readings", "weather_data", "GreaterThanOrEqual(recorded_at,2024-10-27"),
+        ("hourly_readings", "weather", "GreaterThanOrEqual(weather_data_id,"),
         ("local_time_means", "weather_data", "GreaterThanOrEqual(recorded_at,2024-10-26"),
         ("sql_table_functions", "weather_data", "GreaterThanOrEqual(recorded_at,2024-10-05"),
         ("daily_reports_for_month", "daily_report", "LessThanOrEqual(report_date,2024-09-30)"),

@@ -9,7 +9,6 @@ import pytest
 from skyledger.domain import GRID_COLUMNS, GRID_ROWS
 from skyledger.operators.components import connected_components
 from skyledger.plans import places
-from skyledger.plans.sql_fragments import READINGS
 from tests.builders import frame
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
@@ -68,14 +67,8 @@ def test_aliases_chain_through_names_and_spots(spark, snapshot_of):
 def test_map_layers_keep_observed_cells_and_average_the_others(spark, request, tables):
     folder = request.getfixturevalue(tables)
     cells = sorted(places.fill_temperature_map(spark, folder).collect())
-    observed = f"""WITH {READINGS}
-        SELECT recorded_date, floor((latitude - 54.45) * 4)::INT AS cell_row,
-               floor((longitude - 7.85) * 4)::INT AS cell_col, avg(real_temp) + 273.15
-        FROM readings
-        WHERE real_temp IS NOT NULL AND cell_row BETWEEN 0 AND 13 AND cell_col BETWEEN 0 AND 29
-        GROUP BY ALL"""
     kept = [(*cell[:3], cell.temp_kelvin) for cell in cells if cell.observed]
-    assert_same_rows(kept, run_sql(folder, observed))
+    assert_same_rows(kept, run_sql(folder, places.OBSERVED_MAP_CELLS_SQL))
 
     shape = (len({cell[0] for cell in kept}), GRID_ROWS, GRID_COLUMNS)
     kelvin = np.reshape([cell.temp_kelvin for cell in cells], shape)

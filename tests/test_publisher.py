@@ -11,7 +11,7 @@ import pytest
 from skyledger.jobs import logbook, publish
 from skyledger.jobs.end_to_end import forecasts_to_reports
 from skyledger.operators.forecasts import judge_responses, normalise
-from skyledger.plans import forecasts, messages
+from skyledger.plans import forecasts
 from skyledger.schemas import MESSAGE_FIELDS
 from skyledger.sources import forecast_service
 from skyledger.sources.forecast_service import HttpTransport, RetryPolicy, attempts
@@ -125,18 +125,7 @@ def test_a_second_run_of_the_chain_adds_only_new_responses(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_the_audit_log_lists_every_failure(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    expected = f"""
-        SELECT event, source_id, strftime(time, '%d/%m-%Y-%H:%M:%S') FROM (
-            SELECT CASE WHEN http_status IS DISTINCT FROM 200 OR json_valid(body) IS NOT true
-                        THEN 'API Fetch Failed'
-                        WHEN reject_reason IS NOT NULL THEN 'API Data Invalid' END AS event,
-                   fetch_id AS source_id, fetched_at AS time
-            FROM forecast_responses
-            LEFT JOIN ({forecasts.NORMALISE_FORECASTS_KEEP_NULLS_SQL}) USING (response_id)
-            QUALIFY attempt = max(attempt) OVER (PARTITION BY fetch_id)
-            UNION ALL SELECT 'Message Rejected', seq, arrived_at FROM weather_messages
-            JOIN ({messages.VALIDATE_MESSAGES_SQL}) USING (seq) WHERE reject_reason IS NOT NULL)
-        WHERE event IS NOT NULL"""
+    expected = run_sql(folder, forecasts.FAILURES_WITHOUT_DETAILS_SQL)
     log = forecasts.failure_audit_log(spark, folder).collect()
-    assert_same_rows([line[:3] for line in log], run_sql(folder, expected))
+    assert_same_rows([line[:3] for line in log], expected)
     assert all(line.details for line in log)
