@@ -14,6 +14,7 @@ from skyledger.domain import DEFAULT_COUNTRY, STORED_STATUSES
 from skyledger.operators.cities import first_sightings, unseen_cities, with_city_id
 from skyledger.operators.messages import accepted, judge_messages, rejected
 from skyledger.operators.numbering import Positions, with_ids
+from skyledger.schemas import REPORT_TABLES, STORE_TABLES, column_names
 from skyledger.session import cached, run_together
 from skyledger.sources.folders import short_lived_folder
 from skyledger.sources.tables import ParquetTable
@@ -21,15 +22,6 @@ from skyledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Every column that holds an id or points to one.
-ID_COLUMNS = {
-    "city": ("id",),
-    "weather_data": ("id",),
-    "weather": ("id", "city_id", "weather_data_id"),
-    "daily_report": ("city_id",),
-    "monthly_extremes": ("min_city_id", "max_city_id"),
-}
-
 
 @dataclass(frozen=True)
 class LoadReceipt:
@@ -42,11 +34,14 @@ class LoadReceipt:
 
 def _highest_id(warehouse: Warehouse) -> int:
     """The highest id that any row holds or points to, so that no dangling id comes to life."""
-    highest = (
-        warehouse.table(name).select(F.greatest(F.lit(0).cast("bigint"), *columns).alias("id"))
-        for name, columns in ID_COLUMNS.items()
-    )
-    return reduce(DataFrame.union, highest).agg(F.max("id")).first()[0] or 0
+    per_table = []
+    for name in (*STORE_TABLES, *REPORT_TABLES):
+        columns = [column for column in column_names(name) if column.endswith("id")]
+        if columns and warehouse.writable(name).partitions():
+            per_table.append(warehouse.table(name).select(F.greatest(F.lit(0), *columns)))
+    if not per_table:
+        return 0
+    return reduce(DataFrame.union, per_table).toDF("id").agg(F.max("id")).first()[0] or 0
 
 
 def _reserve_ids(

@@ -75,6 +75,7 @@ class ReportUpkeep:
         self._totalled: set[date] = set()
 
     def repair(self, days: Collection[date]) -> None:
+        """Upsert the daily rows of some UTC days, and the means and extremes of their months."""
         if not days:
             return
         warehouse, day = self._warehouse, F.col("report_date")

@@ -9,6 +9,8 @@ The model is a product of three parts, so the score is a sum of three surprises:
 Zero is a perfectly ordinary reading. One measure five deviations off alone scores 12.5.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,16 @@ from skyledger.sources.folders import materialize
 
 SUSPECT_SCORE = 12.5
 
-# Per measure: the range that may teach the model, and the least spread it assumes.
-MEASURES = {"temperature": (-90, 60, 1.0), "wind": (0, 11, 0.2)}
+
+class Measure(NamedTuple):
+    """The range of values that may teach the model, and the least spread that it assumes."""
+
+    lowest: float
+    highest: float
+    least_spread: float
+
+
+MEASURES = {"temperature": Measure(-90, 60, 1.0), "wind": Measure(0, 11, 0.2)}
 
 # A city's normal starts from this many readings' worth of the whole country's.
 PRIOR_READINGS = 10
@@ -35,8 +45,8 @@ def _band(value: Column, lowest: int, highest: int) -> Column:
 
 
 def _believable(measure: str) -> Column:
-    lowest, highest, _ = MEASURES[measure]
-    return F.when(F.col(measure).between(lowest, highest), F.col(measure))
+    limits = MEASURES[measure]
+    return F.when(F.col(measure).between(limits.lowest, limits.highest), F.col(measure))
 
 
 def _described(readings: DataFrame) -> DataFrame:
@@ -62,13 +72,13 @@ def _normals(described: DataFrame, cities: DataFrame) -> DataFrame:
 
     A city with few readings leans on the country, so that an odd reading cannot be its own normal.
     """
+    # The sums of a measure's powers 0, 1 and 2 are its count, total and total of squares.
     sums = {
-        f"{measure}_{power}": F.when(value.isNotNull(), F.pow(value, power)).otherwise(0)
+        f"{measure}_{power}": F.zeroifnull(F.sum(F.pow(_believable(measure), power)))
         for measure in MEASURES
-        for value in [_believable(measure)]
         for power in range(3)
     }
-    totals = (F.sum(value).alias(name) for name, value in sums.items())
+    totals = (total.alias(name) for name, total in sums.items())
     own = materialize(known_cities(described.groupBy("city_id", *SEASON).agg(*totals), cities))
     # 12 months times 24 hours.
     country = F.broadcast(own.groupBy(SEASON).agg(*(F.sum(n).alias(f"all_{n}") for n in sums)))
@@ -79,9 +89,9 @@ def _normals(described: DataFrame, cities: DataFrame) -> DataFrame:
         return total / (F.col(f"{measure}_0") + PRIOR_READINGS)
 
     columns = []
-    for measure, (_, _, least_spread) in MEASURES.items():
+    for measure, limits in MEASURES.items():
         mean = moment(measure, 1)
-        variance = F.greatest(moment(measure, 2) - mean * mean, F.lit(least_spread**2))
+        variance = F.greatest(moment(measure, 2) - mean * mean, F.lit(limits.least_spread**2))
         columns += [mean.alias(f"{measure}_mean"), F.sqrt(variance).alias(f"{measure}_spread")]
     return own.join(country, SEASON).select("city_id", *SEASON, *columns)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordered import in_blocks, with_preceding
+from skyledger.sources.folders import materialize
 
 # Positions that use up more ids per row than this are renumbered without gaps.
 MAX_IDS_PER_ROW = 1_000
@@ -27,10 +28,12 @@ class Positions:
 
     @property
     def sparse(self) -> bool:
+        """Whether the positions lie too far apart to serve as ids."""
         return self.last - self.first >= self.count * MAX_IDS_PER_ROW
 
     @property
     def ids_needed(self) -> int:
+        """The length of the id range that `with_ids` draws from."""
         return self.count if self.sparse else self.last - self.first + 1
 
 
@@ -40,10 +43,11 @@ def with_ids(
     """Add a unique `id` from `first_id` on that rises with the `position` column.
 
     Dense positions are just shifted, which needs no shuffle. Sparse ones, which would soon exhaust
-    the ids, are ranked block by block.
+    the ids, are ranked block by block, once, into a table under `folder`.
     """
     if not positions.sparse:
         return rows.withColumn("id", F.col(position) - positions.first + first_id)
     blocks = in_blocks(rows, [position], folder)
     counted = with_preceding(blocks, [], [position], earlier=(F.sum, F.lit(1)))
-    return counted.select(*rows.columns, (F.zeroifnull("earlier") + first_id).alias("id"))
+    numbered = counted.select(*rows.columns, (F.zeroifnull("earlier") + first_id).alias("id"))
+    return materialize(numbered, folder)

@@ -36,6 +36,7 @@ class Snapshot:
     folder: str
 
     def location(self, name: str) -> str:
+        """The file or folder of a table."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:

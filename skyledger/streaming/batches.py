@@ -82,4 +82,5 @@ class Carried:
         return rows.drop("batch", "parity")
 
     def save(self, number: int, rows: DataFrame) -> None:
+        """Leave rows behind, in place of those of two batches ago."""
         self._table.replace(rows.withColumn("batch", F.lit(number)))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,42 +20,42 @@ def sessions_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, SESSION, key, Partitioning.by_month("last_at"))
 
 
-def _stretches(readings: DataFrame, gap_hours: int) -> DataFrame:
-    """Condense readings into buckets of the gap's length, within which there can be no break."""
-    bucket = F.floor(hour_number(F.col("recorded_at")) / gap_hours).alias("bucket")
+def _joined(parts: DataFrame, group: Column) -> DataFrame:
+    """One stretch for each group of a city's stretches."""
     return (
-        readings.groupBy("city", bucket)
+        parts.groupBy("city", group.alias("group"))
         .agg(
-            F.min("recorded_at").alias("started_at"),
-            F.max("recorded_at").alias("last_at"),
-            F.count("*").alias("readings"),
+            F.min("started_at").alias("started_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("readings").alias("readings"),
         )
-        .drop("bucket")
+        .drop("group")
     )
 
 
+def _stretches(readings: DataFrame, gap_hours: int) -> DataFrame:
+    """Condense readings into buckets of the gap's length, within which there can be no break."""
+    time = F.col("recorded_at")
+    singles = readings.withColumns({"started_at": time, "last_at": time, "readings": F.lit(1)})
+    return _joined(singles, F.floor(hour_number(time) / gap_hours))
+
+
+def _with_session(parts: DataFrame, gap: timedelta) -> DataFrame:
+    """Number a city's stretches, which may overlap, by the `session` they belong to."""
+    by_start = Window.partitionBy("city").orderBy("started_at")
+    reach = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    marked = parts.withColumn("opens", F.col("started_at") - reach >= gap)
+    return marked.withColumn("session", F.count_if("opens").over(by_start))
+
+
 def _changes(stored: DataFrame, stretches: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions that contain a new stretch, and the stored ones they absorb, as `retired`."""
-    by_start = Window.partitionBy("city").orderBy("started_at", "retired")
-    reach = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    whole = Window.partitionBy("city", "session")
-    merged = F.struct(
-        "started_at",
-        F.max("last_at").over(whole).alias("last_at"),
-        F.sum("readings").over(whole).alias("readings"),
-        F.lit(False).alias("retired"),
-    )
-    itself = F.struct("started_at", "last_at", "readings", "retired")
-    changes = F.array(F.when(F.col("opens"), F.col("merged")), F.when(F.col("retired"), itself))
-    return (
-        stored.select(*stretches.columns, F.lit(True).alias("retired"))
-        .union(stretches.withColumn("retired", F.lit(False)))
-        .withColumn("opens", F.coalesce(F.col("started_at") - reach >= gap, F.lit(True)))
-        .withColumn("session", F.count_if("opens").over(by_start))
-        .withColumns({"merged": merged, "untouched": F.bool_and("retired").over(whole)})
-        .where(~F.col("untouched"))
-        .select("city", F.inline(F.array_compact(changes)))
-    )
+    old = stored.select(*stretches.columns, F.lit(True).alias("retired"))
+    parts = _with_session(old.union(stretches.withColumn("retired", F.lit(False))), gap)
+    has_new_part = F.bool_or(~F.col("retired")).over(Window.partitionBy("city", "session"))
+    touched = parts.withColumn("touched", has_new_part).where("touched")
+    current = _joined(touched, F.col("session")).withColumn("retired", F.lit(False))
+    return current.union(touched.where("retired").select(current.columns))
 
 
 def start_sessions(

@@ -93,6 +93,15 @@ def test_a_load_that_died_halfway_is_finished_by_repeating_it(
         load_messages(warehouse, batch.limit(2), "first")
 
 
+def test_positions_far_apart_do_not_use_up_the_ids(spark, warehouse):
+    batch = envelopes(spark, message("A"), None, message("B"))
+    batch = batch.withColumn("seq", batch.seq * 2**60)
+    for load in ("first", "first", "second"):
+        load_messages(warehouse, batch, load)
+    ids = warehouse.readings().select("link_id", "city_id")
+    assert_same_rows(ids, [(1, 1), (2, 2), (4, 1), (5, 2)])
+
+
 def test_an_empty_load_writes_nothing(spark, warehouse, tmp_path):
     assert load_messages(warehouse, envelopes(spark), "none").messages == 0
     assert list(tmp_path.iterdir()) == []

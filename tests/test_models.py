@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from datetime import date, datetime, timedelta
-from math import isfinite
+from math import isfinite, pi, sin
 from random import Random
 from statistics import mean
 
@@ -48,6 +48,18 @@ def test_the_temperature_forecast_beats_persistence(spark, request, tables):
     assert error <= 0.85 * persistence
 
 
+def test_the_temperature_forecast_learns_a_daily_wave_despite_odd_rows(spark, snapshot_of):
+    dice, start = Random(9), datetime(2024, 10, 20)
+    times = [start + timedelta(hours=hour) for hour in range(24 * 25) if dice.random() < 0.9]
+    wave = [(1, time, round(5 * sin(time.hour * pi / 12)), None, None) for time in times]
+    noise = [(1, time, dice.choice([None, -273]), None, None) for time in times[::3]]
+    of_deleted_city = [(2, time, 50, None, None) for time in times]
+    data = snapshot_of(city=cities("A"), **store(wave + noise + of_deleted_city))
+    rows = predictions.predict_temperature_ahead(spark, data.folder).collect()
+    assert {row.city_id for row in rows} == {1}
+    assert mean(abs(row.predicted_temp - float(row.actual_temp)) for row in rows) < 0.5
+
+
 def test_the_temperature_forecast_does_not_look_ahead(spark):
     dice, start, turn = Random(8), datetime(2024, 11, 1), "TIMESTAMP_NTZ '2024-11-10 12:00'"
     means = [(1, start + timedelta(hours=hour), dice.randint(1, 9)) for hour in range(300)]
@@ -80,6 +92,21 @@ def test_the_status_model_beats_the_commonest_status(spark, request, tables):
     assert accuracy >= mean(row.weather_status == commonest for row in known) + 0.04
 
 
+def test_the_status_model_learns_that_frost_means_snow_despite_odd_rows(snapshot_of):
+    dice, start = Random(10), datetime(2024, 11, 1)
+    temperatures = [dice.choice([-5, -2, 3, 9]) for _ in range(500)]
+    truth = ["Snow" if degrees < 0 else "Rain" for degrees in temperatures]
+    readings = [
+        (1, start + timedelta(minutes=30 * step), degrees, None, dice.choice([status] * 4 + [None]))
+        for step, (degrees, status) in enumerate(zip(temperatures, truth))
+    ]
+    strays = [(2, "2024-11-08", -273, None, "Ash"), (3, "2024-11-08", 1, 1, "Hail")]
+    data = snapshot_of(city=cities("A", "Newcomer"), **store(readings + strays))
+    *rows, stray = sorted(predict_status(data.readings(), data.cities(), CUTOFF).collect())
+    assert len(rows) > 200 and all(row.predicted_status == truth[row.link_id - 1] for row in rows)
+    assert stray.city_id == 2 and stray.predicted_status in truth
+
+
 def test_the_status_model_cannot_see_the_status_it_predicts(snapshot_of):
     dice, start = Random(6), datetime(2024, 11, 6)
     coin_flips = [

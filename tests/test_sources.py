@@ -1,7 +1,7 @@
 """CSV and JSON files, topics and work folders."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -60,6 +60,18 @@ def test_kafka_positions_are_unique_and_follow_each_partition(spark):
     assert rows[1][1:] == (1, "2024-10-06 02:15", b"1")
 
 
+def test_a_kafka_stream_is_paced_and_a_kafka_sink_sends_no_key():
+    session, rows = Mock(), Mock()
+    topic = KafkaTopic(session, "one.invalid:9092", "weather", messages_per_batch=500)
+    with patch("skyledger.sources.topics.kafka_envelopes"):
+        topic.read_stream()
+    options = session.readStream.format("kafka").options.call_args.kwargs
+    assert (options["subscribe"], options["startingOffsets"]) == ("weather", "latest")
+    assert options["maxOffsetsPerTrigger"] == "500"
+    topic.stream_writer(rows)
+    rows.select.assert_called_once_with("value")
+
+
 def test_topic_addresses(spark):
     kafka = KafkaTopic(spark, "one.invalid:9092,two.invalid:9092", "weather", "latest", 500)
     assert open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/weather", 500) == kafka
