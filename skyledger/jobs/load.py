@@ -117,10 +117,8 @@ def load_messages(
                 lambda: warehouse.city.append(new_cities.withColumnRenamed("position", "id")),
             )
             # Links go last, so a reader never finds one without its city and its fact.
-            links = with_city_id(facts, warehouse.cities()).withColumns(
-                {"weather_data_id": F.col("id"), "day": F.to_date("recorded_at")}
-            )
-            add(warehouse.weather, links)
+            links = with_city_id(facts, warehouse.cities())
+            add(warehouse.weather, links.withColumn("weather_data_id", F.col("id")))
     return LoadReceipt(count, passed, frozenset(days))
 
 

@@ -1,8 +1,9 @@
 """Readings: facts joined to the cities they were measured in.
 
-Operators take `readings`, as a `History` gives them, together with `cities`. Wherever they can,
-they aggregate first and join the city afterwards. That join then sees a few rows of the busiest
-city instead of all its readings, and it drops the readings of cities that no longer exist.
+A frame of `readings` has `link_id`, `city_id`, `weather_data_id`, the fact's columns and its UTC
+`recorded_date`. Operators take it together with `cities`. Wherever they can, they aggregate first
+and join the city afterwards. That join then sees a few rows of the busiest city instead of all its
+readings, and it drops the readings of cities that no longer exist.
 """
 
 from collections.abc import Collection
@@ -16,21 +17,17 @@ from skyledger.operators.joins import known_cities
 from skyledger.schemas import FACT_COLUMNS
 
 
-def link_facts(links: DataFrame, facts: DataFrame, *shared: str) -> DataFrame:
-    """One row per link whose fact exists.
-
-    It has `link_id`, `city_id`, `weather_data_id` and the fact's columns. `shared` names columns
-    that a link copies from its fact; a filter on one of them then reaches both scans.
-    """
+def with_facts(links: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of each link's fact."""
+    values = facts.select(F.col("id").alias("weather_data_id"), *FACT_COLUMNS)
     # Both sides grow with the history, and compress so well that Spark underrates their size.
-    facts = facts.withColumnRenamed("id", "weather_data_id").hint("merge")
-    return links.withColumnRenamed("id", "link_id").join(facts, ["weather_data_id", *shared])
+    return links.join(values.hint("merge"), "weather_data_id", how)
 
 
-def link_undated(
+def link_facts(
     links: DataFrame, facts: DataFrame, days: Collection[date] | None = None
 ) -> DataFrame:
-    """`link_facts` with `recorded_date`, for some UTC days or all, where links carry no date.
+    """The readings of some UTC days or of all: one row per link whose fact exists.
 
     Ids mostly follow time, so the id range of the days' facts rules out most links at the scan.
     """
@@ -38,7 +35,8 @@ def link_undated(
         facts = on_days(facts, days)
         lowest, highest = facts.agg(F.min("id"), F.max("id")).first()
         links = links.where(F.col("weather_data_id").between(lowest, highest))
-    return link_facts(links, facts).withColumn("recorded_date", F.to_date("recorded_at"))
+    linked = with_facts(links.withColumnRenamed("id", "link_id"), facts)
+    return linked.withColumn("recorded_date", F.to_date("recorded_at"))
 
 
 def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:

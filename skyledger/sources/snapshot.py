@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.readings import link_undated
+from skyledger.operators.readings import link_facts
 from skyledger.schemas import TABLES
 from skyledger.sources.folders import read_for_parsing
 from skyledger.sources.topics import FolderTopic
@@ -25,7 +25,7 @@ class History(Protocol):
         """The city table."""
 
     def readings(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of `link_facts` with their UTC `recorded_date`, of the given days or all."""
+        """The linked facts of the given UTC days, or of all."""
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Snapshot:
         return self.table("city")
 
     def readings(self, days: Collection[date] | None = None) -> DataFrame:
-        return link_undated(self.table("weather"), self.table("weather_data"), days)
+        return link_facts(self.table("weather"), self.table("weather_data"), days)
 
     def messages(self) -> DataFrame:
         """The archived topic, spread over all cores for parsing."""

@@ -54,7 +54,8 @@ class ParquetTable:
     """A partitioned Parquet folder with a declared schema, whose first column is never null.
 
     Spark replaces a partition only when it writes a row to it. A partition that loses all its
-    rows is therefore given one row of nulls, which `read` leaves out.
+    rows is therefore given one row of nulls, which `read` leaves out. Files are written in the
+    order of `sorted_by`, so that a filter on those columns skips most of each file.
     """
 
     spark: SparkSession
@@ -62,6 +63,7 @@ class ParquetTable:
     columns: str
     key: tuple[str, ...]
     partitioning: Partitioning
+    sorted_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -197,4 +199,5 @@ class ParquetTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         column = self.partitioning.column
-        return rows.hint("rebalance", column).write.partitionBy(column)
+        arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *self.sorted_by)
+        return arranged.write.partitionBy(column)

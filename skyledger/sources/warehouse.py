@@ -7,13 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.readings import link_facts
-from skyledger.schemas import COORDINATE, ENVELOPE, FACT, REPORT_KEYS, TABLES, column_names
+from skyledger.operators.readings import link_facts, with_facts
+from skyledger.schemas import COORDINATE, ENVELOPE, FACT, PRIMARY_KEYS, TABLES, column_names
 from skyledger.session import run_together
 from skyledger.sources.folders import child_names
 from skyledger.sources.snapshot import History, Snapshot
 from skyledger.sources.tables import ParquetTable, Partitioning
 
+LINKS = f"{TABLES['weather']}, {FACT}, seq bigint"
 ACCEPTED = (
     f"load string, seq bigint, city string, latitude {COORDINATE}, longitude {COORDINATE}, {FACT}"
 )
@@ -27,9 +28,9 @@ LOADS = (
 class Warehouse:
     """All tables under one root folder, each in a subfolder of its name.
 
-    Facts and links are both partitioned by the fact's UTC day, so work on a day reads only that
-    day on either side of their join. Their `seq` is the position of the message they came from,
-    and is null for imported rows.
+    Facts and links are partitioned by the fact's UTC day. Facts never change, so each link also
+    carries a copy of its fact, and readings come from one scan instead of the store's largest join.
+    A link's `seq` is the position of the message it came from, and is null for imported rows.
 
     Beside the store and the reports lie `quarantine` (rejected messages with their payloads),
     `accepted` (valid readings that were set aside instead of being loaded) and `loads` (the counts
@@ -37,27 +38,23 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(name, columns, key, partitioning):
-            return ParquetTable(spark, f"{root.rstrip('/')}/{name}", columns, key, partitioning)
+        def table(name: str, *layout, **options) -> ParquetTable:
+            return ParquetTable(spark, f"{root.rstrip('/')}/{name}", *layout, **options)
 
-        def report(name):
-            key = REPORT_KEYS[name]
-            return table(name, TABLES[name], key, Partitioning.by_month(key[0]))
+        def declared(name: str, partitioning: Partitioning) -> ParquetTable:
+            return table(name, TABLES[name], PRIMARY_KEYS[name], partitioning)
 
         fact_day = Partitioning.by_day("recorded_at")
+        report_month = Partitioning.by_month("report_month")
         reason = Partitioning("reject_reason", "string", "reject_reason")
 
         self.spark = spark
-        self.city = table("city", TABLES["city"], ("id",), Partitioning.by_hash("name"))
-        self.weather_data = table(
-            "weather_data", f"{TABLES['weather_data']}, seq bigint", ("id",), fact_day
-        )
-        self.weather = table(
-            "weather", f"{TABLES['weather']}, seq bigint", ("id",), Partitioning.by_day("day")
-        )
-        self.daily_report = report("daily_report")
-        self.monthly_avg_by_status = report("monthly_avg_by_status")
-        self.monthly_extremes = report("monthly_extremes")
+        self.city = declared("city", Partitioning.by_hash("name"))
+        self.weather_data = declared("weather_data", fact_day)
+        self.weather = table("weather", LINKS, ("id",), fact_day, sorted_by=("city_id",))
+        self.daily_report = declared("daily_report", Partitioning.by_month("report_date"))
+        self.monthly_avg_by_status = declared("monthly_avg_by_status", report_month)
+        self.monthly_extremes = declared("monthly_extremes", report_month)
         self.accepted = table("accepted", ACCEPTED, ("load", "seq"), fact_day)
         self.quarantine = table("quarantine", QUARANTINE, ("load", "seq"), reason)
         self.loads = table("loads", LOADS, ("load",), Partitioning.by_hash("load", shards=1))
@@ -73,13 +70,15 @@ class Warehouse:
         return self.city.read().drop("shard")
 
     def readings(self, days: Collection[date] | None = None) -> DataFrame:
-        links, facts = self.weather.read(days).drop("seq"), self.weather_data.read(days)
-        return link_facts(links, facts, "day").withColumnRenamed("day", "recorded_date")
+        links = self.weather.read(days).where(F.col("day").isNotNull())
+        return links.withColumnsRenamed({"id": "link_id", "day": "recorded_date"})
 
     def loaded_readings(self) -> DataFrame:
-        """The readings that came from messages. Imported rows are left out at both scans."""
-        loaded = link_facts(self.weather.read(), self.weather_data.read(), "day", "seq")
-        return loaded.withColumnRenamed("day", "recorded_date")
+        """The readings that came from messages, with `seq`, joined from the fact table itself."""
+        links = self.weather.read().where(F.col("seq").isNotNull())
+        first_id = self.loads.read().agg(F.min("first_id")).first()[0]
+        facts = self.weather_data.read().where(F.col("id") >= first_id)
+        return link_facts(links.select(*column_names("weather"), "seq"), facts)
 
     def import_tables(self, source: History, names: Iterable[str]) -> None:
         """Copy tables of a snapshot or database into a new warehouse, dangling rows included."""
@@ -87,14 +86,11 @@ class Warehouse:
         def copy(name: str) -> None:
             rows = source.table(name).select(column_names(name))
             if name == "weather":
-                days = source.table("weather_data").select(
-                    F.col("id").alias("weather_data_id"), F.to_date("recorded_at").alias("day")
-                )
-                rows = rows.join(days.hint("merge"), "weather_data_id", "left")
+                rows = with_facts(rows, source.table("weather_data"), "left")
             self.writable(name).replace(rows.withColumn("seq", F.lit(None)))
 
         names = list(names)
-        if occupied := [name for name in names if getattr(self, name).partitions()]:
+        if occupied := [name for name in names if self.writable(name).partitions()]:
             raise ValueError(f"the warehouse already holds {', '.join(occupied)}")
         run_together(self.spark, *(partial(copy, name) for name in names))
 

@@ -77,16 +77,16 @@ def test_filters_reach_the_scan(spark, small, name, table, pushed):
     assert scans and all(pushed in scan for scan in scans)
 
 
-def test_a_day_of_the_warehouse_is_pruned_on_both_sides_of_the_join(spark, odd, warehouse):
+def test_a_day_of_the_warehouse_is_one_pruned_scan(spark, odd, warehouse):
     warehouse.import_tables(Snapshot(spark, odd), STORE_TABLES)
-    files = warehouse.readings([date(2024, 10, 5)]).inputFiles()
-    assert len(files) == 2 and all("day=2024-10-05" in file for file in files)
+    (file,) = warehouse.readings([date(2024, 10, 5)]).inputFiles()
+    assert "day=2024-10-05" in file
     register_sql_functions(warehouse)
     hours = spark.sql("SELECT * FROM get_hourly_weather_avg(DATE '2024-10-05', 1)")
-    for table in ("weather", "weather_data"):
-        (scan,) = scans_of(hours, table)
-        assert re.search(r"PartitionFilters: \[[^\]]*= 2024-10-05", scan)
-    assert "EqualTo(city_id,1)" in scans_of(hours, "weather")[0]
+    assert scans_of(hours, "weather_data") == []
+    (scan,) = scans_of(hours, "weather")
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2024-10-05", scan)
+    assert "EqualTo(city_id,1)" in scan
 
 
 def test_a_payload_is_parsed_once_however_many_rules_look_at_it(spark, small):

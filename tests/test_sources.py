@@ -6,6 +6,7 @@ from unittest.mock import Mock, patch
 import pytest
 from pyspark.errors import AnalysisException
 
+from skyledger.schemas import STORE_TABLES
 from skyledger.sources import folders, text_files
 from skyledger.sources.snapshot import Snapshot
 from skyledger.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, open_topic
@@ -88,6 +89,15 @@ def test_a_folder_is_opened_as_what_it_holds(spark, odd, warehouse, tmp_path):
         open_history(spark, f"{tmp_path}/misspelt").cities()
 
 
+def test_an_imported_warehouse_has_the_readings_of_its_source(spark, odd, warehouse):
+    snapshot = Snapshot(spark, odd)
+    warehouse.import_tables(snapshot, STORE_TABLES)
+    expected = snapshot.readings()
+    assert_same_rows(warehouse.readings().select(expected.columns), expected)
+    with pytest.raises(ValueError, match="already holds city"):
+        warehouse.import_tables(snapshot, STORE_TABLES)
+
+
 def test_work_goes_to_the_folder_that_the_cluster_names(spark):
     shared = folders.shared_folder(spark)
     assert shared == spark.conf.get("spark.checkpoint.dir", shared)
