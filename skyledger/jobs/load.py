@@ -5,16 +5,15 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.domain import DEFAULT_COUNTRY, STORED_STATUSES
+from skyledger.jobs.id_ranges import find_range, reserve
 from skyledger.operators.cities import first_sightings, unseen_cities, with_city_id
 from skyledger.operators.messages import accepted, judge_messages, rejected
 from skyledger.operators.numbering import Positions, with_ids
-from skyledger.schemas import REPORT_TABLES, STORE_TABLES, column_names
 from skyledger.session import cached, run_together
 from skyledger.sources.folders import short_lived_folder
 from skyledger.sources.tables import ParquetTable
@@ -32,50 +31,15 @@ class LoadReceipt:
     days: frozenset[date]
 
 
-def _highest_id(warehouse: Warehouse) -> int:
-    """The highest id that any row holds or points to, so that no dangling id comes to life."""
-    per_table = []
-    for name in (*STORE_TABLES, *REPORT_TABLES):
-        columns = [column for column in column_names(name) if column.endswith("id")]
-        if columns and warehouse.writable(name).partitions():
-            per_table.append(warehouse.table(name).select(F.greatest(F.lit(0), *columns)))
-    if not per_table:
-        return 0
-    return reduce(DataFrame.union, per_table).toDF("id").agg(F.max("id")).first()[0] or 0
-
-
-def _reserve_ids(
-    warehouse: Warehouse, load: str, positions: Positions, accepted_count: int
-) -> tuple[int, bool]:
-    """The first id of a load's range, and whether an earlier attempt had already reserved it.
-
-    The range is recorded before any row is written, so a load that dies halfway keeps its ids
-    even if another load runs before it is repeated.
-    """
-    content = F.struct("messages", "first_seq", "last_seq", "first_id")
-    last_id, earlier = (
-        warehouse.loads.read()
-        .agg(F.max("last_id"), F.max(F.when(F.col("load") == load, content)))
-        .first()
-    )
-    if earlier:
-        if Positions(earlier.messages, earlier.first_seq, earlier.last_seq) != positions:
-            raise ValueError(f"the load name {load!r} was already used for other messages")
-        return earlier.first_id, True
-
-    first_id = (last_id or _highest_id(warehouse)) + 1
-    entry = {
-        "load": load,
-        "messages": positions.count,
-        "accepted": accepted_count,
-        "first_seq": positions.first,
-        "last_seq": positions.last,
-        "first_id": first_id,
-        "last_id": first_id + positions.ids_needed - 1,
-    }
-    row = warehouse.spark.range(1).withColumns({name: F.lit(v) for name, v in entry.items()})
-    warehouse.loads.append(row)
-    return first_id, False
+def _measure(judged: DataFrame) -> tuple[LoadReceipt, Positions]:
+    count, first, last, passed, days = judged.agg(
+        F.count("*"),
+        F.min("seq"),
+        F.max("seq"),
+        F.count_if(F.col("reject_reason").isNull()),
+        F.collect_set(F.to_date("recorded_at")),
+    ).first()
+    return LoadReceipt(count, passed, frozenset(days)), Positions(count, first, last)
 
 
 def load_messages(
@@ -93,22 +57,17 @@ def load_messages(
     """
     spark = warehouse.spark
     with cached(judge_messages(envelopes, statuses)) as judged:
-        count, first, last, passed, days = judged.agg(
-            F.count("*"),
-            F.min("seq"),
-            F.max("seq"),
-            F.count_if(F.col("reject_reason").isNull()),
-            F.collect_set(F.to_date("recorded_at")),
-        ).first()
-        logger.info("load %s: %d messages, %d accepted", load, count, passed)
-        if not count:
-            return LoadReceipt(0, 0, frozenset())
-
-        positions = Positions(count, first, last)
-        first_id, repeated = _reserve_ids(warehouse, load, positions, passed)
-        add = ParquetTable.append_missing if repeated else ParquetTable.append
+        (receipt, positions), ids = run_together(
+            spark, lambda: _measure(judged), lambda: find_range(warehouse, load)
+        )
+        logger.info("load %s: %d messages, %d accepted", load, receipt.messages, receipt.accepted)
+        if not receipt.messages:
+            return receipt
+
+        reserve(warehouse, ids, positions, receipt.accepted)
+        add = ParquetTable.append_missing if ids.reserved_for else ParquetTable.append
         with short_lived_folder(spark, "load") as folder:
-            facts = with_ids(accepted(judged), "seq", positions, first_id, folder)
+            facts = with_ids(accepted(judged), "seq", positions, ids.first_id, folder)
             new_cities = unseen_cities(first_sightings(facts, "id"), warehouse.cities(), country)
             run_together(
                 spark,
@@ -119,7 +78,7 @@ def load_messages(
             # Links go last, so a reader never finds one without its city and its fact.
             links = with_city_id(facts, warehouse.cities())
             add(warehouse.weather, links.withColumn("weather_data_id", F.col("id")))
-    return LoadReceipt(count, passed, frozenset(days))
+    return receipt
 
 
 def register_cities(
@@ -129,6 +88,7 @@ def register_cities(
     with cached(unseen_cities(sightings, warehouse.cities(), country)) as unseen:
         positions = Positions.of(unseen, "position")
         if positions.count:
-            first_id, _ = _reserve_ids(warehouse, f"cities-{uuid.uuid4()}", positions, 0)
-            warehouse.city.append(with_ids(unseen, "position", positions, first_id))
+            ids = find_range(warehouse, f"cities-{uuid.uuid4()}")
+            reserve(warehouse, ids, positions)
+            warehouse.city.append(with_ids(unseen, "position", positions, ids.first_id))
     return positions.count

@@ -58,18 +58,13 @@ def delete_dangling(warehouse: Warehouse) -> None:
 
 def audit(history: History, output: str) -> dict[str, int]:
     """Write `violations` and `repeated_keys` under a new folder; return and log their counts."""
-    spark, counts = history.spark, {}
+    spark, checks = history.spark, {"violations": violations, "repeated_keys": repeated_keys}
 
-    def record(name: str, check) -> None:
-        findings, path = check(history.table), f"{output}/{name}"
+    def record(name: str) -> int:
+        findings, path = checks[name](history.table), f"{output}/{name}"
         findings.write.parquet(path)
-        counts[name] = spark.read.schema(findings.schema).parquet(path).count()
-        if counts[name]:
-            logger.warning("the audit found %d %s, listed in %s", counts[name], name, path)
-
-    run_together(
-        spark,
-        lambda: record("violations", violations),
-        lambda: record("repeated_keys", repeated_keys),
-    )
-    return counts
+        if count := spark.read.schema(findings.schema).parquet(path).count():
+            logger.warning("the audit found %d %s, listed in %s", count, name, path)
+        return count
+
+    return dict(zip(checks, run_together(spark, *(partial(record, name) for name in checks))))

@@ -4,6 +4,8 @@ import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
+from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = RLock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and `spark.checkpoint.dir` come from the deployment."""
@@ -42,22 +46,35 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _changing_settings:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for several actions. Its lineage stays, so lost blocks are recomputed."""
-    frame.persist()
+    # By default, even a handful of cached rows stay spread over all shuffle partitions.
+    may_coalesce = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with _setting(frame.sparkSession, may_coalesce, "true"):
+        frame.persist()
     try:
         yield frame
     finally:
         frame.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Submit independent Spark actions at once, so one's last tasks overlap the other's first."""
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that their stages overlap; return their results."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
 
 
 def send_with_tasks(module_name: str) -> None:

@@ -194,7 +194,8 @@ class ParquetTable:
         names = F.explode(F.lit(partitions).cast("array<string>")).alias("name")
         value = F.when(F.col("name") != NULL_PARTITION, F.col("name")).cast(partition.dataType)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-        return self.spark.range(1).select(names).select(*nulls, value.alias(partition.name))
+        one_row = self.spark.range(1, numPartitions=1)
+        return one_row.select(names).select(*nulls, value.alias(partition.name))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
