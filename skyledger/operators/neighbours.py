@@ -26,16 +26,18 @@ from skyledger.sources.folders import materialize
 NEIGHBOURS = 5
 
 # A flat projection in which no offset along an axis exceeds the true distance: degrees of longitude
-# count as on the map's northern edge, less a margin for the bend of great circles.
-METRES_PER_DEGREE_NORTH = math.radians(EARTH_RADIUS_M)
-METRES_PER_DEGREE_EAST = 0.99 * METRES_PER_DEGREE_NORTH * math.cos(math.radians(MAP_NORTH))
+# count as on the map's northern edge, less a margin for the bend of great circles. Its unit is
+# about as fine as the stored coordinates.
+UNITS_PER_METRE = 16
+UNITS_PER_DEGREE_NORTH = math.radians(EARTH_RADIUS_M) * UNITS_PER_METRE
+UNITS_PER_DEGREE_EAST = 0.99 * UNITS_PER_DEGREE_NORTH * math.cos(math.radians(MAP_NORTH))
 
 # More than the map's diagonal: the radius of a site that has too few others beside it.
 WHOLE_MAP_M = 1_000_000
 
 
 def _sites(placed: DataFrame, count: int) -> DataFrame:
-    """One row per position: its lowest `ids`, a unique `site` id and flat `x`, `y` in metres."""
+    """One row per position: its lowest `ids`, a unique `site` id and its flat `x` and `y`."""
     rank = F.row_number().over(Window.partitionBy("latitude", "longitude").orderBy("id"))
     latitude, longitude = (F.col(name).cast("double") for name in ("latitude", "longitude"))
     return (
@@ -46,28 +48,29 @@ def _sites(placed: DataFrame, count: int) -> DataFrame:
         .withColumns(
             {
                 "spot": spot(),
-                "x": F.floor((longitude - float(MAP_WEST)) * METRES_PER_DEGREE_EAST),
-                "y": F.floor((latitude - float(MAP_SOUTH)) * METRES_PER_DEGREE_NORTH),
+                "x": F.floor((longitude - float(MAP_WEST)) * UNITS_PER_DEGREE_EAST),
+                "y": F.floor((latitude - float(MAP_SOUTH)) * UNITS_PER_DEGREE_NORTH),
             }
         )
     )
 
 
 def _with_search_radius(sites: DataFrame, count: int) -> DataFrame:
-    """Add a `radius` that holds `count` other sites, and the `level` of the grid to search.
+    """Add `farthest_m`, within which lie `count` other sites, and how to search that far.
 
-    Cells of a level are `2 ** level` metres wide. Two spare metres cover the rounding of
-    distances and positions.
+    `radius` is that distance in units, widened to cover the rounding of distances and positions.
+    The cells of the grid `level` are `2 ** level` units wide.
     """
     along_curve = Window.partitionBy("stretch").orderBy("z", "site").rowsBetween(-count, count)
     distances = F.transform("beside", lambda other: distance_m(F.col("spot"), other))
-    radius = F.coalesce(F.get(F.sort_array(distances), count), F.lit(WHOLE_MAP_M)) + 2
+    farthest = F.coalesce(F.get(F.sort_array(distances), count), F.lit(WHOLE_MAP_M))
     return (
         sites.withColumn("z", z_order(F.col("x"), F.col("y")))
         .repartitionByRange("z")
         .withColumn("stretch", F.spark_partition_id())
         .withColumn("beside", F.collect_list("spot").over(along_curve))
-        .select(*sites.columns, radius.alias("radius"))
+        .select(*sites.columns, farthest.alias("farthest_m"))
+        .withColumn("radius", F.ceil((F.col("farthest_m") + 0.5) * UNITS_PER_METRE) + 1)
         .withColumn("level", F.ceil(F.log2("radius")).cast("int"))
     )
 
@@ -82,7 +85,7 @@ def _within_radius(sites: DataFrame) -> DataFrame:
         position, radius = F.col(axis), F.col("radius")
         return F.explode(F.sequence(cell(position - radius), cell(position + radius)))
 
-    # At most twenty values: the powers of two up to the size of the map.
+    # About twenty values at most: the powers of two up to the size of the map.
     levels = [row.level for row in sites.select("level").distinct().collect()]
     searches = (
         sites.drop("ids")
@@ -99,7 +102,7 @@ def _within_radius(sites: DataFrame) -> DataFrame:
     return (
         targets.join(searches.hint("merge"), ["level", "cell_x", "cell_y"])
         .withColumn("distance_m", distance_m(F.col("spot"), F.col("target")))
-        .where(F.col("distance_m") <= F.col("radius"))
+        .where(F.col("distance_m") <= F.col("farthest_m"))
         .select("latitude", "longitude", "distance_m", F.explode("ids").alias("neighbour_id"))
     )
 

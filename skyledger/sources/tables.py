@@ -149,7 +149,7 @@ class ParquetTable:
 
     def keep_matching(self, keys: DataFrame) -> None:
         """Delete the rows that equal no row of `keys`, whose rows must be distinct."""
-        known = keys.withColumn("known", F.lit(True)).hint("merge")
+        known = keys.withColumn("known", F.lit(True))
         doomed = F.when(F.col("known").isNull(), True).alias("doomed")
         self._delete(lambda rows: rows.join(known, keys.columns, "left").select("*", doomed))
 

@@ -21,11 +21,12 @@ def scattered(dice, count, latitude, longitude, reach):
 
 
 def uneven_spots():
-    """A third on one spot, a crowd within metres, a lattice full of ties, and some far out."""
+    """A third on one spot, crowds within metres, a lattice full of ties, and some far out."""
     dice = Random(3)
     lattice = [(55 + row / 100, 9 + column / 100) for row in range(8) for column in range(8)]
     crowd, country = scattered(dice, 150, 56, 10, 0.0001), scattered(dice, 150, 56.2, 11, 1.7)
-    return [(56, 10)] * 190 + crowd + lattice + country + [(54.45, 15.25), (57.95, 7.85)]
+    crush, corners = scattered(dice, 100, 57.9, 9, 0.00001), [(54.45, 15.25), (57.95, 7.85)]
+    return [(56, 10)] * 240 + crowd + crush + lattice + country + corners
 
 
 @pytest.mark.parametrize(
