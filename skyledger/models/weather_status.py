@@ -44,37 +44,45 @@ def _coarsened(readings: DataFrame) -> DataFrame:
     )
 
 
-def _past_of_steps(steps: DataFrame) -> DataFrame:
-    """What was known just before each city's step: its own last state, and the country's."""
+def _city_steps(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each step in which a city reported, with its `label` and the city's last state before it."""
+    steps = rows.groupBy("city_id", "hour", "step").agg(
+        F.max("label").alias("label"), F.max("temperature").alias("temperature")
+    )
     in_order = Window.partitionBy("city_id").orderBy("step")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     last_labelled = F.max(F.when(F.col("label").isNotNull(), F.col("step"))).over(before)
-    # One row per calendar hour, however many cities there are.
-    hour_before = F.broadcast(
-        steps.groupBy((F.col("hour") + 1).alias("hour"), "label")
-        .agg(F.count("label").alias("steps"))
-        .groupBy("hour")
-        .agg(F.max_by("label", F.struct("steps", "label")).alias("country_label"))
-    )
-    return steps.join(hour_before, "hour", "left").select(
+    return known_cities(steps, cities).select(
         "city_id",
+        "hour",
         "step",
-        "country_label",
+        "label",
         F.last("label", ignorenulls=True).over(before).alias("previous_label"),
         F.last("temperature", ignorenulls=True).over(before).alias("previous_temperature"),
         F.floor(F.log2(F.col("step") - last_labelled)).alias("previous_age"),
     )
 
 
+def _country_labels(steps: DataFrame) -> DataFrame:
+    """For each `hour`, the commonest label anywhere in the hour before."""
+    return (
+        steps.groupBy((F.col("hour") + 1).alias("hour"), "label")
+        .agg(F.count("label").alias("steps"))
+        .groupBy("hour")
+        .agg(F.max_by("label", F.struct("steps", "label")).alias("country_label"))
+    )
+
+
 def with_signals(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Add each reading's signals: its measures, and statuses from earlier steps only."""
     rows = _coarsened(readings)
-    steps = rows.groupBy("city_id", "hour", "step").agg(
-        F.max("label").alias("label"), F.max("temperature").alias("temperature")
+    steps = materialize(_city_steps(rows, cities))
+    return (
+        rows.join(steps.drop("hour", "label").hint("merge"), ["city_id", "step"])
+        # One row per calendar hour, however many cities there are.
+        .join(F.broadcast(_country_labels(steps)), "hour", "left")
+        .withColumn("temperature", F.coalesce("temperature", "previous_temperature"))
     )
-    past = materialize(_past_of_steps(known_cities(steps, cities)))
-    temperature = F.coalesce("temperature", "previous_temperature")
-    return rows.join(past.hint("merge"), ["city_id", "step"]).withColumn("temperature", temperature)
 
 
 def _features() -> Column:
