@@ -35,11 +35,21 @@ class FolderTopic:
         return stream_parquet(self.spark, self.location, ENVELOPE, self.files_per_batch)
 
     def append(self, envelopes: DataFrame) -> None:
-        """Add the envelopes whose position is still free, so that sending twice does no harm."""
+        """Add envelopes, skipping those that were sent before.
+
+        A position that another sender or time has taken fails the write rather than losing a row.
+        """
         if child_names(self.spark, self.location):
             first, last = envelopes.agg(F.min("seq"), F.max("seq")).first()
+            origin = F.struct("publisher_id", "arrived_at")
             taken = self.read().where(F.col("seq").between(first, last))
-            envelopes = envelopes.join(taken, "seq", "left_anti")
+            is_new = (
+                F.when(F.col("holder").isNull(), True)
+                .when(F.col("holder") == origin, False)
+                .otherwise(F.raise_error(F.format_string("position %s is already taken", "seq")))
+            )
+            marked = envelopes.join(taken.select("seq", origin.alias("holder")), "seq", "left")
+            envelopes = marked.where(is_new).drop("holder")
         envelopes.write.mode("append").parquet(self.location)
 
     def stream_writer(self, envelopes: DataFrame) -> DataStreamWriter:

@@ -8,8 +8,8 @@ After `register_sql_functions`, a session can run, and freely join:
     SELECT * FROM get_hourly_weather(day [, city id]);
     SELECT * FROM get_hourly_weather_avg(day [, city id]);
 
-An omitted or null optional argument means no filter. Like any subquery, a table function has no
-row order; add `ORDER BY` where one is needed.
+An omitted or null optional argument means no filter. Selected on its own, a function lists its rows
+in order; under a join or an aggregate, Spark leaves the sort out.
 """
 
 from skyledger.operators.hourly import hourly_summary, label_hours
@@ -24,18 +24,22 @@ DAY_AND_CITY = "recorded_date = on_day AND (of_city IS NULL OR city_id = of_city
 FUNCTIONS = {
     "get_weather_data()": """
         SELECT city, country, recorded_at, temperature_celsius, wind_speed_ms, weather_status
-        FROM skyledger_readings""",
+        FROM skyledger_readings ORDER BY recorded_at DESC, link_id""",
     "get_daily_reports(on_day DATE DEFAULT NULL)": """
-        SELECT * FROM skyledger_daily_reports WHERE on_day IS NULL OR report_date = on_day""",
+        SELECT * FROM skyledger_daily_reports WHERE on_day IS NULL OR report_date = on_day
+        ORDER BY report_date DESC, city_name""",
     "get_monthly_report(in_year INT, in_month INT)": """
         SELECT * FROM skyledger_monthly_reports
-        WHERE year(report_month) = in_year AND month(report_month) = in_month""",
+        WHERE year(report_month) = in_year AND month(report_month) = in_month
+        ORDER BY weather_status""",
     "get_hourly_weather(on_day DATE, of_city BIGINT DEFAULT NULL)": f"""
         SELECT city_id, city_name, recorded_hour, temperature_celsius, wind_speed_ms, weather_status
-        FROM skyledger_hourly_readings WHERE {DAY_AND_CITY}""",
+        FROM skyledger_hourly_readings WHERE {DAY_AND_CITY}
+        ORDER BY city_name, recorded_hour, link_id""",
     "get_hourly_weather_avg(on_day DATE, of_city BIGINT DEFAULT NULL)": f"""
         SELECT city_id, city_name, recorded_hour, avg_temp, avg_wind, dominant_status
-        FROM skyledger_hourly_summary WHERE {DAY_AND_CITY}""",
+        FROM skyledger_hourly_summary WHERE {DAY_AND_CITY}
+        ORDER BY city_name, recorded_hour""",
 }
 
 

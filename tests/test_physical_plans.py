@@ -89,6 +89,10 @@ def test_a_day_of_the_warehouse_is_one_pruned_scan(spark, odd, warehouse):
     assert "EqualTo(city_id,1)" in scan
 
 
+def test_joined_sql_functions_are_not_sorted(spark, small):
+    assert "rangepartitioning" not in plan_of(QUERIES["sql_table_functions"](spark, small))
+
+
 def test_a_payload_is_parsed_once_however_many_rules_look_at_it(spark, small):
     plan = plan_of(QUERIES["feed_quality_daily"](spark, small))
     assert plan.count("from_json(StructField(document") == 1

@@ -4,7 +4,7 @@ from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from skyledger.schemas import STORE_TABLES
 from skyledger.sources import folders, text_files
@@ -50,6 +50,14 @@ def test_sending_to_a_folder_topic_twice_adds_each_position_once(spark, tmp_path
     assert_same_rows(topic.read().select("seq", "value"), [(1, b"1"), (2, b"2"), (3, b"3")])
 
 
+def test_a_second_sender_cannot_reuse_a_position(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    topic.append(envelopes(spark, b"1"))
+    with pytest.raises(PySparkException, match="position 1 is already taken"):
+        topic.append(envelopes(spark, b"2", b"3").replace(1, 2, "publisher_id"))
+    assert topic.read().count() == 1
+
+
 def test_kafka_positions_are_unique_and_follow_each_partition(spark):
     records = spark.sql(
         "SELECT *, TIMESTAMP '2024-10-06 02:15:00Z' AS timestamp, X'31' AS value "

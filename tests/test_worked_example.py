@@ -48,18 +48,20 @@ def test_the_first_accepted_message_registers_a_city(spark, root):
     assert markers == [(AARHUS, "Aarhus", 56.15, 10.21), (KOEGE, "Køge", 55.46, 10.21)]
 
 
-def test_history(sql):
-    assert sql("SELECT count(*), min(country) FROM get_weather_data()") == [(9, "Denmark")]
+def test_the_history_comes_newest_first(sql):
+    rows = sql("SELECT recorded_at, country FROM get_weather_data()")
+    assert len(rows) == 9 and rows == sorted(rows, reverse=True)
+    assert rows[0] == ("2024-11-01 12:00", "Denmark")
 
 
 @pytest.mark.parametrize("argument", ["", "NULL"])
-def test_daily_reports_of_all_days(sql, argument):
-    assert sql(f"SELECT * EXCEPT (city_id) FROM get_daily_reports({argument}) ORDER BY 1, 2") == [
-        ("2024-10-26", "Aarhus", 8, 8, 8),
+def test_daily_reports_of_all_days_come_newest_first(sql, argument):
+    assert sql(f"SELECT * EXCEPT (city_id) FROM get_daily_reports({argument})") == [
+        ("2024-11-01", "Aarhus", 5, 5, 5),
+        ("2024-10-31", "Køge", 8, 8, 8),
         ("2024-10-27", "Aarhus", 2, 7, 5),
         ("2024-10-27", "Køge", -1, 3, 0.33),
-        ("2024-10-31", "Køge", 8, 8, 8),
-        ("2024-11-01", "Aarhus", 5, 5, 5),
+        ("2024-10-26", "Aarhus", 8, 8, 8),
     ]
 
 
@@ -75,7 +77,7 @@ def test_daily_reports_of_a_day_or_month(spark, root, sql):
 def test_monthly_report_breaks_the_tie_for_warmest_by_date(sql):
     extremes = ("Køge", -1, "2024-10-27 00:00", "Aarhus", 8, "2024-10-26 00:00")
     means = {"Drizzle": 3, "Hail": -1, "Rain": 7.67, "Snow": 4}
-    assert sql("SELECT * FROM get_monthly_report(2024, 10) ORDER BY weather_status") == [
+    assert sql("SELECT * FROM get_monthly_report(2024, 10)") == [
         ("2024-10-01", status, mean, *extremes) for status, mean in means.items()
     ]
 
@@ -88,7 +90,7 @@ def test_hourly_readings(spark, root, sql):
 
 
 def test_hourly_means_break_the_status_tie_in_stored_order(spark, root, sql):
-    assert sql("SELECT * FROM get_hourly_weather_avg(DATE '2024-10-27') ORDER BY 1, 3") == [
+    assert sql("SELECT * FROM get_hourly_weather_avg(DATE '2024-10-27')") == [
         (AARHUS, "Aarhus", "00:00:00", 6.5, 4.5, "Rain"),
         (AARHUS, "Aarhus", "01:00:00", 2, 6.5, "Snow"),
         (KOEGE, "Køge", "00:00:00", 0.33, 0.33, "Hail"),
