@@ -37,8 +37,8 @@ def delete_cities(warehouse: Warehouse, condition: Column) -> None:
 
 def delete_facts(warehouse: Warehouse, condition: Column) -> None:
     """Delete facts with their links. Reports keep their values until they are refreshed."""
-    doomed = warehouse.weather_data.read().where(condition)
-    warehouse.weather.delete_matching(doomed.select(F.col("id").alias("weather_data_id")))
+    doomed = warehouse.weather_data.read().where(condition).select("id", "day")
+    warehouse.weather.delete_matching(doomed.withColumnRenamed("id", "weather_data_id"))
     warehouse.weather_data.delete_where(condition)
 
 

@@ -140,7 +140,7 @@ class ParquetTable:
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true."""
-        self._delete(lambda rows: rows.withColumn("doomed", F.when(condition, True)))
+        self._delete(lambda rows: rows.withColumn("doomed", condition))
 
     def delete_matching(self, values: DataFrame) -> None:
         """Delete the rows that equal a row of `values` in all of its columns."""
@@ -150,7 +150,7 @@ class ParquetTable:
     def keep_matching(self, keys: DataFrame) -> None:
         """Delete the rows that equal no row of `keys`, whose rows must be distinct."""
         known = keys.withColumn("known", F.lit(True))
-        doomed = F.when(F.col("known").isNull(), True).alias("doomed")
+        doomed = F.col("known").isNull().alias("doomed")
         self._delete(lambda rows: rows.join(known, keys.columns, "left").select("*", doomed))
 
     def compact(self, max_small_files: int = 16) -> set[str]:
@@ -165,18 +165,16 @@ class ParquetTable:
         return scattered
 
     def _delete(self, mark: Callable[[DataFrame], DataFrame]) -> None:
-        """Delete the rows to which `mark` adds a non-null `doomed` column."""
-        touched = (
-            mark(self.read())
-            .groupBy(self._partition_name().alias("partition"))
-            .agg(F.count("doomed").alias("doomed"), F.count("*").alias("rows"))
-            .where(F.col("doomed") > 0)
-            .collect()
-        )
-        if touched:
-            rows = mark(self.read(row.partition for row in touched))
-            emptied = [row.partition for row in touched if row.doomed == row.rows]
-            self.replace(rows.where(F.col("doomed").isNull()), emptied)
+        """Delete the rows for which the `doomed` column that `mark` adds is true."""
+        if doomed := self._rows_per_partition(mark(self.read()).where("doomed")):
+            touched = self.read(doomed)
+            stored = self._rows_per_partition(touched)
+            emptied = [partition for partition in doomed if doomed[partition] == stored[partition]]
+            self.replace(mark(touched).where("doomed IS NOT TRUE"), emptied)
+
+    def _rows_per_partition(self, stored: DataFrame) -> dict[str, int]:
+        counts = stored.groupBy(self.partitioning.column).count().collect()
+        return {NULL_PARTITION if value is None else str(value): rows for value, rows in counts}
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partitioning.column}={partition}"

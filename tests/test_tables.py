@@ -57,6 +57,14 @@ def test_delete_can_empty_a_partition_and_ignores_null_conditions(table):
     assert files_under(table.path) == files
 
 
+def test_deleting_from_one_day_does_not_open_the_others(table):
+    # The damage is made up for this test: opening the file would fail the delete.
+    (other,) = files_under(f"{table.path}/day=2024-01-02")
+    other.write_bytes(b"not Parquet")
+    table.delete_where(F.expr("day = DATE '2024-01-01' AND note = 'a'"))
+    assert content(table, ["2024-01-01"]) == [ROWS[1]]
+
+
 def test_delete_matching_is_not_confused_by_repeated_values(spark, table):
     table.delete_matching(frame(spark, "id bigint", [(1,), (1,), (4,), (77,)]))
     assert content(table) == ROWS[1:3]
