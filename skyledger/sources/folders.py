@@ -26,6 +26,13 @@ def child_names(spark: SparkSession, folder: str) -> set[str]:
     return {child.getPath().getName() for child in file_system.listStatus(path)}
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder if it is missing, and return its full name with the file system's scheme."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
 def file_count_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
     """How many files lie under a folder, and their total size."""
     file_system, path = _resolve(spark, folder)
