@@ -11,7 +11,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def words(text: Column) -> Column:
     """The stretches between ASCII white space; none for a null text."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
 
 
 def terms(text: Column) -> Column:
