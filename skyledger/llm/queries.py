@@ -5,8 +5,20 @@ Files that a query writes go to a work folder, and the query returns what it rea
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyledger.llm import packing, token_counts, unigram, warc
+from skyledger.llm import (
+    language_id,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    token_counts,
+    unigram,
+    warc,
+)
 from skyledger.llm.byte_pairs import BytePairEncoder
 from skyledger.llm.files import tokenizer_file
 from skyledger.llm.transducer import load_merge_table
@@ -47,3 +59,39 @@ def document_token_counts(
     """Each document's size in bytes and tokens, and whether it has more than 1,024 tokens."""
     table = load_merge_table(tokenizer_file("byte_bpe_50k.json", tokenizers))
     return token_counts.count_tokens(read_table(spark, folder), table)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, its distances from the nearest language, and whether it is kept."""
+    return quality.judge_quality(read_table(spark, folder)).drop("text_hash")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of lines that occur earlier in the corpus."""
+    return line_dedup.dedup_lines(read_table(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, linking those that share 85% of their three-word shingles."""
+    rule = near_duplicates.Similarity(shingle_words=3, percent=85)
+    return near_duplicates.group_near_duplicates(read_table(spark, folder), rule)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all vectors for every vector whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being in a flatter mixture of half the corpus, and its draw."""
+    return mixing.mix(mixing.profile(read_table(spark, folder)))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A third are `held_out`: nothing is learned from them."""
+    documents = read_table(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.fit_language_model(documents.where(~held_out))
+    predictions = language_id.identify_languages(documents, model)
+    return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
