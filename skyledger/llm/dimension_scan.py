@@ -1,9 +1,9 @@
 """The arithmetic of the nearest-neighbour search, in NumPy.
 
-After a random rotation, the first coordinates of a difference are a random sample of it. So a few of
-them estimate a distance, and a hypothesis test can abandon a candidate that is almost surely too far
-(Gao and Long, "High-dimensional approximate nearest neighbor search", 2023). Vectors are kept in
-blocks of columns, and a later block is read only for the pairs that passed the tests so far.
+After a random rotation, the first coordinates of a difference are a random sample of it. So a few
+of them estimate a distance, and a hypothesis test can abandon a candidate that is almost surely too
+far (Gao and Long, "High-dimensional approximate nearest neighbor search", 2023). Vectors are kept
+in blocks of columns, and a later block is read only for the pairs that passed the tests so far.
 """
 
 from collections.abc import Iterator

@@ -111,7 +111,7 @@ def gradients(network: Network, windows: np.ndarray, labels: np.ndarray) -> Netw
     d_scores = _read_out(network, states).swapaxes(1, 2)
     d_scores[:, np.arange(len(labels)), labels] -= 1
     d_scores *= is_byte[..., None] / is_byte.sum()
-    d_readout = [np.tensordot(state, d_scores, ([0, 1], [0, 1])) for state in _in_text_order(states)]
+    d_readout = [np.tensordot(side, d_scores, ([0, 1], [0, 1])) for side in _in_text_order(states)]
     d_states = np.stack([d_scores, d_scores[::-1]], axis=1) @ network.readout.swapaxes(1, 2)
 
     d_gates = np.empty((3, *d_states.shape), d_states.dtype)

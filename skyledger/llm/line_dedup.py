@@ -58,7 +58,8 @@ def _runs_to_delete(documents: DataFrame, min_lines: int, min_chars: int) -> Dat
     repeated = materialize(rank_repeated(materialize(_lines(documents)), "digest"))
     symbols = materialize(_stretches(repeated, min_lines, min_chars))
     copies = symbols.join(later_copies(sort_suffixes(symbols), min_lines), "position")
-    earlier = Window.partitionBy(*DOCUMENT).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    in_text = Window.partitionBy(*DOCUMENT).orderBy("line")
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     runs = (
         copies.where("run_length >= needed")
         .withColumn("end", F.col("line") + F.col("run_length"))
@@ -87,7 +88,7 @@ def _cleaned(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Each input `row` with its runs, if it has any, and the `text` that remains."""
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    rows = documents.select("doc_id", F.xxhash64("text"), F.struct("*")).toDF(*DOCUMENT, "row")
     text = F.col("row.text")
     remaining = let(F.split(text, BREAK_BEFORE_TEXT), _between_runs)
     return rows.join(_runs_to_delete(documents, min_lines, min_chars), DOCUMENT, "left").withColumn(

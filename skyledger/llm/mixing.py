@@ -3,8 +3,8 @@
 Documents are summed into cells, one per combination of these. Iterative proportional fitting
 (Deming and Stephan, 1940) scales each cell's sampling probability, one dimension after the other,
 until the expected tokens meet every marginal. Documents are then drawn by a hash of their id with
-the probability of their cell. Everything here is built-in Spark functions, and the fitting sees only
-cells, so it costs the same for any number of documents.
+the probability of their cell. Everything here is built-in Spark functions, and the fitting sees
+only cells, so it costs the same for any number of documents.
 """
 
 from collections.abc import Mapping, Sequence
@@ -33,9 +33,10 @@ class Mixture:
     """What the sample should look like. It is to hold `fraction` of all tokens.
 
     `weights` gives, for any of the `dimensions`, the relative weight of each value; values that it
-    leaves out get none. In the other dimensions a value weighs its tokens to the power `flattening`,
-    which lifts rare values. No document is drawn twice, so a value is asked for at most `ceiling` of
-    its tokens (or `fraction`, if that is more), and the other values make up for it.
+    leaves out get none. In the other dimensions a value weighs its tokens to the power
+    `flattening`, which lifts rare values. No document is drawn twice, so a value is asked for at
+    most `ceiling` of its tokens (or `fraction`, if that is more), and the other values make up for
+    it.
     """
 
     dimensions: tuple[str, ...] = ("source", "lang", "topic")
@@ -69,9 +70,10 @@ def profile(
         documents.select("doc_id", "source", "lang", "text"), terms=terms(F.col("text"))
     )
     telling = sorted(set().union(*topic_words.values()))
-    topic = let(F.filter("terms", lambda term: term.isin(telling)), lambda found: _topic(found, topic_words))
+    hits = F.filter("terms", lambda term: term.isin(telling))
+    topic = let(hits, lambda found: _topic(found, topic_words)).alias("topic")
     n_tokens = F.size("terms").cast("long")
-    return split.select("doc_id", "source", "lang", topic.alias("topic"), n_tokens.alias("n_tokens"))
+    return split.select("doc_id", "source", "lang", topic, n_tokens.alias("n_tokens"))
 
 
 def _targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
@@ -97,8 +99,9 @@ def _targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
     budget = F.sum("tokens").over(axis) * mixture.fraction
     rest = budget - F.sum(most).over(filling) + most
     level = F.try_divide(rest, F.sum(weight).over(axis) - F.sum(weight).over(filling) + weight)
+    target = F.least(most, weight * F.zeroifnull(F.max("level").over(axis)))
     return values.withColumn("level", F.when(weight > 0, level)).select(
-        "axis", "value", F.least(most, weight * F.zeroifnull(F.max("level").over(axis))).alias("target")
+        "axis", "value", target.alias("target")
     )
 
 
@@ -120,7 +123,8 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     axes, probability = range(len(mixture.dimensions)), F.col("probability")
 
     def shortfall(axis: int) -> Column:
-        expected = F.sum(probability * F.col("tokens")).over(Window.partitionBy(F.col("cell")[axis]))
+        same_value = Window.partitionBy(F.col("cell")[axis])
+        expected = F.sum(probability * F.col("tokens")).over(same_value)
         target = F.col("targets")[axis]
         return F.when(expected > 0, target / expected).when(target > 0, 2.0).otherwise(1.0)
 
@@ -128,16 +132,18 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     cells = _with_targets(cells, mixture).withColumn("probability", F.lit(float(mixture.fraction)))
     for _ in range(0, mixture.max_sweeps, SWEEPS_PER_CHECK):
         for axis in [*axes] * SWEEPS_PER_CHECK:
-            cells = cells.withColumn("probability", F.least(probability * shortfall(axis), F.lit(1.0)))
+            scaled = F.least(probability * shortfall(axis), F.lit(1.0))
+            cells = cells.withColumn("probability", scaled)
         cells = materialize(cells.withColumn("target_error", error))
         if cells.where(F.col("target_error") > mixture.tolerance).isEmpty():
             break
     # Rounding takes away the last digits, which depend on the order of summing.
-    return cells.select("cell", *(F.round(name, 9).alias(name) for name in ("probability", "target_error")))
+    rounded = (F.round(name, 9).alias(name) for name in ("probability", "target_error"))
+    return cells.select("cell", *rounded)
 
 
 def mix(rows: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """Give each row (`doc_id`, `n_tokens` and the dimensions) its `probability`, and draw `sampled`.
+    """Give each row (`doc_id`, `n_tokens`, the dimensions) its `probability`, and draw `sampled`.
 
     Null is a value like any other in each dimension, and null tokens count as none. The draw
     depends only on the id and the seed, so rows that share an id, or have none, share it. Other

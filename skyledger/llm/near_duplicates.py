@@ -1,8 +1,8 @@
 """Group near-duplicate documents by SuperMinHash, banding, verification and union-find.
 
-Documents with equal shingle sets are one node from the start. Nodes whose signatures agree in a band
-share a bucket, and a link counts only once the full sets confirm it. No bucket is expanded into its
-pairs, and none is cut short:
+Documents with equal shingle sets are one node from the start. Nodes whose signatures agree in a
+band share a bucket, and a link counts only once the full sets confirm it. No bucket is expanded
+into its pairs, and none is cut short:
 
 1. Each member is compared with its bucket's first member. That joins up most groups of copies.
 2. Where a bucket still spans several components, the members outside its largest one are held
@@ -93,7 +93,9 @@ def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """Each `node` of each `bucket` that has several, with the bucket's `size` and `first` node."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    buckets = entries.groupBy("bucket").agg(
+        F.min("node").alias("first"), F.count("*").alias("size")
+    )
     return materialize(lookup(entries, buckets.where("size > 1"), "bucket"))
 
 
@@ -138,11 +140,12 @@ def _tiles(members: DataFrame, components: DataFrame, sets: DataFrame, side: int
     )
     inner, outer, draw = F.col("inner_blocks"), F.col("outer_blocks"), F.xxhash64("node")
     is_inner = F.col("component") == F.col("largest")
+    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partner_blocks = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return (
         lookup(placed, unsettled, "bucket")
         .join(sets.select("node", "n_shingles", "bitmap"), "node")
-        .withColumn("block", F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+        .withColumn("block", block)
         .withColumn("partner", F.explode(partner_blocks))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("bucket", "low", "high", "block", "node", "component", "n_shingles", "bitmap")
@@ -181,7 +184,8 @@ def _components(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFra
     """The `component` of every `node` that has a link."""
     members = _bucket_members(nodes)
     sets = _full_sets(texts, nodes.join(members, "node", "left_semi"), rule)
-    tried = materialize(members.where("node > first").select("node", "first").distinct().toDF(*PAIR))
+    with_first = members.where("node > first").select("node", "first")
+    tried = materialize(with_first.distinct().toDF(*PAIR))
     components = materialize(connected_components(_verified(tried, sets, rule)))
     partners = 1
     while True:

@@ -34,6 +34,7 @@ send_with_tasks(__name__)
 
 ROWS_AT_ONCE = 512
 FIRST_WAVE_SHARE = 1 / 8
+VECTORS = "vec_id long, embedding array<double>"
 MATCHES = "query_id long, vec_id long, score double, list long"
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
@@ -71,7 +72,8 @@ class Index:
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.nvl(F.abs(value) < math.inf, F.lit(False)))
-    rows = vectors.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0))
+    not_zero = F.exists(vector, lambda value: value != 0)
+    rows = vectors.where(F.isnotnull("vec_id") & finite & not_zero)
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
         F.min(vector).alias("embedding")
     )
@@ -149,7 +151,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     centres = spherical_centres(points, min(math.isqrt(rows), settings.max_lists))
     rotation = np.linalg.qr(np.random.default_rng(settings.seed).normal(size=(dimension,) * 2))[0]
 
-    schema = "vec_id long, embedding array<double>, list long"
+    schema = f"{VECTORS}, list long"
     assigned = materialize(usable.mapInArrow(partial(_assign, centres=centres), schema))
     counted = dict(assigned.groupBy("list").count().collect())
     list_sizes = np.array([counted.get(number, 0) for number in range(len(centres))])
@@ -175,7 +177,7 @@ def _routed(index: Index, queries: DataFrame, k: int) -> DataFrame:
     """Queries with their `block` and the lists of each wave. The first wave has over `k` rows."""
     dimension = len(index.rotation)
     route = partial(_route, centres=index.centres, sizes=index.list_sizes, probes=index.probes, k=k)
-    schema = "vec_id long, embedding array<double>, first_lists array<long>, later_lists array<long>"
+    schema = f"{VECTORS}, first_lists array<long>, later_lists array<long>"
     fitting = _usable(queries).where(F.size("embedding") == dimension)
     routed = materialize(fitting.mapInArrow(route, schema).withColumnRenamed("vec_id", "query_id"))
     blocks = _parts(routed.count(), dimension, index.settings)
@@ -252,4 +254,6 @@ def nearest_neighbours(
     vector counts. Other columns are ignored, and an empty table gives an empty result.
     """
     index = build_index(vectors, replace(settings, trial_neighbours=k))
-    return search(index, queries, k) if index else vectors.sparkSession.createDataFrame([], NEIGHBOURS)
+    if index is None:
+        return vectors.sparkSession.createDataFrame([], NEIGHBOURS)
+    return search(index, queries, k)

@@ -191,8 +191,8 @@ def _references(measured: DataFrame, vocabularies: dict[str, list[str]], minimum
     Each plausible document weighs the same. Shares are summed as decimals, which is exact in any
     order.
     """
-    words_by_language = F.create_map(*(F.lit(part) for item in vocabularies.items() for part in item))
-    own_words = words_by_language.cast("map<string,array<string>>")[F.col("lang")]
+    words_by_language = F.from_json(F.lit(json.dumps(vocabularies)), "map<string, array<string>>")
+    own_words = words_by_language[F.col("lang")]
     plausible = measured.where("NOT base_failed AND n_words > 0 AND 10 * n_symbols <= n_words")
     shares = plausible.where(own_words.isNotNull()).select(
         "lang", F.posexplode(F.concat(_class_shares(), _word_shares(own_words)))

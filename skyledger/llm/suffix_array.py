@@ -1,9 +1,10 @@
 """A suffix array of many strings, with its longest common prefixes, in built-in Spark functions.
 
-Suffixes are sorted by prefix doubling with discarding (Manber and Myers 1993; Dementiev, Kärkkäinen,
-Mehnert and Sanders 2008). A suffix's `rank` is the number of smaller ones, so it stays valid once
-the suffix leaves the sorting, and each round handles only those that are still tied. Equal keys are
-counted before they are ranked, so a frequent symbol or string never gathers in one task.
+Suffixes are sorted by prefix doubling with discarding (Manber and Myers 1993; Dementiev,
+Kärkkäinen, Mehnert and Sanders 2008). A suffix's `rank` is the number of smaller ones, so it stays
+valid once the suffix leaves the sorting, and each round handles only those that are still tied.
+Equal keys are counted before they are ranked, so a frequent symbol or string never gathers in one
+task.
 
 The strings are given as one row per symbol: its `position`, which is consecutive within a string,
 the number of symbols `before` it in that string, the `length` of its suffix, and its `rank` from
@@ -99,7 +100,9 @@ def common_prefixes(array: SuffixArray) -> DataFrame:
     """
     distinct = materialize(
         array.suffixes.groupBy("rank").agg(
-            F.min("position").alias("first"), F.min("length").alias("length"), F.count("*").alias("n")
+            F.min("position").alias("first"),
+            F.min("length").alias("length"),
+            F.count("*").alias("n"),
         )
     )
     smaller = distinct.selectExpr("rank + n AS rank", "first AS previous", "length AS other_length")
@@ -136,7 +139,8 @@ def later_copies(array: SuffixArray, max_depth: int) -> DataFrame:
     Equal and neighbouring suffixes give their runs at full length.
     """
     entries = common_prefixes(array)
-    equal = lookup(array.suffixes, entries.select("rank", "first"), "rank").where("position > first")
+    firsts = entries.select("rank", "first")
+    equal = lookup(array.suffixes, firsts, "rank").where("position > first")
     members = materialize(lcp_intervals(entries, max_depth))
     earliest = members.groupBy("depth", "interval").agg(F.min("first").alias("earliest"))
     enclosed = lookup(members, earliest, ["depth", "interval"]).where("first > earliest")

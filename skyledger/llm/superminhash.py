@@ -66,7 +66,7 @@ def _sign_together(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of `SLOTS` values per set. Sets of like size stop at like ranks and are signed together."""
+    """A row of `SLOTS` values per set. Sets of like size stop alike, and are signed together."""
     sizes = np.array([len(members) for members in sets])
     order, result = np.argsort(sizes), np.empty((len(sets), SLOTS), np.int64)
     for start, end in spans_of_weight(sizes[order] + 16, ELEMENTS_AT_ONCE):

@@ -115,7 +115,7 @@ def _chunks(documents: DataFrame, size: int) -> DataFrame:
         F.octet_length(text).cast("long").alias("n_bytes"),
         text.alias("text"),
     )
-    first = keyed.select(*ROW_KEY, F.lit(0).alias("chunk"), F.left("text", F.lit(size)).alias("text"))
+    first = keyed.withColumns({"chunk": F.lit(0), "text": F.left("text", F.lit(size))})
     cut_up = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{size}}}+"), 0)
     others = (
         keyed.where(F.col("n_bytes") > size)
@@ -140,7 +140,8 @@ def count_tokens(
     shared = documents.sparkSession.sparkContext.broadcast(dict(vars(table)))
     maps = _chunks(documents, chunk_chars).mapInArrow(
         partial(_map_chunks, shared=shared),
-        "doc_id long, text_hash long, n_bytes long, chunk int, head string, emitted long, tail string",
+        "doc_id long, text_hash long, n_bytes long, chunk int,"
+        " head string, emitted long, tail string",
     )
     texts = maps.groupBy(*ROW_KEY).agg(
         F.count_if(F.col("chunk") == 0).alias("copies"),

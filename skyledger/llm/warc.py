@@ -28,7 +28,9 @@ from skyledger.sources.folders import materialize
 send_with_tasks(__name__)
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 TYPICAL_HEADER_BYTES = 400
 BATCH_BYTES = 4 << 20
@@ -190,7 +192,7 @@ def page_index(findings: DataFrame) -> DataFrame:
     return findings.where(F.col("record_type").isin("response", "revisit")).select(
         page_id_of(fields["warc-record-id"]).alias("page_id"),
         F.when(is_revisit, stated_size).otherwise(F.length("payload")).alias("payload_bytes"),
-        F.when(is_revisit, stated_digest).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        F.nvl(F.when(is_revisit, stated_digest), "payload_digest").alias("payload_digest"),
         "record_type",
         page_id_of(fields["warc-refers-to"]).alias("refers_to"),
         fields["warc-target-uri"].alias("url"),
