@@ -19,15 +19,32 @@ def _enclosed(text: Column) -> Column:
     """Put the text in front of a closing flag.
 
     Spark stops reading after the first JSON value and would accept whatever follows it. The
-    flag is only reached if the text is one complete value, which may be of any kind.
+    flag is only reached if the text starts with a complete value, which may be of any kind.
     """
     return F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
 
 
+def _reaches_flag(text: Column) -> Column:
+    return F.from_json(_enclosed(text), "complete boolean", STRICT_JSON)["complete"].isNotNull()
+
+
+def _fills_an_array(text: Column) -> Column:
+    """Whether the text is also a lone array element.
+
+    Text after the first value could close the enclosing object or add keys to it, but nothing that
+    may follow a value in an object may also follow it in an array.
+    """
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is one JSON value: an object, an array, a scalar or `null`."""
-    outer = F.from_json(_enclosed(text), "complete boolean", STRICT_JSON)
-    return outer["complete"].isNotNull()
+    return _reaches_flag(text) & _fills_an_array(text)
+
+
+def json_decimal(text: Column, field: str, kind: str) -> Column:
+    """A number in a JSON object, rounded to a decimal type from its digits as written."""
+    return F.from_json(text, f"`{field}` {kind}")[field]
 
 
 def read_json(text: Column, fields: str) -> Column:
@@ -39,21 +56,21 @@ def read_json(text: Column, fields: str) -> Column:
     - `fits_schema`: whether no declared field had the wrong type.
 
     Being a generator, it parses each row once: Catalyst copies a plain expression into every
-    filter that depends on it. Only texts that do not fit the schema are looked at a second time.
+    filter that depends on it. Only texts that do not fit the schema are read for it twice.
     """
     schema = f"document struct<{fields}>, complete boolean, faulty string"
 
-    def describe(outer: Column) -> Column:
+    def describe(outer: Column, lone: Column) -> Column:
         fits = outer["complete"].isNotNull() & outer["faulty"].isNull()
-        valid = fits | is_json(text)
+        valid = (fits | _reaches_flag(text)) & lone
         return F.struct(
             F.when(valid, outer["document"]).alias("document"),
             valid.alias("is_json"),
-            fits.alias("fits_schema"),
+            (fits & lone).alias("fits_schema"),
         )
 
     parsed = F.from_json(_enclosed(text), schema, STRICT_JSON)
-    return F.inline_outer(F.transform(F.array(parsed), describe))
+    return F.inline_outer(F.zip_with(F.array(parsed), F.array(_fills_an_array(text)), describe))
 
 
 def json_number(value: Column) -> Column:

@@ -9,19 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.domain import MAX_CITY_NAME_LENGTH, STORED_STATUSES
-from skyledger.functions.json_text import read_json, utf8_text
+from skyledger.functions.json_text import json_decimal, read_json, utf8_text
 from skyledger.functions.times import format_log_time, parse_wire_time
-from skyledger.schemas import COORDINATE, FACT_COLUMNS, MEASURE, MESSAGE, MESSAGE_FIELDS
+from skyledger.schemas import FACT_COLUMNS, MESSAGE, MESSAGE_FIELDS
 
 READING_COLUMNS = ("city", "latitude", "longitude", *FACT_COLUMNS)
 
-# Each number's stored type, and the smallest size that no longer fits it once rounded.
+# Each number's field in a message, and the decimals that the store keeps of it.
 STORED_NUMBERS = {
-    "latitude": (COORDINATE, 999.9999995),
-    "longitude": (COORDINATE, 999.9999995),
-    "temperature_celsius": (MEASURE, 999.995),
-    "wind_speed_ms": (MEASURE, 999.995),
+    "latitude": ("latitude", 6),
+    "longitude": ("longitude", 6),
+    "temperature_celsius": ("temperature", 2),
+    "wind_speed_ms": ("wind_speed", 2),
 }
+WHOLE_DIGITS = 3
 
 
 def encode_messages(rows: DataFrame, seq: str, arrived_at: str, publisher_id: int = 0) -> DataFrame:
@@ -64,8 +65,20 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def _as_stored(name: str) -> Column:
+    """A number rounded as written; null if it does not fit.
+
+    A double has too few digits to settle what looks like a tie, so such a number is read again.
+    """
+    field, decimals = STORED_NUMBERS[name]
+    kind, scaled = f"decimal({WHOLE_DIGITS + decimals},{decimals})", F.col(name) * 10**decimals
+    on_a_tie = F.abs(scaled - F.rint(scaled)).between(0.4999, 0.5)
+    exact = json_decimal(F.col("value").cast("string"), field, kind)
+    return F.when(on_a_tie, exact).otherwise(F.col(name).try_cast(kind))
+
+
 def _reject_reason(statuses: Sequence[str]) -> Column:
-    too_large = [F.abs(name) >= limit for name, (_, limit) in STORED_NUMBERS.items()]
+    too_large = [F.isnotnull(name) & F.isnull(f"stored_{name}") for name in STORED_NUMBERS]
     return (
         F.when(~F.col("is_json"), "bad_json")
         .when(F.col("city").isNull(), "no_city")
@@ -83,13 +96,15 @@ def judge_messages(envelopes: DataFrame, statuses: Sequence[str] = STORED_STATUS
     """
     passed = F.col("reject_reason").isNull()
     stored = {name: F.col(name) for name in READING_COLUMNS}
-    stored |= {name: F.col(name).try_cast(kind) for name, (kind, _) in STORED_NUMBERS.items()}
+    stored |= {name: F.col(f"stored_{name}") for name in STORED_NUMBERS}
+    rounded = {f"stored_{name}": _as_stored(name) for name in STORED_NUMBERS}
     return (
         parse_messages(envelopes)
+        .withColumns(rounded)
         .withColumn("reject_reason", _reject_reason(statuses))
         .withColumns({name: F.when(passed, value) for name, value in stored.items()})
         .withColumn("value", F.when(~passed, F.col("value")))
-        .drop("is_json")
+        .drop("is_json", *rounded)
     )
 
 

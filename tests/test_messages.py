@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.domain import PUBLISHED_STATUSES
+from skyledger.functions.json_text import is_json
 from skyledger.operators.messages import judge_messages, parse_messages, rejected
 from tests.builders import ARRIVAL, envelopes, message, plain_rows
 
@@ -38,6 +39,21 @@ def test_numbers_are_rounded_as_written(spark):
     assert numbers == [(-2.68, 1.01, 55.123457)]
 
 
+def test_digits_beyond_a_double_settle_a_tie(spark):
+    payload = b'{"city": "A", "temperature": 2.67499999999999999, "wind_speed": 999.99499999999999}'
+    judged = judge_messages(envelopes(spark, payload))
+    assert plain_rows(judged, "temperature_celsius", "wind_speed_ms") == [(2.67, 999.99)]
+
+
+def test_text_after_the_first_value_is_never_json(spark):
+    endings = (b',"x":1', b',"complete":true}junk', b"],[1", b",2", b"}", b',"x')
+    payloads = [b'{"city":"A"}' + ending for ending in endings] + [b'1,"document":{"city":"B"}']
+    batch = envelopes(spark, *payloads)
+    assert set(plain_rows(judge_messages(batch), "reject_reason")) == {("bad_json",)}
+    assert set(plain_rows(parse_messages(batch), "city")) == {(None,)}
+    assert batch.where(is_json(batch.value.cast("string"))).isEmpty()
+
+
 def test_a_mistyped_field_spoils_only_itself(spark):
     parsed = parse_messages(envelopes(spark, message(city=17, temperature="3.5", latitude="NaN")))
     fields = plain_rows(parsed, "city", "temperature_celsius", "latitude", "wind_speed_ms")
