@@ -12,6 +12,9 @@ from skyledger.sources.folders import child_names, stream_parquet
 
 MAX_KAFKA_PARTITIONS = 2**16
 
+# Once a stream has left this log in a folder, Spark reads only the files that it lists.
+SINK_LOG = "_spark_metadata"
+
 # A busy Kafka partition is read by several tasks of at most this many records.
 KAFKA_RECORDS_PER_TASK = 1_000_000
 
@@ -21,7 +24,8 @@ class FolderTopic:
     """A topic kept as Parquet files of envelopes, in a folder or in a single archive file.
 
     A stream takes files in the order in which they were written. Jobs that depend on `seq`
-    order need later files to hold later positions.
+    order need later files to hold later positions. A topic is written either by `append` or by a
+    stream's sink, never by both.
     """
 
     spark: SparkSession
@@ -37,11 +41,14 @@ class FolderTopic:
     def append(self, envelopes: DataFrame) -> None:
         """Add envelopes, skipping those that were sent before.
 
-        A position that another sender or time has taken fails the write rather than losing a row.
+        A position that another message has taken fails the write rather than losing a row.
         """
-        if child_names(self.spark, self.location):
+        names = child_names(self.spark, self.location)
+        if SINK_LOG in names:
+            raise ValueError(f"{self.location} is a stream's sink, which hides appended files")
+        if names:
             first, last = envelopes.agg(F.min("seq"), F.max("seq")).first()
-            origin = F.struct("publisher_id", "arrived_at")
+            origin = F.struct("publisher_id", "arrived_at", F.xxhash64("value").alias("payload"))
             taken = self.read().where(F.col("seq").between(first, last))
             is_new = (
                 F.when(F.col("holder").isNull(), True)
@@ -54,6 +61,9 @@ class FolderTopic:
 
     def stream_writer(self, envelopes: DataFrame) -> DataStreamWriter:
         """A sink that holds each envelope exactly once, also across restarts."""
+        names = child_names(self.spark, self.location)
+        if names and SINK_LOG not in names:
+            raise ValueError(f"{self.location} holds appended files, which a sink would hide")
         return envelopes.writeStream.format("parquet").option("path", self.location)
 
 

@@ -11,6 +11,7 @@ from skyledger.sources import folders, text_files
 from skyledger.sources.snapshot import Snapshot
 from skyledger.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, open_topic
 from skyledger.sources.warehouse import Warehouse, open_history
+from skyledger.streaming.batches import start
 from tests.builders import envelopes, files_under, frame, plain_rows
 from tests.comparing import assert_same_rows
 
@@ -58,6 +59,23 @@ def test_a_second_sender_cannot_reuse_a_position(spark, tmp_path):
     assert topic.read().count() == 1
 
 
+def test_another_payload_cannot_reuse_a_position(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    topic.append(envelopes(spark, b"1"))
+    with pytest.raises(PySparkException, match="position 1 is already taken"):
+        topic.append(envelopes(spark, b"2"))
+
+
+def test_appends_and_a_stream_cannot_share_a_topic(spark, tmp_path):
+    source, target = (FolderTopic(spark, f"{tmp_path}/{name}") for name in ("source", "target"))
+    source.append(envelopes(spark, b"1"))
+    start(target.stream_writer(source.read_stream()), f"{tmp_path}/state", None).awaitTermination()
+    with pytest.raises(ValueError, match="is a stream's sink"):
+        target.append(envelopes(spark, b"2", first_seq=2))
+    with pytest.raises(ValueError, match="holds appended files"):
+        source.stream_writer(target.read_stream())
+
+
 def test_kafka_positions_are_unique_and_follow_each_partition(spark):
     records = spark.sql(
         "SELECT *, TIMESTAMP '2024-10-06 02:15:00Z' AS timestamp, X'31' AS value "
