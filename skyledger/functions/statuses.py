@@ -5,6 +5,12 @@ from pyspark.sql import functions as F
 
 from skyledger.domain import PRECIPITATION_NAMES, STORED_STATUSES, UNKNOWN_PRECIPITATION
 
+# A counter's name for each status that an accepted reading can have, in tie-break order.
+STATUS_COUNTERS = {
+    **{status.lower().replace(" ", "_") + "_count": status for status in STORED_STATUSES},
+    "no_status_count": None,
+}
+
 
 def precipitation_name(code: Column) -> Column:
     """The name of a code, truncated toward zero. Null stays null."""
@@ -19,6 +25,12 @@ def status_rank(status: Column) -> Column:
     return F.when(position > 0, position).when(status.isNotNull(), other).otherwise(other + 1)
 
 
-def dominant_status(status: Column, readings: Column) -> Column:
-    """Aggregate over one row per status: the status with most readings. Null can win."""
-    return F.min_by(status, F.struct(-readings, status_rank(status), status))
+def status_counters(status: Column) -> list[Column]:
+    """Aggregates: the `STATUS_COUNTERS` of some readings."""
+    return [F.count_if(status.eqNullSafe(of)).alias(name) for name, of in STATUS_COUNTERS.items()]
+
+
+def commonest_status() -> Column:
+    """The status with the highest of a row's `STATUS_COUNTERS`. Null can win."""
+    most = F.greatest(*STATUS_COUNTERS)
+    return F.coalesce(*(F.when(F.col(name) == most, of) for name, of in STATUS_COUNTERS.items()))

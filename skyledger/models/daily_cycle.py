@@ -16,7 +16,7 @@ MIN_HOURS_OF_DAY = 6
 def fit_daily_cycles(hourly: DataFrame, origin: date) -> DataFrame:
     """Least-squares fit of `y = level + trend * x + c * cos(2 pi x) + s * sin(2 pi x)` per city.
 
-    `y` is the hourly mean and `x` counts days since `origin`. `swing` is the wave's amplitude.
+    `y` is the unrounded hourly mean, `x` counts days since `origin`, and `swing` is the amplitude.
     One aggregation gives each city's means and covariances, and the normal equations are solved
     from those in closed form, so no city's rows are ever gathered.
     """
@@ -26,7 +26,7 @@ def fit_daily_cycles(hourly: DataFrame, origin: date) -> DataFrame:
         "x": (hour_number(time) - F.unix_date(F.lit(origin)) * 24) / 24,
         "c": F.cos(angle),
         "s": F.sin(angle),
-        "y": F.col("avg_temp").cast("double"),
+        "y": F.col("unrounded"),
     }
     pairs = list(combinations_with_replacement(terms, 2))
     hour_bit = F.call_function("shiftleft", F.lit(1), F.hour(time))

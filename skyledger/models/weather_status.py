@@ -11,7 +11,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.domain import PUBLISHED_STATUSES
 from skyledger.functions.numbers import real_temperature
 from skyledger.functions.times import hour_number
 from skyledger.operators.joins import known_cities
@@ -28,11 +27,14 @@ MISSING = -1000
 # Every leaf of the tree holds at least this many training readings.
 MIN_LEAF_READINGS = 20
 
+# Spark's decision trees take no more classes than this.
+MAX_STATUSES = 100
 
-def _coarsened(readings: DataFrame) -> DataFrame:
+
+def _coarsened(readings: DataFrame, statuses: list[str]) -> DataFrame:
     """Add the `hour` and its `step`, whole measures, and the status as a `label` from 0."""
     hour, minute = hour_number(F.col("recorded_at")), F.minute("recorded_at")
-    position = F.array_position(F.lit(list(PUBLISHED_STATUSES)), F.col("weather_status"))
+    position = F.array_position(F.lit(statuses), F.col("weather_status"))
     return readings.withColumns(
         {
             "hour": hour,
@@ -73,9 +75,9 @@ def _country_labels(steps: DataFrame) -> DataFrame:
     )
 
 
-def with_signals(readings: DataFrame, cities: DataFrame) -> DataFrame:
+def with_signals(readings: DataFrame, cities: DataFrame, statuses: list[str]) -> DataFrame:
     """Add each reading's signals: its measures, and statuses from earlier steps only."""
-    rows = _coarsened(readings)
+    rows = _coarsened(readings, statuses)
     steps = materialize(_city_steps(rows, cities))
     return (
         rows.join(steps.drop("hour", "label").hint("merge"), ["city_id", "step"])
@@ -85,8 +87,8 @@ def with_signals(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> Column:
-    labels = range(len(PUBLISHED_STATUSES))
+def _features(statuses: list[str]) -> Column:
+    labels = range(len(statuses))
     values = [F.coalesce(name, F.lit(MISSING)) for name in NUMBER_SIGNALS]
     values += [F.col(name).eqNullSafe(label) for name in STATUS_SIGNALS for label in labels]
     return array_to_vector(F.array([value.cast("double") for value in values]))
@@ -97,23 +99,28 @@ def predict_status(
 ) -> DataFrame:
     """Predict the status of the readings from `cutoff` on, and of earlier ones that lack it.
 
-    A decision tree learns from the earlier readings with a status that a publisher can send.
-    If there are none, nothing can be predicted and the result is empty.
+    A decision tree learns from all earlier readings that have a status, whatever it is. Having
+    something to predict but nothing to learn from raises `ValueError`.
     """
-    rows, before_cutoff = with_signals(readings, cities), F.col("recorded_date") < cutoff
-    training = rows.where(before_cutoff & F.col("label").isNotNull())
-    counts = materialize(training.groupBy(*NUMBER_SIGNALS, *STATUS_SIGNALS, "label").count())
-    wanted = rows.where(~before_cutoff | F.col("weather_status").isNull())
-    if total := counts.agg(F.sum("count")).first()[0]:
-        leaf_share = MIN_LEAF_READINGS / max(total, 3 * MIN_LEAF_READINGS)
-        tree = DecisionTreeClassifier(
-            maxDepth=depth, maxBins=64, weightCol="count", minWeightFractionPerNode=leaf_share
-        )
-        model = tree.setSeed(0).fit(counts.withColumn("features", _features()))
-        predicted = model.transform(wanted.withColumn("features", _features()))
-    else:
-        predicted = wanted.limit(0).withColumn("prediction", F.lit(0.0))
-    status = F.get(F.lit(list(PUBLISHED_STATUSES)), F.col("prediction").cast("int"))
-    return predicted.select(
-        "link_id", "city_id", "recorded_at", "weather_status", status.alias("predicted_status")
+    columns = "link_id", "city_id", "recorded_at", "weather_status"
+    teaches = (F.col("recorded_date") < cutoff) & F.col("weather_status").isNotNull()
+    seen = readings.where(teaches).select("city_id", "weather_status").distinct()
+    seen = known_cities(seen, cities).select("weather_status").distinct()
+    statuses = sorted(status for (status,) in seen.take(MAX_STATUSES + 1))
+    if not statuses and (known := known_cities(readings, cities)).isEmpty():
+        return known.select(*columns, F.col("weather_status").alias("predicted_status"))
+    if not 1 <= len(statuses) <= MAX_STATUSES:
+        raise ValueError(f"the readings before {cutoff} must have 1 to {MAX_STATUSES} statuses")
+
+    rows, features = with_signals(readings, cities, statuses), _features(statuses)
+    cases = rows.where(teaches).groupBy(*NUMBER_SIGNALS, *STATUS_SIGNALS, "label")
+    counts = materialize(cases.count())
+    total = counts.agg(F.sum("count")).first()[0]
+    leaf_share = MIN_LEAF_READINGS / max(total, 3 * MIN_LEAF_READINGS)
+    tree = DecisionTreeClassifier(
+        maxDepth=depth, maxBins=64, weightCol="count", minWeightFractionPerNode=leaf_share
     )
+    model = tree.setSeed(0).fit(counts.withColumn("features", features))
+    predicted = model.transform(rows.where(~teaches).withColumn("features", features))
+    status = F.get(F.lit(statuses), F.col("prediction").cast("int"))
+    return predicted.select(*columns, status.alias("predicted_status"))

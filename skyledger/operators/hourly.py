@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.domain import STAND_IN_TEMPERATURE
-from skyledger.functions.numbers import exact_mean, mean_of_parts, mean_parts
-from skyledger.functions.statuses import dominant_status
+from skyledger.domain import STAND_IN_TEMPERATURE, STORED_STATUSES
+from skyledger.functions.numbers import exact_mean, hundredths
+from skyledger.functions.statuses import STATUS_COUNTERS, commonest_status, status_counters
 from skyledger.functions.times import hour_label, hour_start
 from skyledger.operators.joins import known_cities, with_city_name
 from skyledger.operators.readings import for_city, on_days
@@ -39,18 +39,32 @@ def hourly_readings(
 
 
 def hourly_summary(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """Mean temperature, mean wind and the most frequent status per city and UTC hour."""
-    hour = F.hour("recorded_at").alias("hour")
-    per_status = readings.groupBy("city_id", "recorded_date", hour, "weather_status").agg(
-        F.count("*").alias("readings"),
-        *mean_parts(F.col("temperature_celsius"), "temp"),
-        *mean_parts(F.col("wind_speed_ms"), "wind"),
+    """Mean temperature, mean wind and the most frequent status per city and UTC hour.
+
+    Null competes, and ties follow the stored statuses, then any other text, then null. One hash
+    aggregate counts the stored statuses; only the rare readings with another are grouped twice.
+    """
+    key, status = ["city_id", "recorded_date", "hour"], F.col("weather_status")
+    readings = readings.withColumn("hour", F.hour("recorded_at"))
+    counted = readings.groupBy(key).agg(
+        exact_mean(F.col("temperature_celsius")).alias("avg_temp"),
+        exact_mean(F.col("wind_speed_ms")).alias("avg_wind"),
+        *status_counters(status),
     )
-    hours = per_status.groupBy("city_id", "recorded_date", "hour").agg(
-        mean_of_parts("temp").alias("avg_temp"),
-        mean_of_parts("wind").alias("avg_wind"),
-        dominant_status(F.col("weather_status"), F.col("readings")).alias("dominant_status"),
+    others = (
+        readings.where(~status.isin(list(STORED_STATUSES)))
+        .groupBy(*key, status)
+        .count()
+        .groupBy(key)
+        .agg(
+            F.min_by(status, F.struct(-F.col("count"), status)).alias("other"),
+            F.max("count").alias("other_count"),
+        )
     )
+    *stored, missing = map(F.col, STATUS_COUNTERS)
+    other_wins = (F.col("other_count") > F.greatest(*stored)) & (F.col("other_count") >= missing)
+    dominant = F.when(other_wins, F.col("other")).otherwise(commonest_status())
+    hours = counted.join(others, key, "left").withColumn("dominant_status", dominant)
     return with_city_name(hours, cities).select(
         "city_id",
         "city_name",
@@ -68,13 +82,17 @@ def with_real_temperature(readings: DataFrame) -> DataFrame:
 
 
 def hourly_temperatures(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """`avg_temp` of the real temperatures per `city_id` and `hour_start`.
+    """The mean real temperature per `city_id` and `hour_start`: `avg_temp`, and `unrounded`.
 
     A city has at most 8,784 such rows a year, so later steps may safely partition by city.
     """
+    temperature = F.col("temperature_celsius")
     means = (
         with_real_temperature(readings)
         .groupBy("city_id", hour_start(F.col("recorded_at")).alias("hour_start"))
-        .agg(exact_mean(F.col("temperature_celsius")).alias("avg_temp"))
+        .agg(
+            exact_mean(temperature).alias("avg_temp"),
+            (F.sum(hundredths(temperature)) / F.count(temperature) / 100).alias("unrounded"),
+        )
     )
     return known_cities(means, cities)

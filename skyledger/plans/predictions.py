@@ -24,7 +24,9 @@ def city_temperature_model(
     return fit_daily_cycles(hourly_temperatures(data.readings(), data.cities()), origin)
 
 
-HOURLY_TEMPERATURES_SQL = f"WITH {sql.HOURLY_MEANS} SELECT * FROM hourly"
+REAL_TEMPERATURES_SQL = f"""WITH {sql.READINGS}
+SELECT city_id, hour_start, list(real_temp)
+FROM readings WHERE real_temp IS NOT NULL GROUP BY ALL"""
 
 
 def predict_temperature_ahead(

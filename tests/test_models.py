@@ -22,9 +22,9 @@ CUTOFF = predictions.TRAINING_CUTOFF
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_daily_cycles_equal_numpy_least_squares(spark, request, tables):
     folder, series = request.getfixturevalue(tables), defaultdict(list)
-    for city_id, hour, degrees in run_sql(folder, predictions.HOURLY_TEMPERATURES_SQL):
+    for city_id, hour, degrees in run_sql(folder, predictions.REAL_TEMPERATURES_SQL):
         days = (hour - datetime(2024, 10, 1)) / timedelta(days=1)
-        series[city_id].append((days, float(degrees), hour.hour))
+        series[city_id].append((days, float(mean(degrees)), hour.hour))
     expected = {}
     for city_id, points in series.items():
         x, y, hours = np.transpose(points)
@@ -107,6 +107,15 @@ def test_the_status_model_learns_that_frost_means_snow_despite_odd_rows(snapshot
     assert stray.city_id == 2 and stray.predicted_status in truth
 
 
+def test_the_status_model_learns_any_status_but_needs_one(snapshot_of):
+    fog = [(1, f"2024-11-0{day}", 4, 1, "Fog") for day in range(1, 10)]
+    data = snapshot_of(city=cities("A"), **store(fog))
+    rows = predict_status(data.readings(), data.cities(), CUTOFF).collect()
+    assert [row.predicted_status for row in rows] == ["Fog"] * 3
+    with pytest.raises(ValueError, match="before 2024-01-01"):
+        predict_status(data.readings(), data.cities(), date(2024, 1, 1))
+
+
 def test_the_status_model_cannot_see_the_status_it_predicts(snapshot_of):
     dice, start = Random(6), datetime(2024, 11, 6)
     coin_flips = [
