@@ -16,12 +16,12 @@ def forecasts_to_reports(
 ) -> Warehouse:
     """Publish recorded responses, ingest the messages as a stream and bring the reports up to date.
 
-    Everything is written under `root`: `topic`, `failure_log`, `state` and `warehouse`. A later
+    Everything is written under `root`: `topic`, `event_log`, `state` and `warehouse`. A later
     run reads only the responses that are new by then.
     """
     topic, warehouse = FolderTopic(spark, f"{root}/topic"), Warehouse(spark, f"{root}/warehouse")
     start_publisher(
-        spark, location_lists, responses, topic, f"{root}/failure_log", f"{root}/state/publisher"
+        spark, location_lists, responses, topic, f"{root}/event_log", f"{root}/state/publisher"
     ).awaitTermination()
     if child_names(spark, topic.location):
         start_ingest(

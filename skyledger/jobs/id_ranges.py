@@ -64,7 +64,7 @@ def reserve(warehouse: Warehouse, ids: IdRange, positions: Positions, accepted:
         "first_seq": positions.first,
         "last_seq": positions.last,
         "first_id": ids.first_id,
-        "last_id": ids.first_id + positions.ids_needed - 1,
+        "last_id": ids.first_id + positions.count - 1,
     }
     columns = [F.lit(value).alias(name) for name, value in entry.items()]
     warehouse.loads.append(warehouse.spark.range(1, numPartitions=1).select(columns))

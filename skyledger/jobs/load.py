@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from skyledger.domain import DEFAULT_COUNTRY, STORED_STATUSES
 from skyledger.jobs.id_ranges import find_range, reserve
 from skyledger.operators.cities import first_sightings, unseen_cities, with_city_id
-from skyledger.operators.messages import accepted, judge_messages, rejected
+from skyledger.operators.messages import READING_COLUMNS, accepted, judge_messages, rejected
 from skyledger.operators.numbering import Positions, with_ids
 from skyledger.session import cached, run_together
-from skyledger.sources.folders import short_lived_folder
+from skyledger.sources.folders import materialize, short_lived_folder
 from skyledger.sources.tables import ParquetTable
 from skyledger.sources.warehouse import Warehouse
 
@@ -24,11 +24,12 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReceipt:
-    """How many messages a load held, how many it stored, and the UTC days they belong to."""
+    """How many messages a load held, how many it stored, their UTC days and their first id."""
 
     messages: int
     accepted: int
     days: frozenset[date]
+    first_id: int = 0
 
 
 def _measure(judged: DataFrame) -> tuple[LoadReceipt, Positions]:
@@ -42,6 +43,11 @@ def _measure(judged: DataFrame) -> tuple[LoadReceipt, Positions]:
     return LoadReceipt(count, passed, frozenset(days)), Positions(count, first, last)
 
 
+def _named(warehouse: Warehouse, sightings: DataFrame) -> DataFrame:
+    """The stored cities that a load names. A small load so spares the others a shuffle."""
+    return warehouse.cities().join(sightings, "name", "left_semi")
+
+
 def load_messages(
     warehouse: Warehouse,
     envelopes: DataFrame,
@@ -56,6 +62,7 @@ def load_messages(
     is the first accepted message with its name.
     """
     spark = warehouse.spark
+    warehouse.finish_rewrites()
     with cached(judge_messages(envelopes, statuses)) as judged:
         (receipt, positions), ids = run_together(
             spark, lambda: _measure(judged), lambda: find_range(warehouse, load)
@@ -67,8 +74,10 @@ def load_messages(
         reserve(warehouse, ids, positions, receipt.accepted)
         add = ParquetTable.append_missing if ids.reserved_for else ParquetTable.append
         with short_lived_folder(spark, "load") as folder:
-            facts = with_ids(accepted(judged), "seq", positions, ids.first_id, folder)
-            new_cities = unseen_cities(first_sightings(facts, "id"), warehouse.cities(), country)
+            readings = accepted(judged).select("seq", *READING_COLUMNS)
+            facts = with_ids(readings, readings.columns, ids.first_id, folder)
+            sightings = materialize(first_sightings(facts, "id"), folder)
+            new_cities = unseen_cities(sightings, _named(warehouse, sightings), country)
             run_together(
                 spark,
                 lambda: add(warehouse.quarantine, rejected(judged).withColumn("load", F.lit(load))),
@@ -76,9 +85,9 @@ def load_messages(
                 lambda: warehouse.city.append(new_cities.withColumnRenamed("position", "id")),
             )
             # Links go last, so a reader never finds one without its city and its fact.
-            links = with_city_id(facts, warehouse.cities())
+            links = with_city_id(facts, _named(warehouse, sightings))
             add(warehouse.weather, links.withColumn("weather_data_id", F.col("id")))
-    return receipt
+    return replace(receipt, first_id=ids.first_id)
 
 
 def register_cities(
@@ -90,5 +99,5 @@ def register_cities(
         if positions.count:
             ids = find_range(warehouse, f"cities-{uuid.uuid4()}")
             reserve(warehouse, ids, positions)
-            warehouse.city.append(with_ids(unseen, "position", positions, ids.first_id))
+            warehouse.city.append(with_ids(unseen, ["position"], ids.first_id))
     return positions.count

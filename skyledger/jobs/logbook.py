@@ -1,39 +1,81 @@
-"""The CSV logs: one of failures that the jobs write, and those that the publishers keep."""
+"""The CSV logs: the publishers' event logs, and the audit log of all failures.
+
+Both are written with a folder per day, so that adding to them reads only the days that get lines.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.times import parse_log_time
 from skyledger.operators.forecasts import fetch_failure_log, judge_responses
-from skyledger.operators.logs import event_counts, unreadable_lines
+from skyledger.operators.logs import event_counts, loss_counts, unreadable_lines
 from skyledger.operators.messages import judge_messages, rejection_log
-from skyledger.schemas import FAILURE_LOG, TABLES
+from skyledger.schemas import EVENT_LOG, FAILURE_LOG, TABLES
+from skyledger.session import cached
 from skyledger.sources.folders import child_names
 from skyledger.sources.text_files import read_csv, write_csv
 
-FAILURE_KEY = ["event", "source_id", "logged_at"]
+
+def _append_once(lines: DataFrame, log: str, schema: str, time: str, key: list[str]) -> None:
+    """Add the lines whose key the log lacks, so that a repeated job logs nothing twice."""
+    spark = lines.sparkSession
+    dated = lines.withColumn("day", F.to_date(parse_log_time(F.col(time))))
+    if not (present := child_names(spark, log)):
+        write_csv(dated, log, append=True, folder_by="day")
+        return
+    with cached(dated):
+        days = {f"day={day}" for (day,) in dated.select("day").distinct().collect()}
+        logged = read_csv(spark, [f"{log}/{day}" for day in days & present], schema)
+        new = dated.join(logged, key, "left_anti").select(dated.columns)
+        write_csv(new, log, append=True, folder_by="day")
 
 
 def read_failures(spark: SparkSession, failure_log: str) -> DataFrame:
-    """The lines of a failure log."""
+    """The lines of an audit log."""
     return read_csv(spark, failure_log, FAILURE_LOG)
 
 
 def append_failures(lines: DataFrame, failure_log: str) -> None:
-    """Add the lines that the log lacks, so that a repeated job logs nothing twice."""
-    spark = lines.sparkSession
-    if child_names(spark, failure_log):
-        lines = lines.join(read_failures(spark, failure_log), FAILURE_KEY, "left_anti")
-    write_csv(lines, failure_log, append=True)
+    """Add lines to an audit log, each once."""
+    _append_once(lines, failure_log, FAILURE_LOG, "logged_at", ["event", "source_id", "logged_at"])
 
 
 def log_failures(responses: DataFrame, envelopes: DataFrame, failure_log: str) -> None:
-    """Log failed fetches, invalid forecast data and rejected messages."""
+    """Add failed fetches, invalid forecast data and rejected messages to an audit log."""
     fetches = fetch_failure_log(judge_responses(responses))
     messages = rejection_log(judge_messages(envelopes))
     append_failures(fetches.unionByName(messages), failure_log)
 
 
+def append_events(lines: DataFrame, event_log: str) -> None:
+    """Add lines of `timestamp`, `event` and `details` to a publisher's log, each once."""
+    _append_once(lines, event_log, EVENT_LOG, "timestamp", lines.columns)
+
+
+def read_events(spark: SparkSession, event_log: str, publisher_id: int = 0) -> DataFrame:
+    """A publisher's `timestamp,event,details` log in the form of `publisher_log`.
+
+    Every line gets an id of its own, so equal lines all count.
+    """
+    return read_csv(spark, event_log, EVENT_LOG).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(publisher_id).cast("bigint").alias("publisher_id"),
+        F.col("timestamp").alias("logged_at"),
+        "event",
+        "details",
+    )
+
+
+def count_losses(spark: SparkSession, event_log: str) -> DataFrame:
+    """The readings that each city lost according to a publisher's log, by cause."""
+    return loss_counts(read_events(spark, event_log))
+
+
 def summarise_logs(spark: SparkSession, logs: str, set_aside: str) -> DataFrame:
-    """Event counts of the publishers' collected logs. Unreadable lines go to `set_aside`."""
-    lines = read_csv(spark, logs, TABLES["publisher_log"])
+    """Event counts of one publisher's log or of collected ones. Unreadable lines are set aside."""
+    if "timestamp" in read_csv(spark, logs, None).columns:
+        lines = read_events(spark, logs)
+    else:
+        lines = read_csv(spark, logs, TABLES["publisher_log"])
     write_csv(unreadable_lines(lines), set_aside)
     return event_counts(lines)

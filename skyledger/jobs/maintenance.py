@@ -24,6 +24,7 @@ def delete_cities(warehouse: Warehouse, condition: Column) -> None:
 
     Their facts and the monthly means stay.
     """
+    warehouse.finish_rewrites()
     ids = warehouse.city.read().where(condition).select("id")
 
     def delete_dependents(name: str) -> None:
@@ -33,13 +34,16 @@ def delete_cities(warehouse: Warehouse, condition: Column) -> None:
 
     run_together(warehouse.spark, *(partial(delete_dependents, name) for name in FOREIGN_KEYS))
     warehouse.city.delete_where(condition)
+    warehouse.day_totals.clear()
 
 
 def delete_facts(warehouse: Warehouse, condition: Column) -> None:
     """Delete facts with their links. Reports keep their values until they are refreshed."""
+    warehouse.finish_rewrites()
     doomed = warehouse.weather_data.read().where(condition).select("id", "day")
     warehouse.weather.delete_matching(doomed.withColumnRenamed("id", "weather_data_id"))
     warehouse.weather_data.delete_where(condition)
+    warehouse.day_totals.clear()
 
 
 def delete_dangling(warehouse: Warehouse) -> None:
@@ -56,6 +60,7 @@ def delete_dangling(warehouse: Warehouse) -> None:
                 ids = ids.hint("merge")
             warehouse.writable(name).keep_matching(ids)
 
+    warehouse.finish_rewrites()
     run_together(warehouse.spark, *(partial(clean, name) for name in FOREIGN_KEYS))
 
 

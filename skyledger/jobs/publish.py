@@ -6,19 +6,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.jobs.logbook import append_failures
+from skyledger.jobs.logbook import append_events, append_failures
 from skyledger.operators.forecasts import (
     decide_fetches,
+    fetch_failure_events,
     fetch_failure_log,
     judge_responses,
     message_fields,
 )
 from skyledger.operators.locations import plan_requests, unusable_locations, usable_locations
 from skyledger.operators.messages import encode_messages
-from skyledger.operators.numbering import Positions, with_ids
+from skyledger.operators.numbering import with_ids
 from skyledger.schemas import TABLES
-from skyledger.session import cached, run_together
-from skyledger.sources.folders import child_names, materialize, read_for_parsing
+from skyledger.session import cached, run_together, spread_for_parsing
+from skyledger.sources.folders import child_names, materialize
 from skyledger.sources.forecast_service import RetryPolicy, Transport, call_service
 from skyledger.sources.text_files import read_location_lists, write_location_list
 from skyledger.sources.topics import Topic
@@ -62,7 +63,7 @@ def poll_service(
     clock: datetime,
     transport: Transport,
     responses: str,
-    failure_log: str,
+    event_log: str,
     policy: RetryPolicy = RetryPolicy(),
     connections: int = 8,
 ) -> DataFrame:
@@ -71,8 +72,7 @@ def poll_service(
     All calls are appended to `responses` under ids above those already there. Fetches that fail in
     the end are logged and stop nothing.
     """
-    requests = materialize(plan_requests(lines, clock))
-    numbered = with_ids(requests, "location_id", Positions.of(requests, "location_id"), 0)
+    numbered = with_ids(plan_requests(lines, clock), ["location_id"], 0)
     # A fetch takes the id of its first call, and leaves room for the ids of its retries.
     first_id = _highest_call_id(lines.sparkSession, responses) + 1
     fetches = numbered.withColumn("fetch_id", first_id + F.col("id") * (policy.retries + 1))
@@ -80,21 +80,22 @@ def poll_service(
         (F.col("fetch_id") + F.col("attempt") - 1).alias("response_id"), "*"
     )
     calls.write.parquet(responses, "append")
-    append_failures(fetch_failure_log(judge_responses(calls)), failure_log)
+    append_events(fetch_failure_events(judge_responses(calls), usable_locations(lines)), event_log)
     return calls
 
 
 def publish_responses(
-    responses: DataFrame, lines: DataFrame, topic: Topic, failure_log: str, publisher_id: int = 0
+    responses: DataFrame, lines: DataFrame, topic: Topic, event_log: str, publisher_id: int = 0
 ) -> None:
     """Send one message per good response of a usable location, and log the fetches that failed."""
     with cached(judge_responses(responses)) as judged:
-        fields = message_fields(judged, usable_locations(lines))
+        locations = usable_locations(lines)
+        fields = message_fields(judged, locations)
         envelopes = encode_messages(fields, "response_id", "fetched_at", publisher_id)
         run_together(
             responses.sparkSession,
             lambda: topic.append(envelopes),
-            lambda: append_failures(fetch_failure_log(judged), failure_log),
+            lambda: append_events(fetch_failure_events(judged, locations), event_log),
         )
 
 
@@ -103,8 +104,9 @@ def publish_forecasts(
     location_lists: Sequence[str],
     responses: str,
     topic: Topic,
-    failure_log: str,
+    event_log: str,
 ) -> None:
     """Publish a whole archive of responses for the locations in some CSV lists."""
     lines = read_location_lists(spark, location_lists)
-    publish_responses(read_for_parsing(spark, responses, RESPONSES), lines, topic, failure_log)
+    calls = spread_for_parsing(spark.read.schema(RESPONSES).parquet(responses))
+    publish_responses(calls, lines, topic, event_log)

@@ -1,11 +1,14 @@
 """Sorting messages into accepted and quarantined ones, and winning some of the latter back."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.domain import PUBLISHED_STATUSES, STORED_STATUSES
+from skyledger.jobs.load import load_messages
+from skyledger.jobs.refresh import repair_reports
 from skyledger.operators.messages import accepted, judge_messages, rejected
 from skyledger.session import cached, run_together
 from skyledger.sources.warehouse import Warehouse
@@ -27,16 +30,25 @@ def sort_messages(
 
 
 def recover_statuses(warehouse: Warehouse, statuses: Sequence[str] = PUBLISHED_STATUSES) -> None:
-    """Move the quarantined messages that pass under a wider status list to `accepted`.
+    """Load the quarantined messages that pass under a wider status list, and repair their reports.
 
     Only messages rejected for their status are read. Those with another fault as well stay where
-    they are. Readings are written before their messages leave, so a stop in between loses nothing.
+    they are. Each reading is first noted in `accepted` with the name of the load that is to store
+    it, and its message leaves last, so a stop at any point loses and repeats nothing.
     """
     reason = "bad_status"
+    warehouse.finish_rewrites()
     held = warehouse.quarantine.read([reason]).drop("reject_reason")
     with cached(judge_messages(held, statuses)) as judged:
         if accepted(judged).isEmpty():
             return
-        warehouse.accepted.append_missing(accepted(judged))
+        name = F.lit(f"recovery-{uuid.uuid4()}")
+        warehouse.accepted.append_missing(accepted(judged).withColumn("recovery", name))
+        noted = warehouse.accepted.read().select("load", "seq", "recovery").dropna()
+        due = held.join(noted, ["load", "seq"])
+        # This run's load, and that of any run that was stopped.
+        for (load,) in due.select("recovery").distinct().collect():
+            messages = due.where(F.col("recovery") == load).drop("load", "recovery")
+            repair_reports(warehouse, load_messages(warehouse, messages, load, statuses))
         staying = rejected(judged).withColumn("reject_reason", F.lit(reason))
-        warehouse.quarantine.rewrite(staying, [reason])
+        warehouse.quarantine.rewrite(staying, emptied=[reason] if staying.isEmpty() else [])

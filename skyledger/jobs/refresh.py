@@ -7,15 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.domain import LOCAL_ZONE
+from skyledger.jobs.load import LoadReceipt
 from skyledger.operators.joins import known_cities
-from skyledger.operators.reports import daily_rows, day_totals, extreme_days, status_means
+from skyledger.operators.reports import (
+    as_daily_rows,
+    daily_rows,
+    day_totals,
+    extreme_days,
+    link_totals,
+    status_means,
+)
 from skyledger.periods import days_of_month, local_date
 from skyledger.session import cached, run_together
+from skyledger.sources.folders import materialize, short_lived_folder
 from skyledger.sources.snapshot import History
-from skyledger.sources.tables import ParquetTable, Partitioning
 from skyledger.sources.warehouse import Warehouse
 
-STATUS_TOTALS = "report_date date, weather_status string, temp_total bigint, temp_count bigint"
+BATCHES_PER_RECOUNT = 100
 
 
 def _upsert_reports(
@@ -24,12 +32,24 @@ def _upsert_reports(
     daily: DataFrame,
     means: DataFrame,
     months: Collection[date] | None,
+    only_widened: bool = False,
 ) -> None:
-    """Upsert daily rows and means, then the extremes of `months` from all their daily rows."""
+    """Upsert daily rows and means, then the extremes of `months` from all their daily rows.
+
+    If the stored extremes were right and the daily rows have `only_widened`, these are all that can
+    beat them. A month's extremes are alone in their partition, so replacing that upserts them.
+    """
 
     def daily_then_extremes() -> None:
-        reports.daily_report.upsert(daily)
-        reports.monthly_extremes.upsert(extreme_days(reports.daily_report.read(months), cities))
+        # A few days are added as revisions; all history is written in place.
+        table = reports.daily_report if months else reports.daily_report.settled()
+        table.upsert(daily)
+        if only_widened:
+            holders = as_daily_rows(reports.monthly_extremes.read(months))
+            candidates = daily.unionByName(holders, allowMissingColumns=True)
+        else:
+            candidates = table.read(months)
+        reports.monthly_extremes.replace(extreme_days(candidates, cities))
 
     run_together(
         reports.spark, daily_then_extremes, lambda: reports.monthly_avg_by_status.upsert(means)
@@ -60,38 +80,62 @@ def refresh_current_reports(
         _upsert_reports(reports, cities, daily, status_means(totals), months=month[:1])
 
 
-class ReportUpkeep:
-    """Repairs the reports of the days that got new readings, batch after batch.
+def _recount(warehouse: Warehouse, days: set[date], reported: set[date]) -> None:
+    """Make some days' totals anew from their readings. Links of unknown cities are only counted."""
+    totals = link_totals(warehouse.readings(days), F.col("recorded_date"))
+    known = warehouse.cities().select(F.col("id").alias("city_id"), F.col("id"))
+    changes = {"city_id": F.col("id"), "reported": F.col("report_date").isin(sorted(reported))}
+    warehouse.day_totals.replace(totals.join(known, "city_id", "left").withColumns(changes))
 
-    Monthly means come from totals per day and status, kept at `totals_path`. So a month's readings
-    are read once, when it is first touched, and after that only those of the touched days. A new
-    instance trusts no earlier totals, since other jobs may have changed the store in between.
-    """
 
-    def __init__(self, warehouse: Warehouse, totals_path: str):
-        key, by_month = ("report_date", "weather_status"), Partitioning.by_month("report_date")
-        self._warehouse = warehouse
-        self._totals = ParquetTable(warehouse.spark, totals_path, STATUS_TOTALS, key, by_month)
-        self._totalled: set[date] = set()
+def _add_totals(
+    warehouse: Warehouse, added: DataFrame, days: list[date], touched: set[date]
+) -> set[date]:
+    """Bring the totals of `days` up to date; return those `touched` that need all rows reported.
 
-    def repair(self, days: Collection[date]) -> None:
-        """Upsert the daily rows of some UTC days, and the means and extremes of their months."""
-        if not days:
-            return
-        warehouse, day = self._warehouse, F.col("report_date")
-        cities = warehouse.cities()
-        months = {touched.replace(day=1) for touched in days}
-        scanned = set(days)
-        for month in months - self._totalled:
-            scanned.update(days_of_month(month.year, month.month))
-
-        with cached(day_totals(warehouse.readings(scanned), cities)) as totals:
-            fresh = totals.groupBy(*self._totals.key).agg(
-                F.sum("temp_total").alias("temp_total"), F.sum("temp_count").alias("temp_count")
-            )
-            kept = self._totals.read(months).where(~day.isin(sorted(scanned)))
-            self._totals.replace(kept.select(fresh.columns).union(fresh))
-            self._totalled |= months
-            daily = daily_rows(totals.where(day.isin(sorted(days))))
-            means = status_means(self._totals.read(months))
-            _upsert_reports(warehouse, cities, daily, means, months)
+    A day's totals are trusted if they count as many links as the store has. If not, because
+    they were never made, a batch was repeated or another job has changed the day, it is recounted.
+    So is a day whose totals have gathered many files.
+    """
+    table, links = warehouse.day_totals, warehouse.weather
+    sums = table.read(days).unionByName(added, allowMissingColumns=True).groupBy("report_date")
+    # Until a day has a temperature, its month may not have got its extremes.
+    in_reports = F.col("reported") & (F.col("temp_count") > 0)
+    stored, totalled, scattered = run_together(
+        warehouse.spark,
+        lambda: links.rows_per_partition(links.read(days)),
+        lambda: sums.agg(F.sum("links"), F.bool_or(in_reports)).collect(),
+        lambda: table.scattered(BATCHES_PER_RECOUNT),
+    )
+    counted = {day: count for day, count, _ in totalled if str(day) not in scattered}
+    stale = {day for day in days if counted.get(day) != stored.get(str(day))}
+    reported = {day for day, _, was_reported in totalled if was_reported} - stale
+    if stale:
+        table.clear(day for day in stale if str(day) not in stored)
+        _recount(warehouse, stale, touched)
+    if trusted := sorted(touched - stale):
+        rows = added.where(F.col("report_date").isin(trusted))
+        table.append(rows.withColumn("reported", F.lit(True)))
+    return touched - reported
+
+
+def repair_reports(warehouse: Warehouse, load: LoadReceipt) -> None:
+    """Upsert the daily rows of the UTC days of a load, and the means and extremes of their months.
+
+    The warehouse keeps totals per day, city and status, to which the load's own are added, so no
+    earlier reading is read again, not even after a restart. The first load to touch a day upserts
+    all its cities, and later ones only their own.
+    """
+    if not load.days:
+        return
+    months = {day.replace(day=1) for day in load.days}
+    days = [day for month in months for day in days_of_month(month.year, month.month)]
+    is_new = F.col("link_id").between(load.first_id, load.first_id + load.accepted - 1)
+    new_totals = link_totals(warehouse.readings(load.days).where(is_new), F.col("recorded_date"))
+    with short_lived_folder(warehouse.spark, "totals") as folder:
+        added, table = materialize(new_totals, folder), warehouse.day_totals
+        whole = _add_totals(warehouse, added, days, set(load.days))
+        own = table.read(load.days - whole).join(added, ["report_date", "city_id"], "left_semi")
+        daily = daily_rows(table.read(whole).unionByName(own).dropna(subset="city_id"))
+        means = status_means(table.read(days).dropna(subset="city_id"))
+        _upsert_reports(warehouse, warehouse.cities(), daily, means, months, only_widened=not whole)

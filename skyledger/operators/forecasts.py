@@ -104,8 +104,8 @@ def last_calls(responses: DataFrame) -> DataFrame:
     return responses.groupBy("fetch_id").agg(last).select("fetch_id", "call.*")
 
 
-def fetch_failure_log(judged: DataFrame) -> DataFrame:
-    """A failure log line for each fetch whose last call failed or brought invalid data.
+def _failed_fetches(judged: DataFrame) -> DataFrame:
+    """The last call of each fetch, if it failed or brought invalid data, with `event` and `cause`.
 
     Calls are classified before they are grouped, so good bodies are never shuffled.
     """
@@ -127,19 +127,25 @@ def fetch_failure_log(judged: DataFrame) -> DataFrame:
         F.when(failed, "API Fetch Failed").when(invalid, "API Data Invalid").alias("event"),
         cause.alias("cause"),
     )
+    failures = last_calls(calls).where(F.col("event").isNotNull())
+    return failures.withColumn("logged_at", format_log_time(F.col("fetched_at")))
+
+
+def fetch_failure_log(judged: DataFrame) -> DataFrame:
+    """An audit log line for each fetch whose last call failed or brought invalid data."""
     details = F.format_string("location %s, attempt %s: %s", "location_id", "attempt", "cause")
-    return (
-        last_calls(calls)
-        .where(F.col("event").isNotNull())
-        .select(
-            "event",
-            F.col("fetch_id").alias("source_id"),
-            format_log_time(F.col("fetched_at")).alias("logged_at"),
-            details.alias("details"),
-        )
+    return _failed_fetches(judged).select(
+        "event", F.col("fetch_id").alias("source_id"), "logged_at", details.alias("details")
     )
 
 
+def fetch_failure_events(judged: DataFrame, locations: DataFrame) -> DataFrame:
+    """The same failures, of known locations, as a publisher logs them: led by the city's name."""
+    details = F.format_string("%s: %s (fetch %s)", "city", "cause", "fetch_id")
+    named = _failed_fetches(judged).join(locations, "location_id")
+    return named.select(F.col("logged_at").alias("timestamp"), "event", details.alias("details"))
+
+
 def decide_fetches(responses: DataFrame, retries: int = MAX_RETRIES) -> DataFrame:
     """Apply the retry policy to recorded calls: each fetch's deciding call, `calls` and `outcome`.
 

@@ -123,14 +123,18 @@ def failed_fetches(log: DataFrame) -> DataFrame:
     return losses(log.where(F.col("event") == FETCH_FAILED)).dropna(subset=["time"])
 
 
-def losses_by_city(log: DataFrame, readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """Lost readings per logged city name and cause, next to the readings stored under that name."""
+def loss_counts(log: DataFrame) -> DataFrame:
+    """Lost readings per logged city name, with a column for each cause."""
     causes = dict.fromkeys(cause for cause, _ in LOSS_EVENTS.values())
     counts = (F.count_if(F.col("cause") == cause).alias(cause) for cause in causes)
+    return losses(log).groupBy("city").agg(*counts)
+
+
+def losses_by_city(log: DataFrame, readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """The `loss_counts`, next to the readings stored under each name."""
     stored = (
         with_city_name(readings.groupBy("city_id").count(), cities, "city")
         .groupBy("city")
         .agg(F.sum("count").alias("stored_readings"))
     )
-    lost = losses(log).groupBy("city").agg(*counts)
-    return lost.join(stored, "city", "left").fillna(0, ["stored_readings"])
+    return loss_counts(log).join(stored, "city", "left").fillna(0, ["stored_readings"])

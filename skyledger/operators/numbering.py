@@ -1,20 +1,21 @@
 """Generated ids that rise with a position and come out the same on every attempt."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.ordered import in_blocks, with_preceding
 from skyledger.sources.folders import materialize
 
-# Positions that use up more ids per row than this are renumbered without gaps.
-MAX_IDS_PER_ROW = 1_000
+# Spark's increasing ids hold the row's number within its partition in this many low bits.
+ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class Positions:
-    """How many distinct positions a frame holds, and its lowest and highest."""
+    """How many positions a frame holds, and its lowest and highest."""
 
     count: int
     first: int
@@ -22,32 +23,23 @@ class Positions:
 
     @classmethod
     def of(cls, rows: DataFrame, position: str) -> "Positions":
-        """Measure a frame's `position` column, which must be unique."""
+        """Measure a frame's `position` column."""
         ends = (F.zeroifnull(end(position)) for end in (F.min, F.max))
         return cls(*rows.agg(F.count("*"), *ends).first())
 
-    @property
-    def sparse(self) -> bool:
-        """Whether the positions lie too far apart to serve as ids."""
-        return self.last - self.first >= self.count * MAX_IDS_PER_ROW
-
-    @property
-    def ids_needed(self) -> int:
-        """The length of the id range that `with_ids` draws from."""
-        return self.count if self.sparse else self.last - self.first + 1
-
 
 def with_ids(
-    rows: DataFrame, position: str, positions: Positions, first_id: int, folder: str | None = None
+    rows: DataFrame, order: Sequence[str], first_id: int, folder: str | None = None
 ) -> DataFrame:
-    """Add a unique `id` from `first_id` on that rises with the `position` column.
+    """Add an `id` that counts up from `first_id`, without gaps, along the `order` columns.
 
-    Dense positions are just shifted, which needs no shuffle. Sparse ones, which would soon exhaust
-    the ids, are ranked block by block, once, into a table under `folder`.
+    The rows are sorted and written once, to a table under `folder`, each with its place in its
+    partition. Only the partitions' sizes are collected.
     """
-    if not positions.sparse:
-        return rows.withColumn("id", F.col(position) - positions.first + first_id)
-    blocks = in_blocks(rows, [position], folder)
-    counted = with_preceding(blocks, [], [position], earlier=(F.sum, F.lit(1)))
-    numbered = counted.select(*rows.columns, (F.zeroifnull("earlier") + first_id).alias("id"))
-    return materialize(numbered, folder)
+    in_order = rows.repartitionByRange(order[0]).sortWithinPartitions(*order)
+    placed = materialize(in_order.withColumn("id", F.monotonically_increasing_id()), folder)
+    partition = F.shiftright("id", ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first_id)
+    start = F.lit(list(starts)).cast("array<bigint>")[partition]
+    return placed.withColumn("id", start + F.col("id") % 2**ROW_BITS)

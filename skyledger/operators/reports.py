@@ -30,24 +30,25 @@ def daily_stats(readings: DataFrame, cities: DataFrame) -> DataFrame:
     return named.select("report_date", "city_id", "city", *DAILY_VALUES)
 
 
-def _totals(readings: DataFrame, cities: DataFrame, period: Column) -> DataFrame:
+def link_totals(readings: DataFrame, period: Column) -> DataFrame:
+    """Temperature totals and `links` per period, city id, known or not, and status."""
     temperature = F.col("temperature_celsius")
-    totals = readings.groupBy(period.alias("report_date"), "city_id", "weather_status").agg(
+    return readings.groupBy(period.alias("report_date"), "city_id", "weather_status").agg(
         F.min(temperature).alias("min_temp"),
         F.max(temperature).alias("max_temp"),
         *mean_parts(temperature, "temp"),
+        F.count("*").alias("links"),
     )
-    return known_cities(totals, cities)
 
 
 def day_totals(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Temperature totals per UTC day, city and status: one pass that serves all three reports."""
-    return _totals(readings, cities, F.col("recorded_date"))
+    return known_cities(link_totals(readings, F.col("recorded_date")), cities)
 
 
 def month_totals(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """The same totals per month, which is enough for `status_means`."""
-    return _totals(readings, cities, month_start(F.col("recorded_date")))
+    return known_cities(link_totals(readings, month_start(F.col("recorded_date"))), cities)
 
 
 def daily_rows(totals: DataFrame) -> DataFrame:
@@ -97,6 +98,19 @@ def extreme_days(daily: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def as_daily_rows(extremes: DataFrame) -> DataFrame:
+    """Each side of some monthly extremes as a daily row that has just that temperature."""
+    coldest, warmest = (
+        extremes.select(
+            F.col(f"{side}_city_id").alias("city_id"),
+            F.to_date(f"{side}_recorded_at").alias("report_date"),
+            f"{side}_temp",
+        )
+        for side in SIDES
+    )
+    return coldest.unionByName(warmest, allowMissingColumns=True)
+
+
 def named_daily_reports(daily: DataFrame, cities: DataFrame, name: str = "city_name") -> DataFrame:
     """The stored daily reports of known cities, with the city's name."""
     return with_city_name(daily, cities, name).select("report_date", "city_id", name, *DAILY_VALUES)

@@ -52,13 +52,13 @@ UNION ALL BY NAME SELECT seq, reject_reason FROM judged WHERE reject_reason IS N
 def recover_quarantined_statuses(
     spark: SparkSession, folder: str, statuses: Sequence[str] = PUBLISHED_STATUSES
 ) -> DataFrame:
-    """The readings won back from the quarantine once Sleet and Unknown are allowed too."""
+    """The readings that reach the store from the quarantine once Sleet and Unknown are allowed."""
     data = Snapshot(spark, folder)
     warehouse = working_copy(data)
     refused = messages.rejected(messages.judge_messages(data.messages()))
     warehouse.quarantine.append(refused.withColumn("load", F.lit(ARCHIVE)))
     recover_statuses(warehouse, statuses)
-    return warehouse.accepted.read().select("seq", "city", *FACT_COLUMNS)
+    return with_city(warehouse.readings(), warehouse.cities()).select("seq", "city", *FACT_COLUMNS)
 
 
 RECOVER_QUARANTINED_STATUSES_SQL = f"""WITH {sql.judged_messages(str(list(PUBLISHED_STATUSES)))}

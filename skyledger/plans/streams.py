@@ -12,6 +12,7 @@ from skyledger.plans import sql_fragments as sql
 from skyledger.plans.messages import REGISTERED_CITIES_WITHOUT_IDS_SQL
 from skyledger.plans.workspace import report_listing, working_copy
 from skyledger.schemas import FACT_COLUMNS, REPORT_TABLES, STORE_TABLES
+from skyledger.sources.changing_tables import SummaryTable
 from skyledger.sources.folders import work_folder
 from skyledger.sources.snapshot import Snapshot
 from skyledger.sources.tables import ParquetTable
@@ -25,14 +26,13 @@ from skyledger.streaming.ingest import start_ingest
 def _caught_up(
     data: Snapshot,
     start: Callable[..., StreamingQuery],
-    table_at: Callable[[SparkSession, str], ParquetTable],
+    table_at: Callable[[SparkSession, str], ParquetTable | SummaryTable],
     **options,
 ) -> DataFrame:
     """Run a stream that keeps a table, and read that table."""
     work = work_folder(data.spark, "stream")
-    table = table_at(data.spark, f"{work}/table")
-    start(data.message_stream(), table.path, f"{work}/state", **options).awaitTermination()
-    return table.read().drop(table.partitioning.column)
+    start(data.message_stream(), f"{work}/table", f"{work}/state", **options).awaitTermination()
+    return table_at(data.spark, f"{work}/table").read().drop("day", "month")
 
 
 def bridge_relay_stream(spark: SparkSession, folder: str) -> DataFrame:

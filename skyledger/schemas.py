@@ -36,6 +36,9 @@ FACT_COLUMNS = ("recorded_at", "temperature_celsius", "wind_speed_ms", "weather_
 # One line of the failure log. `source_id` is a fetch id or a message position.
 FAILURE_LOG = "event string, source_id bigint, logged_at string, details string"
 
+# One line of a publisher's own log.
+EVENT_LOG = "timestamp string, event string, details string"
+
 TABLES = {
     "locations": (
         "location_id bigint, publisher_id bigint, city string, lat string, lng string, "

@@ -40,10 +40,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep all cores busy. A cluster may not have its executors yet."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal rows by their unique first column over `spark.skyledger.parseTasks` tasks, if set.
+
+    Payloads are normally parsed where they are read. The setting is for a source with fewer splits
+    than there are cores, such as a single archive file.
+    """
+    tasks = rows.sparkSession.conf.get("spark.skyledger.parseTasks", None)
+    return rows.repartition(int(tasks), rows.columns[0]) if tasks else rows
 
 
 @contextmanager

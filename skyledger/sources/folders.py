@@ -7,10 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.session import is_local, parallelism
-
-# With less input per core than this, a scan has too few row groups to keep all cores busy.
-MIN_BYTES_PER_CORE = 16 * 1024 * 1024
+from skyledger.session import is_local
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -40,16 +37,6 @@ def file_count_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def read_for_parsing(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read Parquet rows that are costly to process and whose first column is unique.
-
-    A small input is dealt out over all cores. A large one has enough splits and is not shuffled.
-    """
-    rows, tasks = spark.read.schema(schema).parquet(location), parallelism(spark)
-    _, size = file_count_and_bytes(spark, location)
-    return rows.repartition(tasks, rows.columns[0]) if size < tasks * MIN_BYTES_PER_CORE else rows
-
-
 def stream_parquet(
     spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -100,6 +87,15 @@ def short_lived_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def folder_until_done(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new folder that is removed if the block succeeds, and left for a later run if it fails."""
+    folder = make_folder(spark, f"{prefix}{uuid.uuid4().hex}")
+    yield folder
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a frame to a work folder and read it back, which pins its rows and cuts lineage."""
     spark = frame.sparkSession

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.readings import link_facts
 from skyledger.schemas import TABLES
-from skyledger.sources.folders import read_for_parsing
+from skyledger.session import spread_for_parsing
 from skyledger.sources.topics import FolderTopic
 
 
@@ -49,16 +49,13 @@ class Snapshot:
         return link_facts(self.table("weather"), self.table("weather_data"), days)
 
     def messages(self) -> DataFrame:
-        """The archived topic, spread over all cores for parsing."""
-        return self._for_parsing("weather_messages")
+        """The archived topic, ready for parsing."""
+        return spread_for_parsing(self.table("weather_messages"))
 
     def message_stream(self) -> DataFrame:
         """The archived topic as a stream."""
         return FolderTopic(self.spark, self.location("weather_messages")).read_stream()
 
     def responses(self) -> DataFrame:
-        """The recorded service calls, spread over all cores for parsing."""
-        return self._for_parsing("forecast_responses")
-
-    def _for_parsing(self, name: str) -> DataFrame:
-        return read_for_parsing(self.spark, self.location(name), TABLES[name])
+        """The recorded service calls, ready for parsing."""
+        return spread_for_parsing(self.table("forecast_responses"))

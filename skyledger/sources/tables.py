@@ -1,8 +1,8 @@
 """Appends, upserts and deletes on partitioned Parquet folders.
 
-A change rewrites only the partitions it touches, through Spark's dynamic partition overwrite. The
-old files stay until the write has succeeded, so a lost executor costs a retry and nothing else.
-A table has one writer at a time.
+A change rewrites only the partitions it touches, through Spark's dynamic partition overwrite. That
+swap is not atomic, so the new content is first saved in a journal within the table, and the next
+writer finishes a swap that a killed application left open. A table has one writer at a time.
 """
 
 import operator
@@ -17,12 +17,18 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import lookup
 from skyledger.session import cached
-from skyledger.sources.folders import child_names, file_count_and_bytes
+from skyledger.sources.folders import (
+    child_names,
+    file_count_and_bytes,
+    folder_until_done,
+    make_folder,
+)
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+JOURNAL_PREFIX, SAVED_MARK, FINISHED_MARK = "_journal-", "saved-", "finished"
 
 
 @dataclass(frozen=True)
@@ -81,9 +87,9 @@ class ParquetTable:
         """The partition values that some rows belong to."""
         return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
 
-    def within(self, rows: DataFrame, partitions: Iterable[object]) -> DataFrame:
-        """Those of the rows that belong to the given partitions."""
-        return rows.where(self._partition_name().isin([str(value) for value in partitions]))
+    def filled(self, partitions: Iterable[object] | None = None) -> set[str]:
+        """Those of the given partitions, or of all, that hold rows."""
+        return set(self.rows_per_partition(self.read(partitions)))
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those of some partitions; other partitions are not even listed.
@@ -100,43 +106,71 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
+        self.finish_rewrites()
         # Under the default attempt id, this write would also commit task output that a killed
         # application left behind in the table's staging folder.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
         self._writer(self._conform(rows)).options(**attempt).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table lacks, null being equal to null. Safe to repeat."""
+        """Add the rows whose key the table lacks, null being equal to null. Safe to repeat.
+
+        Only stored rows in the same partitions, and within the range of each key column, are read.
+        """
+        self.finish_rewrites()
         if not self.partitions():
             self.append(rows)
             return
         with cached(rows):
-            stored = self.read(self.partitions_of(rows)).select(*self.key).alias("stored")
+            ends = (end(name).cast("string") for name in self.key for end in (F.min, F.max))
+            touched, *bounds = rows.agg(F.collect_set(self._partition_name()), *ends).first()
+            stored = self.read(touched).select(*self.key).alias("stored")
+            for name, *span in zip(self.key, bounds[::2], bounds[1::2]):
+                low, high = (F.lit(end).cast(self.schema[name].dataType) for end in span)
+                stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
             same = (F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in self.key)
             self.append(rows.alias("new").join(stored, reduce(operator.and_, same), "left_anti"))
 
     def replace(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
-        """Overwrite the partitions that the rows belong to, and clear the `emptied` ones."""
-        content = self._conform(rows)
-        if emptied := [str(value) for value in emptied]:
-            content = content.unionByName(self._null_rows(emptied))
-        writer = self._writer(content).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        """Overwrite the partitions that the rows belong to, and clear the `emptied` ones.
 
-    def rewrite(self, rows: DataFrame, partitions: Iterable[object]) -> None:
-        """Make the rows the whole content of the given partitions, even where there are none."""
-        with cached(rows):
-            self.replace(rows, {str(value) for value in partitions} - self.partitions_of(rows))
+        There is no journal, so this is for content that can be computed again from elsewhere.
+        """
+        self.finish_rewrites()
+        self._swap_in(self._content(rows, emptied))
+
+    def clear(self, partitions: Iterable[object] | None = None) -> None:
+        """Delete all rows of some partitions, or of all."""
+        if self.partitions() and (emptied := self.filled(partitions)):
+            self.replace(self.read([]), emptied)
+
+    def rewrite(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
+        """Like `replace`, for content made from the stored rows: a stop at any point loses none."""
+        with folder_until_done(self.spark, f"{self.path}/{JOURNAL_PREFIX}") as journal:
+            self._content(rows, emptied).write.parquet(f"{journal}/rows")
+            # The mark goes before the journal does, so a half-removed journal is never applied.
+            with folder_until_done(self.spark, f"{journal}/{SAVED_MARK}"):
+                self._apply(journal)
+
+    def finish_rewrites(self) -> None:
+        """Complete a rewrite that was stopped after its journal was saved."""
+        for name in child_names(self.spark, self.path):
+            journal = f"{self.path}/{name}"
+            marks = child_names(self.spark, journal) if name.startswith(JOURNAL_PREFIX) else set()
+            if FINISHED_MARK not in marks and any(mark.startswith(SAVED_MARK) for mark in marks):
+                self._apply(journal)
+                make_folder(self.spark, f"{journal}/{FINISHED_MARK}")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, one per key, in place of stored rows with the same key. Safe to repeat."""
+        self.finish_rewrites()
         if not self.partitions():
             self.replace(rows)
             return
         with cached(self._conform(rows)) as new:
             if touched := self.partitions_of(new):
                 kept = self.read(touched).join(new, list(self.key), "left_anti")
-                self.replace(kept.unionByName(new))
+                self.rewrite(kept.unionByName(new))
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which the condition is true."""
@@ -153,28 +187,46 @@ class ParquetTable:
         doomed = F.col("known").isNull().alias("doomed")
         self._delete(lambda rows: rows.join(known, keys.columns, "left").select("*", doomed))
 
-    def compact(self, max_small_files: int = 16) -> set[str]:
-        """Merge the files of partitions that hold many small ones; return those partitions."""
-        scattered = set()
+    def scattered(self, max_small_files: int = 16) -> set[str]:
+        """The partitions that hold many small files."""
+        self.finish_rewrites()
+        found = set()
         for partition in self.partitions():
             files, size = file_count_and_bytes(self.spark, self._folder(partition))
             if files > max_small_files and size < files * SMALL_FILE_BYTES:
-                scattered.add(partition)
-        if scattered:
-            self.replace(self.read(scattered))
+                found.add(partition)
+        return found
+
+    def compact(self, max_small_files: int = 16) -> set[str]:
+        """Merge the files of the `scattered` partitions; return those partitions."""
+        if scattered := self.scattered(max_small_files):
+            self.rewrite(self.read(scattered))
         return scattered
 
+    def rows_per_partition(self, stored: DataFrame) -> dict[str, int]:
+        """How many of some rows from `read` lie in each partition."""
+        counts = stored.groupBy(self.partitioning.column).count().collect()
+        return {NULL_PARTITION if value is None else str(value): rows for value, rows in counts}
+
     def _delete(self, mark: Callable[[DataFrame], DataFrame]) -> None:
         """Delete the rows for which the `doomed` column that `mark` adds is true."""
-        if doomed := self._rows_per_partition(mark(self.read()).where("doomed")):
+        self.finish_rewrites()
+        if doomed := self.rows_per_partition(mark(self.read()).where("doomed")):
             touched = self.read(doomed)
-            stored = self._rows_per_partition(touched)
+            stored = self.rows_per_partition(touched)
             emptied = [partition for partition in doomed if doomed[partition] == stored[partition]]
-            self.replace(mark(touched).where("doomed IS NOT TRUE"), emptied)
+            self.rewrite(mark(touched).where("doomed IS NOT TRUE"), emptied)
 
-    def _rows_per_partition(self, stored: DataFrame) -> dict[str, int]:
-        counts = stored.groupBy(self.partitioning.column).count().collect()
-        return {NULL_PARTITION if value is None else str(value): rows for value, rows in counts}
+    def _apply(self, journal: str) -> None:
+        self._swap_in(self.spark.read.schema(self.schema).parquet(f"{journal}/rows"))
+
+    def _swap_in(self, content: DataFrame) -> None:
+        writer = self._writer(content).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+
+    def _content(self, rows: DataFrame, emptied: Iterable[object]) -> DataFrame:
+        content, emptied = self._conform(rows), [str(value) for value in emptied]
+        return content.unionByName(self._null_rows(emptied)) if emptied else content
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.partitioning.column}={partition}"

@@ -23,21 +23,33 @@ CSV_LINES_PER_FILE = 100_000
 LOCATION_COLUMNS = ("city", "lat", "lng")
 
 
-def write_csv(rows: DataFrame, path: str, encoding: str = UTF_8, append: bool = False) -> None:
-    """Write headed CSV. Unless it appends, the path must not exist."""
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    encoding: str = UTF_8,
+    append: bool = False,
+    folder_by: str | None = None,
+) -> None:
+    """Write headed CSV. Unless it appends, the path must not exist.
+
+    The column `folder_by` names a subfolder for each row instead of being written.
+    """
     writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_LINES_PER_FILE)
+    if folder_by:
+        writer = writer.partitionBy(folder_by)
     writer.csv(path, mode="append" if append else "errorifexists", encoding=encoding)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None, encoding: str = UTF_8
+    spark: SparkSession, path: str | list[str], schema: str | None, encoding: str = UTF_8
 ) -> DataFrame:
-    """Read headed CSV; without a schema, as text columns named by the header.
+    """Read headed CSV, subfolders included; without a schema, as text columns named by the header.
 
     A file with another header fails the read rather than shifting columns. A quoted empty field
     stays empty, and an unquoted one is null.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+    reader = reader.option("recursiveFileLookup", True)
     return reader.csv(path, schema=schema, encoding=encoding, nullValue="\0")
 
 

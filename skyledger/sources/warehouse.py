@@ -8,15 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.readings import link_facts, with_facts
-from skyledger.schemas import COORDINATE, ENVELOPE, FACT, PRIMARY_KEYS, TABLES, column_names
+from skyledger.schemas import (
+    COORDINATE,
+    ENVELOPE,
+    FACT,
+    MEASURE,
+    PRIMARY_KEYS,
+    TABLES,
+    column_names,
+)
 from skyledger.session import run_together
+from skyledger.sources.changing_tables import RevisedTable
 from skyledger.sources.folders import child_names
 from skyledger.sources.snapshot import History, Snapshot
-from skyledger.sources.tables import ParquetTable, Partitioning
+from skyledger.sources.tables import NULL_PARTITION, ParquetTable, Partitioning
 
 LINKS = f"{TABLES['weather']}, {FACT}, seq bigint"
 ACCEPTED = (
-    f"load string, seq bigint, city string, latitude {COORDINATE}, longitude {COORDINATE}, {FACT}"
+    f"load string, seq bigint, city string, latitude {COORDINATE}, longitude {COORDINATE}, "
+    f"{FACT}, recovery string"
+)
+DAY_TOTALS = (
+    f"report_date date, city_id bigint, weather_status string, min_temp {MEASURE}, "
+    f"max_temp {MEASURE}, temp_total bigint, temp_count bigint, links bigint, reported boolean"
 )
 QUARANTINE = f"load string, {ENVELOPE}"
 LOADS = (
@@ -33,8 +47,8 @@ class Warehouse:
     A link's `seq` is the position of the message it came from, and is null for imported rows.
 
     Beside the store and the reports lie `quarantine` (rejected messages with their payloads),
-    `accepted` (valid readings that were set aside instead of being loaded) and `loads` (the counts
-    and the id range of every load).
+    `accepted` (valid readings that were set aside or recovered), `loads` (the counts and the id
+    range of every load) and `day_totals` (what the stream needs to keep the reports up).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -48,29 +62,35 @@ class Warehouse:
         report_month = Partitioning.by_month("report_month")
         reason = Partitioning("reject_reason", "string", "reject_reason")
 
-        self.spark = spark
+        self.spark, self.root = spark, root
         self.city = declared("city", Partitioning.by_hash("name"))
         self.weather_data = declared("weather_data", fact_day)
         self.weather = table("weather", LINKS, ("id",), fact_day, sorted_by=("city_id",))
-        self.daily_report = declared("daily_report", Partitioning.by_month("report_date"))
+        self.daily_report = RevisedTable(
+            declared("daily_report", Partitioning.by_month("report_date"))
+        )
         self.monthly_avg_by_status = declared("monthly_avg_by_status", report_month)
         self.monthly_extremes = declared("monthly_extremes", report_month)
         self.accepted = table("accepted", ACCEPTED, ("load", "seq"), fact_day)
         self.quarantine = table("quarantine", QUARANTINE, ("load", "seq"), reason)
         self.loads = table("loads", LOADS, ("load",), Partitioning.by_hash("load", shards=1))
+        self.day_totals = table("day_totals", DAY_TOTALS, (), Partitioning.by_day("report_date"))
 
     def writable(self, name: str) -> ParquetTable:
         """The table of a name, for changing it."""
-        return getattr(self, name)
+        table = getattr(self, name)
+        return table.settled() if isinstance(table, RevisedTable) else table
 
     def table(self, name: str) -> DataFrame:
-        return self.writable(name).read()
+        return getattr(self, name).read()
 
     def cities(self) -> DataFrame:
         return self.city.read().drop("shard")
 
     def readings(self, days: Collection[date] | None = None) -> DataFrame:
-        links = self.weather.read(days).where(F.col("day").isNotNull())
+        stored = self.weather.partitions() - {NULL_PARTITION}
+        wanted = (day for day in stored if days is None or date.fromisoformat(day) in days)
+        links = self.weather.read(wanted)
         return links.withColumnsRenamed({"id": "link_id", "day": "recorded_date"})
 
     def loaded_readings(self) -> DataFrame:
@@ -95,10 +115,17 @@ class Warehouse:
         run_together(self.spark, *(partial(copy, name) for name in names))
 
     def compact(self, max_small_files: int = 16) -> None:
-        """Merge the small files that frequent appends leave behind."""
+        """Merge the small files and the revisions that frequent changes leave behind."""
         appended = (self.weather_data, self.weather, self.accepted, self.quarantine)
         for table in (*appended, self.city, self.loads):
             table.compact(max_small_files)
+        self.daily_report.settled()
+
+    def finish_rewrites(self) -> None:
+        """Complete what a killed application left open, before a job reads in order to write."""
+        for table in vars(self).values():
+            if isinstance(table, (ParquetTable, RevisedTable)):
+                table.finish_rewrites()
 
 
 def open_history(spark: SparkSession, folder: str) -> History:

@@ -1,10 +1,14 @@
 """Alerts that compare each message with all earlier messages of its city, in `seq` order.
 
 Within a batch the comparison runs block by block, so the busiest city is spread over many tasks.
-Between batches only each key's extremes so far are carried.
+Each batch appends its keys' extremes to a table, and reads from it only those of its own keys.
+
+A message whose key has had a higher `seq` in an earlier batch, as can happen with several Kafka
+partitions, cannot be compared with just its predecessors. It raises no alert, and is listed in
+`<table>_out_of_order` instead.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +21,13 @@ from skyledger.operators.joins import with_city_name
 from skyledger.operators.ordered import in_blocks, with_preceding
 from skyledger.schemas import MEASURE
 from skyledger.session import cached, run_together
-from skyledger.sources.folders import short_lived_folder
+from skyledger.sources.changing_tables import SummaryTable
+from skyledger.sources.folders import materialize, short_lived_folder
 from skyledger.sources.snapshot import History
 from skyledger.sources.tables import ParquetTable, Partitioning
-from skyledger.streaming.batches import Batch, Carried, accepted_readings, start_batches
+from skyledger.streaming.batches import Batch, accepted_readings, start_batches
+
+BOOKKEEPING = "last_seq bigint, batch string"
 
 
 def _alerts_table(spark: SparkSession, path: str, details: str) -> ParquetTable:
@@ -28,10 +35,14 @@ def _alerts_table(spark: SparkSession, path: str, details: str) -> ParquetTable:
     return ParquetTable(spark, path, columns, ("seq",), Partitioning.by_month("recorded_at"))
 
 
+def out_of_order_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The messages that came too late for the alerts at `path`, with the `last_seq` by then."""
+    return _alerts_table(spark, f"{path.rstrip('/')}_out_of_order", "last_seq bigint")
+
+
 def _watch(
     table: ParquetTable,
-    carried: Carried,
-    keys: Sequence[str],
+    memory: ParquetTable,
     extremes: Mapping[str, Callable[[str], Column]],
     alerts: Callable[[DataFrame], DataFrame],
     initial: DataFrame | None = None,
@@ -39,25 +50,41 @@ def _watch(
     """A batch handler that appends `alerts` to a table, each once.
 
     In a batch, each column named in `extremes` holds the message's own value. `alerts` sees it
-    replaced by the minimum or maximum of all earlier values of the key, starting from `initial`.
+    replaced by the minimum or maximum of all earlier values under the key of `memory`, starting
+    from `initial`.
     """
+    spark, keys, extremes = table.spark, list(memory.key), {**extremes, "last_seq": F.max}
+    unordered = out_of_order_table(spark, table.path)
+    in_order = F.expr("(last_seq > seq) IS NOT TRUE")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(keys).agg(*(of(name).alias(name) for name, of in extremes.items()))
+
+    seen = SummaryTable(memory, merge)
 
     def handle(batch: Batch) -> None:
-        from_start = batch.number == 0 and initial is not None
-        before = initial if from_start else carried.left_by(batch.number - 1)
-        # What came before has no `seq`, which sorts it ahead of the batch.
-        rows = batch.rows.unionByName(before, allowMissingColumns=True)
-        with cached(rows), short_lived_folder(table.spark, "alerts") as folder:
-            blocks = in_blocks(rows, [*keys, "seq"], folder)
+        memory.finish_rewrites()
+        if batch.number == 0 and initial is not None:
+            seen.add(merge(initial.withColumn("last_seq", F.lit(None).cast("bigint"))), "history")
+        rows = batch.rows.withColumn("last_seq", F.col("seq"))
+        with cached(rows), short_lived_folder(spark, "alerts") as folder:
+            own = materialize(merge(rows), folder)
+            is_earlier = ~F.col("batch").eqNullSafe(batch.name)
+            earlier = memory.read(memory.partitions_of(own)).where(is_earlier)
+            # What came before has no `seq`, which sorts it ahead of the batch.
+            before = merge(earlier.join(own, keys, "left_semi"))
+            blocks = in_blocks(rows.unionByName(before, True), [*keys, "seq"], folder)
             running = {name: (extreme, F.col(name)) for name, extreme in extremes.items()}
-            compared = with_preceding(blocks, keys, ["seq"], **running).dropna(subset=["seq"])
-            so_far = (extreme(name).alias(name) for name, extreme in extremes.items())
-            after = blocks.groupBy(*keys).agg(*so_far)
-            run_together(
-                table.spark,
-                lambda: table.append_missing(alerts(compared)),
-                lambda: carried.save(batch.number, after),
-            )
+            compared = with_preceding(blocks, keys, ["seq"], **running).dropna(subset="seq")
+            with cached(compared):
+                run_together(
+                    spark,
+                    lambda: table.append_missing(alerts(compared.where(in_order))),
+                    lambda: unordered.append_missing(compared.where(~in_order)),
+                    lambda: seen.add(own, batch.name),
+                )
+        if batch.compacts:
+            run_together(spark, lambda: seen.compact(batch.name), table.compact, unordered.compact)
 
     return handle
 
@@ -82,9 +109,9 @@ def start_late_readings(
         return late.withColumn("minutes_behind", minutes_between(time, newest))
 
     rows = accepted_readings(envelopes).select("seq", "city", time, time.alias("newest_before"))
-    carried = Carried(spark, state, "city string, newest_before timestamp_ntz")
-    table = late_readings_table(spark, path)
-    handle = _watch(table, carried, ["city"], {"newest_before": F.max}, alerts)
+    columns = f"city string, newest_before timestamp_ntz, {BOOKKEEPING}"
+    memory = ParquetTable(spark, f"{state}/seen", columns, ("city",), Partitioning.by_hash("city"))
+    handle = _watch(late_readings_table(spark, path), memory, {"newest_before": F.max}, alerts)
     return start_batches(rows, handle, state, interval)
 
 
@@ -106,7 +133,7 @@ def start_monthly_records(
     The readings in `history` count as having come before the stream's first message.
     """
     spark, temperature = envelopes.sparkSession, F.col("temperature_celsius")
-    month = month_start(F.col("recorded_at")).alias("month")
+    month = month_start(F.col("recorded_at")).alias("period")
     is_low, is_high = temperature < F.col("low"), temperature > F.col("high")
 
     def alerts(rows: DataFrame) -> DataFrame:
@@ -125,7 +152,9 @@ def start_monthly_records(
         .select("seq", "city", "recorded_at", temperature, month)
         .withColumns({"low": temperature, "high": temperature})
     )
-    carried = Carried(spark, state, f"city string, month date, low {MEASURE}, high {MEASURE}")
+    columns = f"city string, period date, low {MEASURE}, high {MEASURE}, {BOOKKEEPING}"
+    key, by_month = ("city", "period"), Partitioning.by_month("period")
+    memory = ParquetTable(spark, f"{state}/seen", columns, key, by_month)
     table, extremes = monthly_records_table(spark, path), {"low": F.min, "high": F.max}
-    handle = _watch(table, carried, ["city", "month"], extremes, alerts, stored)
+    handle = _watch(table, memory, extremes, alerts, stored)
     return start_batches(rows, handle, state, interval)

@@ -1,24 +1,25 @@
-"""Starting streams, and carrying state from one micro-batch to the next.
+"""Starting streams, and keeping tables up from their micro-batches.
 
 Every stream takes a `state` folder, which holds its position and whatever else it needs to resume,
 and an `interval` such as `"1 minute"`. Without an interval it handles what has arrived and stops.
 
 No message is ever too late here, so a watermark could never release anything from Spark's state
-store. That store is therefore used only for state that is bounded by the number of cities. All
-other state lives in partitioned tables, of which a batch reads only the part it touches.
+store. State therefore lives in partitioned tables, to which a batch only appends.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.operators.messages import accepted, judge_messages
 from skyledger.schemas import FACT_COLUMNS
-from skyledger.session import parallelism
-from skyledger.sources.tables import ParquetTable, Partitioning
+from skyledger.session import spread_for_parsing
+from skyledger.sources.changing_tables import SummaryTable
+
+# A stream is the only writer of its tables, so it also merges the small files that it leaves.
+BATCHES_PER_COMPACTION = 100
 
 
 @dataclass(frozen=True)
@@ -32,15 +33,16 @@ class Batch:
     number: int
     name: str
 
-
-def spread_stream(rows: DataFrame, unique_key: str = "seq") -> DataFrame:
-    """Deal rows out over all cores, so that one large file or partition is not parsed by one."""
-    return rows.repartition(parallelism(rows.sparkSession), unique_key)
+    @property
+    def compacts(self) -> bool:
+        """Whether it is this batch's turn to compact the stream's tables."""
+        return (self.number + 1) % BATCHES_PER_COMPACTION == 0
 
 
 def accepted_readings(envelopes: DataFrame) -> DataFrame:
     """The readings that the store would accept from a stream, with `seq` and `city`."""
-    return accepted(judge_messages(spread_stream(envelopes))).select("seq", "city", *FACT_COLUMNS)
+    judged = judge_messages(spread_for_parsing(envelopes))
+    return accepted(judged).select("seq", "city", *FACT_COLUMNS)
 
 
 def start(writer: DataStreamWriter, state: str, interval: str | None) -> StreamingQuery:
@@ -50,11 +52,7 @@ def start(writer: DataStreamWriter, state: str, interval: str | None) -> Streami
 
 
 def start_batches(
-    rows: DataFrame,
-    handle: Callable[[Batch], None],
-    state: str,
-    interval: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, handle: Callable[[Batch], None], state: str, interval: str | None = None
 ) -> StreamingQuery:
     """Start a stream that gives each micro-batch to `handle`."""
 
@@ -62,25 +60,21 @@ def start_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(batch, number, f"{stream_id}-{number}"))
 
-    return start(rows.writeStream.outputMode(output_mode).foreachBatch(deliver), state, interval)
-
+    return start(rows.writeStream.foreachBatch(deliver), state, interval)
 
-class Carried:
-    """Rows that a batch leaves for the next one, or for its own repetition.
 
-    Even and odd batches write to different partitions, so a repeated batch still finds what its
-    predecessor left, and no more than two versions ever exist.
-    """
-
-    def __init__(self, spark: SparkSession, state: str, columns: str):
-        path, parity = f"{state}/carried", Partitioning("parity", "int", "batch % 2")
-        self._table = ParquetTable(spark, path, f"batch bigint, {columns}", (), parity)
+def start_summary(
+    envelopes: DataFrame,
+    table: SummaryTable,
+    parts_of: Callable[[DataFrame], DataFrame],
+    state: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Start a stream that adds the parts made from each batch's accepted readings to a table."""
 
-    def left_by(self, number: int) -> DataFrame:
-        """What the batch of this number saved; empty if it saved nothing."""
-        rows = self._table.read([number % 2]).where(F.col("batch") == number)
-        return rows.drop("batch", "parity")
+    def handle(batch: Batch) -> None:
+        table.add(parts_of(batch.rows), batch.name)
+        if batch.compacts:
+            table.compact(batch.name)
 
-    def save(self, number: int, rows: DataFrame) -> None:
-        """Leave rows behind, in place of those of two batches ago."""
-        self._table.replace(rows.withColumn("batch", F.lit(number)))
+    return start_batches(accepted_readings(envelopes), handle, state, interval)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.sources.topics import FolderTopic
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.batches import Batch, spread_stream, start_batches
+from skyledger.streaming.batches import Batch, start_batches
 from skyledger.streaming.ingest import ingest_handler, start_ingest
 
 PLANNED_STOP = "planned stop of the recovery drill"
@@ -29,7 +29,7 @@ def run_restart_drill(archive: DataFrame, root: str) -> Warehouse:
 
     topic.append(archive.where(in_first_half))
     try:
-        start_batches(spread_stream(topic.read_stream()), write_then_stop, state).awaitTermination()
+        start_batches(topic.read_stream(), write_then_stop, state).awaitTermination()
     except StreamingQueryException as stop:
         if PLANNED_STOP not in str(stop):
             raise

@@ -7,26 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.domain import STORED_STATUSES
 from skyledger.jobs.load import load_messages
-from skyledger.jobs.refresh import ReportUpkeep
+from skyledger.jobs.refresh import repair_reports
+from skyledger.session import spread_for_parsing
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.batches import Batch, spread_stream, start_batches
-
-# The stream is the warehouse's only writer, so it also merges the small files that it leaves.
-BATCHES_PER_COMPACTION = 100
+from skyledger.streaming.batches import Batch, start_batches
 
 
 def ingest_handler(
-    warehouse: Warehouse,
-    upkeep: ReportUpkeep | None = None,
-    statuses: Sequence[str] = STORED_STATUSES,
+    warehouse: Warehouse, with_reports: bool = False, statuses: Sequence[str] = STORED_STATUSES
 ) -> Callable[[Batch], None]:
     """What ingest does with a batch of envelopes. Doing it again changes nothing."""
 
     def handle(batch: Batch) -> None:
         receipt = load_messages(warehouse, batch.rows, batch.name, statuses)
-        if upkeep:
-            upkeep.repair(receipt.days)
-        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+        if with_reports:
+            repair_reports(warehouse, receipt)
+        if batch.compacts:
             warehouse.compact()
 
     return handle
@@ -44,6 +40,5 @@ def start_ingest(
 
     `with_reports` also repairs the day and the month of every reading, however late it is.
     """
-    upkeep = ReportUpkeep(warehouse, f"{state}/status_totals") if with_reports else None
-    handle = ingest_handler(warehouse, upkeep, statuses)
-    return start_batches(spread_stream(envelopes), handle, state, interval)
+    handle = ingest_handler(warehouse, with_reports, statuses)
+    return start_batches(spread_for_parsing(envelopes), handle, state, interval)

@@ -6,10 +6,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.jobs.publish import RESPONSES, publish_responses
+from skyledger.session import spread_for_parsing
 from skyledger.sources.folders import stream_parquet
 from skyledger.sources.text_files import read_location_lists
 from skyledger.sources.topics import Topic
-from skyledger.streaming.batches import Batch, spread_stream, start_batches
+from skyledger.streaming.batches import Batch, start_batches
 
 
 def start_publisher(
@@ -17,7 +18,7 @@ def start_publisher(
     location_lists: Sequence[str],
     responses: str,
     topic: Topic,
-    failure_log: str,
+    event_log: str,
     state: str,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -28,7 +29,7 @@ def start_publisher(
 
     def handle(batch: Batch) -> None:
         lines = read_location_lists(spark, location_lists)
-        publish_responses(batch.rows, lines, topic, failure_log)
+        publish_responses(batch.rows, lines, topic, event_log)
 
-    calls = spread_stream(stream_parquet(spark, responses, RESPONSES), "response_id")
+    calls = spread_for_parsing(stream_parquet(spark, responses, RESPONSES))
     return start_batches(calls, handle, state, interval)

@@ -1,25 +1,20 @@
 """The stretches in which each city reported without a break, kept up from the stream."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import hour_number
-from skyledger.session import cached
+from skyledger.sources.changing_tables import SummaryTable
 from skyledger.sources.tables import ParquetTable, Partitioning
-from skyledger.streaming.batches import Batch, Carried, accepted_readings, start_batches
+from skyledger.streaming.batches import start_summary
 
 SESSION = "city string, started_at timestamp_ntz, last_at timestamp_ntz, readings bigint"
 
 
-def sessions_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table of `start_sessions`. Filed by their end, old sessions stay out of a batch's way."""
-    key = ("city", "started_at")
-    return ParquetTable(spark, path, SESSION, key, Partitioning.by_month("last_at"))
-
-
 def _joined(parts: DataFrame, group: Column) -> DataFrame:
     """One stretch for each group of a city's stretches."""
     return (
@@ -40,22 +35,21 @@ def _stretches(readings: DataFrame, gap_hours: int) -> DataFrame:
     return _joined(singles, F.floor(hour_number(time) / gap_hours))
 
 
-def _with_session(parts: DataFrame, gap: timedelta) -> DataFrame:
-    """Number a city's stretches, which may overlap, by the `session` they belong to."""
+def _sessions(stretches: DataFrame, gap_hours: int) -> DataFrame:
+    """Join a city's stretches, which may overlap, wherever less than the gap lies between them."""
     by_start = Window.partitionBy("city").orderBy("started_at")
     reach = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    marked = parts.withColumn("opens", F.col("started_at") - reach >= gap)
-    return marked.withColumn("session", F.count_if("opens").over(by_start))
+    opens = F.col("started_at") - reach >= timedelta(hours=gap_hours)
+    marked = stretches.withColumn("opens", opens)
+    numbered = marked.withColumn("session", F.count_if("opens").over(by_start))
+    return _joined(numbered, F.col("session"))
 
 
-def _changes(stored: DataFrame, stretches: DataFrame, gap: timedelta) -> DataFrame:
-    """The sessions that contain a new stretch, and the stored ones they absorb, as `retired`."""
-    old = stored.select(*stretches.columns, F.lit(True).alias("retired"))
-    parts = _with_session(old.union(stretches.withColumn("retired", F.lit(False))), gap)
-    has_new_part = F.bool_or(~F.col("retired")).over(Window.partitionBy("city", "session"))
-    touched = parts.withColumn("touched", has_new_part).where("touched")
-    current = _joined(touched, F.col("session")).withColumn("retired", F.lit(False))
-    return current.union(touched.where("retired").select(current.columns))
+def sessions_table(spark: SparkSession, path: str, gap_hours: int = 2) -> SummaryTable:
+    """The table of `start_sessions`, to be opened with the gap that it is kept with."""
+    key, by_end = ("city", "started_at"), Partitioning.by_month("last_at")
+    parts = ParquetTable(spark, path, f"{SESSION}, batch string", key, by_end)
+    return SummaryTable(parts, partial(_sessions, gap_hours=gap_hours))
 
 
 def start_sessions(
@@ -64,25 +58,11 @@ def start_sessions(
     """Keep every city's sessions; a pause of `gap_hours` or more starts a new one.
 
     A late message may extend a session or join two, which Spark's session windows can report only
-    by emitting all sessions anew. Here a batch saves its changes first and then applies them, so a
-    repeated batch applies the same changes again instead of counting its readings twice.
+    by emitting all sessions anew. Here a batch appends its own sessions, and the table joins them.
     """
-    spark, gap = envelopes.sparkSession, timedelta(hours=gap_hours)
-    table = sessions_table(spark, path)
-    saved = Carried(spark, state, f"{SESSION}, retired boolean")
-
-    def handle(batch: Batch) -> None:
-        if saved.left_by(batch.number).isEmpty():
-            with cached(_stretches(batch.rows, gap_hours)) as stretches:
-                earliest_ends = stretches.withColumn("last_at", F.col("started_at") - gap)
-                if not (reach := table.partitions_of(earliest_ends)):
-                    return
-                stored = table.read(month for month in table.partitions() if month >= min(reach))
-                saved.save(batch.number, _changes(stored, stretches, gap))
-        changes = saved.left_by(batch.number)
-        touched = table.partitions_of(changes)
-        current = changes.where(~F.col("retired")).drop("retired")
-        kept = table.read(touched).join(changes, list(table.key), "left_anti")
-        table.rewrite(kept.select(current.columns).union(current), touched)
-
-    return start_batches(accepted_readings(envelopes), handle, state, interval)
+    table = sessions_table(envelopes.sparkSession, path, gap_hours)
+
+    def sessions_of(readings: DataFrame) -> DataFrame:
+        return table.merge(_stretches(readings, gap_hours))
+
+    return start_summary(envelopes, table, sessions_of, state, interval)

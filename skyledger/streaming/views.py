@@ -1,123 +1,111 @@
 """Tables that are kept up to date straight from the message stream, keyed by city name."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.domain import STORED_STATUSES
-from skyledger.functions.numbers import mean_of_parts, mean_parts
+from skyledger.functions.numbers import mean_parts, measure_ratio
+from skyledger.functions.statuses import STATUS_COUNTERS, commonest_status, status_counters
 from skyledger.functions.times import hour_start
 from skyledger.schemas import FACT, FACT_COLUMNS, MEASURE
-from skyledger.session import cached
+from skyledger.sources.changing_tables import SummaryTable
 from skyledger.sources.tables import ParquetTable, Partitioning
-from skyledger.streaming.batches import Batch, accepted_readings, start_batches
+from skyledger.streaming.batches import Batch, accepted_readings, start_batches, start_summary
 
-# One counter per status that an accepted reading can have, in tie-break order.
-STATUS_COUNTERS = {
-    **{status.lower().replace(" ", "_") + "_count": status for status in STORED_STATUSES},
-    "no_status_count": None,
-}
-HOURLY_TOTALS = ("temp_total", "temp_count", "wind_total", "wind_count", *STATUS_COUNTERS)
+WIND_TOTALS = ("wind_total", "wind_count")
+HOURLY_TOTALS = ("readings", "temp_total", "temp_count", *WIND_TOTALS, *STATUS_COUNTERS)
 
 
-def _accumulate(
-    table: ParquetTable, batch: Batch, totals: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Add a batch's totals to those in a table, exactly once.
+def _with_means(totals: DataFrame, *measures: str) -> DataFrame:
+    parts = {name: (F.col(f"{name}_total"), F.col(f"{name}_count")) for name in measures}
+    return totals.withColumns({f"avg_{name}": measure_ratio(*of) for name, of in parts.items()})
 
-    A rewritten partition is stamped with the batch's name, so a repeated batch skips it.
-    """
-    with cached(totals):
-        touched = table.partitions_of(totals)
-        stamped = table.read(touched).where(F.col("batch") == batch.name)
-        if pending := touched - table.partitions_of(stamped):
-            rows = table.read(pending).select(totals.columns).union(table.within(totals, pending))
-            table.replace(merge(rows).withColumn("batch", F.lit(batch.name)))
 
+def _hourly_results(totals: DataFrame) -> DataFrame:
+    return _with_means(totals, "temp", "wind").withColumn("dominant_status", commonest_status())
 
-def hourly_summary_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table of `start_hourly_summary`: its results, followed by the totals behind them."""
+
+def hourly_summary_table(spark: SparkSession, path: str) -> SummaryTable:
+    """The table of `start_hourly_summary`: its results, and the totals behind them."""
     totals = ", ".join(f"{name} bigint" for name in HOURLY_TOTALS)
     columns = (
-        f"city string, hour_start timestamp_ntz, readings bigint, avg_temp {MEASURE}, "
-        f"avg_wind {MEASURE}, dominant_status string, {totals}, batch string"
+        f"city string, hour_start timestamp_ntz, avg_temp {MEASURE}, avg_wind {MEASURE}, "
+        f"dominant_status string, {totals}, batch string"
     )
-    key = ("city", "hour_start")
-    return ParquetTable(spark, path, columns, key, Partitioning.by_day("hour_start"))
+    key, by_day = ("city", "hour_start"), Partitioning.by_day("hour_start")
+
+    def merge(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in HOURLY_TOTALS)
+        return _hourly_results(parts.groupBy(*key).agg(*sums))
+
+    return SummaryTable(ParquetTable(spark, path, columns, key, by_day), merge)
 
 
 def start_hourly_summary(
     envelopes: DataFrame, path: str, state: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the means and the most frequent status of every city and UTC hour."""
-    table = hourly_summary_table(envelopes.sparkSession, path)
 
-    def merge(totals: DataFrame) -> DataFrame:
-        counts = F.array([F.sum(name) for name in STATUS_COUNTERS])
-        commonest = F.array_position(counts, F.array_max(counts)).cast("int")
-        return totals.groupBy(*table.key).agg(
-            mean_of_parts("temp").alias("avg_temp"),
-            mean_of_parts("wind").alias("avg_wind"),
-            F.element_at(F.lit([*STATUS_COUNTERS.values()]), commonest).alias("dominant_status"),
-            *(F.sum(name).alias(name) for name in ("readings", *HOURLY_TOTALS)),
-        )
-
-    def handle(batch: Batch) -> None:
-        hour, status = hour_start(F.col("recorded_at")), F.col("weather_status")
-        totals = batch.rows.groupBy("city", hour.alias("hour_start")).agg(
+    def parts_of(readings: DataFrame) -> DataFrame:
+        totals = readings.groupBy("city", hour_start(F.col("recorded_at")).alias("hour_start")).agg(
             F.count("*").alias("readings"),
             *mean_parts(F.col("temperature_celsius"), "temp"),
             *mean_parts(F.col("wind_speed_ms"), "wind"),
-            *(F.count_if(status.eqNullSafe(of)).alias(n) for n, of in STATUS_COUNTERS.items()),
+            *status_counters(F.col("weather_status")),
         )
-        _accumulate(table, batch, totals, merge)
+        return _hourly_results(totals)
 
-    return start_batches(accepted_readings(envelopes), handle, state, interval)
+    table = hourly_summary_table(envelopes.sparkSession, path)
+    return start_summary(envelopes, table, parts_of, state, interval)
+
+
+def _wind_results(totals: DataFrame) -> DataFrame:
+    return _with_means(totals, "wind").withColumn("readings", F.col("wind_count"))
 
 
-def sliding_wind_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table of `start_sliding_wind`: its results, followed by the totals behind them."""
+def sliding_wind_table(spark: SparkSession, path: str) -> SummaryTable:
+    """The table of `start_sliding_wind`: its results, and the totals behind them."""
     columns = (
         f"city string, window_start timestamp_ntz, readings bigint, avg_wind {MEASURE}, "
         f"max_wind {MEASURE}, wind_total bigint, wind_count bigint, batch string"
     )
-    key = ("city", "window_start")
-    return ParquetTable(spark, path, columns, key, Partitioning.by_day("window_start"))
+    key, by_day = ("city", "window_start"), Partitioning.by_day("window_start")
+
+    def merge(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in WIND_TOTALS)
+        return _wind_results(parts.groupBy(*key).agg(F.max("max_wind").alias("max_wind"), *sums))
+
+    return SummaryTable(ParquetTable(spark, path, columns, key, by_day), merge)
 
 
 def start_sliding_wind(
     envelopes: DataFrame, path: str, state: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep every city's wind over three-hour windows that start each full UTC hour."""
-    table = sliding_wind_table(envelopes.sparkSession, path)
 
-    def merge(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*table.key).agg(
-            F.sum("wind_count").alias("readings"),
-            mean_of_parts("wind").alias("avg_wind"),
-            F.max("max_wind").alias("max_wind"),
-            *(F.sum(name).alias(name) for name in ("wind_total", "wind_count")),
-        )
-
-    def handle(batch: Batch) -> None:
+    def parts_of(readings: DataFrame) -> DataFrame:
         wind = F.col("wind_speed_ms")
-        totals = (
-            batch.rows.where(wind.isNotNull())
+        return _wind_results(
+            readings.where(wind.isNotNull())
             .withColumn("window_start", F.window("recorded_at", "3 hours", "1 hour")["start"])
-            .groupBy(*table.key)
+            .groupBy("city", "window_start")
             .agg(F.max(wind).alias("max_wind"), *mean_parts(wind, "wind"))
         )
-        _accumulate(table, batch, totals, merge)
 
-    return start_batches(accepted_readings(envelopes), handle, state, interval)
+    table = sliding_wind_table(envelopes.sparkSession, path)
+    return start_summary(envelopes, table, parts_of, state, interval)
+
+
+def _newest(readings: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("seq", *FACT_COLUMNS), F.struct("recorded_at", "seq"))
+    return readings.groupBy("city").agg(newest.alias("newest")).select("city", "newest.*")
 
 
-def latest_conditions_table(spark: SparkSession, path: str) -> ParquetTable:
+def latest_conditions_table(spark: SparkSession, path: str) -> SummaryTable:
     """The table of `start_latest_conditions`."""
-    columns = f"city string, seq bigint, {FACT}"
-    return ParquetTable(spark, path, columns, ("city",), Partitioning.by_hash("city"))
+    columns = f"city string, seq bigint, {FACT}, batch string"
+    by_city = Partitioning.by_hash("city")
+    return SummaryTable(ParquetTable(spark, path, columns, ("city",), by_city), _newest)
 
 
 def start_latest_conditions(
@@ -125,16 +113,13 @@ def start_latest_conditions(
 ) -> StreamingQuery:
     """Keep each city's newest reading; a late message never replaces a newer one."""
     table = latest_conditions_table(envelopes.sparkSession, path)
-    newest = F.max_by(F.struct("seq", *FACT_COLUMNS), F.struct("recorded_at", "seq"))
-    latest = accepted_readings(envelopes).groupBy("city").agg(newest.alias("newest"))
-    changed = latest.select("city", "newest.*")
-    return start_batches(changed, lambda batch: table.upsert(batch.rows), state, interval, "update")
+    return start_summary(envelopes, table, _newest, state, interval)
 
 
 def distinct_readings_table(spark: SparkSession, path: str) -> ParquetTable:
     """The table of `start_distinct_readings`."""
     columns, key = f"city string, {FACT}", ("city", *FACT_COLUMNS)
-    return ParquetTable(spark, path, columns, key, Partitioning.by_day("recorded_at"))
+    return ParquetTable(spark, path, columns, key, Partitioning.by_day("recorded_at"), ("city",))
 
 
 def start_distinct_readings(
@@ -142,11 +127,13 @@ def start_distinct_readings(
 ) -> StreamingQuery:
     """Append each distinct reading once, however far apart its repeats arrive.
 
-    The table is its own memory: a batch is checked against the days that it touches.
+    The table is its own memory: a batch is checked against its own range of times and cities.
     """
     table = distinct_readings_table(envelopes.sparkSession, path)
 
     def handle(batch: Batch) -> None:
         table.append_missing(batch.rows.select(*table.key).distinct())
+        if batch.compacts:
+            table.compact()
 
     return start_batches(accepted_readings(envelopes), handle, state, interval)

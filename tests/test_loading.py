@@ -1,5 +1,7 @@
 """Loading messages into the store: ids, cities, the quarantine and repeated loads."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from skyledger.jobs.load import load_messages, register_cities
@@ -117,3 +119,22 @@ def test_recovery_moves_only_what_now_passes_and_only_once(spark, warehouse, tmp
     assert files_under(tmp_path) == files
     assert_same_rows(warehouse.accepted.read().select("seq"), [(1,), (2,)])
     assert_same_rows(warehouse.quarantine.read().select("seq"), [(3,), (4,), (5,)])
+
+
+def test_recovered_readings_are_stored_and_reported_once_despite_a_stop(
+    spark, warehouse, monkeypatch
+):
+    def load_sleet(load, degrees):
+        sleet = message(temperature=degrees, precipitation="Sleet")
+        load_messages(warehouse, envelopes(spark, sleet), load)
+
+    load_sleet("first", -1)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("skyledger.jobs.quarantine.repair_reports", Mock(side_effect=OSError))
+        recover_statuses(warehouse)
+    load_sleet("second", 2)
+    recover_statuses(warehouse)
+    assert warehouse.readings().count() == 2 and warehouse.quarantine.read().isEmpty()
+    assert plain_rows(warehouse.table("daily_report"), "min_temp", "max_temp") == [(-1, 2)]
+    means = warehouse.table("monthly_avg_by_status")
+    assert plain_rows(means, "weather_status", "avg_temp") == [("Sleet", 0.5)]

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.numbering import Positions, with_ids
+from skyledger.operators.numbering import with_ids
 from skyledger.operators.ordered import as_of_join, in_blocks, with_preceding
 from skyledger.plans.catalog import QUERIES, statement
 from tests.builders import frame, plain_rows
@@ -41,14 +41,13 @@ def test_as_of_join_agrees_with_a_search(spark):
 
 
 @pytest.mark.parametrize(
-    ("positions", "ids"),
-    [([7, 9, 12], [100, 102, 105]), ([-(2**63), 0, 5, 2**63 - 1], [100, 101, 102, 103])],
+    "positions",
+    [[], [7, 9, 12], [-(2**63), 0, 5, 2**63 - 1], [n // 66 * 2**16 + n % 66 for n in range(300)]],
 )
-def test_ids_rise_with_dense_and_sparse_positions(spark, positions, ids):
+def test_ids_count_up_without_gaps_whatever_the_positions(spark, positions):
     rows = frame(spark, "seq bigint", [(position,) for position in reversed(positions)])
-    measured = Positions.of(rows, "seq")
-    assert sorted(plain_rows(with_ids(rows, "seq", measured, 100))) == list(zip(positions, ids))
-    assert measured.ids_needed == ids[-1] - 99
+    numbered = plain_rows(with_ids(rows, ["seq"], 100), "id", "seq")
+    assert sorted(numbered) == list(enumerate(positions, 100))
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from skyledger.jobs import logbook, publish
 from skyledger.jobs.end_to_end import forecasts_to_reports
 from skyledger.operators.forecasts import judge_responses, normalise
 from skyledger.plans import forecasts
-from skyledger.schemas import MESSAGE_FIELDS
+from skyledger.schemas import EVENT_LOG, MESSAGE_FIELDS
 from skyledger.sources import forecast_service
 from skyledger.sources.forecast_service import HttpTransport, RetryPolicy, attempts
 from skyledger.sources.text_files import LATIN_1, read_csv
@@ -43,6 +43,7 @@ def test_normalising(spark, missing_as_zero, missing):
         forecast_body(code=["1"]): (None, None, None, "bad_values"),
         forecast_body(kelvin=280): (None, None, None, "bad_values"),
         "[]": (None, None, None, "bad_body"),
+        '{},"x":1': (None, None, None, "bad_body"),
     }
     rows = normalise(judge_responses(responses(spark, *expected)), missing_as_zero)
     found = plain_rows(rows, "temperature", "wind_speed", "precipitation", "reject_reason")
@@ -58,8 +59,25 @@ def test_a_message_has_seven_fields_and_is_sent_and_logged_once(spark, tmp_path)
     values = ("Køge", 55.46, 12.18, 10, 4.5, "Rain", "05/12-2024-12:00")
     assert json.loads(payload) == dict(zip(MESSAGE_FIELDS, values))
     assert b'"temperature":10,' in payload
-    logged = logbook.read_failures(spark, log).select("source_id", "event")
-    assert_same_rows(logged, [(2, "API Data Invalid"), (3, "API Fetch Failed")])
+    assert plain_rows(logbook.count_losses(spark, log)) == [("Køge", 1, 1, 0, 0)]
+
+
+def test_a_publishers_own_log_is_read_with_all_its_equal_lines(spark, tmp_path):
+    log, line = tmp_path / "log.csv", '05/12-2024-12:00:00,API Fetch Failed,"Ry: ""no"",\nway"\r\n'
+    log.write_text(f"timestamp,event,details\r\n{line}{line},Queue Full,Dropping data for Ry\r\n")
+    assert plain_rows(logbook.count_losses(spark, str(log))) == [("Ry", 2, 0, 1, 0)]
+    summary = logbook.summarise_logs(spark, str(log), f"{tmp_path}/unreadable")
+    assert plain_rows(summary, "event", "line_count") == [("API Fetch Failed", 2)]
+
+
+def test_adding_to_a_log_reads_only_the_days_that_get_lines(spark, tmp_path):
+    # The wrong header is made up for this test: opening the file would fail the job.
+    (tmp_path / "day=2024-12-04").mkdir()
+    (tmp_path / "day=2024-12-04/old.csv").write_text("wrong,header\n1,2\n")
+    for _ in range(2):
+        line = frame(spark, EVENT_LOG, [("05/12-2024-12:00:00", "Shutdown", "")])
+        logbook.append_events(line, str(tmp_path))
+    assert logbook.read_events(spark, f"{tmp_path}/day=2024-12-05").count() == 1
 
 
 def test_unusable_locations_are_set_aside_with_a_reason(spark, tmp_path):
@@ -109,7 +127,7 @@ def test_polling_records_every_call_and_skips_failed_cities(spark, tmp_path):
     assert_same_rows(calls.groupBy("http_status").count(), [(200, 2), (404, 2), (503, 12)])
     assert calls.select("response_id").distinct().count() == 16
     assert calls.select("fetch_id").distinct().count() == 6
-    assert logbook.read_failures(spark, log).count() == 4
+    assert logbook.read_events(spark, log).count() == 4
 
 
 def test_a_second_run_of_the_chain_adds_only_new_responses(spark, tmp_path):

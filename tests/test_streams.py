@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.load import load_messages
 from skyledger.operators.integrity import repeated_keys
 from skyledger.plans import streams
 from skyledger.plans.sql_fragments import JUDGED_MESSAGES
@@ -14,11 +15,13 @@ from skyledger.plans.workspace import report_listing
 from skyledger.schemas import REPORT_TABLES, STORE_TABLES
 from skyledger.sources.snapshot import Snapshot
 from skyledger.sources.topics import FolderTopic
+from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import alerts, sessions, views
 from skyledger.streaming.bridge import start_bridge
 from skyledger.streaming.ingest import start_ingest
 from tests.builders import envelopes, files_under, message, plain_rows
 from tests.comparing import assert_matches_sql, open_tables, run_sql
+from tests.measuring import rows_moved
 
 LIVE_TABLES = {
     "hourly_summary": (views.start_hourly_summary, views.hourly_summary_table),
@@ -31,6 +34,10 @@ LIVE_TABLES = {
 }
 
 
+def start_reports(rows: DataFrame, path: str, state: str):
+    return start_ingest(rows, Warehouse(rows.sparkSession, path), state, with_reports=True)
+
+
 def forget_last_commit(state: Path) -> None:
     """Leave a state folder as if the stream had died just before recording its last batch."""
     for commits in state.rglob("commits"):
@@ -62,12 +69,12 @@ def feed_roughly(spark, odd, topic, tmp_path):
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_live_table_equals_the_result_over_all_messages(spark, odd, tmp_path, feed_roughly, name):
     start, table_at = LIVE_TABLES[name]
-    table = table_at(spark, f"{tmp_path}/table")
+    path = f"{tmp_path}/table"
     options = {"history": Snapshot(spark, odd)} if name == "monthly_records" else {}
-    feed_roughly(lambda rows, state: start(rows, table.path, state, **options).awaitTermination())
+    feed_roughly(lambda rows, state: start(rows, path, state, **options).awaitTermination())
     statement = getattr(streams, f"STREAM_{name.upper()}_SQL")
     columns = open_tables(odd).sql(statement).columns
-    assert_matches_sql(table.read().select(*columns), odd, statement)
+    assert_matches_sql(table_at(spark, path).read().select(*columns), odd, statement)
 
 
 def test_ingest_stores_once_and_repairs_reports(
@@ -104,6 +111,19 @@ def test_a_running_ingest_repairs_the_month_of_a_late_reading(spark, warehouse,
     assert plain_rows(october, "min_temp", "max_temp") == [(-5, 10)]
 
 
+def test_reports_take_in_a_load_that_came_between_two_batches(spark, warehouse, topic, tmp_path):
+    def send(seq, city, degrees):
+        topic.append(envelopes(spark, message(city, temperature=degrees), first_seq=seq))
+        start_reports(topic.read_stream(), warehouse.root, f"{tmp_path}/state").awaitTermination()
+        listing = report_listing(warehouse, warehouse.cities()).orderBy("report", "subject")
+        return plain_rows(listing, "subject", F.coalesce("avg_temp", "min_temp", "max_temp"))
+
+    send(1, "A", 0)
+    assert send(2, "B", 6) == [("A", 0), ("B", 6), ("B", 6), ("A", 0), ("Rain", 3)]
+    load_messages(warehouse, envelopes(spark, message("B", temperature=-4)), "in between")
+    assert send(3, "A", 2) == [("A", 1), ("B", 1), ("B", 6), ("B", -4), ("Rain", 1)]
+
+
 def test_the_bridge_sends_every_payload_to_exactly_one_side(spark, odd, tmp_path, feed_roughly):
     target, dropped = (FolderTopic(spark, f"{tmp_path}/{name}") for name in ("target", "dropped"))
 
@@ -122,7 +142,7 @@ def test_a_late_message_joins_two_sessions_across_a_month_end(spark, topic, tmp_
 
     def send(first_seq, *payloads):
         topic.append(envelopes(spark, *payloads, first_seq=first_seq))
-        stream = sessions.start_sessions(topic.read_stream(), table.path, f"{tmp_path}/state")
+        stream = sessions.start_sessions(topic.read_stream(), table.parts.path, f"{tmp_path}/state")
         stream.awaitTermination()
         return sorted(plain_rows(table.read(), "started_at", "last_at", "readings"))
 
@@ -130,3 +150,24 @@ def test_a_late_message_joins_two_sessions_across_a_month_end(spark, topic, tmp_
     assert len(send(3, None)) == 2
     joined = send(4, message(time="31/10-2024-23:01"))
     assert joined == [("2024-10-31 23:00", "2024-11-01 01:00", 3)]
+
+
+def test_a_message_behind_its_position_is_listed_and_raises_no_alert(spark, topic, tmp_path):
+    path = f"{tmp_path}/table"
+    for seq, time in [(2, "27/10-2024-10:00"), (1, "27/10-2024-01:00")]:
+        topic.append(envelopes(spark, message(time=time), first_seq=seq))
+        stream = alerts.start_late_readings(topic.read_stream(), path, f"{tmp_path}/state")
+        stream.awaitTermination()
+    assert alerts.late_readings_table(spark, path).read().isEmpty()
+    assert plain_rows(alerts.out_of_order_table(spark, path).read(), "seq", "last_seq") == [(1, 2)]
+
+
+@pytest.mark.parametrize("start", [start_reports, *(start for start, _ in LIVE_TABLES.values())])
+def test_a_batch_of_one_city_moves_few_rows_however_large_the_state(spark, topic, tmp_path, start):
+    def send(first_seq, *payloads):
+        topic.append(envelopes(spark, *payloads, first_seq=first_seq))
+        start(topic.read_stream(), f"{tmp_path}/table", f"{tmp_path}/state").awaitTermination()
+
+    send(1, *(message(f"City {n % 1000}", f"{n // 1000 + 1}/10-2024-08:00") for n in range(3000)))
+    late = message("City 7", "2/10-2024-08:30", temperature=-20)
+    assert 0 < rows_moved(spark, lambda: send(5000, late)) < 150

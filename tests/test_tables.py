@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skyledger.sources.changing_tables import RevisedTable, SummaryTable
 from skyledger.sources.tables import ParquetTable, Partitioning
 from tests.builders import files_under, frame, plain_rows
 
@@ -84,3 +85,40 @@ def test_compaction_merges_files_and_keeps_rows(spark, table):
     assert table.compact(max_small_files=2) == {"2024-01-01"}
     assert len(files_under(table.path)) == 3
     assert content(table) == ROWS + more
+
+
+def test_a_compaction_that_is_killed_during_the_swap_loses_nothing(spark, table, monkeypatch):
+    def die_halfway(self, content):
+        for file in files_under(f"{table.path}/day=2024-01-01"):
+            file.unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetTable, "_swap_in", die_halfway)
+        table.compact(max_small_files=0)
+    more = [(number, "2024-01-01", "x") for number in (5, 6)]
+    for row in more:
+        table.append(frame(spark, COLUMNS, [row]))
+    assert content(table) == ROWS + more
+
+
+def test_revisions_show_at_once_and_rewrite_nothing_until_they_are_settled(spark, table):
+    revised, files = RevisedTable(table), files_under(table.path)
+    for note in ("first", "second"):
+        revised.upsert(frame(spark, COLUMNS, [(1, "2024-01-01", note), (5, "2024-01-03", note)]))
+    expected = [(1, "2024-01-01", "second"), *ROWS[1:], (5, "2024-01-03", "second")]
+    assert content(revised) == expected and files_under(table.path) == files
+    assert content(revised.settled()) == expected
+    table.delete_where(F.col("id") == 1)
+    assert content(revised) == expected[1:]
+
+
+def test_a_batch_that_is_repeated_after_compaction_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ParquetTable, "scattered", ParquetTable.partitions)
+    columns, by_id = "id bigint, n bigint, batch string", Partitioning.by_hash("id")
+    parts = ParquetTable(spark, str(tmp_path), columns, ("id",), by_id)
+    sums = SummaryTable(parts, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    for batch in "abcc":
+        sums.add(frame(spark, "id bigint, n bigint", [(7, 1)]), batch)
+        sums.compact(batch)
+    assert plain_rows(sums.read()) == [(7, 3)] and parts.read().count() == 2
