@@ -3,14 +3,13 @@
 When the clocks go back, the repeated hour merges. When they go forward, the skipped hour is empty.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.domain import LOCAL_ZONE
-from skyledger.functions.numbers import exact_mean, mean_of_parts, mean_parts, measure_ratio
+from skyledger.functions.numbers import exact_mean, mean_of_parts, mean_parts
 from skyledger.functions.times import hour_number, hours_in_local_day, local_time
 from skyledger.operators.hourly import with_real_temperature
 from skyledger.operators.joins import known_cities, with_city_name
@@ -19,7 +18,6 @@ from skyledger.periods import utc_days_of
 from skyledger.schemas import MEASURE
 
 HOURS = range(24)
-MOMENT_PARTS = ("temp_total", "temp_count")
 
 
 def hour_slots(hour: Column, value: Column) -> Column:
@@ -32,17 +30,15 @@ def empty_curve() -> Column:
     return F.array_repeat(F.lit(None).cast(MEASURE), len(HOURS))
 
 
-def moment_totals(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """`temp_total` and `temp_count` per `city_id` and exact `local_time`."""
-    moment = local_time(F.col("recorded_at"), zone).alias("local_time")
-    totals = mean_parts(F.col("temperature_celsius"), "temp")
-    return readings.groupBy("city_id", moment).agg(*totals)
-
-
-def moments_of_day(readings: DataFrame, day: date, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The `moment_totals` of one local day. Only the UTC days that it overlaps are read."""
-    nearby = on_days(readings, utc_days_of(day, zone))
-    return moment_totals(nearby, zone).where(F.to_date("local_time") == day)
+def in_local_time(
+    readings: DataFrame, day: date | None = None, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Add `local_time` and `local_date`. For one local day, only its UTC days are read."""
+    time = local_time(F.col("recorded_at"), zone)
+    local = readings.withColumns({"local_time": time, "local_date": F.to_date(time)})
+    if day is None:
+        return local
+    return on_days(local, utc_days_of(day, zone)).where(F.col("local_date") == day)
 
 
 def local_time_means(
@@ -53,43 +49,48 @@ def local_time_means(
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """The mean temperature at each exact time of one local day, for one city or all, in order."""
-    moments = moments_of_day(for_city(readings, city_id), day, zone)
-    mean = measure_ratio(F.col("temp_total"), F.col("temp_count"))
+    local = in_local_time(for_city(readings, city_id), day, zone)
+    mean = exact_mean(F.col("temperature_celsius")).alias("avg_temp")
     return (
-        with_city_name(moments, cities)
-        .select("city_id", "city_name", "local_time", mean.alias("avg_temp"))
+        with_city_name(local.groupBy("city_id", "local_time").agg(mean), cities)
+        .select("city_id", "city_name", "local_time", "avg_temp")
         .orderBy("local_time", "city_id")
     )
 
 
-def _curves(moments: DataFrame, keys: Sequence[str], whole_hour: bool = False) -> DataFrame:
-    time = F.col("local_time")
-    parts = (F.sum(name) if whole_hour else F.max_by(name, time) for name in MOMENT_PARTS)
-    drawn = F.coalesce(measure_ratio(*parts), F.lit(0).cast(MEASURE))
-    return (
-        moments.groupBy(*keys, F.to_date(time).alias("local_date"), F.hour(time).alias("hour"))
-        .agg(drawn.alias("drawn"))
-        .groupBy(*keys, "local_date")
-        .agg(hour_slots(F.col("hour"), F.col("drawn")).alias("curve"))
-    )
+def chart_slots(local: DataFrame, whole_hour: bool = False) -> DataFrame:
+    """What is `drawn` for each `city_id`, `local_date` and `hour`, and its `last_time`.
 
+    That is the mean at the latest moment of the hour or, with `whole_hour`, the mean of the hour;
+    zero if those readings have no temperature. Spark applies the rank filter before it shuffles,
+    so a task sends only its own latest readings of each hour.
+    """
+    slot = "city_id", "local_date", "hour"
+    rows = local.withColumn("hour", F.hour("local_time"))
+    if not whole_hour:
+        latest_first = Window.partitionBy(*slot).orderBy(F.desc("local_time"))
+        rows = rows.withColumn("place", F.rank().over(latest_first)).where("place = 1")
+    drawn = F.coalesce(exact_mean(F.col("temperature_celsius")), F.lit(0).cast(MEASURE))
+    return rows.groupBy(*slot).agg(drawn.alias("drawn"), F.max("local_time").alias("last_time"))
 
-def city_curves(moments: DataFrame, cities: DataFrame, whole_hour: bool = False) -> DataFrame:
-    """The chart `curve` per `city_id` and `local_date`, from `moment_totals`.
 
-    A slot holds the mean at the latest moment of its hour or, with `whole_hour`, the mean of the
-    hour. It is zero if those readings have no temperature, and null if there are no readings.
-    """
-    return known_cities(_curves(moments, ["city_id"], whole_hour), cities)
+def _curves(slots: DataFrame, *keys: str) -> DataFrame:
+    curve = hour_slots(F.col("hour"), F.col("drawn")).alias("curve")
+    return slots.groupBy(*keys, "local_date").agg(curve)
+
+
+def city_curves(slots: DataFrame, cities: DataFrame) -> DataFrame:
+    """The `curve` per `city_id` and `local_date` from `chart_slots`; null in hours without one."""
+    return known_cities(_curves(slots, "city_id"), cities)
 
 
-def any_city_curves(moments: DataFrame, cities: DataFrame) -> DataFrame:
+def any_city_curves(slots: DataFrame, cities: DataFrame) -> DataFrame:
     """The `curve` per `local_date` when no city is chosen.
 
     Each slot comes from the city that reported last in that hour; ties go to the lowest id.
     """
-    of_lowest_id = (F.min_by(name, "city_id").alias(name) for name in MOMENT_PARTS)
-    return _curves(known_cities(moments, cities).groupBy("local_time").agg(*of_lowest_id), [])
+    last_word = F.max_by("drawn", F.struct("last_time", F.bitwise_not("city_id"))).alias("drawn")
+    return _curves(known_cities(slots, cities).groupBy("local_date", "hour").agg(last_word))
 
 
 def curve_rows(curves: DataFrame) -> DataFrame:
@@ -99,10 +100,15 @@ def curve_rows(curves: DataFrame) -> DataFrame:
 
 
 def day_curves(
-    readings: DataFrame, cities: DataFrame, zone: str = LOCAL_ZONE, whole_hour: bool = False
+    readings: DataFrame,
+    cities: DataFrame,
+    zone: str = LOCAL_ZONE,
+    whole_hour: bool = False,
+    day: date | None = None,
 ) -> DataFrame:
-    """The curve of every city and local day with a reading, as 24 rows."""
-    return curve_rows(city_curves(moment_totals(readings, zone), cities, whole_hour))
+    """The curve of every city and local day with a reading, or of one day, as 24 rows each."""
+    slots = chart_slots(in_local_time(readings, day, zone), whole_hour)
+    return curve_rows(city_curves(slots, cities))
 
 
 def local_day_stats(readings: DataFrame, cities: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import format_wire_time
 from skyledger.operators.joins import known_cities
+from skyledger.periods import DaySpan
 from skyledger.schemas import FACT_COLUMNS
 
 
@@ -39,15 +40,30 @@ def link_facts(
     return linked.withColumn("recorded_date", F.to_date("recorded_at"))
 
 
+def link_facts_by_day(links: DataFrame, facts: DataFrame) -> DataFrame:
+    """All readings, for a query that goes on to pick one `recorded_date`.
+
+    That filter leaves one row of the days' id ranges, which rules out most links before they are
+    shuffled. There is a range per calendar day at most, however many facts there are.
+    """
+    day = F.to_date("recorded_at")
+    ranges = facts.groupBy(day.alias("recorded_date")).agg(
+        F.min("id").alias("lowest"), F.max("id").alias("highest")
+    )
+    nearby = links.join(F.broadcast(ranges), F.expr("weather_data_id BETWEEN lowest AND highest"))
+    linked = with_facts(nearby.withColumnRenamed("id", "link_id"), facts)
+    return linked.where(day == F.col("recorded_date")).drop("lowest", "highest")
+
+
 def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
     """Keep the rows recorded on some UTC days. The enclosing range reaches the scan."""
     if not days:
         return rows.limit(0)
-    start = F.lit(f"{min(days)} 00:00:00").cast("timestamp_ntz")
-    end = F.lit(f"{max(days)} 23:59:59.999999").cast("timestamp_ntz")
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
-    on_listed_day = F.expr(f"CAST(recorded_at AS date) IN ({listed})")
-    return rows.where(F.col("recorded_at").between(start, end) & on_listed_day)
+    span = days if isinstance(days, DaySpan) else DaySpan(min(days), max(days))
+    start = F.lit(f"{span.first} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{span.last} 23:59:59.999999").cast("timestamp_ntz")
+    within = rows.where(F.col("recorded_at").between(start, end))
+    return within if days is span else within.where(F.to_date("recorded_at").isin(sorted(days)))
 
 
 def for_city(rows: DataFrame, city_id: int | None) -> DataFrame:

@@ -4,6 +4,7 @@ Each distinct answer is computed once and then joined to the requests. A request
 arguments gets status 400 and never affects another.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,14 +22,14 @@ from skyledger.functions.times import (
 from skyledger.operators.joins import known_cities, lookup
 from skyledger.operators.local_days import (
     any_city_curves,
+    chart_slots,
     city_curves,
     empty_curve,
-    moment_totals,
-    moments_of_day,
+    in_local_time,
 )
 from skyledger.operators.ordered import as_of_join
 from skyledger.operators.readings import latest_readings
-from skyledger.periods import utc_days_of
+from skyledger.periods import DaySpan, utc_days_of
 from skyledger.schemas import MEASURE
 
 # The routes of the web page that take arguments.
@@ -43,11 +44,11 @@ def _http_status(found: Column) -> Column:
     return F.when(~F.col("valid"), 400).when(found, 200).otherwise(404).alias("http_status")
 
 
-def graph_days(requests: DataFrame, zone: str = LOCAL_ZONE) -> set[date]:
-    """The UTC days whose readings the graph requests need. The calendar bounds their number."""
-    asked = requests.where(F.col("route") == GRAPH_ROUTE).select(date_value(F.col("date_arg")))
-    local_days = (row[0] for row in asked.distinct().collect() if row[0])
-    return {day for local_day in local_days for day in utc_days_of(local_day, zone)}
+def graph_days(requests: DataFrame, zone: str = LOCAL_ZONE) -> Collection[date]:
+    """The span of UTC days whose readings the graph requests may need."""
+    day = date_value(F.col("date_arg"))
+    first, last = requests.where(F.col("route") == GRAPH_ROUTE).agg(F.min(day), F.max(day)).first()
+    return DaySpan(min(utc_days_of(first, zone)), max(utc_days_of(last, zone))) if first else ()
 
 
 def answer_graph_requests(
@@ -62,9 +63,13 @@ def answer_graph_requests(
         F.when(is_blank(city), 0).otherwise(integer_value(city)).alias("city_id"),
         (day.isNotNull() & (is_blank(city) | is_integer(city))).alias("valid"),
     )
-    moments = moment_totals(readings, zone)
-    of_one = city_curves(moments, cities).withColumn("any_city", F.lit(False))
-    of_any = any_city_curves(moments, cities).withColumns(
+    wanted = asked.where("valid")
+    # One row per calendar day, however many requests there are.
+    days = F.broadcast(wanted.select("local_date").distinct())
+    slots = chart_slots(in_local_time(readings, zone=zone).join(days, "local_date", "left_semi"))
+    of_one = city_curves(slots.join(wanted, ["city_id", "local_date"], "left_semi"), cities)
+    of_one = of_one.withColumn("any_city", F.lit(False))
+    of_any = any_city_curves(slots, cities).withColumns(
         {"any_city": F.lit(True), "city_id": F.lit(0)}
     )
     key = ["local_date", "any_city", "city_id"]
@@ -116,6 +121,22 @@ def answer_monthly_requests(requests: DataFrame, reports: DataFrame) -> DataFram
     )
 
 
+def all_answers(graph: DataFrame, latest: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The answers of the three routes as one table, in the store's own types."""
+
+    def of_route(answers: DataFrame, route: str, *values: Column | str) -> DataFrame:
+        return answers.select("request_id", F.lit(route).alias("route"), "http_status", *values)
+
+    measures = (F.col(name).cast(MEASURE) for name in ("temperature_celsius", "wind_speed_ms"))
+    reading = F.col("recorded_at").cast("timestamp_ntz"), *measures, "weather_status"
+    report = "weather_status", "avg_temp", "min_city", "min_temp", "max_city", "max_temp"
+    return (
+        of_route(graph, GRAPH_ROUTE, "temperatures")
+        .unionByName(of_route(latest, LATEST_ROUTE, *reading), allowMissingColumns=True)
+        .unionByName(of_route(monthly, MONTHLY_ROUTE, *report), allowMissingColumns=True)
+    )
+
+
 def freshness(requests: DataFrame, readings: DataFrame, cities: DataFrame) -> DataFrame:
     """For each latest-weather request, the reading that was newest at that moment, and its age."""
     asked = known_cities(_latest_requests(requests), cities).select(
@@ -152,7 +173,7 @@ def city_panels(
     readings: DataFrame, cities: DataFrame, day: date, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Every city's pop-up: labels for its newest reading, and the chart of one local day."""
-    curves = city_curves(moments_of_day(readings, day, zone), cities)
+    curves = city_curves(chart_slots(in_local_time(readings, day, zone)), cities)
     labels = {
         "temperature_label": display_number(F.col("temperature_celsius")),
         "wind_label": F.concat(display_number(F.col("wind_speed_ms")), F.lit(" m/s")),

@@ -1,13 +1,32 @@
 """Calendar arithmetic on job arguments: clocks, days and months."""
 
 from calendar import monthrange
+from collections.abc import Collection, Iterator
 from contextlib import suppress
+from dataclasses import dataclass
 from datetime import date, datetime, time, timezone
 from zoneinfo import ZoneInfo
 
 from skyledger.domain import LOCAL_ZONE
 
 
+@dataclass(frozen=True)
+class DaySpan(Collection[date]):
+    """All days from `first` to `last`, without listing them."""
+
+    first: date
+    last: date
+
+    def __len__(self) -> int:
+        return (self.last - self.first).days + 1
+
+    def __iter__(self) -> Iterator[date]:
+        return map(date.fromordinal, range(self.first.toordinal(), self.last.toordinal() + 1))
+
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
+
 def as_utc(clock: datetime) -> datetime:
     """The clock in UTC. A clock without a zone is taken to be UTC already."""
     return clock.astimezone(timezone.utc) if clock.tzinfo else clock.replace(tzinfo=timezone.utc)
@@ -33,3 +52,10 @@ def days_of_month(year: int, month: int) -> list[date]:
     if not 1 <= month <= 12:
         raise ValueError(f"month must be 1 to 12, got {month}")
     return [date(year, month, day + 1) for day in range(monthrange(year, month)[1])]
+
+
+def chosen_month(year: int | None, month: int | None, clock: datetime | None = None) -> list[date]:
+    """The days of a month. An omitted year or month is the local one by the clock, or of now."""
+    today = local_date(clock or datetime.now(timezone.utc))
+    year = today.year if year is None else year
+    return days_of_month(year, today.month if month is None else month)

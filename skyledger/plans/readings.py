@@ -130,10 +130,13 @@ SELECT city_id, city AS city_name, local_time, avg_temp
 FROM moments WHERE local_time::DATE = DATE '2024-10-27' ORDER BY local_time"""
 
 
-def day_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """The chart's 24-slot temperature curve of every city and local day."""
+def day_curves(
+    spark: SparkSession, folder: str, day: date | None = None, city_id: int | None = None
+) -> DataFrame:
+    """The chart's 24-slot temperature curve of every city and local day, or of those chosen."""
     data = open_history(spark, folder)
-    return local_days.day_curves(data.readings(), data.cities())
+    chosen = readings.for_city(data.readings(day and utc_days_of(day)), city_id)
+    return local_days.day_curves(chosen, data.cities(), day=day)
 
 
 DAY_CURVES_SQL = f"""WITH {sql.CURVE_SLOTS}
@@ -142,10 +145,11 @@ FROM (SELECT *, {sql.EACH_HOUR} FROM (SELECT DISTINCT city_id, local_date FROM s
 LEFT JOIN slots USING (city_id, local_date, hour)"""
 
 
-def any_city_day_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """The curve that the chart draws for each local day when no city is chosen."""
+def any_city_day_curves(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """The curve that the chart draws for each local day, or for one, when no city is chosen."""
     data = open_history(spark, folder)
-    curves = local_days.any_city_curves(local_days.moment_totals(data.readings()), data.cities())
+    local = local_days.in_local_time(data.readings(day and utc_days_of(day)), day)
+    curves = local_days.any_city_curves(local_days.chart_slots(local), data.cities())
     return local_days.curve_rows(curves)
 
 
@@ -155,10 +159,13 @@ FROM (SELECT *, {sql.EACH_HOUR} FROM (SELECT DISTINCT local_date FROM slots))
 LEFT JOIN slots USING (local_date, hour) ORDER BY local_date, hour, last_time DESC, city_id"""
 
 
-def hourly_mean_curves(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_mean_curves(
+    spark: SparkSession, folder: str, day: date | None = None, city_id: int | None = None
+) -> DataFrame:
     """Day curves that show the mean of each whole hour, not just that of its last readings."""
     data = open_history(spark, folder)
-    return local_days.day_curves(data.readings(), data.cities(), whole_hour=True)
+    chosen = readings.for_city(data.readings(day and utc_days_of(day)), city_id)
+    return local_days.day_curves(chosen, data.cities(), whole_hour=True, day=day)
 
 
 HOURLY_MEAN_CURVES_SQL = f"""WITH {sql.READINGS},

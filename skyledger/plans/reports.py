@@ -3,10 +3,15 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.jobs.lookups import statistics
 from skyledger.jobs.refresh import backfill_reports, refresh_current_reports
 from skyledger.operators import reports
+from skyledger.operators.readings import for_city
+from skyledger.periods import chosen_month
 from skyledger.plans import sql_fragments as sql
+from skyledger.plans.readings import LONGEST_DAY
 from skyledger.plans.workspace import report_listing, working_copy
 from skyledger.schemas import REPORT_TABLES
 from skyledger.sources.folders import materialize
@@ -14,10 +19,18 @@ from skyledger.sources.snapshot import History
 from skyledger.sources.warehouse import open_history
 
 
-def daily_city_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Minimum, maximum and mean temperature of every city on every UTC day."""
+def _month_if_given(
+    year: int | None, month: int | None, clock: datetime | None = None
+) -> list[date] | None:
+    return None if year is None and month is None else chosen_month(year, month, clock)
+
+
+def daily_city_stats(
+    spark: SparkSession, folder: str, day: date | None = None, city_id: int | None = None
+) -> DataFrame:
+    """Minimum, maximum and mean temperature per city and UTC day, for all or for those chosen."""
     data = open_history(spark, folder)
-    return reports.daily_stats(data.readings(), data.cities())
+    return reports.daily_stats(for_city(data.readings(day and [day]), city_id), data.cities())
 
 
 DAILY_CITY_STATS_SQL = f"""WITH {sql.READINGS}
@@ -25,24 +38,57 @@ SELECT report_date, city_id, name AS city, min_temp, max_temp, avg_temp
 FROM {sql.daily_of("readings")} JOIN city ON id = city_id"""
 
 
-def monthly_status_means(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean temperature of all readings per month and status."""
+def monthly_status_means(
+    spark: SparkSession, folder: str, year: int | None = None, month: int | None = None
+) -> DataFrame:
+    """Mean temperature of all readings per status, in every month or in one."""
     data = open_history(spark, folder)
-    return reports.status_means(reports.month_totals(data.readings(), data.cities()))
+    readings = data.readings(_month_if_given(year, month))
+    return reports.status_means(reports.month_totals(readings, data.cities()))
 
 
 MONTHLY_STATUS_MEANS_SQL = f"WITH {sql.READINGS} SELECT * FROM {sql.means_of('readings')}"
 
 
-def monthly_extreme_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's coldest and warmest city-day among the stored daily reports."""
+def monthly_extreme_days(
+    spark: SparkSession, folder: str, year: int | None = None, month: int | None = None
+) -> DataFrame:
+    """The coldest and warmest city-day among the stored daily reports, of every month or of one."""
     data = open_history(spark, folder)
-    return reports.extreme_days(data.table("daily_report"), data.cities())
+    daily = data.table("daily_report")
+    if days := _month_if_given(year, month):
+        daily = daily.where(F.col("report_date").between(days[0], days[-1]))
+    return reports.extreme_days(daily, data.cities())
 
 
 MONTHLY_EXTREME_DAYS_SQL = f"SELECT * FROM {sql.extremes_of('daily_report')}"
 
 
+def period_statistics(
+    spark: SparkSession,
+    folder: str,
+    day: date | None = None,
+    year: int | None = None,
+    month: int | None = None,
+    clock: datetime | None = None,
+) -> DataFrame:
+    """The report job's statistics for a UTC day, a month or both, without writing anything.
+
+    An omitted year or month is the clock's. With no period at all, it is 27 October 2024 and its
+    month.
+    """
+    if day is None and year is None and month is None:
+        day, year, month = LONGEST_DAY, LONGEST_DAY.year, LONGEST_DAY.month
+    return statistics(open_history(spark, folder), day, _month_if_given(year, month, clock) or [])
+
+
+PERIOD_STATISTICS_SQL = f"""WITH {sql.READINGS},
+daily AS {sql.daily_of("readings WHERE recorded_date = DATE '2024-10-27'")},
+means AS {sql.means_of("readings WHERE report_month = DATE '2024-10-01'")},
+extremes AS (FROM {sql.extremes_of("daily_report")} WHERE report_month = DATE '2024-10-01')
+{sql.report_listing()}"""
+
+
 def _upsert_into_copy(data: History, name: str, rows: DataFrame) -> DataFrame:
     table, new = working_copy(data, name).writable(name), materialize(rows)
     table.upsert(new)

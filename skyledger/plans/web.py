@@ -1,4 +1,8 @@
-"""Queries behind the web page: bulk answers to its requests, and its JSON exports."""
+"""Queries behind the web page: bulk answers to its requests, and its JSON exports.
+
+The requests are the folder's `page_requests` table, or the Parquet files at `requests`. The latter
+lets them be answered from a warehouse.
+"""
 
 from datetime import date
 
@@ -9,9 +13,12 @@ from skyledger.operators import serving
 from skyledger.operators.reports import monthly_reports
 from skyledger.plans import sql_fragments as sql
 from skyledger.plans.readings import LATEST_READINGS_SQL, LONGEST_DAY
+from skyledger.plans.workspace import working_copy
+from skyledger.schemas import REPORT_TABLES, STORE_TABLES, TABLES
 from skyledger.sources.folders import work_folder
 from skyledger.sources.snapshot import Snapshot
 from skyledger.sources.warehouse import open_history
+from skyledger.streaming.ingest import start_ingest
 
 _REQUESTS = r"""requests AS (
     SELECT *, coalesce(regexp_full_match(city_id_arg, ' *[+-]?\d+ *'), false) AS has_city,
@@ -19,12 +26,18 @@ _REQUESTS = r"""requests AS (
     FROM page_requests)"""
 
 
-def serve_graph_requests(spark: SparkSession, folder: str) -> DataFrame:
+def _requests(spark: SparkSession, folder: str, location: str | None) -> DataFrame:
+    location = location or Snapshot(spark, folder).location("page_requests")
+    return spark.read.schema(TABLES["page_requests"]).parquet(location)
+
+
+def serve_graph_requests(
+    spark: SparkSession, folder: str, requests: str | None = None
+) -> DataFrame:
     """The answer to every request for a temperature curve."""
-    data = Snapshot(spark, folder)
-    requests = data.table("page_requests")
-    readings = data.readings(serving.graph_days(requests))
-    return serving.answer_graph_requests(requests, readings, data.cities())
+    data, asked = open_history(spark, folder), _requests(spark, folder, requests)
+    readings = data.readings(serving.graph_days(asked))
+    return serving.answer_graph_requests(asked, readings, data.cities())
 
 
 SERVE_GRAPH_REQUESTS_SQL = f"""WITH {sql.CURVE_SLOTS}, {_REQUESTS},
@@ -45,11 +58,12 @@ LEFT JOIN last_words USING (local_date, hour)
 GROUP BY request_id, valid"""
 
 
-def serve_latest_requests(spark: SparkSession, folder: str) -> DataFrame:
+def serve_latest_requests(
+    spark: SparkSession, folder: str, requests: str | None = None
+) -> DataFrame:
     """The answer to every request for a city's latest weather."""
-    data = Snapshot(spark, folder)
-    requests = data.table("page_requests")
-    return serving.answer_latest_requests(requests, data.readings(), data.cities())
+    data, asked = open_history(spark, folder), _requests(spark, folder, requests)
+    return serving.answer_latest_requests(asked, data.readings(), data.cities())
 
 
 SERVE_LATEST_REQUESTS_SQL = f"""WITH {_REQUESTS}
@@ -63,12 +77,14 @@ FROM requests LEFT JOIN ({LATEST_READINGS_SQL}) USING (city_id)
 WHERE route = '/api/latest_weather_for_city'"""
 
 
-def serve_monthly_requests(spark: SparkSession, folder: str) -> DataFrame:
+def serve_monthly_requests(
+    spark: SparkSession, folder: str, requests: str | None = None
+) -> DataFrame:
     """The answer to every request for a monthly report."""
-    data = Snapshot(spark, folder)
+    data, asked = open_history(spark, folder), _requests(spark, folder, requests)
     means, extremes = data.table("monthly_avg_by_status"), data.table("monthly_extremes")
     reports = monthly_reports(means, extremes, data.cities())
-    return serving.answer_monthly_requests(data.table("page_requests"), reports)
+    return serving.answer_monthly_requests(asked, reports)
 
 
 SERVE_MONTHLY_REQUESTS_SQL = f"""WITH {sql.MONTHLY_REPORTS},
@@ -86,10 +102,22 @@ FROM asked
 LEFT JOIN monthly ON valid AND year(report_month) = in_year AND month(report_month) = in_month"""
 
 
-def freshness_at_request_time(spark: SparkSession, folder: str) -> DataFrame:
+def serve_from_live_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers to all three kinds of request, from a warehouse that ingest has just filled."""
+    data, state = Snapshot(spark, folder), work_folder(spark, "state")
+    warehouse = working_copy(data, *STORE_TABLES, *REPORT_TABLES)
+    start_ingest(data.message_stream(), warehouse, state, with_reports=True).awaitTermination()
+    routes = serve_graph_requests, serve_latest_requests, serve_monthly_requests
+    requests = data.location("page_requests")
+    return serving.all_answers(*(serve(spark, warehouse.root, requests) for serve in routes))
+
+
+def freshness_at_request_time(
+    spark: SparkSession, folder: str, requests: str | None = None
+) -> DataFrame:
     """How old a city's newest reading was at the moment each visitor asked for it."""
-    data = Snapshot(spark, folder)
-    return serving.freshness(data.table("page_requests"), data.readings(), data.cities())
+    data, asked = open_history(spark, folder), _requests(spark, folder, requests)
+    return serving.freshness(asked, data.readings(), data.cities())
 
 
 FRESHNESS_AT_REQUEST_TIME_SQL = f"""WITH {sql.READINGS}, {_REQUESTS},

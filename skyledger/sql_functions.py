@@ -13,9 +13,10 @@ in order; under a join or an aggregate, Spark leaves the sort out.
 """
 
 from skyledger.operators.hourly import hourly_summary, label_hours
-from skyledger.operators.readings import with_city
+from skyledger.operators.readings import link_facts_by_day, with_city
 from skyledger.operators.reports import monthly_reports, named_daily_reports
 from skyledger.sources.snapshot import History
+from skyledger.sources.warehouse import Warehouse
 
 DAY_AND_CITY = "recorded_date = on_day AND (of_city IS NULL OR city_id = of_city)"
 
@@ -46,13 +47,16 @@ FUNCTIONS = {
 def register_sql_functions(history: History) -> None:
     """Define the five functions in the history's session, over the files that it holds now."""
     readings, cities = history.readings(), history.cities()
+    by_day = readings
+    if not isinstance(history, Warehouse):
+        by_day = link_facts_by_day(history.table("weather"), history.table("weather_data"))
     means, extremes = history.table("monthly_avg_by_status"), history.table("monthly_extremes")
     views = {
         "skyledger_readings": with_city(readings, cities),
         "skyledger_daily_reports": named_daily_reports(history.table("daily_report"), cities),
         "skyledger_monthly_reports": monthly_reports(means, extremes, cities),
-        "skyledger_hourly_readings": label_hours(readings, cities),
-        "skyledger_hourly_summary": hourly_summary(readings, cities),
+        "skyledger_hourly_readings": label_hours(by_day, cities),
+        "skyledger_hourly_summary": hourly_summary(by_day, cities),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -14,13 +14,14 @@ from skyledger.plans.catalog import QUERIES
 from skyledger.schemas import STORE_TABLES
 from skyledger.sources.snapshot import Snapshot
 from skyledger.sql_functions import register_sql_functions
+from tests.measuring import rows_moved
 
 # Queries that write nothing on the way, so that one plan shows all of their work.
 SINGLE_PLAN_QUERIES = """
     plan_forecast_requests normalise_forecasts_keep_nulls forecast_revision_error parse_messages
     feed_quality_daily approx_arrival_lag daily_city_stats monthly_status_means monthly_extreme_days
     daily_reports_listing status_board latest_readings hourly_summary day_curves any_city_day_curves
-    local_day_stats country_day_curves serve_graph_requests serve_latest_requests
+    local_day_stats country_day_curves period_statistics serve_latest_requests
     serve_monthly_requests lost_readings_by_city reading_gaps interpolate_missing_hours frost_spells
     rolling_temperature_anomaly temperature_cube monthly_city_ranking approx_cities_per_status
     approx_weather_quantiles map_grid_hourly city_temperature_model
@@ -77,16 +78,45 @@ def test_filters_reach_the_scan(spark, small, name, table, pushed):
     assert scans and all(pushed in scan for scan in scans)
 
 
-def test_a_day_of_the_warehouse_is_one_pruned_scan(spark, odd, warehouse):
+def test_a_day_of_the_warehouse_needs_only_pruned_scans_of_the_links(spark, odd, warehouse):
     warehouse.import_tables(Snapshot(spark, odd), STORE_TABLES)
     (file,) = warehouse.readings([date(2024, 10, 5)]).inputFiles()
     assert "day=2024-10-05" in file
     register_sql_functions(warehouse)
     hours = spark.sql("SELECT * FROM get_hourly_weather_avg(DATE '2024-10-05', 1)")
     assert scans_of(hours, "weather_data") == []
-    (scan,) = scans_of(hours, "weather")
-    assert re.search(r"PartitionFilters: \[[^\]]*= 2024-10-05", scan)
-    assert "EqualTo(city_id,1)" in scan
+    all_statuses, other_statuses = scans_of(hours, "weather")
+    assert "Not(In(weather_status" in other_statuses
+    for scan in (all_statuses, other_statuses):
+        assert re.search(r"PartitionFilters: \[[^\]]*= 2024-10-05", scan)
+        assert "EqualTo(city_id,1)" in scan
+
+
+def test_sql_functions_rule_out_the_links_of_other_days_before_the_shuffle(spark, medium):
+    data = Snapshot(spark, medium)
+    links = data.table("weather").count()
+    register_sql_functions(data)
+    hours = spark.sql("SELECT count(*) FROM get_hourly_weather(DATE '2024-10-05')")
+    assert 0 < rows_moved(spark, hours.collect) < links / 4
+
+
+def test_hours_are_shuffled_once_after_the_join(spark, small):
+    data, summary = Snapshot(spark, small), QUERIES["hourly_summary"](spark, small)
+    joined = data.table("weather").count() + data.table("weather_data").count()
+    assert rows_moved(spark, summary.collect) < 1.55 * joined
+
+
+def test_graph_requests_broadcast_only_their_days(spark, small):
+    plan = plan_of(QUERIES["serve_graph_requests"](spark, small))
+    assert not re.findall("Cartesian|SinglePartition|Python|Pandas", plan)
+    assert set(re.findall(r"BroadcastExchange.*\n.*keys=\[(\w+)#\d+\]", plan)) == {"local_date"}
+    assert all("local_date" in join for join in re.findall("Broadcast.*Join.*", plan))
+
+
+def test_payloads_are_shuffled_before_parsing_only_on_request(spark, small, configure):
+    assert "Exchange" not in plan_of(QUERIES["parse_messages"](spark, small))
+    configure({"spark.skyledger.parseTasks": "3"})
+    assert QUERIES["parse_messages"](spark, small).rdd.getNumPartitions() == 3
 
 
 def test_joined_sql_functions_are_not_sorted(spark, small):
