@@ -1,8 +1,9 @@
 """What each subcommand does. A function's docstring is its help text."""
 
+import inspect
 import os
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from skyledger.cli.options import LIVE_TABLES
 from skyledger.domain import PUBLISHED_STATUSES, STORED_STATUSES
-from skyledger.jobs import exports, maintenance, page_database, publish, refresh
+from skyledger.jobs import exports, logbook, lookups, maintenance, page_database, publish, refresh
+from skyledger.jobs.aliases import merge_aliases
+from skyledger.jobs.archive import archive_months
 from skyledger.jobs.end_to_end import forecasts_to_reports
 from skyledger.jobs.load import load_messages
 from skyledger.jobs.quarantine import recover_statuses
-from skyledger.periods import local_date
+from skyledger.periods import chosen_month, local_date
 from skyledger.plans.catalog import QUERIES
 from skyledger.schemas import REPORT_TABLES, STORE_TABLES
 from skyledger.sources.database import Database
@@ -31,7 +34,7 @@ Command = Callable[[SparkSession, Namespace], None]
 
 COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
-QUERY_PARAMETERS = ("day", "city_id", "year", "month", "clock")
+QUERY_PARAMETERS = ("day", "city_id", "year", "month", "clock", "requests")
 
 
 def command(name: str, options: str = "") -> Callable[[Command], Command]:
@@ -57,11 +60,19 @@ def _source_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.source, args.batch_size).read_stream()
 
 
+def _given(args: Namespace, names: Sequence[str], function: Callable, title: str) -> dict:
+    """The named options that were given. One that the function does not take ends the command."""
+    given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    for name in given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{title} does not take --{name.replace('_', '-')}")
+    return given
+
+
 def _present(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(truncate=False)
+        result.show(24, truncate=False)
 
 
 @command("poll", "--locations --endpoint --responses --log --clock")
@@ -126,8 +137,10 @@ def _chain(spark: SparkSession, args: Namespace) -> None:
 @command("keep", "kind --source --output --state --interval --batch-size --history")
 def _keep(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table up to date from a topic."""
-    options = {"history": open_history(spark, args.history)} if args.history else {}
-    start, messages = LIVE_TABLES[args.kind], _source_stream(spark, args)
+    start = LIVE_TABLES[args.kind]
+    folders = _given(args, ["history"], start, args.kind)
+    options = {name: open_history(spark, folder) for name, folder in folders.items()}
+    messages = _source_stream(spark, args)
     start(messages, args.output, args.state, args.interval, **options).awaitTermination()
 
 
@@ -162,7 +175,7 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 @command("recover", "--warehouse --statuses")
 def _recover(spark: SparkSession, args: Namespace) -> None:
-    """Win back quarantined readings under a wider status list."""
+    """Load the quarantined readings that pass under a wider status list, and report them."""
     recover_statuses(Warehouse(spark, args.warehouse), args.statuses or PUBLISHED_STATUSES)
 
 
@@ -184,6 +197,19 @@ def _delete_dangling(spark: SparkSession, args: Namespace) -> None:
     maintenance.delete_dangling(Warehouse(spark, args.warehouse))
 
 
+@command("merge-aliases", "--warehouse")
+def _merge_aliases(spark: SparkSession, args: Namespace) -> None:
+    """Merge the cities that are one place under several names."""
+    merge_aliases(Warehouse(spark, args.warehouse))
+
+
+@command("archive", "--warehouse --archive --year --month")
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Complete the reports of all months before the given or current one, and archive them."""
+    kept, warehouse = chosen_month(args.year, args.month)[0], Warehouse(spark, args.warehouse)
+    archive_months(warehouse, Warehouse(spark, args.archive), kept.year, kept.month)
+
+
 @command("audit", "--tables --output")
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """List dangling ids and repeated keys."""
@@ -214,6 +240,19 @@ def _refresh_database(spark: SparkSession, args: Namespace) -> None:
     page_database.refresh_database_reports(_database(spark), args.clock or _now())
 
 
+@command("curve", "--tables --day --city-id --save")
+def _curve(spark: SparkSession, args: Namespace) -> None:
+    """Give the 24-hour temperature curve of a local day, today by default, for one city or any."""
+    history, day = open_history(spark, args.tables), args.day or local_date(_now())
+    _present(lookups.day_curve(history, day, args.city_id), args)
+
+
+@command("losses", "--log --save")
+def _losses(spark: SparkSession, args: Namespace) -> None:
+    """Count the readings that each city lost according to a publisher's log."""
+    _present(logbook.count_losses(spark, args.log), args)
+
+
 @command("sql", "statement --tables --save")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a statement that may call the stored table functions."""
@@ -221,12 +260,11 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _present(spark.sql(args.statement), args)
 
 
-@command("query", "name --tables --save --day --city-id --year --month --clock")
+@command("query", "name --tables --save --day --city-id --year --month --clock --requests")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, with those of its parameters that are given."""
-    given = {name: getattr(args, name) for name in QUERY_PARAMETERS}
-    parameters = {name: value for name, value in given.items() if value is not None}
-    _present(QUERIES[args.name](spark, args.tables, **parameters), args)
+    query = QUERIES[args.name]
+    _present(query(spark, args.tables, **_given(args, QUERY_PARAMETERS, query, args.name)), args)
 
 
 @command("queries")

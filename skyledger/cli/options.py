@@ -27,12 +27,13 @@ OPTIONS = {
     "--locations": {"nargs": "+", "help": "Latin-1 CSV lists with city, lat and lng"},
     "--responses": {"help": "Parquet folder of recorded service calls"},
     "--endpoint": {"help": "URL of the forecast service's position query"},
-    "--log": {"help": "folder of the CSV failure log"},
+    "--log": {"help": "the publisher's CSV log of timestamp, event and details"},
     "--source": {"help": f"topic to read: {TOPIC}"},
     "--target": {"help": f"topic to write: {TOPIC}"},
     "--dead-letters": {"help": f"topic for dropped payloads: {TOPIC}"},
     "--state": {"help": "folder in which the stream saves its position"},
     "--output": {"help": "folder to write to"},
+    "--archive": {"help": "root folder of the archived facts and links"},
     "--where": {"help": "SQL condition on the rows to delete"},
     "--load-name": {"help": "names these messages; repeating a load adds nothing"},
     "--days": {"nargs": "+", "type": date.fromisoformat, "help": "UTC dates"},
@@ -44,6 +45,7 @@ OPTIONS = {
     "--city-id": {"default": None, "type": int, "help": "one city instead of all"},
     "--year": {"default": None, "type": int},
     "--month": {"default": None, "type": int, "help": "1 to 12"},
+    "--requests": {"default": None, "help": "Parquet files of page requests to answer"},
     "--statuses": {"default": None, "nargs": "+", "help": "the statuses to accept"},
     "--history": {"default": None, "help": "tables whose readings monthly-records starts from"},
     "--with-reports": {"default": False, "action": "store_true", "help": "also repair reports"},

@@ -9,14 +9,15 @@ from skyledger.domain import FORECAST_PARAMETERS, PRECIPITATION_NAMES
 from skyledger.jobs import end_to_end, logbook, publish
 from skyledger.operators import forecasts
 from skyledger.operators.locations import plan_requests
-from skyledger.operators.messages import decode_messages
+from skyledger.operators.messages import decode_messages, judge_messages
 from skyledger.plans import sql_fragments as sql
+from skyledger.plans.logs import LOST_READINGS_BY_CITY_SQL
 from skyledger.plans.messages import VALIDATE_MESSAGES_SQL
 from skyledger.plans.workspace import report_listing
 from skyledger.schemas import MESSAGE_FIELDS
 from skyledger.sources.folders import materialize, work_folder
 from skyledger.sources.snapshot import Snapshot
-from skyledger.sources.text_files import write_location_list
+from skyledger.sources.text_files import write_csv, write_location_list
 from skyledger.sources.topics import FolderTopic
 
 _LOCATIONS = r"""usable AS (
@@ -132,7 +133,7 @@ def publish_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     data, work = Snapshot(spark, folder), work_folder(spark, "publisher")
     topic, responses = FolderTopic(spark, f"{work}/topic"), data.location("forecast_responses")
     lists = _location_list(data, work)
-    publish.publish_forecasts(spark, lists, responses, topic, f"{work}/failure_log")
+    publish.publish_forecasts(spark, lists, responses, topic, f"{work}/event_log")
     messages = decode_messages(topic.read()).select(*MESSAGE_FIELDS)
     return messages.withColumn("temperature", F.col("temperature").try_cast("bigint"))
 
@@ -147,6 +148,42 @@ SELECT city, lat AS latitude, lng AS longitude, {_MEASURES},
 FROM filled JOIN listed USING (location_id)"""
 
 
+def publish_and_count_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, the losses in the publisher's log after one more run, and what that run sent."""
+    data, work = Snapshot(spark, folder), work_folder(spark, "publisher")
+    topic, log = FolderTopic(spark, f"{work}/topic"), f"{work}/event_log"
+    earlier = data.table("publisher_log").distinct()
+    write_csv(earlier.select(F.col("logged_at").alias("timestamp"), "event", "details"), log)
+    calls = forecasts.last_calls(data.table("forecast_responses"))
+    publish.publish_responses(calls, data.table("locations"), topic, log)
+
+    named = decode_messages(topic.read()).select(*topic.read().columns, F.col("city").alias("name"))
+    sent = judge_messages(named).groupBy(F.col("name").alias("city"))
+    counts = sent.agg(F.count("*").alias("published"), F.count("reject_reason").alias("rejected"))
+    return logbook.count_losses(spark, log).join(counts, "city", "full").fillna(0)
+
+
+PUBLISH_AND_COUNT_LOSSES_SQL = f"""WITH {_LOCATIONS}, {_FIRST_VALUES},
+last_calls AS (
+    SELECT DISTINCT ON (fetch_id) * FROM forecast_responses
+    ORDER BY fetch_id, attempt DESC, response_id DESC),
+fetches AS (
+    SELECT city, lat, lng,
+           http_status IS DISTINCT FROM 200 OR json_valid(body) IS NOT true AS failed,
+           NOT failed AND reject_reason IS NULL AS sent, coalesce(kelvin, 0) AS kelvin,
+           coalesce(wind, 0) AS wind, coalesce(code, 0) AS code
+    FROM last_calls JOIN usable USING (location_id) LEFT JOIN firsts USING (response_id)),
+counts AS (
+    SELECT city, failed::INT AS fetch_failed, (NOT failed AND NOT sent)::INT AS data_invalid,
+           0 AS queue_full, 0 AS publish_failed, sent::INT AS published,
+           (sent AND (length(city) > 100 OR NOT list_contains({sql.STATUS_LIST}, precipitation)
+                      OR greatest(abs(coalesce(temperature, 1000)), abs(wind_speed),
+                                  round(abs(lat), 6), round(abs(lng), 6)) >= 1000))::INT AS rejected
+    FROM (SELECT *, {_MEASURES} FROM fetches)
+    UNION ALL SELECT * EXCLUDE (stored_readings), 0, 0 FROM ({LOST_READINGS_BY_CITY_SQL}))
+SELECT city, sum(COLUMNS(* EXCLUDE (city)))::BIGINT FROM counts GROUP BY city"""
+
+
 def forecasts_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The reports that come out when the recorded responses run through the whole chain."""
     data, work = Snapshot(spark, folder), work_folder(spark, "chain")

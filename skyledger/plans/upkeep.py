@@ -1,17 +1,24 @@
-"""Queries that audit the store and delete from copies of it."""
+"""Queries that audit the store and that delete, merge and archive in copies of it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.domain import STAND_IN_TEMPERATURE
 from skyledger.functions.geo import off_map
+from skyledger.jobs.aliases import merge_aliases
+from skyledger.jobs.archive import archive_months
 from skyledger.jobs.maintenance import audit, delete_cities, delete_dangling, delete_facts
 from skyledger.operators.integrity import deleted_rows, deletions_per_day
+from skyledger.operators.joins import with_city_name
+from skyledger.operators.reports import DAILY_VALUES
 from skyledger.plans import sql_fragments as sql
+from skyledger.plans.places import CITY_ALIAS_GROUPS_SQL
 from skyledger.plans.workspace import working_copy
-from skyledger.schemas import FOREIGN_KEYS
+from skyledger.schemas import FOREIGN_KEYS, REPORT_TABLES, STORE_TABLES
 from skyledger.sources.folders import work_folder
-from skyledger.sources.warehouse import open_history
+from skyledger.sources.warehouse import Warehouse, open_history
+
+CITY_DAY = ["city_id", "report_date"]
 
 
 def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +99,60 @@ UNION ALL SELECT 'daily_report', city_id, report_date FROM daily_report
 WHERE city_id NOT IN (FROM known)
 UNION ALL SELECT 'monthly_extremes', NULL, report_month FROM monthly_extremes
 WHERE min_city_id NOT IN (FROM known) OR max_city_id NOT IN (FROM known)"""
+
+
+def _links_per_day(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse.readings().groupBy("city_id", "recorded_date").count().toDF(*CITY_DAY, name)
+
+
+def merge_city_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and reports per city and day, once each place is left with one of its names."""
+    warehouse = working_copy(open_history(spark, folder), "city", *FOREIGN_KEYS)
+    merge_aliases(warehouse)
+    counts = _links_per_day(warehouse, "readings")
+    days = counts.join(warehouse.table("daily_report"), CITY_DAY, "full")
+    named = with_city_name(days.fillna(0, "readings"), warehouse.cities(), "city")
+    return named.select(*CITY_DAY, "city", "readings", *DAILY_VALUES)
+
+
+MERGE_CITY_ALIASES_SQL = f"""WITH {sql.READINGS}, places AS ({CITY_ALIAS_GROUPS_SQL}),
+moved AS (
+    SELECT canonical_id AS city_id, recorded_at, temperature_celsius, group_size
+    FROM readings JOIN places USING (city_id)),
+stored AS (
+    SELECT report_date, canonical_id AS city_id,
+           min(min_temp) AS min_temp, max(max_temp) AS max_temp,
+           arg_min(avg_temp, d.city_id) AS avg_temp
+    FROM daily_report d JOIN places USING (city_id) GROUP BY 1, 2),
+fresh AS {sql.daily_of("moved WHERE group_size > 1")},
+counts AS (SELECT city_id, recorded_at::DATE AS report_date, count(*) AS n FROM moved GROUP BY ALL)
+SELECT city_id, report_date, name AS city, coalesce(n, 0) AS readings, min_temp, max_temp, avg_temp
+FROM {sql.upserted("stored", "fresh", "report_date, city_id")}
+FULL JOIN counts USING (city_id, report_date) JOIN city ON id = city_id"""
+
+
+def archive_closed_months(
+    spark: SparkSession, folder: str, year: int = 2024, month: int = 11
+) -> DataFrame:
+    """Per city and day, where its links lie and its report, once earlier months are archived."""
+    data = open_history(spark, folder)
+    warehouse, archive = working_copy(data, *STORE_TABLES, *REPORT_TABLES), working_copy(data)
+    archive_months(warehouse, archive, year, month)
+    return (
+        _links_per_day(warehouse, "live_links")
+        .join(_links_per_day(archive, "archived_links"), CITY_DAY, "full")
+        .join(warehouse.table("daily_report").drop("month"), CITY_DAY, "full")
+        .fillna(0, ["live_links", "archived_links"])
+    )
+
+
+ARCHIVE_CLOSED_MONTHS_SQL = f"""WITH {sql.READINGS},
+fresh AS {sql.daily_of("readings WHERE recorded_date < DATE '2024-11-01'")},
+counts AS (
+    SELECT city_id, recorded_at::DATE AS report_date,
+           count(*) FILTER (recorded_at >= DATE '2024-11-01') AS live, count(*) - live AS archived
+    FROM weather JOIN weather_data f ON f.id = weather_data_id GROUP BY 1, 2)
+SELECT city_id, report_date, coalesce(live, 0) AS live_links,
+       coalesce(archived, 0) AS archived_links, min_temp, max_temp, avg_temp
+FROM {sql.upserted("daily_report", "fresh", "report_date, city_id")}
+FULL JOIN counts USING (city_id, report_date)"""

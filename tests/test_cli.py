@@ -36,6 +36,11 @@ def test_a_missing_location_is_refused(capsys):
     assert "--warehouse" in capsys.readouterr().err
 
 
+def test_an_option_that_the_query_does_not_take_is_refused(run):
+    with pytest.raises(SystemExit, match="status_board does not take --city-id"):
+        run("query status_board --tables @none --city-id 1")
+
+
 def test_every_query_is_listed_with_a_description(run, capsys):
     run("queries")
     lines = capsys.readouterr().out.splitlines()
@@ -64,6 +69,7 @@ def test_from_responses_to_exports(spark, run, snapshot_of, tmp_path):
     run("compact --warehouse @warehouse")
     run("refresh --warehouse @warehouse --clock 2024-12-05T13:00")
     run("export --tables @warehouse --output @site --day 2024-12-05")
+    run("curve --tables @warehouse --day 2024-12-05 --city-id 1 --save @curve")
     run("replay --tables @warehouse --target @again")
     run("query daily_reports_for_month --tables @warehouse --year 2024 --month 12 --save @month")
     run("sql 'SELECT avg_temp FROM get_monthly_report(2024, 12)' --tables @warehouse --save @mean")
@@ -73,6 +79,7 @@ def test_from_responses_to_exports(spark, run, snapshot_of, tmp_path):
 
     assert saved("latest", "city", "temperature_celsius") == [("Aarhus", 10)]
     assert saved("month") == [("2024-12-05", 1, "Aarhus", 4, 10, 7)]
+    assert saved("curve")[11:14] == [(11, 4), (12, None), (13, 10)]
     assert saved("mean") == [(7,)]
     assert FolderTopic(spark, f"{tmp_path}/again").read().count() == 2
     panel = json.loads("".join(file.read_text() for file in files_under(tmp_path / "site/panels")))

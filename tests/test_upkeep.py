@@ -1,15 +1,21 @@
-"""Refreshing reports, deleting with dependents, and auditing."""
+"""Refreshing reports, deleting with dependents, merging, archiving and auditing."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
+from skyledger.jobs.aliases import merge_aliases
+from skyledger.jobs.archive import archive_months
 from skyledger.jobs.maintenance import audit, delete_cities, delete_facts
 from skyledger.jobs.refresh import backfill_reports, refresh_current_reports
 from skyledger.plans.reports import REPORT_BACKFILL_SQL, REPORT_REFRESH_CYCLE_SQL
 from skyledger.plans.workspace import report_listing
 from skyledger.schemas import REPORT_TABLES, STORE_TABLES
 from skyledger.sources.snapshot import Snapshot
+from skyledger.sources.tables import ParquetTable
+from skyledger.sources.warehouse import Warehouse
 from tests.builders import cities, files_under, plain_rows, store
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -92,3 +98,48 @@ def test_the_audit_finds_repeated_keys_in_otherwise_sound_tables(spark, snapshot
             ("monthly_avg_by_status", '{"report_month":"2024-10-01","weather_status":"Rain"}', 2),
         ],
     )
+
+
+def test_merging_aliases_survives_a_stop_and_leaves_no_trace_of_them(
+    snapshot_of, warehouse, tmp_path, monkeypatch
+):
+    warehouse.import_tables(snapshot_of(**SOUND_TABLES | {"city": cities("Ry", " RY")}), ALL_TABLES)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ParquetTable, "delete_matching", Mock(side_effect=OSError))
+        merge_aliases(warehouse)
+    merge_aliases(warehouse)
+    assert row_counts(warehouse) == [1, 3, 3, 3, 1, 3]
+    assert_same_rows(warehouse.table("weather").select("id", "city_id"), [(1, 1), (2, 1), (3, 1)])
+    daily = plain_rows(warehouse.table("daily_report"), "report_date", "city_id", "avg_temp")
+    assert sorted(daily) == [("2024-09-01", 1, 4), ("2024-10-01", 1, 4), ("2024-10-02", 1, -273)]
+    extremes = warehouse.table("monthly_extremes")
+    assert set(plain_rows(extremes, "min_city_id", "max_city_id")) == {(1, 1)}
+    files = files_under(tmp_path)
+    merge_aliases(warehouse)
+    assert files_under(tmp_path) == files
+
+
+def test_archiving_survives_a_stop_with_half_of_a_month_gone(
+    spark, snapshot_of, warehouse, tmp_path, monkeypatch
+):
+    days = {"2024-10-01": 2, "2024-10-31": 6, "2024-11-01": 9}
+    tables = store((1, day, degrees, 1, "Rain") for day, degrees in days.items())
+    tables["weather"].append((4, 1, 404))
+    warehouse.import_tables(snapshot_of(city=cities("A"), **tables), STORE_TABLES)
+    archive, clear = Warehouse(spark, f"{tmp_path}/archive"), ParquetTable.clear
+
+    def clear_one_day(table, partitions):
+        clear(table, [min(partitions)])
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetTable, "clear", clear_one_day)
+        archive_months(warehouse, archive, 2024, 11)
+    archive_months(warehouse, archive, 2024, 11)
+    assert (row_counts(warehouse), row_counts(archive)) == ([1, 1, 2, 2, 1, 1], [0, 2, 2, 0, 0, 0])
+    assert plain_rows(warehouse.table("monthly_avg_by_status"), "avg_temp") == [(4,)]
+    files = files_under(tmp_path)
+    archive_months(warehouse, archive, 2024, 11)
+    assert files_under(tmp_path) == files
+    with pytest.raises(ValueError, match="apart"):
+        archive_months(warehouse, warehouse, 2024, 12)
