@@ -98,10 +98,11 @@ def _normals(described: DataFrame, cities: DataFrame) -> DataFrame:
 
 def _status_surprises(described: DataFrame, cities: DataFrame) -> DataFrame:
     """Per band of conditions, how much rarer each status is than the commonest, as a logarithm."""
-    with_status = known_cities(described.where(F.col("weather_status").isNotNull()), cities)
+    with_status = described.where(F.col("weather_status").isNotNull())
+    per_city = known_cities(with_status.groupBy("city_id", *CONDITIONS, "status").count(), cities)
     commonest = F.max("count").over(Window.partitionBy(CONDITIONS))
     surprise = F.log(commonest / F.col("count")).alias("status_surprise")
-    counts = with_status.groupBy(*CONDITIONS, "status").count()
+    counts = per_city.groupBy(*CONDITIONS, "status").agg(F.sum("count").alias("count"))
     return counts.select(*CONDITIONS, "status", surprise)
 
 
