@@ -21,7 +21,8 @@ def sort_messages(
 
     Repeating this under the same `load` name adds nothing.
     """
-    with cached(judge_messages(envelopes, statuses).withColumn("load", F.lit(load))) as judged:
+    origin = {"load": F.lit(load), "recovery": F.lit(None).cast("string")}
+    with cached(judge_messages(envelopes, statuses).withColumns(origin)) as judged:
         run_together(
             warehouse.spark,
             lambda: warehouse.accepted.append_missing(accepted(judged)),

@@ -12,6 +12,9 @@ from skyledger.functions.times import hour_label, hour_start
 from skyledger.operators.joins import known_cities, with_city_name
 from skyledger.operators.readings import for_city, on_days
 
+HOUR_KEY = ("city_id", "recorded_date", "hour")
+DOMINANT_STATUS = "if(other_count >= count_to_win, other, commonest) AS dominant_status"
+
 
 def label_hours(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Add `city_name` and `recorded_hour` (`HH:00:00`) to every reading."""
@@ -38,21 +41,35 @@ def hourly_readings(
     )
 
 
-def hourly_summary(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """Mean temperature, mean wind and the most frequent status per city and UTC hour.
+def hour_totals(readings: DataFrame, *also_by: str) -> DataFrame:
+    """Per city and UTC `hour`, the means and the `commonest` of the stored statuses and null.
 
-    Null competes, and ties follow the stored statuses, then any other text, then null. One hash
-    aggregate counts the stored statuses; only the rare readings with another are grouped twice.
+    Any other status needs `count_to_win` readings to be more frequent, or to win the tie with null.
     """
-    key, status = ["city_id", "recorded_date", "hour"], F.col("weather_status")
-    readings = readings.withColumn("hour", F.hour("recorded_at"))
-    counted = readings.groupBy(key).agg(
+    key = [*HOUR_KEY, *also_by]
+    by_hour = readings.withColumn("hour", F.hour("recorded_at")).groupBy(key)
+    counted = by_hour.agg(
         exact_mean(F.col("temperature_celsius")).alias("avg_temp"),
         exact_mean(F.col("wind_speed_ms")).alias("avg_wind"),
-        *status_counters(status),
+        *status_counters(F.col("weather_status")),
     )
-    others = (
+    *stored, missing = STATUS_COUNTERS
+    return counted.select(
+        *key,
+        hour_label(F.col("hour")).alias("recorded_hour"),
+        "avg_temp",
+        "avg_wind",
+        commonest_status().alias("commonest"),
+        F.greatest(F.greatest(*stored) + 1, missing).alias("count_to_win"),
+    )
+
+
+def other_statuses(readings: DataFrame, *also_by: str) -> DataFrame:
+    """For the hours that have statuses outside the stored ones: the commonest, and its count."""
+    key, status = [*HOUR_KEY, *also_by], F.col("weather_status")
+    return (
         readings.where(~status.isin(list(STORED_STATUSES)))
+        .withColumn("hour", F.hour("recorded_at"))
         .groupBy(*key, status)
         .count()
         .groupBy(key)
@@ -61,18 +78,23 @@ def hourly_summary(readings: DataFrame, cities: DataFrame) -> DataFrame:
             F.max("count").alias("other_count"),
         )
     )
-    *stored, missing = map(F.col, STATUS_COUNTERS)
-    other_wins = (F.col("other_count") > F.greatest(*stored)) & (F.col("other_count") >= missing)
-    dominant = F.when(other_wins, F.col("other")).otherwise(commonest_status())
-    hours = counted.join(others, key, "left").withColumn("dominant_status", dominant)
+
+
+def hourly_summary(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """Mean temperature, mean wind and the most frequent status per city and UTC hour.
+
+    Null competes, and ties follow the stored statuses, then any other text, then null. One hash
+    aggregate counts the stored statuses; only the rare readings with another are grouped twice.
+    """
+    hours = hour_totals(readings).join(other_statuses(readings), list(HOUR_KEY), "left")
     return with_city_name(hours, cities).select(
         "city_id",
         "city_name",
         "recorded_date",
-        hour_label(F.col("hour")).alias("recorded_hour"),
+        "recorded_hour",
         "avg_temp",
         "avg_wind",
-        "dominant_status",
+        F.expr(DOMINANT_STATUS),
     )
 
 

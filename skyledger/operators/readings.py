@@ -41,18 +41,19 @@ def link_facts(
 
 
 def link_facts_by_day(links: DataFrame, facts: DataFrame) -> DataFrame:
-    """All readings, for a query that goes on to pick one `recorded_date`.
+    """All readings, for a query that goes on to pick one day by both `recorded_date` and `day`.
 
     That filter leaves one row of the days' id ranges, which rules out most links before they are
     shuffled. There is a range per calendar day at most, however many facts there are.
     """
     day = F.to_date("recorded_at")
-    ranges = facts.groupBy(day.alias("recorded_date")).agg(
+    ranges = facts.groupBy(day.alias("day")).agg(
         F.min("id").alias("lowest"), F.max("id").alias("highest")
     )
-    nearby = links.join(F.broadcast(ranges), F.expr("weather_data_id BETWEEN lowest AND highest"))
+    in_range = F.col("weather_data_id").between(F.col("lowest"), F.col("highest"))
+    nearby = links.join(F.broadcast(ranges), in_range)
     linked = with_facts(nearby.withColumnRenamed("id", "link_id"), facts)
-    return linked.where(day == F.col("recorded_date")).drop("lowest", "highest")
+    return linked.where(day == F.col("day")).withColumn("recorded_date", day)
 
 
 def on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:

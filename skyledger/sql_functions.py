@@ -12,13 +12,14 @@ An omitted or null optional argument means no filter. Selected on its own, a fun
 in order; under a join or an aggregate, Spark leaves the sort out.
 """
 
-from skyledger.operators.hourly import hourly_summary, label_hours
+from skyledger.operators.hourly import DOMINANT_STATUS, hour_totals, label_hours, other_statuses
+from skyledger.operators.joins import with_city_name
 from skyledger.operators.readings import link_facts_by_day, with_city
 from skyledger.operators.reports import monthly_reports, named_daily_reports
 from skyledger.sources.snapshot import History
 from skyledger.sources.warehouse import Warehouse
 
-DAY_AND_CITY = "recorded_date = on_day AND (of_city IS NULL OR city_id = of_city)"
+DAY_AND_CITY = "recorded_date = on_day AND day = on_day AND (of_city IS NULL OR city_id = of_city)"
 
 # The functions only filter views over the library's operators, so SQL and Python cannot disagree.
 # Catalyst moves the filters below the views' joins and aggregates.
@@ -38,8 +39,10 @@ FUNCTIONS = {
         FROM skyledger_hourly_readings WHERE {DAY_AND_CITY}
         ORDER BY city_name, recorded_hour, link_id""",
     "get_hourly_weather_avg(on_day DATE, of_city BIGINT DEFAULT NULL)": f"""
-        SELECT city_id, city_name, recorded_hour, avg_temp, avg_wind, dominant_status
-        FROM skyledger_hourly_summary WHERE {DAY_AND_CITY}
+        SELECT city_id, city_name, recorded_hour, avg_temp, avg_wind, {DOMINANT_STATUS}
+        FROM (SELECT * FROM skyledger_hour_totals WHERE {DAY_AND_CITY})
+        LEFT JOIN (SELECT * FROM skyledger_other_statuses WHERE {DAY_AND_CITY})
+        USING (city_id, hour)
         ORDER BY city_name, recorded_hour""",
 }
 
@@ -47,7 +50,7 @@ FUNCTIONS = {
 def register_sql_functions(history: History) -> None:
     """Define the five functions in the history's session, over the files that it holds now."""
     readings, cities = history.readings(), history.cities()
-    by_day = readings
+    by_day = readings.withColumn("day", readings["recorded_date"])
     if not isinstance(history, Warehouse):
         by_day = link_facts_by_day(history.table("weather"), history.table("weather_data"))
     means, extremes = history.table("monthly_avg_by_status"), history.table("monthly_extremes")
@@ -56,7 +59,8 @@ def register_sql_functions(history: History) -> None:
         "skyledger_daily_reports": named_daily_reports(history.table("daily_report"), cities),
         "skyledger_monthly_reports": monthly_reports(means, extremes, cities),
         "skyledger_hourly_readings": label_hours(by_day, cities),
-        "skyledger_hourly_summary": hourly_summary(by_day, cities),
+        "skyledger_hour_totals": with_city_name(hour_totals(by_day, "day"), cities),
+        "skyledger_other_statuses": other_statuses(by_day, "day"),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -100,7 +100,8 @@ def test_sql_functions_rule_out_the_links_of_other_days_before_the_shuffle(spark
     assert 0 < rows_moved(spark, hours.collect) < links / 4
 
 
-def test_hours_are_shuffled_once_after_the_join(spark, small):
+def test_hours_are_shuffled_once_after_the_join(spark, small, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
     data, summary = Snapshot(spark, small), QUERIES["hourly_summary"](spark, small)
     joined = data.table("weather").count() + data.table("weather_data").count()
     assert rows_moved(spark, summary.collect) < 1.55 * joined

@@ -82,3 +82,12 @@ def test_statistics_take_a_missing_year_from_the_local_clock(spark, small):
     assert kinds(year=1999) == set()
     with pytest.raises(ValueError, match="1 to 12"):
         kinds(month=0)
+
+
+def test_a_status_outside_the_stored_ones_competes_for_the_hour(spark, snapshot_of):
+    hours = [["Fog", "Fog", "Hail"], ["Fog", "Hail"], ["Fog", "Ash", None], ["Fog", None, None]]
+    readings = [(1, f"{DAY} 0{n}:00", 0, 0, of) for n, hour in enumerate(hours) for of in hour]
+    folder = snapshot_of(city=cities("A"), **store(readings)).folder
+    for name in ("hourly_summary", "sql_table_functions"):
+        found = QUERIES[name](spark, folder, DAY).orderBy("recorded_hour").collect()
+        assert [row.dominant_status for row in found] == ["Fog", "Hail", "Ash", None]
