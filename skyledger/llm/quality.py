@@ -63,6 +63,19 @@ class QualityRules:
     min_reference_documents: int = 3
 
 
+def _may_repeat(tokens: Column) -> Column:
+    """False if no four words in a row occur twice, which their hashes show for most texts."""
+
+    def doubled(hashes: Column, span: int) -> Column:
+        following = F.slice(hashes, span + 1, F.size(hashes))
+        return F.zip_with(hashes, following, lambda a, b: a.bitwiseXOR(F.shiftleft(b, span)))
+
+    singles = F.transform(tokens, lambda word: F.xxhash64(word))
+    fours = let(let(singles, lambda ones: doubled(ones, 1)), lambda twos: doubled(twos, 2))
+    # The last three are null and count as one.
+    return F.size(F.array_distinct(fours)) < F.size(tokens) - 2
+
+
 def _repeat_words(tokens: Column) -> Column:
     """How many words lie in a window that occurs twice or more."""
     starts = F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW)
@@ -86,11 +99,8 @@ def _repeat_words(tokens: Column) -> Column:
 
         return total(F.transform(found, newly_covered))
 
-    # Distinct hashes prove that no window repeats, which spares most texts the sort.
-    hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start))))
-    none_repeat = (F.size(tokens) <= REPEAT_WINDOW) | (F.size(hashes) == F.size(starts))
     exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
-    return F.when(none_repeat, 0).otherwise(exact)
+    return F.when((F.size(tokens) > REPEAT_WINDOW) & _may_repeat(tokens), exact).otherwise(0)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -149,23 +159,29 @@ def common_words(documents: DataFrame, rules: QualityRules) -> dict[str, list[st
 
 def _measure(documents: DataFrame, vocabulary: set[str], rules: QualityRules) -> DataFrame:
     """All that the rules need to know of each text, in one pass and without a shuffle."""
-    text, tokens = F.col("text"), F.col("tokens")
+    text = F.col("text")
     texts = documents.select(
         "doc_id", "lang", F.xxhash64(text).alias("text_hash"), F.nvl(text, F.lit("")).alias("text")
     )
-    common = F.filter(tokens, lambda word: word.isin(sorted(vocabulary)))
-    counted = with_evaluated(
-        with_evaluated(texts, tokens=words(text)),
-        n_chars=F.length(text),
-        n_words=F.size(tokens).cast("long"),
-        word_chars=F.length(F.concat_ws("", tokens)).cast("long"),
-        n_dup_lines=_duplicate_lines(text).cast("long"),
-        n_repeat_words=_repeat_words(tokens),
-        rarer_counts=_rarer_class_counts(text).cast("array<long>"),
-        word_counts=let(F.sort_array(common), _tally),
+
+    def of_words(tokens: Column) -> Column:
+        common = F.filter(tokens, lambda word: word.isin(sorted(vocabulary)))
+        return F.struct(
+            F.size(tokens).cast("long").alias("n_words"),
+            F.length(F.concat_ws("", tokens)).cast("long").alias("word_chars"),
+            _repeat_words(tokens).alias("n_repeat_words"),
+            let(F.sort_array(common), _tally).alias("word_counts"),
+        )
+
+    counted = texts.select(
+        *("doc_id", "lang", "text_hash"),
+        F.inline(F.array(let(words(text), of_words))),
+        F.length(text).alias("n_chars"),
+        _duplicate_lines(text).cast("long").alias("n_dup_lines"),
+        _rarer_class_counts(text).cast("array<long>").alias("rarer_counts"),
     )
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    return counted.drop("text", "tokens").withColumns(
+    return counted.withColumns(
         {
             "n_symbols": F.col("rarer_counts")[RARER_CLASSES.index(SYMBOLS)],
             "base_failed": (F.col("n_words") < rules.min_words) | repetitive,
@@ -219,18 +235,21 @@ def _references(measured: DataFrame, vocabularies: dict[str, list[str]], minimum
 def jensen_shannon(left: Column, right: Column) -> Column:
     """The Jensen-Shannon distance, from 0 to 1, of two arrays of shares that each sum to 1."""
 
-    def part(share: Column, other: Column) -> Column:
-        return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (share + other)))
+    def information(share: Column) -> Column:
+        return F.coalesce(-share * F.ln(share), F.lit(0.0))
+
+    def gained(p: Column, q: Column) -> Column:
+        return information(p + q) - information(p) - information(q)
 
-    divergence = total(F.zip_with(left, right, lambda p, q: part(p, q) + part(q, p)), "double")
-    return F.sqrt(F.abs(divergence) / 2)
+    divergence = 1 + total(F.zip_with(left, right, gained), "double") / (2 * math.log(2))
+    return F.sqrt(F.greatest(F.round(divergence, 12), F.lit(0.0)))
 
 
 def _compare(reference: Column, rules: QualityRules) -> Column:
     """A document's distances from a reference, led by `divergence`: the worse, over its limit."""
     classes, common = reference["class_shares"], reference["word_shares"]
     distances = F.array(
-        jensen_shannon(_class_shares(), classes),
+        jensen_shannon(F.col("class_shares"), classes),
         jensen_shannon(_word_shares(reference["words"]), common),
     )
 
@@ -266,7 +285,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     nearest = F.array_min(F.transform(references, lambda reference: _compare(reference, rules)))
     nearest = F.when(F.col("n_words") > 0, nearest)
     diverges = F.nvl(F.col("nearest.divergence") > 1, F.lit(False))
-    return with_evaluated(measured, nearest=nearest).select(
+    shares = with_evaluated(measured, class_shares=_class_shares())
+    return with_evaluated(shares, nearest=nearest).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         "base_failed",
         (~F.col("base_failed") & ~diverges).alias("kept"),
