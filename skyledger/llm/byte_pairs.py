@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 
 from skyledger.llm.ragged import Ragged, distinct_words, offsets_of
@@ -17,6 +18,10 @@ send_with_tasks(__name__)
 
 # How the public byte-level vocabularies split text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern's lookahead overflows the library's stack on a huge run of white space. So a long word
+# is first cut where the pattern would cut it anyway, and a run at the end is matched on its own.
+LONG_WORD = 1000
+BEFORE_LAST_SPACE, FINAL_SPACES = r"(?=\s\S)", r"\s++$"
 
 
 @dataclass
@@ -38,15 +43,22 @@ class BytePairEncoder:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
+        pattern = f"{FINAL_SPACES}|{SPLIT_PATTERN}"
         return tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            "ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
 
+    def _ids_of(self, word: str) -> list[int]:
+        if len(word) < LONG_WORD:
+            return self._encoding.encode_ordinary(word)
+        parts = map(self._encoding.encode_ordinary, regex.split(BEFORE_LAST_SPACE, word))
+        return [number for part in parts for number in part]
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, in the smallest unsigned type that holds `end_id`."""
         words, spelled = distinct_words(Ragged.of_bytes(texts), b" \n")
         ids, lengths = array("I"), array("I")
-        for word in map(self._encoding.encode_ordinary, words.cast(pa.string()).to_numpy(False)):
+        for word in map(self._ids_of, words.cast(pa.string()).to_numpy(False)):
             ids.extend(word)
             lengths.append(len(word))
         by_word = Ragged(np.array(ids, np.min_scalar_type(self.end_id)), offsets_of(lengths))

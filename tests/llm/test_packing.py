@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -35,6 +36,7 @@ def test_each_item_goes_to_the_fullest_bin_that_holds_it(sizes):
 def test_shards_hold_every_document_whole(spark, encoder, tmp_path):
     exact_fits = [(100 + extra, " a" * (LENGTH + extra)) for extra in (-1, 0)]
     rows = awkward_rows() + exact_fits + [(200 + n, prose(n, n % 40)) for n in range(300)]
+    rows.append((99, "one\t\t \xa0long\r word\t" * 3 + "a\t\tb\t" * 300))
     shards = write_packed(documents(spark, rows), encoder, str(tmp_path), LENGTH, 80_000).collect()
     assert len(shards) > 1
     assert sum(s.tokens for s in shards) > 0.98 * LENGTH * sum(s.sequences for s in shards)
@@ -55,6 +57,11 @@ def test_shards_hold_every_document_whole(spark, encoder, tmp_path):
     assert found == expected
 
 
+def test_a_million_spaces_are_encoded(encoder):
+    ids = encoder.encode(pa.array([" " * 1_200_000 + "x"])).values.tolist()
+    assert ids == [encoder.ranks[b" "]] * 1_199_999 + [encoder.ranks[b" x"]]
+
+
 def test_the_files_hold_matrices_packed_longest_first(spark, encoder, tmp_path):
     rows = [(4, " a"), (1, " a" * 4), (3, " a" * 2), (2, " a" * 2), (5, None)]
     write_packed(documents(spark, rows), encoder, str(tmp_path), sequence_length=8)
