@@ -66,11 +66,19 @@ def _sign_together(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of `SLOTS` values per set. Sets of like size stop alike, and are signed together."""
-    sizes = np.array([len(members) for members in sets])
-    order, result = np.argsort(sizes), np.empty((len(sets), SLOTS), np.int64)
-    for start, end in spans_of_weight(sizes[order] + 16, ELEMENTS_AT_ONCE):
-        result[order[start:end]] = _sign_together([sets[row] for row in order[start:end]])
+    """A row of `SLOTS` values per set.
+
+    A large set is signed in parts, whose minimum is its signature. Parts of like size stop at like
+    ranks, and are signed together.
+    """
+    starts = [(row, at) for row, s in enumerate(sets) for at in range(0, len(s), ELEMENTS_AT_ONCE)]
+    parts = [(row, sets[row][at : at + ELEMENTS_AT_ONCE]) for row, at in starts]
+    parts.sort(key=lambda part: len(part[1]))
+    result = np.full((len(sets), SLOTS), UNFILLED)
+    for start, end in spans_of_weight([len(part) + 16 for _, part in parts], ELEMENTS_AT_ONCE):
+        rows, members = zip(*parts[start:end])
+        for row, signature in zip(rows, _sign_together(members)):
+            np.minimum(result[row], signature, out=result[row])
     return result
 
 

@@ -32,6 +32,7 @@ MARKER = "▁"
 SPACE = ord(" ")
 UNKNOWN_PENALTY = 10.0
 TEXT_BYTES_AT_ONCE = 2 << 20
+LATTICE_BYTES = 1 << 17
 IDS_AT_ONCE = 1 << 20
 
 
@@ -117,8 +118,6 @@ class UnigramModel:
         return np.flatnonzero(on_path), ids[last_edge[on_path]]
 
     def _encode_words(self, words: Ragged) -> Ragged:
-        if not len(words):
-            return Ragged(np.zeros(0, np.int32), words.offsets)
         ends, ids = self._viterbi(words)
         bounds = np.searchsorted(ends, words.offsets, "right")
         if not len(self.byte_ids):
@@ -132,7 +131,9 @@ class UnigramModel:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Without byte pieces, each unknown character is the unknown id."""
         words, spelled = distinct_words(self._normalized(texts), self.word_separators)
-        by_word = self._encode_words(Ragged.of_bytes(words))
+        spans = spans_of_weight(pc.binary_length(words).to_numpy(), LATTICE_BYTES)
+        parts = [self._encode_words(Ragged.of_bytes(words[a:b])).to_lists() for a, b in spans]
+        by_word = Ragged.of_lists(pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks())
         return by_word.take(spelled.values).joined(spelled.offsets)
 
     def decode(self, rows: Ragged) -> pa.Array:
