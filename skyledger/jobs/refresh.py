@@ -58,6 +58,7 @@ def _upsert_reports(
 
 def backfill_reports(history: History, reports: Warehouse) -> None:
     """Recompute the reports of every period that has readings, in one pass over the history."""
+    reports.finish_rewrites()
     cities = history.cities()
     with cached(day_totals(history.readings(), cities)) as totals:
         _upsert_reports(reports, cities, daily_rows(totals), status_means(totals), months=None)
@@ -71,6 +72,7 @@ def refresh_current_reports(
     The clock's local date picks the periods, which are themselves UTC days and months. A history
     without readings writes nothing.
     """
+    reports.finish_rewrites()
     today, cities = local_date(clock, zone), history.cities()
     month = days_of_month(today.year, today.month)
     with cached(day_totals(history.readings(month), cities)) as totals:
