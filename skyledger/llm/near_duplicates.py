@@ -31,7 +31,7 @@ from skyledger.llm.superminhash import (
     signatures,
     stack_bitmaps,
 )
-from skyledger.operators.components import connected_components
+from skyledger.llm.union_find import union_find
 from skyledger.operators.joins import lookup
 from skyledger.session import send_with_tasks
 from skyledger.sources.folders import materialize
@@ -39,9 +39,9 @@ from skyledger.sources.folders import materialize
 send_with_tasks(__name__)
 
 TEXT_BYTES_AT_ONCE = 8 << 20
-PARTNER_GROWTH = 16
+FIRST_PARTNERS, PARTNER_GROWTH = 8, 32
 PAIR = ["source", "target"]
-PROPOSALS = pa.schema({"source": pa.int64(), "target": pa.int64(), "has_more": pa.bool_()})
+PROPOSALS = pa.schema({"source": pa.int64(), "target": pa.int64(), "open_bucket": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class Similarity:
     shingle_words: int = 5
     percent: int = 80
     miss_chance: float = 1e-6
-    tile_side: int = 2048
+    tile_side: int = 1024
 
 
 def _shingled(
@@ -163,40 +163,42 @@ def _likeliest_in_tile(tile: pa.Table, percent: int, partners: int) -> pa.Table:
         slack = (100 - percent) * (sizes[member] + sizes[others]) - (100 + percent) * apart
         possible = np.flatnonzero((slack >= 0) & (components[others] != components[member]))
         ids = nodes[others[possible]]
+        open_bucket = tile["bucket"][0].as_py() if len(ids) > partners else None
         for partner in ids[np.lexsort((ids, -slack[possible]))[:partners]]:
             target, source = sorted((nodes[member], partner))
-            proposals.append({"source": source, "target": target, "has_more": len(ids) > partners})
+            proposals.append({"source": source, "target": target, "open_bucket": open_bucket})
     return pa.Table.from_pylist(proposals, PROPOSALS)
 
 
 def _proposals(tiles: DataFrame, percent: int, partners: int) -> DataFrame:
-    """Pairs to verify; `has_more` says that a member has possible partners beyond these."""
+    """Pairs to verify; `open_bucket` is set if a member has possible partners beyond these."""
 
     def propose(tile: pa.Table) -> pa.Table:
         return _likeliest_in_tile(tile, percent, partners)
 
     by_tile = tiles.groupBy("bucket", "low", "high")
-    pairs = by_tile.applyInArrow(propose, "source long, target long, has_more boolean")
-    return materialize(pairs.groupBy(*PAIR).agg(F.max("has_more").alias("has_more")))
+    return materialize(by_tile.applyInArrow(propose, "source long, target long, open_bucket long"))
 
 
 def _components(texts: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
-    """The `component` of every `node` that has a link."""
+    """The smallest id in the `component` of every `node` that has a link."""
     members = _bucket_members(nodes)
     sets = _full_sets(texts, nodes.join(members, "node", "left_semi"), rule)
     with_first = members.where("node > first").select("node", "first")
     tried = materialize(with_first.distinct().toDF(*PAIR))
-    components = materialize(connected_components(_verified(tried, sets, rule)))
-    partners = 1
+    components, partners = union_find(_verified(tried, sets, rule)), FIRST_PARTNERS
     while True:
         tiles = _tiles(members, components, sets, rule.tile_side)
         proposals = _proposals(tiles, rule.percent, partners)
-        links = _verified(proposals.join(tried, PAIR, "left_anti"), sets, rule)
+        pairs = proposals.select(*PAIR)
+        links = _verified(pairs.distinct().join(tried, PAIR, "left_anti"), sets, rule)
         if not links.isEmpty():
-            components = materialize(connected_components(links.union(components)))
-        if proposals.where("has_more").isEmpty():
+            components = union_find(links.union(components))
+        still_open = proposals.selectExpr("open_bucket AS bucket").dropna()
+        if still_open.isEmpty():
             return components
-        tried, partners = tried.union(proposals.select(*PAIR)), partners * PARTNER_GROWTH
+        members = materialize(members.join(still_open, "bucket", "left_semi"))
+        tried, partners = tried.union(pairs), partners * PARTNER_GROWTH
 
 
 def group_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -215,11 +217,9 @@ def group_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
         .groupBy("digest")
         .agg(F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets"))
     )
-    components = _components(texts, nodes, rule)
-    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    named = nodes.join(lookup(components, smallest, "component"), "node", "left")
-    component_id = F.coalesce("smallest", "node", "doc_id")
-    return lookup(sketches, named.select("digest", "node", "smallest"), "digest", "left").select(
+    named = nodes.join(_components(texts, nodes, rule), "node", "left")
+    component_id = F.coalesce("component", "node", "doc_id")
+    return sketches.join(named.select("digest", "node", "component"), "digest", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),

@@ -1,6 +1,6 @@
 """Signatures follow SuperMinHash, and groups equal those from comparing all pairs."""
 
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -15,7 +15,8 @@ from skyledger.llm.superminhash import (
     signatures,
     stack_bitmaps,
 )
-from tests.builders import plain_rows
+from skyledger.llm.union_find import union_find
+from tests.builders import frame, plain_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose
 
@@ -38,7 +39,8 @@ def random_set(seed: int, size: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(2**64, size=size, dtype=np.uint64)
 
 
-def test_stopping_early_gives_the_minimum_over_all_permutations():
+def test_stopping_early_gives_the_minimum_over_all_permutations(monkeypatch):
+    monkeypatch.setattr("skyledger.llm.superminhash.ELEMENTS_AT_ONCE", 500)
     elements = random_set(1, 700)
     singles = signatures(np.split(elements, 700))
     assert (np.sort(singles >> 40) == np.arange(SLOTS)).all()
@@ -66,7 +68,14 @@ def test_groups_of_the_sample_equal_those_from_all_pairs(spark, small):
     assert_same_rows(near_duplicate_groups(spark, small), groups_from_all_pairs(rows, 3, 85))
 
 
-def test_crowded_buckets_lose_no_link(spark, as_if_large):
+def test_chains_that_span_many_tasks_are_joined(spark):
+    chains = [Random(rest).sample(range(rest, 300, 3), 100) for rest in range(3)]
+    links = frame(spark, "source long, target long", (pair for c in chains for pair in pairwise(c)))
+    assert_same_rows(union_find(links, links_per_task=40), [(n, n % 3) for n in range(300)])
+
+
+def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("skyledger.llm.near_duplicates.FIRST_PARTNERS", 1)
     dice, base = Random(4), prose(4, 200).split()
 
     def edited(words: list[str], edits: int) -> list[str]:
