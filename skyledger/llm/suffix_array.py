@@ -11,6 +11,7 @@ the number of symbols `before` it in that string, the `length` of its suffix, an
 `rank_repeated`.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +23,6 @@ from skyledger.operators.ordered import in_blocks, with_preceding
 from skyledger.sources.folders import materialize
 
 END = -1
-RANKS_PER_BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -38,21 +38,20 @@ class SuffixArray:
 
 def _count_smaller(counted: DataFrame, within: list[str], key: str, block: Column) -> DataFrame:
     """Add `smaller`: the sum of `count` over smaller keys, within blocks and then across them."""
-    blocked = counted.withColumn("block", block)
 
     def before(*partition: str, order: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*partition).orderBy(order)) - F.col("count")
 
+    blocked = counted.withColumn("block", block)
+    blocked = blocked.withColumn("in_block", before(*within, "block", order=key))
+    # Taking each block's total from its running sum lets both uses share one shuffle.
     carried = (
         blocked.groupBy(*within, "block")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.max(F.col("in_block") + F.col("count")).alias("count"))
         .select(*within, "block", before(*within, order="block").alias("carried"))
     )
-    return (
-        blocked.withColumn("in_block", before(*within, "block", order=key))
-        .join(carried, [*within, "block"])
-        .select(*within, key, "count", (F.col("carried") + F.col("in_block")).alias("smaller"))
-    )
+    smaller = (F.col("carried") + F.col("in_block")).alias("smaller")
+    return blocked.join(carried, [*within, "block"]).select(*within, key, "count", smaller)
 
 
 def rank_repeated(rows: DataFrame, digest: str) -> DataFrame:
@@ -63,15 +62,15 @@ def rank_repeated(rows: DataFrame, digest: str) -> DataFrame:
     return lookup(rows, ranks.select(digest, F.col("smaller").alias("rank")), digest).drop(digest)
 
 
-def _double(tied: DataFrame, ranked: DataFrame, span: int) -> DataFrame:
+def _double(tied: DataFrame, ranked: DataFrame, span: int, block_size: int) -> DataFrame:
     """Rank suffixes that agree in `span` symbols by the rank of what follows these."""
     followers = ranked.where(F.col("before") >= span).select(
         (F.col("position") - span).alias("position"), F.col("rank").alias("next")
     )
     pairs = tied.drop("tied").join(followers, "position", "left").fillna({"next": END})
     counted = pairs.groupBy("rank", "next").count()
-    splits = _count_smaller(counted, ["rank"], "next", F.floor(F.col("next") / RANKS_PER_BLOCK))
-    return lookup(pairs, splits, ["rank", "next"]).select(
+    splits = _count_smaller(counted, ["rank"], "next", F.floor(F.col("next") / block_size))
+    return pairs.join(splits, ["rank", "next"]).select(
         *("position", "before", "length"),
         (F.col("rank") + F.col("smaller")).alias("rank"),
         ((F.col("count") > 1) & (F.col("length") >= 2 * span)).alias("tied"),
@@ -81,7 +80,7 @@ def _double(tied: DataFrame, ranked: DataFrame, span: int) -> DataFrame:
 def sort_suffixes(symbols: DataFrame) -> SuffixArray:
     """Sort all suffixes. The rounds grow with the logarithm of the longest repeat."""
     current = symbols.select("position", "before", "length", "rank", F.lit(True).alias("tied"))
-    settled, levels = [], []
+    settled, levels, block_size = [], [], 2 * math.isqrt(symbols.count()) + 1
     while True:
         span, tied = 2 ** len(levels), current.where("tied")
         levels.append(tied.select("position", "rank"))
@@ -89,7 +88,7 @@ def sort_suffixes(symbols: DataFrame) -> SuffixArray:
         if tied.where(F.col("length") > span).isEmpty():
             return SuffixArray(ranked.select("position", "length", "rank"), levels)
         settled.append(current.where("NOT tied"))
-        current = materialize(_double(tied, ranked, span))
+        current = materialize(_double(tied, ranked, span, block_size))
 
 
 def common_prefixes(array: SuffixArray) -> DataFrame:

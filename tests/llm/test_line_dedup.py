@@ -28,8 +28,7 @@ def without_later_runs(texts: list[str], min_lines: int, min_chars: int) -> list
     return results
 
 
-def test_ranks_and_common_prefixes_equal_those_of_a_plain_sort(spark, monkeypatch):
-    monkeypatch.setattr("skyledger.llm.suffix_array.RANKS_PER_BLOCK", 5)
+def test_ranks_and_common_prefixes_equal_those_of_a_plain_sort(spark):
     strings = ["banana", "bandana", "ana", "aaaaaaa", "banana", "nab"]
     suffixes = [string[start:] for string in strings for start in range(len(string))]
     befores = [start for string in strings for start in range(len(string))]
