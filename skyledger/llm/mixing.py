@@ -46,6 +46,7 @@ class Mixture:
     ceiling: float = 0.9
     tolerance: float = 1e-3
     max_sweeps: int = 30
+    cells_per_task: int = 200_000
     seed: int = 0
 
 
@@ -129,8 +130,11 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
         return F.when(expected > 0, target / expected).when(target > 0, 2.0).otherwise(1.0)
 
     error = F.array_max(F.array(*(F.abs(shortfall(axis) - 1) for axis in axes)))
+    tasks = cells.count() // mixture.cells_per_task + 1
     cells = _with_targets(cells, mixture).withColumn("probability", F.lit(float(mixture.fraction)))
+    cells = materialize(cells)
     for _ in range(0, mixture.max_sweeps, SWEEPS_PER_CHECK):
+        cells = cells.coalesce(tasks)
         for axis in [*axes] * SWEEPS_PER_CHECK:
             scaled = F.least(probability * shortfall(axis), F.lit(1.0))
             cells = cells.withColumn("probability", scaled)

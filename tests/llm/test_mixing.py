@@ -24,7 +24,7 @@ def test_probabilities_equal_plain_raking_and_the_sample_meets_the_targets(spark
 
     values = skewed(1, 3), skewed(2, 2), skewed(3, 2), 50 + F.col("id") % 100
     rows = spark.range(60_000).select("id", *values).toDF("doc_id", *WEIGHTS, "n_tokens")
-    mixture = Mixture(weights=WEIGHTS, fraction=0.1, tolerance=1e-6)
+    mixture = Mixture(weights=WEIGHTS, fraction=0.1, tolerance=1e-6, cells_per_task=4)
     mixed = mix(with_clashing_columns(rows), mixture).toPandas()
 
     cells = mixed.groupby(list(WEIGHTS))
