@@ -23,6 +23,8 @@ from skyledger.operators.ordered import in_blocks, with_preceding
 from skyledger.sources.folders import materialize
 
 END = -1
+# Adaptive execution plans a query anew after every stage, so a long chain of joins is cut.
+LEVELS_PER_QUERY = 3
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,9 @@ def common_prefixes(array: SuffixArray) -> DataFrame:
         agree = F.col("first_rank") == F.col("previous_rank")
         lcp = F.when(agree & (longer <= F.least("length", "other_length")), longer)
         entries = entries.withColumn("lcp", F.nvl(lcp, "lcp")).drop("first_rank", "previous_rank")
-    return materialize(entries.select("rank", "length", "first", "previous", "lcp"))
+        if power % LEVELS_PER_QUERY == 0:
+            entries = materialize(entries.drop("position"))
+    return entries.select("rank", "length", "first", "previous", "lcp")
 
 
 def lcp_intervals(entries: DataFrame, max_depth: int) -> DataFrame:
