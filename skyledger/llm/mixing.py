@@ -59,6 +59,16 @@ def _topic(found: Column, topic_words: Mapping[str, Sequence[str]]) -> Column:
     return F.when(F.size(found) > 0, best["topic"]).otherwise(NO_TOPIC)
 
 
+def _profiled(rows: DataFrame, topic_words: Mapping[str, Sequence[str]]) -> DataFrame:
+    telling = sorted(set().union(*topic_words.values()))
+    hits = F.filter("terms", lambda term: term.isin(telling))
+    return with_evaluated(rows, terms=terms(F.col("text"))).select(
+        *rows.drop("text").columns,
+        let(hits, lambda found: _topic(found, topic_words)).alias("topic"),
+        F.size("terms").cast("long").alias("n_tokens"),
+    )
+
+
 def profile(
     documents: DataFrame, topic_words: Mapping[str, Sequence[str]] = TOPIC_WORDS
 ) -> DataFrame:
@@ -67,14 +77,7 @@ def profile(
     That is the topic whose words occur most often in the whole text, the first by name in a tie,
     and `general` if none occurs. A null or empty text has no tokens.
     """
-    split = with_evaluated(
-        documents.select("doc_id", "source", "lang", "text"), terms=terms(F.col("text"))
-    )
-    telling = sorted(set().union(*topic_words.values()))
-    hits = F.filter("terms", lambda term: term.isin(telling))
-    topic = let(hits, lambda found: _topic(found, topic_words)).alias("topic")
-    n_tokens = F.size("terms").cast("long")
-    return split.select("doc_id", "source", "lang", topic, n_tokens.alias("n_tokens"))
+    return _profiled(documents.select("doc_id", "source", "lang", "text"), topic_words)
 
 
 def _targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
@@ -146,6 +149,18 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     return cells.select("cell", *rounded)
 
 
+def _drawn(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each `row` with its cell's calibration and its draw."""
+    if not 0 < mixture.fraction <= 1:
+        raise ValueError("fraction must be above 0 and at most 1")
+    cell = F.array(*(F.col(dimension).cast("string") for dimension in mixture.dimensions))
+    keyed = rows.select(cell.alias("cell"), F.struct("*").alias("row"))
+    cells = rows.groupBy(cell.alias("cell")).agg(F.zeroifnull(F.sum("n_tokens")).alias("tokens"))
+    draw = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(mixture.seed)), 11) / 2.0**53
+    calibrated = keyed.join(rake(materialize(cells), mixture), "cell")
+    return calibrated.withColumn("sampled", draw < F.col("probability"))
+
+
 def mix(rows: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Give each row (`doc_id`, `n_tokens`, the dimensions) its `probability`, and draw `sampled`.
 
@@ -153,21 +168,15 @@ def mix(rows: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     depends only on the id and the seed, so rows that share an id, or have none, share it. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    if not 0 < mixture.fraction <= 1:
-        raise ValueError("fraction must be above 0 and at most 1")
-    rows = materialize(rows.select("doc_id", *mixture.dimensions, "n_tokens"))
-    cell = F.array(*(F.col(dimension).cast("string") for dimension in mixture.dimensions))
-    keyed = rows.select(cell.alias("cell"), F.struct("*").alias("row"))
-    cells = keyed.groupBy("cell").agg(F.zeroifnull(F.sum("row.n_tokens")).alias("tokens"))
-    draw = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(mixture.seed)), 11) / 2.0**53
-    return keyed.join(rake(materialize(cells), mixture), "cell").select(
-        "row.*", "probability", "target_error", (draw < F.col("probability")).alias("sampled")
-    )
+    columns = "doc_id", *mixture.dimensions, "n_tokens"
+    drawn = _drawn(materialize(rows.select(*columns)), mixture)
+    return drawn.select("row.*", "probability", "target_error", "sampled")
 
 
 def sample_mixture(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The rows, with all their columns, that `mix` draws by their `profile`."""
-    drawn = mix(profile(documents), mixture).where("sampled")
-    drawn = materialize(drawn.select("doc_id", "source", "lang"))
-    same = [documents[name].eqNullSafe(drawn[name]) for name in drawn.columns]
-    return documents.join(drawn, same, "left_semi")
+    """The rows, with all their columns, that `mix` draws by their `profile`.
+
+    Texts are profiled once for the fitting and again for the draw, which spares them a shuffle.
+    """
+    rows = documents.select("doc_id", "source", "lang", "text", F.struct("*").alias("document"))
+    return _drawn(_profiled(rows, TOPIC_WORDS), mixture).where("sampled").select("row.document.*")

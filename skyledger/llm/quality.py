@@ -157,12 +157,10 @@ def common_words(documents: DataFrame, rules: QualityRules) -> dict[str, list[st
     return dict(sorted(lists))
 
 
-def _measure(documents: DataFrame, vocabulary: set[str], rules: QualityRules) -> DataFrame:
-    """All that the rules need to know of each text, in one pass and without a shuffle."""
+def _measure(rows: DataFrame, vocabulary: set[str], rules: QualityRules) -> DataFrame:
+    """Replace `text` by all that the rules need to know of it, in one pass without a shuffle."""
     text = F.col("text")
-    texts = documents.select(
-        "doc_id", "lang", F.xxhash64(text).alias("text_hash"), F.nvl(text, F.lit("")).alias("text")
-    )
+    texts = rows.withColumn("text", F.nvl(text, F.lit("")))
 
     def of_words(tokens: Column) -> Column:
         common = F.filter(tokens, lambda word: word.isin(sorted(vocabulary)))
@@ -174,7 +172,7 @@ def _measure(documents: DataFrame, vocabulary: set[str], rules: QualityRules) ->
         )
 
     counted = texts.select(
-        *("doc_id", "lang", "text_hash"),
+        *texts.drop("text").columns,
         F.inline(F.array(let(words(text), of_words))),
         F.length(text).alias("n_chars"),
         _duplicate_lines(text).cast("long").alias("n_dup_lines"),
@@ -268,6 +266,22 @@ def _compare(reference: Column, rules: QualityRules) -> Column:
     return let(distances, described)
 
 
+def _judged(rows: DataFrame, carried: str, rules: QualityRules) -> DataFrame:
+    vocabularies = common_words(rows, rules)
+    measured = materialize(_measure(rows, set().union(*vocabularies.values()), rules))
+    references = _references(measured, vocabularies, rules.min_reference_documents)
+    nearest = F.array_min(F.transform(references, lambda reference: _compare(reference, rules)))
+    nearest = F.when(F.col("n_words") > 0, nearest)
+    diverges = F.nvl(F.col("nearest.divergence") > 1, F.lit(False))
+    shares = with_evaluated(measured, class_shares=_class_shares())
+    return with_evaluated(shares, nearest=nearest).select(
+        *(carried, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        "base_failed",
+        (~F.col("base_failed") & ~diverges).alias("kept"),
+        "nearest.*",
+    )
+
+
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Give each row (`doc_id`, `text`, `lang`) its counts, its distances and the verdict `kept`.
 
@@ -279,26 +293,13 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     Texts of any length are measured whole. Each row gets a result, also with a null id or as a
     repeat of another. Other columns are ignored, and an empty table gives an empty result.
     """
-    vocabularies = common_words(documents, rules)
-    measured = materialize(_measure(documents, set().union(*vocabularies.values()), rules))
-    references = _references(measured, vocabularies, rules.min_reference_documents)
-    nearest = F.array_min(F.transform(references, lambda reference: _compare(reference, rules)))
-    nearest = F.when(F.col("n_words") > 0, nearest)
-    diverges = F.nvl(F.col("nearest.divergence") > 1, F.lit(False))
-    shares = with_evaluated(measured, class_shares=_class_shares())
-    return with_evaluated(shares, nearest=nearest).select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        "base_failed",
-        (~F.col("base_failed") & ~diverges).alias("kept"),
-        "nearest.*",
-        "text_hash",
-    )
+    return _judged(documents.select("doc_id", "lang", "text"), "doc_id", rules)
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    verdicts = judge_quality(documents, rules)
-    rejected = materialize(verdicts.where("NOT kept").select("doc_id", "text_hash"))
-    same_id = documents["doc_id"].eqNullSafe(rejected["doc_id"])
-    same_text = F.xxhash64(documents["text"]) == rejected["text_hash"]
-    return documents.join(rejected, same_id & same_text, "left_anti")
+    """The rows that `judge_quality` keeps, with all their columns.
+
+    Each row travels with its measurements, so no text is shuffled to meet its verdict.
+    """
+    rows = documents.select(F.struct("*").alias("row"), "lang", "text")
+    return _judged(rows, "row", rules).where("kept").select("row.*")

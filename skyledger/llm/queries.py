@@ -63,7 +63,7 @@ def document_token_counts(
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distances from the nearest language, and whether it is kept."""
-    return quality.judge_quality(read_table(spark, folder)).drop("text_hash")
+    return quality.judge_quality(read_table(spark, folder))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
