@@ -62,24 +62,27 @@ def _windows(texts: Ragged, rows: np.ndarray, skipped: np.ndarray, length: int)
 
 
 def _sample(labelled: DataFrame, training: Training) -> list[tuple[str, str]]:
-    """Excerpts from anywhere in the documents that hash lowest within their language."""
-    draw = F.xxhash64("text", F.lit(training.seed))
+    """Excerpts from anywhere in the distinct texts that hash lowest within their language."""
+    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
+    counts = dict(usable.groupBy("lang").count().take(training.max_languages + 1))
+    if len(counts) > training.max_languages:
+        raise ValueError(f"`lang` has more than {training.max_languages} values")
+    if not counts:
+        return []
+
+    # Only about three times the wanted number are ranked, however many documents there are.
+    shares = [3 * training.documents_per_language / count for count in counts.values()]
+    share = F.map_from_arrays(F.lit(list(counts)), F.lit(shares))[F.col("lang")]
+    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(training.seed)), 1)
     latest_start = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
-    start = (F.pmod(draw, latest_start + 1) + 1).cast("int")
-    excerpts = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)).select(
+    start = (draw % (latest_start + 1) + 1).cast("int")
+    excerpts = usable.where(draw / 2.0**63 <= share).select(
         "lang", draw.alias("draw"), F.substring("text", start, training.excerpt_chars).alias("text")
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    by_language = (
-        excerpts.withColumn("rank", rank)
-        .where(F.col("rank") <= training.documents_per_language)
-        .groupBy("lang")
-        .agg(F.collect_set("text"))
-        .take(training.max_languages + 1)
-    )
-    if len(by_language) > training.max_languages:
-        raise ValueError(f"`lang` has more than {training.max_languages} values")
-    return sorted((lang, text) for lang, texts in by_language for text in texts)
+    ranked = excerpts.distinct().withColumn("rank", rank)
+    chosen = ranked.where(F.col("rank") <= training.documents_per_language)
+    return sorted(map(tuple, chosen.select("lang", "text").collect()))
 
 
 def _batches(
