@@ -32,10 +32,10 @@ def empty_folder(spark: SparkSession, folder: str) -> str:
 
 
 def listing(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """The URI (`path`) of each matching file, dealt to tasks by size. No content is read."""
+    """The URI (`path`) and `size` of each matching file, dealt to tasks by size. None is read."""
     reader = spark.read.format("binaryFile").option("pathGlobFilter", pattern)
     files = reader.option("recursiveFileLookup", True).load(location)
-    return files.selectExpr("_metadata.file_path AS path")
+    return files.selectExpr("_metadata.file_path AS path", "_metadata.file_size AS size")
 
 
 def open_file(uri: str) -> pa.NativeFile:

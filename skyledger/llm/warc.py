@@ -2,7 +2,8 @@
 
 The reader checks each record's gzip checksum, header, length and digest. After a failed check it
 searches for the next gzip member or version line that starts a valid record, and reports the bytes
-between as a gap. Files are streamed, one record in memory at a time, and dealt to tasks by size.
+between as a gap. Files are streamed, one record in memory at a time. Small ones share a task, and
+large ones are read in splits by several.
 """
 
 import base64
@@ -143,11 +144,21 @@ def _as_row(path: str, found: Record | Gap) -> dict:
     }
 
 
-def _scan_files(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    """A file's first split stays where the file was listed; each other gets a task of its own."""
+    step = F.lit(split_bytes).cast("long")
+    starts = F.explode(F.sequence(step, F.col("size") - 1, step)).alias("start")
+    later = files.where(F.col("size") > step).select("path", starts)
+    first = files.select("path", F.lit(0).alias("start"))
+    splits = first.union(later.repartition(max(later.count(), 1)))
+    return splits.withColumn("end", F.col("start") + step)
+
+
+def _scan_splits(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+    for path, start, end in (split.values() for batch in batches for split in batch.to_pylist()):
         with io.BufferedReader(open_file(path), BATCH_BYTES) as file:
-            for found in salvage(file, max_bytes):
+            for found in salvage(file, max_bytes, range(start, end)):
                 rows.append(_as_row(path, found))
                 held += TYPICAL_HEADER_BYTES + len(rows[-1].get("payload", b""))
                 if held >= BATCH_BYTES:
@@ -157,7 +168,10 @@ def _scan_files(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[p
 
 
 def scan_archives(
-    spark: SparkSession, location: str, max_record_bytes: int = 256 << 20
+    spark: SparkSession,
+    location: str,
+    max_record_bytes: int = 256 << 20,
+    split_bytes: int = 2 << 30,
 ) -> DataFrame:
     """A row per valid record and per gap of the plain or gzipped archives at a location.
 
@@ -165,9 +179,15 @@ def scan_archives(
     has its `record_type`, header `fields`, `payload` (without HTTP header) and that payload's
     base32 SHA-1. A record over `max_record_bytes` is a gap with the reason `too_long`. Empty files
     and folders give no rows.
+
+    A task takes at most `split_bytes` of one file, and first reads about `max_record_bytes` before
+    them to find its footing. Only a file that was compressed in one go cannot be split.
     """
-    scan = partial(_scan_files, max_bytes=max_record_bytes)
-    return listing(spark, location).mapInArrow(scan, from_arrow_schema(FINDINGS))
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be at least 1")
+    splits = _splits(listing(spark, location), split_bytes)
+    scan = partial(_scan_splits, max_bytes=max_record_bytes)
+    return splits.mapInArrow(scan, from_arrow_schema(FINDINGS))
 
 
 def salvage_archives(

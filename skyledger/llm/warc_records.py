@@ -3,10 +3,11 @@
 import base64
 import hashlib
 import re
+import sys
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import accumulate, chain
 from typing import BinaryIO
 
 from skyledger.session import send_with_tasks
@@ -24,6 +25,9 @@ REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 DIGEST_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 MAX_HEADER_BYTES = 1 << 22
 READ_BYTES = 1 << 13
+WHOLE_FILE = range(sys.maxsize)
+# A gzip member is at most this much larger than what it holds.
+WORST_COMPRESSION = 1.125
 
 
 class Damage(Exception):
@@ -68,8 +72,8 @@ def encode_record(fields: Mapping[str, str], block: bytes, compress: bool = True
 class _Window:
     """A stream of chunks, of which only the bytes from `position` on are held."""
 
-    def __init__(self, chunks: Iterator[bytes]):
-        self.chunks, self.held, self.position = chunks, bytearray(), 0
+    def __init__(self, chunks: Iterator[bytes], position: int = 0):
+        self.chunks, self.held, self.position = chunks, bytearray(), position
 
     def fill(self, size: int) -> bool:
         while len(self.held) < size and (chunk := next(self.chunks, None)) is not None:
@@ -191,11 +195,17 @@ def _take_member(window: _Window, file: BinaryIO, max_bytes: int) -> Iterator[Re
 
 
 def _resynchronise(
-    window: _Window, mark: re.Pattern, take: Callable[[], Iterator[Record | Gap]]
+    window: _Window,
+    mark: re.Pattern,
+    take: Callable[[], Iterator[Record | Gap]],
+    split: range = WHOLE_FILE,
 ) -> Iterator[Record | Gap]:
-    """Take what is valid. After damage, try each later mark until one leads to something valid."""
+    """Take what is valid. After damage, try each later mark until one leads to something valid.
+
+    Beyond the split, the search goes on only to find the end of a gap that opened within it.
+    """
     gap = None
-    while window.fill(1):
+    while (window.position < split.stop or gap and gap.start in split) and window.fill(1):
         start = window.position
         try:
             for found in chain(take(), [None]):
@@ -209,9 +219,24 @@ def _resynchronise(
         yield gap
 
 
-def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
-    """The records and gaps of a seekable file, in order. Together they cover all its bytes."""
-    window = _Window(_chunks(file, 0))
+def _compressed_in_one_go(file: BinaryIO, max_bytes: int) -> bool:
+    """Whether the file opens with a gzip member that is larger than any record."""
+    return any(size > max_bytes for size in accumulate(map(len, _Member(file, 0))))
+
+
+def salvage(
+    file: BinaryIO, max_record_bytes: int, split: range = WHOLE_FILE
+) -> Iterator[Record | Gap]:
+    """The records and gaps that start in a split of a seekable file, in order.
+
+    Those of all splits together cover each byte. Reading starts a longest record ahead of the
+    split, so a record that reaches into it is recognised, and none is sought in its payload. A file
+    that was compressed in one go cannot be entered halfway, and falls to its first split.
+    """
+    if split != WHOLE_FILE and _compressed_in_one_go(file, max_record_bytes):
+        split = range(0) if split.start else WHOLE_FILE
+    first = max(split.start - int(WORST_COMPRESSION * max_record_bytes), 0)
+    window = _Window(_chunks(file, first), first)
 
     def take() -> Iterator[Record | Gap]:
         window.fill(len(GZIP_MAGIC))
@@ -219,4 +244,5 @@ def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
             return _take_member(window, file, max_record_bytes)
         return _take_plain(window, max_record_bytes)
 
-    return _resynchronise(window, MEMBER_OR_VERSION_LINE, take)
+    findings = _resynchronise(window, MEMBER_OR_VERSION_LINE, take, split)
+    return (found for found in findings if found.start in split)

@@ -67,6 +67,40 @@ def test_any_damage_spares_the_untouched_records_and_leaves_no_byte_unreported(c
     assert [0, *(item.end for item in found)] == [*(item.start for item in found), len(damaged)]
 
 
+def in_splits(data: bytes, max_bytes: int, size: int) -> list[Record | Gap]:
+    splits = (range(start, start + size) for start in range(0, len(data), size))
+    return [found for split in splits for found in salvage(io.BytesIO(data), max_bytes, split)]
+
+
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.booleans(), min_size=18, max_size=18), st.integers(40, 3000), st.data())
+def test_splits_give_what_one_reader_gives(compressed, size, data):
+    nested = record(b"inner", False) + record(b"inner", True) * 2
+    whole = b"".join(map(record, [*PAYLOADS, nested] * 3, compressed))
+    start = data.draw(st.integers(0, len(whole)))
+    noise = data.draw(st.binary(max_size=30)) * data.draw(st.integers(0, 150))
+    damaged = whole[:start] + noise + whole[start + data.draw(st.integers(0, 500)) :]
+    assert in_splits(damaged, 800, size) == list(salvage(io.BytesIO(damaged), 800))
+
+
+def test_an_archive_compressed_in_one_go_falls_to_one_split():
+    # At level 0 the records lie open within the member, where any split could find them.
+    whole = gzip.compress(b"".join(record(payload, False) for payload in PAYLOADS * 3), 0)
+    assert [found.payload for found in in_splits(whole, 600, 500)] == PAYLOADS * 3
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    parts = [record(prose(number, 40).encode(), True) for number in range(60)]
+    parts[20] = b"made-up noise " * 700
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(parts))
+    (tmp_path / "empty.warc").touch()
+    found = scan_archives(spark, str(tmp_path), max_record_bytes=1000, split_bytes=4000)
+    rows = found.selectExpr("start", "end", "gap_reason", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == list(pairwise(accumulate(map(len, parts), initial=0)))
+    assert [row.end - row.start for row in rows if row.gap_reason] == [len(parts[20])]
+    assert len({row.task for row in rows}) > 4
+
+
 def test_a_record_within_a_payload_is_not_taken_for_one():
     inner = record(b"inner", False) + record(b"inner", True)
     assert scan(record(inner, False)) == ([inner], [])
