@@ -28,18 +28,20 @@ def _reaches_flag(text: Column) -> Column:
     return F.from_json(_enclosed(text), "complete boolean", STRICT_JSON)["complete"].isNotNull()
 
 
-def _fills_an_array(text: Column) -> Column:
-    """Whether the text is also a lone array element.
+def _stands_alone(text: Column) -> Column:
+    """Whether nothing follows the value that a text starts with.
 
     Text after the first value could close the enclosing object or add keys to it, but nothing that
-    may follow a value in an object may also follow it in an array.
+    may follow a value in an object may also follow it in an array. The usual message is spared that
+    second reading: an object cannot end before the first closing brace, which is its last byte.
     """
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    is_flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    return is_flat | F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is one JSON value: an object, an array, a scalar or `null`."""
-    return _reaches_flag(text) & _fills_an_array(text)
+    return _reaches_flag(text) & _stands_alone(text)
 
 
 def json_decimal(text: Column, field: str, kind: str) -> Column:
@@ -70,7 +72,7 @@ def read_json(text: Column, fields: str) -> Column:
         )
 
     parsed = F.from_json(_enclosed(text), schema, STRICT_JSON)
-    return F.inline_outer(F.zip_with(F.array(parsed), F.array(_fills_an_array(text)), describe))
+    return F.inline_outer(F.zip_with(F.array(parsed), F.array(_stands_alone(text)), describe))
 
 
 def json_number(value: Column) -> Column:
