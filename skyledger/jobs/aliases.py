@@ -25,7 +25,8 @@ def _repoint(table: ParquetTable, columns: Sequence[str], aliases: DataFrame) ->
 def _merge_daily_reports(warehouse: Warehouse, members: DataFrame) -> None:
     """One row per group and day: from its readings if it has any, else from its members' rows."""
     table, kept_id = warehouse.writable("daily_report"), F.col("canonical_id")
-    totals = day_totals(warehouse.readings(), warehouse.cities()).join(members, "city_id")
+    readings = warehouse.in_open_months(warehouse.readings())
+    totals = day_totals(readings, warehouse.cities()).join(members, "city_id")
     fresh = daily_rows(totals.withColumn("city_id", kept_id))
     has_mean = F.when(F.col("avg_temp").isNotNull(), F.col("city_id"))
     combined = (

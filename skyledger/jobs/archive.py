@@ -31,8 +31,8 @@ def archive_months(warehouse: Warehouse, archive: Warehouse, year: int, month: i
 
     Rows are copied first, then the reports are computed from the archive, and only then are the
     store's days cleared. So a run that was stopped anywhere can be repeated, and readings that come
-    in after their month was closed are reported together with the archived ones by the next run.
-    Links without a fact have no day, and stay.
+    in after their month was closed are reported together with the archived ones by the next run;
+    until then, the report jobs leave that month alone. Links without a fact have no day, and stay.
     """
     first_kept = date(year, month, 1)
     if make_folder(archive.spark, archive.root) == make_folder(warehouse.spark, warehouse.root):
@@ -60,6 +60,7 @@ def archive_months(warehouse: Warehouse, archive: Warehouse, year: int, month: i
     daily = warehouse.writable("daily_report")
     upsert("monthly_extremes", extreme_days(daily.read(_before(daily, first_kept)), cities))
 
+    warehouse.close_months(months)
     for name, days in zip(MOVED_TABLES, moved):
         warehouse.writable(name).clear(days)
     warehouse.day_totals.clear(moved[0])

@@ -1,4 +1,8 @@
-"""Keeping the three report tables up to date. Every job here is safe to repeat."""
+"""Keeping the three report tables up to date. Every job here is safe to repeat.
+
+No job here touches a month that was archived: the store holds only its latecomers, and reports made
+from these would replace the right ones.
+"""
 
 from collections.abc import Collection
 from datetime import date, datetime
@@ -60,7 +64,7 @@ def backfill_reports(history: History, reports: Warehouse) -> None:
     """Recompute the reports of every period that has readings, in one pass over the history."""
     reports.finish_rewrites()
     cities = history.cities()
-    with cached(day_totals(history.readings(), cities)) as totals:
+    with cached(day_totals(reports.in_open_months(history.readings()), cities)) as totals:
         _upsert_reports(reports, cities, daily_rows(totals), status_means(totals), months=None)
 
 
@@ -75,6 +79,8 @@ def refresh_current_reports(
     reports.finish_rewrites()
     today, cities = local_date(clock, zone), history.cities()
     month = days_of_month(today.year, today.month)
+    if month[0] in reports.closed_months():
+        return
     with cached(day_totals(history.readings(month), cities)) as totals:
         if totals.isEmpty() and known_cities(history.readings(), cities).isEmpty():
             return
@@ -128,16 +134,17 @@ def repair_reports(warehouse: Warehouse, load: LoadReceipt) -> None:
     earlier reading is read again, not even after a restart. The first load to touch a day upserts
     all its cities, and later ones only their own.
     """
-    if not load.days:
+    months = {day.replace(day=1) for day in load.days} - warehouse.closed_months()
+    if not months:
         return
-    months = {day.replace(day=1) for day in load.days}
+    touched = {day for day in load.days if day.replace(day=1) in months}
     days = [day for month in months for day in days_of_month(month.year, month.month)]
     is_new = F.col("link_id").between(load.first_id, load.first_id + load.accepted - 1)
-    new_totals = link_totals(warehouse.readings(load.days).where(is_new), F.col("recorded_date"))
+    new_totals = link_totals(warehouse.readings(touched).where(is_new), F.col("recorded_date"))
     with short_lived_folder(warehouse.spark, "totals") as folder:
         added, table = materialize(new_totals, folder), warehouse.day_totals
-        whole = _add_totals(warehouse, added, days, set(load.days))
-        own = table.read(load.days - whole).join(added, ["report_date", "city_id"], "left_semi")
+        whole = _add_totals(warehouse, added, days, touched)
+        own = table.read(touched - whole).join(added, ["report_date", "city_id"], "left_semi")
         daily = daily_rows(table.read(whole).unionByName(own).dropna(subset="city_id"))
         means = status_means(table.read(days).dropna(subset="city_id"))
         _upsert_reports(warehouse, warehouse.cities(), daily, means, months, only_widened=not whole)

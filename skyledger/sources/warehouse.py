@@ -19,7 +19,7 @@ from skyledger.schemas import (
 )
 from skyledger.session import run_together
 from skyledger.sources.changing_tables import RevisedTable
-from skyledger.sources.folders import child_names
+from skyledger.sources.folders import child_names, make_folder
 from skyledger.sources.snapshot import History, Snapshot
 from skyledger.sources.tables import NULL_PARTITION, ParquetTable, Partitioning
 
@@ -48,7 +48,8 @@ class Warehouse:
 
     Beside the store and the reports lie `quarantine` (rejected messages with their payloads),
     `accepted` (valid readings that were set aside or recovered), `loads` (the counts and the id
-    range of every load) and `day_totals` (what the stream needs to keep the reports up).
+    range of every load), `day_totals` (what the stream needs to keep the reports up) and
+    `closed_months` (an empty folder for each month whose readings were moved to an archive).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -100,6 +101,20 @@ class Warehouse:
         facts = self.weather_data.read().where(F.col("id") >= first_id)
         return link_facts(links.select(*column_names("weather"), "seq"), facts)
 
+    def closed_months(self) -> set[date]:
+        """The months whose reports cannot be computed from the readings that are left here."""
+        return set(map(date.fromisoformat, child_names(self.spark, f"{self.root}/closed_months")))
+
+    def close_months(self, months: Iterable[date]) -> None:
+        """Record that the readings of some months are about to leave."""
+        for month in months:
+            make_folder(self.spark, f"{self.root}/closed_months/{month}")
+
+    def in_open_months(self, readings: DataFrame) -> DataFrame:
+        """The readings from which reports may still be computed."""
+        month = F.trunc("recorded_date", "month")
+        return readings.where(~month.isin(sorted(self.closed_months())))
+
     def import_tables(self, source: History, names: Iterable[str]) -> None:
         """Copy tables of a snapshot or database into a new warehouse, dangling rows included."""
 

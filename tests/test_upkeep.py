@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.aliases import merge_aliases
 from skyledger.jobs.archive import archive_months
+from skyledger.jobs.load import load_messages
 from skyledger.jobs.maintenance import audit, delete_cities, delete_facts
-from skyledger.jobs.refresh import backfill_reports, refresh_current_reports
+from skyledger.jobs.refresh import backfill_reports, refresh_current_reports, repair_reports
 from skyledger.plans.reports import REPORT_BACKFILL_SQL, REPORT_REFRESH_CYCLE_SQL
 from skyledger.plans.workspace import report_listing
 from skyledger.schemas import REPORT_TABLES, STORE_TABLES
 from skyledger.sources.snapshot import Snapshot
 from skyledger.sources.tables import ParquetTable
 from skyledger.sources.warehouse import Warehouse
-from tests.builders import cities, files_under, plain_rows, store
+from tests.builders import cities, envelopes, files_under, message, plain_rows, store
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 ALL_TABLES = STORE_TABLES + REPORT_TABLES
@@ -143,3 +144,25 @@ def test_archiving_survives_a_stop_with_half_of_a_month_gone(
     assert files_under(tmp_path) == files
     with pytest.raises(ValueError, match="apart"):
         archive_months(warehouse, warehouse, 2024, 12)
+
+
+def test_a_latecomer_never_replaces_the_reports_of_an_archived_month(
+    spark, snapshot_of, warehouse, tmp_path
+):
+    def means(table: str) -> list[float]:
+        return [mean for (mean,) in sorted(plain_rows(warehouse.table(table), "avg_temp"))]
+
+    tables = store([(1, "2024-10-27", 2, 1, "Rain")])
+    warehouse.import_tables(snapshot_of(city=cities("A"), **tables), STORE_TABLES)
+    archive = Warehouse(spark, f"{tmp_path}/archive")
+    archive_months(warehouse, archive, 2024, 11)
+
+    late, timely = message("A", "27/10-2024-10:00", 8), message("A", "01/11-2024-10:00", 20)
+    repair_reports(warehouse, load_messages(warehouse, envelopes(spark, late, timely), "late"))
+    assert means("daily_report") == [2, 20]
+    refresh_current_reports(warehouse, warehouse, datetime(2024, 10, 27, 12))
+    backfill_reports(warehouse, warehouse)
+    assert means("daily_report") == means("monthly_avg_by_status") == [2, 20]
+
+    archive_months(warehouse, archive, 2024, 11)
+    assert means("daily_report") == means("monthly_avg_by_status") == [5, 20]
