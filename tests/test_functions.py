@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 from random import Random
 from zoneinfo import ZoneInfo
 
@@ -140,14 +141,21 @@ def test_elapsed_seconds_are_rounded_down(apply):
     assert found == expected
 
 
-def test_json_check_agrees_with_python_on_every_cut_of_a_message(apply):
-    def parses(text):
-        try:
-            json.loads(text)
-        except ValueError:
-            return False
-        return True
+def parses(text):
+    try:
+        json.loads(text)
+    except ValueError:
+        return False
+    return True
+
+
+def test_json_check_agrees_with_python_on_whatever_lies_between_braces(apply):
+    parts = ["", "{", "}", "[", '"', "\\", ",", '"ø":', "1", '"complete":true']
+    texts = sorted({f"{{{''.join(middle)}}}" for middle in product(parts, repeat=4)})
+    assert apply(is_json, "string", texts) == {text: parses(text) for text in texts}
+
 
+def test_json_check_agrees_with_python_on_every_cut_of_a_message(apply):
     whole = message(extra=[{"complete": True}, 'a"b\\']).decode()
     texts = [whole[:end] for end in range(len(whole) + 1)] + [whole[start:] for start in range(40)]
     texts += ["null", "42", '"x"', " [] ", "{'a': 1}", "{a: 1}", "01", "{} {}", "{}x", "[1,]"]
