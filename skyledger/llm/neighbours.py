@@ -4,7 +4,8 @@ Every vector is stored in the list of its nearest centre. Lists are cut into sha
 blocks, both of bounded size, and a task scans one shard for one block of the queries that probe it.
 A search has two waves: the nearest few lists give each query a score to beat, and the other probed
 lists are scanned against it. How many lists to probe is measured against brute force when the index
-is built, so recall holds whether or not the data has clusters.
+is built, so recall holds whether or not the data has clusters. The trial queries take no part in
+fitting the centres: a vector that has pulled a centre to itself needs fewer lists than others do.
 
 Frames of vectors have the columns `vec_id` and `embedding`.
 """
@@ -34,6 +35,7 @@ send_with_tasks(__name__)
 
 ROWS_AT_ONCE = 512
 FIRST_WAVE_SHARE = 1 / 8
+PROBE_GROWTH = 9 / 8
 VECTORS = "vec_id long, embedding array<double>"
 MATCHES = "query_id long, vec_id long, score double, list long"
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
@@ -41,7 +43,7 @@ NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """Centres are fitted on at most `sample_rows` vectors; `trial_queries` of them set the probes.
+    """Centres are fitted on at most `sample_rows` vectors; `trial_queries` others set the probes.
 
     Shards and blocks of queries hold about `values_per_part` numbers. `caution` is the width of
     the test that abandons candidates.
@@ -122,17 +124,29 @@ def _of_list(numbers: np.ndarray) -> Column:
 
 
 def _probes_for_recall(index: Index, trials: pa.Table) -> int:
-    """How many lists hold the target share of the trial queries' true neighbours."""
-    settings, spark = index.settings, index.shards.sparkSession
-    routed = _routed(index, spark.createDataFrame(trials), settings.trial_neighbours)
-    truth = _best(_scan_all(index, routed, settings.trial_neighbours), settings.trial_neighbours)
+    """How many lists `search` needs to find the target share of the trial queries' true neighbours.
+
+    The lists that hold this share are the least it can take. As the scan may abandon a true
+    neighbour, more are added until the target is met or all lists are probed.
+    """
+    if len(index.centres) == 1 or not len(trials):
+        return len(index.centres)
+    settings, k = index.settings, index.settings.trial_neighbours
+    queries = index.shards.sparkSession.createDataFrame(trials)
+    truth = materialize(_true_neighbours(index, queries, k))
     affinity = unit(_matrix(trials["embedding"].combine_chunks())) @ index.centres.T
     by_query = dict(zip(trials["vec_id"].to_pylist(), affinity))
     needed = [
         np.sum(by_query[query] >= by_query[query][found_in])
         for query, found_in in truth.select("query_id", "list").collect()
     ]
-    return int(np.quantile(needed or [1], settings.target_recall, method="higher"))
+    probes = int(np.quantile(needed or [1], settings.target_recall, method="higher"))
+    while probes < len(index.centres):
+        found = search(replace(index, probes=probes), queries, k)
+        if _recall(found, truth) >= settings.target_recall:
+            return probes
+        probes = math.ceil(probes * PROBE_GROWTH)
+    return len(index.centres)
 
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> Index | None:
@@ -145,9 +159,12 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     usable = usable.where(F.size("embedding") == dimension)
 
     draw = F.xxhash64("vec_id", F.lit(settings.seed))
-    drawn = usable.where(F.pmod(draw, F.lit(rows)) < settings.sample_rows)
-    sample = drawn.orderBy(draw, "vec_id").limit(settings.sample_rows).toArrow()
-    points = unit(_matrix(sample["embedding"].combine_chunks()))
+    wanted = settings.sample_rows + settings.trial_queries
+    drawn = usable.where(F.pmod(draw, F.lit(rows)) < wanted)
+    sample = drawn.orderBy(draw, "vec_id").limit(wanted).toArrow()
+    held_out = min(settings.trial_queries, len(sample) // 2)
+    trials, fitted = sample.slice(0, held_out), sample.slice(held_out, settings.sample_rows)
+    points = unit(_matrix(fitted["embedding"].combine_chunks()))
     centres = spherical_centres(points, min(math.isqrt(rows), settings.max_lists))
     rotation = np.linalg.qr(np.random.default_rng(settings.seed).normal(size=(dimension,) * 2))[0]
 
@@ -157,7 +174,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     list_sizes = np.array([counted.get(number, 0) for number in range(len(centres))])
     shards = materialize(_shards(assigned, _parts(list_sizes, dimension, settings), rotation))
     index = Index(settings, rotation, centres, list_sizes, shards, probes=len(centres))
-    return replace(index, probes=_probes_for_recall(index, sample[: settings.trial_queries]))
+    return replace(index, probes=_probes_for_recall(index, trials))
 
 
 def _route(
@@ -225,6 +242,16 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _true_neighbours(index: Index, queries: DataFrame, k: int) -> DataFrame:
+    return _best(_scan_all(index, _routed(index, queries, k), k), k)
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    pair = ["query_id", "vec_id"]
+    hits = truth.join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
+    return hits.agg(F.nvl(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+
+
 def search(index: Index, queries: DataFrame, k: int) -> DataFrame:
     """The `k` nearest that the index finds for each query, as `nearest_neighbours` gives them."""
     routed = _routed(index, queries, k)
@@ -237,10 +264,7 @@ def search(index: Index, queries: DataFrame, k: int) -> DataFrame:
 
 def measure_recall(index: Index, queries: DataFrame, k: int) -> float:
     """The share of the true `k` nearest, from a whole scan of every list, that `search` finds."""
-    truth = _best(_scan_all(index, _routed(index, queries, k), k), k)
-    found = search(index, queries, k).select("query_id", "vec_id", F.lit(1).alias("hit"))
-    hits = truth.join(found, ["query_id", "vec_id"], "left")
-    return hits.agg(F.nvl(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+    return _recall(search(index, queries, k), _true_neighbours(index, queries, k))
 
 
 def nearest_neighbours(

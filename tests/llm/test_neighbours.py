@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm.dimension_scan import column_blocks, scan, unit
@@ -66,6 +67,26 @@ def test_clustered_vectors_need_few_probes(spark, as_if_large):
     assert reached >= 0.93 and measure_recall(index, queries, 5) == pytest.approx(reached)
 
 
+def test_recall_holds_with_many_lists_and_few_sample_rows_for_each(spark):
+    points = unit(np.random.default_rng(3).normal(size=(256**2, 64)))
+    table = pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)})
+    vectors = spark.createDataFrame(table)
+    index = build_index(vectors, IndexSettings(sample_rows=1024))
+    assert len(index.centres) == 256 and index.list_sizes.sum() == len(points)
+    asked = np.arange(0, len(points), 128)
+    queries = spark.createDataFrame(table.take(asked))
+    found = set(plain_rows(search(index, queries, 5), "query_id", "vec_id"))
+    nearest = {query: np.argsort(points @ points[query])[-6:-1] for query in asked}
+    assert np.mean([(query, other) in found for query in asked for other in nearest[query]]) >= 0.97
+
+
+def test_probes_make_up_for_neighbours_that_the_scan_abandons(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(1000, 32)).tolist()))
+    vectors = vectors_of(spark, rows)
+    index = build_index(vectors, IndexSettings(target_recall=0.8, caution=0.0))
+    assert recall(search(index, vectors.where("vec_id % 4 = 0"), 5), rows, every=4) >= 0.78
+
+
 def test_ties_in_a_crowd_of_copies_go_to_the_smallest_ids(spark):
     points = np.random.default_rng(2).normal(size=(600, 20))
     points[::2] = points[0]
