@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.columns import WHITE_SPACE, WORD, let, total
 from skyledger.llm.suffix_array import later_copies, rank_repeated, sort_suffixes
+from skyledger.operators.joins import lookup
 from skyledger.sources.folders import materialize
 
 BREAK_BEFORE_TEXT = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
+SECOND_WORD = r"[^\x20\x09-\x0D][\x20\x09-\x0D]++[^\x20\x09-\x0D]"
 DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -30,6 +32,7 @@ def _lines(documents: DataFrame) -> DataFrame:
         F.col("pos").alias("line"),
         F.unhex(F.md5(content)).alias("digest"),
         F.length(content).alias("chars"),
+        F.col("col").rlike(SECOND_WORD).alias("several_words"),
     )
 
 
@@ -53,7 +56,21 @@ def _stretches(repeated: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     )
 
 
-def _runs_to_delete(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _frequent_short_lines(symbols: DataFrame, min_documents: int) -> DataFrame:
+    """Later copies of the short lines of several words that `min_documents` or more texts hold."""
+    short = symbols.where("needed > 1 AND several_words")
+    frequent = (
+        short.groupBy("rank")
+        .agg(F.count_distinct(*DOCUMENT).alias("documents"), F.min("position").alias("first"))
+        .where(F.col("documents") >= min_documents)
+    )
+    later = lookup(short, frequent, "rank").where("position > first")
+    return later.select(*DOCUMENT, "line", F.lit(1).alias("run_length"))
+
+
+def _runs_to_delete(
+    documents: DataFrame, min_lines: int, min_chars: int, min_documents: int
+) -> DataFrame:
     """For each text that has later copies, the `starts` and `ends` of these, merged."""
     repeated = materialize(rank_repeated(materialize(_lines(documents)), "digest"))
     symbols = materialize(_stretches(repeated, min_lines, min_chars))
@@ -62,6 +79,8 @@ def _runs_to_delete(documents: DataFrame, min_lines: int, min_chars: int) -> Dat
     earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     runs = (
         copies.where("run_length >= needed")
+        .select(*DOCUMENT, "line", "run_length")
+        .unionByName(_frequent_short_lines(symbols, min_documents))
         .withColumn("end", F.col("line") + F.col("run_length"))
         .withColumn("reach", F.max("end").over(earlier))
     )
@@ -84,24 +103,29 @@ def _between_runs(lines: Column) -> Column:
     return F.array_join(F.flatten(kept), "\n")
 
 
-def _cleaned(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _cleaned(documents: DataFrame, min_lines: int, min_chars: int, min_documents: int) -> DataFrame:
     """Each input `row` with its runs, if it has any, and the `text` that remains."""
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     rows = documents.select("doc_id", F.xxhash64("text"), F.struct("*")).toDF(*DOCUMENT, "row")
     text = F.col("row.text")
     remaining = let(F.split(text, BREAK_BEFORE_TEXT), _between_runs)
-    return rows.join(_runs_to_delete(documents, min_lines, min_chars), DOCUMENT, "left").withColumn(
+    runs = _runs_to_delete(documents, min_lines, min_chars, min_documents)
+    return rows.join(runs, DOCUMENT, "left").withColumn(
         "text", F.when(F.isnull("starts"), text).otherwise(remaining)
     )
 
 
-def dedup_lines(documents: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 50, min_documents: int = 10
+) -> DataFrame:
     """Give each row (`doc_id`, `text`) its remaining `text`, `n_removed_lines` and `removed_runs`.
 
     A line is deleted if it lies in a run of lines that also starts at an earlier place and has at
-    least `min_lines` lines or `min_chars` characters. So a short phrase that two texts share by
-    chance stays. Runs are given as line numbers from 0, without blank lines and without their end.
+    least `min_lines` lines or `min_chars` characters. The later copies of a shorter line go too if
+    it has two or more words and at least `min_documents` texts hold it. So a lone word stays, and
+    so does a short phrase that a few texts share by chance. Runs are given as line numbers from 0,
+    without blank lines and without their end.
 
     Null and empty texts stay as they are, and so do rows without id. Texts of any length are
     handled whole. Repeated rows count once and get the same result; different texts under one id
@@ -109,7 +133,7 @@ def dedup_lines(documents: DataFrame, min_lines: int = 3, min_chars: int = 50) -
     """
     runs = F.zip_with("starts", "ends", lambda a, b: F.struct(a.alias("start"), b.alias("end")))
     runs = F.nvl(runs, F.array())
-    return _cleaned(documents, min_lines, min_chars).select(
+    return _cleaned(documents, min_lines, min_chars, min_documents).select(
         "doc_id",
         "text",
         total(F.transform(runs, lambda run: run["end"] - run["start"])).alias("n_removed_lines"),
@@ -117,8 +141,10 @@ def dedup_lines(documents: DataFrame, min_lines: int = 3, min_chars: int = 50) -
     )
 
 
-def drop_repeated_lines(documents: DataFrame, min_lines: int = 3, min_chars: int = 50) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_lines: int = 3, min_chars: int = 50, min_documents: int = 10
+) -> DataFrame:
     """All columns, with the `text` of `dedup_lines`. A row that loses all its lines is dropped."""
-    cleaned = _cleaned(documents, min_lines, min_chars)
+    cleaned = _cleaned(documents, min_lines, min_chars, min_documents)
     left = cleaned.where(F.isnull("starts") | F.col("text").rlike(WORD))
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from skyledger.llm.line_dedup import dedup_lines
+from skyledger.llm.line_dedup import dedup_lines, drop_repeated_lines
 from skyledger.llm.suffix_array import common_prefixes, sort_suffixes
 from tests.builders import frame, plain_rows
 from tests.comparing import assert_same_rows
@@ -71,5 +71,21 @@ def test_passages_go_and_odd_rows_stay_as_they_are(spark):
     assert_same_rows(plain_rows(dedup_lines(documents(spark, rows))), expected)
 
 
+def test_a_short_line_goes_if_many_documents_share_it(spark):
+    # The lines are made up for this test.
+    common, rare = "Share this page.", "So it was said."
+    rows = [(n, f"Own {n}.\n{common}\nEnd {n}.\nYes.") for n in range(7)]
+    rows += [(7, f"{common}\n{rare}"), (8, f"{common}\n{rare}\n {common}"), (9, common)]
+    expected = [rows[0], *((n, f"Own {n}.\nEnd {n}.\nYes.") for n in range(1, 7))]
+    expected += [(7, rare), (8, rare)]
+    # Repeated rows and repeats within a text leave the rare line at 9 documents.
+    others = [(n, f"{rare}\nOwn {n}.\n{rare}") for n in range(20, 27)] * 2
+    given = documents(spark, rows + others)
+    assert_same_rows(plain_rows(drop_repeated_lines(given), "doc_id", "text"), expected + others)
+    removed = dedup_lines(given).where("n_removed_lines > 0")
+    counts = dict(plain_rows(removed, "doc_id", "n_removed_lines"))
+    assert counts == {**dict.fromkeys(range(1, 10), 1), 8: 2}
+
+
 def test_no_documents_give_no_rows(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
