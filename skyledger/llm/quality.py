@@ -53,11 +53,15 @@ class DistanceLimit:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits of the base rules and of the two histograms, and what a reference needs."""
+    """The limits of the base rules and of the two histograms, and what a reference needs.
+
+    A few words already have enough characters to fill the class histogram, so it is judged at any
+    length. Its noise allowance protects short clean texts.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    class_limit: DistanceLimit = DistanceLimit(0.17, min_words=40, noise_allowance=0.6)
+    class_limit: DistanceLimit = DistanceLimit(0.17, min_words=1, noise_allowance=0.6)
     word_limit: DistanceLimit = DistanceLimit(0.28, min_words=50, noise_allowance=1.25)
     common_words: int = 24
     min_reference_documents: int = 3

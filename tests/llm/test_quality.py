@@ -63,6 +63,16 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark):
     assert_same_rows(drop_low_quality(rows), rows.where(F.col("doc_id") < len(clean)))
 
 
+def test_short_texts_are_judged_by_their_characters(spark):
+    clean = [prose(n, 200) for n in range(20)] + [prose(n, n) for n in range(10, 40)]
+    # The junk is made up for this test.
+    junk = ["%%% ".join(prose(n, n).split()) for n in (10, 27, 39)]
+    junk += [prose(n, n).upper() for n in (10, 27, 39)]
+    judged = judge_quality(documents(spark, enumerate(clean + junk))).orderBy("doc_id")
+    expected = [(False, True)] * len(clean) + [(False, False)] * len(junk)
+    assert plain_rows(judged, "base_failed", "kept") == expected
+
+
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, medium):
     labelled = quality_verdicts(spark, medium).join(read_table(spark, medium, "labels"), "doc_id")
     shares = labelled.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))"))
