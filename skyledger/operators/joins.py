@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.sizing import spread_together
+
 
 def lookup(
     many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -19,6 +21,15 @@ def lookup(
     return many.join(one.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def merge_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two frames that grow with the history and have few rows per key, in bounded tasks."""
+    left, right = spread_together(left, right, *key)
+    # Both sides compress so well that Spark would take them for small enough to broadcast.
+    return left.join(right.hint("merge"), list(key), how)
+
+
 def known_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Keep the rows whose `city_id` is in the city table."""
     return rows.join(cities.select(F.col("id").alias("city_id")), "city_id", "left_semi")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import format_wire_time
-from skyledger.operators.joins import known_cities
+from skyledger.operators.joins import known_cities, merge_join
 from skyledger.periods import DaySpan
 from skyledger.schemas import FACT_COLUMNS
 
@@ -21,8 +21,7 @@ from skyledger.schemas import FACT_COLUMNS
 def with_facts(links: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of each link's fact."""
     values = facts.select(F.col("id").alias("weather_data_id"), *FACT_COLUMNS)
-    # Both sides grow with the history, and compress so well that Spark underrates their size.
-    return links.join(values.hint("merge"), "weather_data_id", how)
+    return merge_join(links, values, ["weather_data_id"], how)
 
 
 def link_facts(
