@@ -14,6 +14,7 @@ from skyledger.functions.times import hour_number, hours_in_local_day, local_tim
 from skyledger.operators.hourly import with_real_temperature
 from skyledger.operators.joins import known_cities, with_city_name
 from skyledger.operators.readings import for_city, on_days
+from skyledger.operators.sizing import spread
 from skyledger.periods import utc_days_of
 from skyledger.schemas import MEASURE
 
@@ -62,11 +63,11 @@ def chart_slots(local: DataFrame, whole_hour: bool = False) -> DataFrame:
     """What is `drawn` for each `city_id`, `local_date` and `hour`, and its `last_time`.
 
     That is the mean at the latest moment of the hour or, with `whole_hour`, the mean of the hour;
-    zero if those readings have no temperature. Spark applies the rank filter before it shuffles,
-    so a task sends only its own latest readings of each hour.
+    zero if those readings have no temperature. A large history is shuffled once, by city and day,
+    which serves both the slots and the curves made from them.
     """
     slot = "city_id", "local_date", "hour"
-    rows = local.withColumn("hour", F.hour("local_time"))
+    rows = spread(local, "city_id", "local_date").withColumn("hour", F.hour("local_time"))
     if not whole_hour:
         latest_first = Window.partitionBy(*slot).orderBy(F.desc("local_time"))
         rows = rows.withColumn("place", F.rank().over(latest_first)).where("place = 1")

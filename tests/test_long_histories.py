@@ -5,9 +5,12 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.operators.sizing import spread
+from skyledger.plans.catalog import QUERIES, statement
 from tests.builders import store
+from tests.comparing import assert_matches_sql
 
 READINGS, ROWS_PER_TASK = 6000, 500
 CITIES = cities(*(f"City {number}" for number in range(50)))
@@ -47,3 +50,9 @@ def test_links_meet_their_facts_in_bounded_tasks(history):
 def test_tasks_are_sized_under_a_path_with_special_characters(spark, tmp_path):
     spark.range(READINGS, numPartitions=1).write.parquet(f"{tmp_path}/Køge [1] 100%")
     assert largest_task(spread(spark.read.parquet(f"{tmp_path}/*"), "id")) <= 1.2 * ROWS_PER_TASK
+
+
+def test_day_curves_are_made_in_bounded_tasks(spark, history):
+    curves = QUERIES["day_curves"](spark, history.folder)
+    assert_matches_sql(curves, history.folder, statement("day_curves"))
+    assert largest_task(curves.where(F.col("avg_temp").isNotNull())) <= ROWS_PER_TASK
