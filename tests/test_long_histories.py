@@ -56,3 +56,12 @@ def test_day_curves_are_made_in_bounded_tasks(spark, history):
     curves = QUERIES["day_curves"](spark, history.folder)
     assert_matches_sql(curves, history.folder, statement("day_curves"))
     assert largest_task(curves.where(F.col("avg_temp").isNotNull())) <= ROWS_PER_TASK
+
+
+def test_curves_of_any_city_rank_their_readings_in_bounded_tasks(spark, history, capsys):
+    curves = QUERIES["any_city_day_curves"](spark, history.folder)
+    curves.explain()
+    before_ranking = capsys.readouterr().out.partition("Window [")[2]
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", before_ranking)
+    assert min(map(int, tasks)) >= READINGS / ROWS_PER_TASK
+    assert_matches_sql(curves, history.folder, statement("any_city_day_curves"))
