@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.statuses import status_rank
-from skyledger.operators.joins import known_cities, lookup
+from skyledger.operators.joins import absent_keys
+from skyledger.operators.sizing import spread
+from skyledger.schemas import FACT_COLUMNS
 from skyledger.sources.folders import materialize
 
 SUSPECT_SCORE = 12.5
@@ -49,12 +51,25 @@ def _believable(measure: str) -> Column:
     return F.when(F.col(measure).between(limits.lowest, limits.highest), F.col(measure))
 
 
+def _of_known_cities(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """The readings to learn from and to score, saved so that links and facts are joined once.
+
+    Absent cities are normally few, so ruling them out needs no shuffle however many cities exist.
+    """
+    saved = materialize(readings.select("link_id", "city_id", *FACT_COLUMNS))
+    absent = materialize(absent_keys(saved, cities.select(F.col("id").alias("city_id"))))
+    return saved.where(F.col("city_id").isNotNull()).join(absent, "city_id", "left_anti")
+
+
+def _season() -> dict[str, Column]:
+    return {"month": F.month("recorded_at"), "hour": F.hour("recorded_at")}
+
+
 def _described(readings: DataFrame) -> DataFrame:
     wind = F.col("wind_speed_ms").cast("double")
     return readings.withColumns(
         {
-            "month": F.month("recorded_at"),
-            "hour": F.hour("recorded_at"),
+            **_season(),
             "temperature": F.col("temperature_celsius").cast("double"),
             "wind": F.signum(wind) * F.sqrt(F.abs(wind)),
             "status": status_rank(F.col("weather_status")),
@@ -67,21 +82,24 @@ def _described(readings: DataFrame) -> DataFrame:
     )
 
 
-def _normals(described: DataFrame, cities: DataFrame) -> DataFrame:
-    """`<measure>_mean` and `<measure>_spread` per city, month and hour.
+def _with_normals(readings: DataFrame) -> DataFrame:
+    """Described readings with `<measure>_mean` and `<measure>_spread` of their city and season.
 
     A city with few readings leans on the country, so that an odd reading cannot be its own normal.
     """
     # The sums of a measure's powers 0, 1 and 2 are its count, total and total of squares.
     sums = {
-        f"{measure}_{power}": F.zeroifnull(F.sum(F.pow(_believable(measure), power)))
+        f"{measure}_{power}": F.sum(F.zeroifnull(F.pow(_believable(measure), power)))
         for measure in MEASURES
         for power in range(3)
     }
-    totals = (total.alias(name) for name, total in sums.items())
-    own = materialize(known_cities(described.groupBy("city_id", *SEASON).agg(*totals), cities))
+    totals = (total.alias(f"all_{name}") for name, total in sums.items())
     # 12 months times 24 hours.
-    country = F.broadcast(own.groupBy(SEASON).agg(*(F.sum(n).alias(f"all_{n}") for n in sums)))
+    country = F.broadcast(_described(readings).groupBy(SEASON).agg(*totals))
+    # Readings are described after their one shuffle, which so carries only the stored columns.
+    described = _described(spread(readings, "city_id", *_season().values()))
+    alike = Window.partitionBy("city_id", *SEASON)
+    own = described.withColumns({name: total.over(alike) for name, total in sums.items()})
 
     def moment(measure: str, power: int) -> Column:
         prior = F.try_divide(f"all_{measure}_{power}", f"all_{measure}_0")
@@ -93,16 +111,15 @@ def _normals(described: DataFrame, cities: DataFrame) -> DataFrame:
         mean = moment(measure, 1)
         variance = F.greatest(moment(measure, 2) - mean * mean, F.lit(limits.least_spread**2))
         columns += [mean.alias(f"{measure}_mean"), F.sqrt(variance).alias(f"{measure}_spread")]
-    return own.join(country, SEASON).select("city_id", *SEASON, *columns)
+    return own.join(country, SEASON).select("*", *columns)
 
 
-def _status_surprises(described: DataFrame, cities: DataFrame) -> DataFrame:
+def _status_surprises(described: DataFrame) -> DataFrame:
     """Per band of conditions, how much rarer each status is than the commonest, as a logarithm."""
     with_status = described.where(F.col("weather_status").isNotNull())
-    per_city = known_cities(with_status.groupBy("city_id", *CONDITIONS, "status").count(), cities)
     commonest = F.max("count").over(Window.partitionBy(CONDITIONS))
     surprise = F.log(commonest / F.col("count")).alias("status_surprise")
-    counts = per_city.groupBy(*CONDITIONS, "status").agg(F.sum("count").alias("count"))
+    counts = with_status.groupBy(*CONDITIONS, "status").count()
     return counts.select(*CONDITIONS, "status", surprise)
 
 
@@ -114,7 +131,7 @@ def score_readings(
     A missing measure or status adds nothing to the score. The stand-in temperature is scored like
     any other but teaches the model nothing.
     """
-    described = _described(readings)
+    known = _of_known_cities(readings, cities)
     deviations = {
         f"{name}_z": (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread")
         for name in MEASURES
@@ -123,9 +140,9 @@ def score_readings(
     for name in deviations:
         score += F.zeroifnull(F.col(name) * F.col(name) / 2)
     # 17 temperature bands times 6 wind bands times 8 kinds of status.
-    surprises = F.broadcast(_status_surprises(described, cities))
+    surprises = F.broadcast(_status_surprises(_described(known)))
     return (
-        lookup(described, _normals(described, cities), ["city_id", *SEASON])
+        _with_normals(known)
         .join(surprises, [*CONDITIONS, "status"], "left")
         .withColumns(deviations)
         .select(

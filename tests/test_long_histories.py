@@ -11,6 +11,7 @@ from skyledger.operators.sizing import spread
 from skyledger.plans.catalog import QUERIES, statement
 from tests.builders import store
 from tests.comparing import assert_matches_sql
+from tests.measuring import rows_moved
 
 READINGS, ROWS_PER_TASK = 6000, 500
 CITIES = cities(*(f"City {number}" for number in range(50)))
@@ -65,3 +66,14 @@ def test_curves_of_any_city_rank_their_readings_in_bounded_tasks(spark, history,
     tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", before_ranking)
     assert min(map(int, tasks)) >= READINGS / ROWS_PER_TASK
     assert_matches_sql(curves, history.folder, statement("any_city_day_curves"))
+
+
+def test_scoring_joins_the_history_once_and_shuffles_it_once_more(spark, snapshot_of):
+    data, scored = snapshot_of(city=CITIES[1:], **hourly_store()), []
+
+    def score() -> None:
+        scored.extend(QUERIES["score_suspect_readings"](spark, data.folder).collect())
+
+    known = data.table("weather").where("city_id > 1").count()
+    assert rows_moved(spark, score) < 4.8 * READINGS
+    assert len(scored) == known
