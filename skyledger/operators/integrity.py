@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import merge_join
+from skyledger.operators.sizing import spread, spread_together
 from skyledger.schemas import PRIMARY_KEYS
 
 # Gives the table of a name, as `Snapshot.table` and `Warehouse.table` do.
@@ -29,12 +31,20 @@ def _row_name(row_id: str | None, period: str | None = None) -> list[Column]:
     ]
 
 
+def _with_link_count(facts: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `count` of each fact's links, null if it has none.
+
+    Nearly every fact has one link, so counting before the shuffle would only fill memory.
+    """
+    facts, named = spread_together(facts, links.select(F.col("weather_data_id").alias("id")), "id")
+    return facts.join(named.groupBy("id").count().hint("merge"), "id", "left")
+
+
 def _fact_violations(links: DataFrame, facts: DataFrame) -> DataFrame:
-    """Facts with no link or several. A fact's links are counted before they are shuffled."""
-    link_counts = links.groupBy(F.col("weather_data_id").alias("id")).count()
+    """Facts with no link or several."""
     count = F.col("count")
     rule = F.when(count.isNull(), "fact_without_link").when(count > 1, "fact_with_many_links")
-    counted = facts.select("id").join(link_counts.hint("merge"), "id", "left")
+    counted = _with_link_count(facts.select("id"), links)
     return counted.where(rule.isNotNull()).select(rule.alias("rule"), *_row_name("id"))
 
 
@@ -48,12 +58,13 @@ def violations(table: Tables) -> DataFrame:
         return rows.join(table("city").select(F.col("id").alias("city_id")), "city_id", "left_anti")
 
     links, facts = table("weather"), table("weather_data")
-    fact_ids = facts.select(F.col("id").alias("weather_data_id")).hint("merge")
+    fact_ids = facts.select(F.col("id").alias("weather_data_id"))
+    factless = merge_join(links, fact_ids, ["weather_data_id"], "left_anti")
     sides = F.explode(F.array_distinct(F.array("min_city_id", "max_city_id")))
     extremes = table("monthly_extremes").withColumn("city_id", sides)
     found = [
         report(cityless(links), "link_without_city", "id"),
-        report(links.join(fact_ids, "weather_data_id", "left_anti"), "link_without_fact", "id"),
+        report(factless, "link_without_fact", "id"),
         _fact_violations(links, facts),
         report(cityless(table("daily_report")), "daily_without_city", "city_id", "report_date"),
         report(cityless(extremes), "extreme_without_city", "city_id", "report_month"),
@@ -64,7 +75,7 @@ def violations(table: Tables) -> DataFrame:
 def repeated_keys(table: Tables) -> DataFrame:
     """One row per value of a unique key that occurs more than once, the value given as JSON."""
     found = [
-        table(name)
+        spread(table(name), *key)
         .groupBy(*key)
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") > 1)
@@ -86,10 +97,8 @@ def deleted_rows(before: Tables, after: Tables) -> DataFrame:
 
 
 def _rows_per_day(table: Tables, suffix: str) -> DataFrame:
-    link_counts = table("weather").groupBy(F.col("weather_data_id").alias("id")).count()
     return (
-        table("weather_data")
-        .join(link_counts.hint("merge"), "id", "left")
+        _with_link_count(table("weather_data"), table("weather"))
         .groupBy(F.to_date("recorded_at").alias("recorded_date"))
         .agg(F.count("*").alias(f"facts_{suffix}"), F.sum("count").alias(f"links_{suffix}"))
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.integrity import repeated_keys, violations
 from skyledger.operators.sizing import spread
 from skyledger.plans.catalog import QUERIES, statement
 from tests.builders import store
@@ -77,3 +78,13 @@ def test_scoring_joins_the_history_once_and_shuffles_it_once_more(spark, snapsho
     known = data.table("weather").where("city_id > 1").count()
     assert rows_moved(spark, score) < 4.8 * READINGS
     assert len(scored) == known
+
+
+def test_the_audit_counts_links_and_keys_in_bounded_tasks(snapshot_of):
+    tables = hourly_store()
+    links, facts = tables["weather"] * 2, tables["weather_data"][::2]
+    data = snapshot_of(city=CITIES, weather=links, weather_data=facts)
+    for check, expected in [(violations, 1.5 * READINGS), (repeated_keys, READINGS)]:
+        found = check(data.table)
+        assert found.count() == expected
+        assert largest_task(found) <= ROWS_PER_TASK
