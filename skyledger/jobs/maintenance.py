@@ -55,10 +55,7 @@ def delete_dangling(warehouse: Warehouse) -> None:
     def clean(name: str) -> None:
         for column, target in FOREIGN_KEYS[name].items():
             ids = warehouse.table(target).select(F.col("id").alias(column))
-            if target == "weather_data":
-                # Fact ids compress so well that Spark would take them for a small table.
-                ids = ids.hint("merge")
-            warehouse.writable(name).keep_matching(ids)
+            warehouse.writable(name).keep_matching(ids, crowded=target == "city")
 
     warehouse.finish_rewrites()
     run_together(warehouse.spark, *(partial(clean, name) for name in FOREIGN_KEYS))

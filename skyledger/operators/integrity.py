@@ -90,7 +90,7 @@ def deleted_rows(before: Tables, after: Tables) -> DataFrame:
 
     def gone(name: str, row_id: str | None, period: str | None) -> DataFrame:
         key = [column for column in (row_id, period) if column]
-        rows = before(name).join(after(name).select(key).hint("merge"), key, "left_anti")
+        rows = merge_join(before(name), after(name).select(key), key, "left_anti")
         return rows.select(F.lit(name).alias("table_name"), *_row_name(row_id, period))
 
     return reduce(DataFrame.unionByName, (gone(name, *key) for name, key in ROW_NAMES.items()))

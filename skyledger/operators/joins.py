@@ -30,6 +30,17 @@ def merge_join(
     return left.join(right.hint("merge"), list(key), how)
 
 
+def absent_keys(rows: DataFrame, known: DataFrame, crowded: bool = True) -> DataFrame:
+    """The distinct values that rows have in the columns of `known`, and that it lacks.
+
+    Values that many rows share (`crowded`) are made distinct before the join, and others after it.
+    """
+    key = known.columns
+    if crowded:
+        return rows.select(key).distinct().join(known, key, "left_anti")
+    return merge_join(rows.select(key), known, key, "left_anti").distinct()
+
+
 def known_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Keep the rows whose `city_id` is in the city table."""
     return rows.join(cities.select(F.col("id").alias("city_id")), "city_id", "left_semi")

@@ -6,6 +6,7 @@ millions of rows. Here a longer history gets more tasks instead of larger ones.
 """
 
 import re
+from collections.abc import Iterator, Mapping
 from itertools import accumulate
 from math import ceil
 from urllib.parse import unquote
@@ -53,3 +54,17 @@ def spread_together(left: DataFrame, right: DataFrame, *keys: str) -> list[DataF
     """Like `spread`, for two frames that are then joined on the keys."""
     tasks = _task_count(left, right)
     return [rows.repartition(tasks, *keys) if tasks else rows for rows in (left, right)]
+
+
+def partition_batches(spark: SparkSession, sizes: Mapping[str, int]) -> Iterator[list[str]]:
+    """Group partitions, given with their rows, so that each group has a task's rows per core."""
+    most = _rows_per_task(spark) * spark.sparkContext.defaultParallelism
+    batch, rows = [], 0
+    for partition, size in sorted(sizes.items()):
+        if batch and rows + size > most:
+            yield batch
+            batch, rows = [], 0
+        batch.append(partition)
+        rows += size
+    if batch:
+        yield batch

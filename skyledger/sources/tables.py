@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import absent_keys, lookup
+from skyledger.operators.sizing import partition_batches
 from skyledger.session import cached
 from skyledger.sources.folders import (
     child_names,
     file_count_and_bytes,
     folder_until_done,
     make_folder,
+    materialize,
+    short_lived_folder,
 )
 
 # The folder name that Spark gives to a null partition value.
@@ -110,7 +113,8 @@ class ParquetTable:
         # Under the default attempt id, this write would also commit task output that a killed
         # application left behind in the table's staging folder.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        self._writer(self._conform(rows)).options(**attempt).mode("append").parquet(self.path)
+        writer = self._writer(self._rebalanced(self._conform(rows)))
+        writer.options(**attempt).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks, null being equal to null. Safe to repeat.
@@ -137,20 +141,25 @@ class ParquetTable:
         There is no journal, so this is for content that can be computed again from elsewhere.
         """
         self.finish_rewrites()
-        self._swap_in(self._content(rows, emptied))
+        self._swap_in(self._rebalanced(self._content(rows, emptied)))
 
     def clear(self, partitions: Iterable[object] | None = None) -> None:
         """Delete all rows of some partitions, or of all."""
         if self.partitions() and (emptied := self.filled(partitions)):
             self.replace(self.read([]), emptied)
 
-    def rewrite(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
-        """Like `replace`, for content made from the stored rows: a stop at any point loses none."""
+    def rewrite(
+        self, rows: DataFrame, emptied: Iterable[object] = (), rebalance: bool = True
+    ) -> None:
+        """Like `replace`, for content made from the stored rows: a stop at any point loses none.
+
+        Rows that still lie together as they were stored need no `rebalance`.
+        """
         with folder_until_done(self.spark, f"{self.path}/{JOURNAL_PREFIX}") as journal:
             self._content(rows, emptied).write.parquet(f"{journal}/rows")
             # The mark goes before the journal does, so a half-removed journal is never applied.
             with folder_until_done(self.spark, f"{journal}/{SAVED_MARK}"):
-                self._apply(journal)
+                self._apply(journal, rebalance)
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that was stopped after its journal was saved."""
@@ -181,11 +190,19 @@ class ParquetTable:
         doomed = values.distinct().withColumn("doomed", F.lit(True))
         self._delete(lambda rows: lookup(rows, doomed, values.columns, "left"))
 
-    def keep_matching(self, keys: DataFrame) -> None:
-        """Delete the rows that equal no row of `keys`, whose rows must be distinct."""
-        known = keys.withColumn("known", F.lit(True))
-        doomed = F.col("known").isNull().alias("doomed")
-        self._delete(lambda rows: rows.join(known, keys.columns, "left").select("*", doomed))
+    def keep_matching(self, keys: DataFrame, crowded: bool = True) -> None:
+        """Delete the rows that equal no row of `keys`; `crowded` if many rows may share a key.
+
+        The values without a match are found once, from the key columns alone, and saved. Spark then
+        knows their size, and shuffles whole rows to meet them only if they are many.
+        """
+        self.finish_rewrites()
+        nulls = (F.col(name).isNull() for name in keys.columns)
+        doomed = reduce(operator.or_, nulls, F.col("absent").isNotNull()).alias("doomed")
+        with short_lived_folder(self.spark, "keys") as folder:
+            absent = absent_keys(self.read(), keys, crowded).withColumn("absent", F.lit(True))
+            saved = materialize(absent.hint("rebalance"), folder)
+            self._delete(lambda rows: rows.join(saved, keys.columns, "left").select("*", doomed))
 
     def scattered(self, max_small_files: int = 16) -> set[str]:
         """The partitions that hold many small files."""
@@ -209,16 +226,22 @@ class ParquetTable:
         return {NULL_PARTITION if value is None else str(value): rows for value, rows in counts}
 
     def _delete(self, mark: Callable[[DataFrame], DataFrame]) -> None:
-        """Delete the rows for which the `doomed` column that `mark` adds is true."""
+        """Delete the rows for which the `doomed` column that `mark` adds is true.
+
+        The rows that stay are written back without a shuffle. Taking the partitions in batches
+        bounds both the journal and the rows that one writing task sorts.
+        """
         self.finish_rewrites()
         if doomed := self.rows_per_partition(mark(self.read()).where("doomed")):
-            touched = self.read(doomed)
-            stored = self.rows_per_partition(touched)
-            emptied = [partition for partition in doomed if doomed[partition] == stored[partition]]
-            self.rewrite(mark(touched).where("doomed IS NOT TRUE"), emptied)
+            stored = self.rows_per_partition(self.read(doomed))
+            for batch in partition_batches(self.spark, stored):
+                emptied = [name for name in batch if doomed[name] == stored[name]]
+                kept = mark(self.read(batch)).where("doomed IS NOT TRUE")
+                self.rewrite(kept, emptied, rebalance=False)
 
-    def _apply(self, journal: str) -> None:
-        self._swap_in(self.spark.read.schema(self.schema).parquet(f"{journal}/rows"))
+    def _apply(self, journal: str, rebalance: bool = True) -> None:
+        content = self.spark.read.schema(self.schema).parquet(f"{journal}/rows")
+        self._swap_in(self._rebalanced(content) if rebalance else content)
 
     def _swap_in(self, content: DataFrame) -> None:
         writer = self._writer(content).option("partitionOverwriteMode", "dynamic")
@@ -247,8 +270,10 @@ class ParquetTable:
         one_row = self.spark.range(1, numPartitions=1)
         return one_row.select(names).select(*nulls, value.alias(partition.name))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        return rows.hint("rebalance", self.partitioning.column)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         column = self.partitioning.column
-        arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *self.sorted_by)
-        return arranged.write.partitionBy(column)
+        return rows.sortWithinPartitions(column, *self.sorted_by).write.partitionBy(column)

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.maintenance import delete_dangling
 from skyledger.operators.integrity import repeated_keys, violations
 from skyledger.operators.sizing import spread
 from skyledger.plans.catalog import QUERIES, statement
+from skyledger.schemas import STORE_TABLES
 from tests.builders import store
 from tests.comparing import assert_matches_sql
 from tests.measuring import rows_moved
@@ -88,3 +90,14 @@ def test_the_audit_counts_links_and_keys_in_bounded_tasks(snapshot_of):
         found = check(data.table)
         assert found.count() == expected
         assert largest_task(found) <= ROWS_PER_TASK
+
+
+def test_deleting_dangling_links_shuffles_only_their_keys(snapshot_of, warehouse):
+    tables = hourly_store()
+    cityless = [(-fact, 999, fact) for fact in range(10, READINGS, 600)]
+    tables["weather"] += [*cityless, (-1, None, 1), (-2, 1, None), (-3, 1, READINGS + 1)]
+    warehouse.import_tables(snapshot_of(city=CITIES, **tables), STORE_TABLES)
+    # The ids of links and facts are shuffled; the links go to the journal and back.
+    assert rows_moved(warehouse.spark, lambda: delete_dangling(warehouse)) < 4.5 * READINGS
+    left = sorted(row.id for row in warehouse.table("weather").collect())
+    assert left == list(range(1, READINGS + 1))
