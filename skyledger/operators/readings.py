@@ -8,8 +8,9 @@ readings, and it drops the readings of cities that no longer exist.
 
 from collections.abc import Collection
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import format_wire_time
@@ -90,13 +91,35 @@ def flat_history(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def _recency() -> Column:
+    """One exact number that orders readings by time, a missing time first, and then by fact id."""
+    since = F.col("recorded_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    microseconds = (since.cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    moment = F.coalesce(microseconds, F.lit(-(2**62)))
+    return moment * F.lit(Decimal(2**64)) + F.col("weather_data_id")
+
+
 def latest_readings(
     readings: DataFrame, cities: DataFrame, city_id: int | None = None
 ) -> DataFrame:
-    """The newest reading of every city, or of one. Ties go to the highest fact id."""
+    """The newest reading of every city, or of one. Ties go to the highest fact id.
+
+    To aggregate a struct or a text, Spark sorts all of a task's rows. The newest reading of each
+    status is therefore found first, from numbers alone, which holds one row per city and status.
+    """
+    numbers = "weather_data_id", "temperature_celsius", "wind_speed_ms"
+    per_status = (
+        for_city(readings, city_id)
+        .withColumn("recency", _recency())
+        .groupBy("city_id", "weather_status")
+        .agg(
+            F.max("recorded_at").alias("recorded_at"),
+            *(F.max_by(name, "recency").alias(name) for name in numbers),
+        )
+    )
     fact = F.struct("weather_data_id", *FACT_COLUMNS)
     newest = F.max_by(fact, F.struct("recorded_at", "weather_data_id")).alias("fact")
-    latest = for_city(readings, city_id).groupBy("city_id").agg(newest)
+    latest = per_status.groupBy("city_id").agg(newest)
     return known_cities(latest, cities).select("city_id", "fact.*")
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.maintenance import delete_dangling
 from skyledger.operators.integrity import repeated_keys, violations
+from skyledger.operators.readings import latest_readings
 from skyledger.operators.sizing import spread
 from skyledger.plans.catalog import QUERIES, statement
 from skyledger.schemas import STORE_TABLES
-from tests.builders import store
+from tests.builders import cities, plain_rows, store
 from tests.comparing import assert_matches_sql
 from tests.measuring import rows_moved
 
@@ -71,6 +72,38 @@ def test_curves_of_any_city_rank_their_readings_in_bounded_tasks(spark, history,
     assert_matches_sql(curves, history.folder, statement("any_city_day_curves"))
 
 
+def test_the_newest_readings_are_found_without_sorting_the_history(history, warehouse, capsys):
+    warehouse.import_tables(history, STORE_TABLES)
+    latest_readings(warehouse.readings(), warehouse.cities()).explain()
+    above_scan = capsys.readouterr().out.partition("FileScan")[0]
+    scanning_stage = above_scan.rpartition("Exchange")[2]
+    assert "HashAggregate" in scanning_stage and "Sort" not in scanning_stage
+
+
+def test_the_newest_reading_is_exact_for_any_time_and_id(snapshot_of):
+    lowest, highest = -(2**63), 2**63 - 1
+    rows = [
+        (1, lowest, "9999-12-30 23:59:59.000002"),
+        (1, highest, "9999-12-30 23:59:59.000001"),
+        (2, highest - 1, "2024-10-06 02:10"),
+        (2, highest - 2, "2024-10-06 02:10"),
+        (3, 1, "1901-01-01 00:00"),
+        (3, 2, None),
+        (4, 4, None),
+        (4, 3, None),
+        (5, 5, "2024-10-06 02:35"),
+        (5, 6, "2024-10-06 02:10"),
+    ]
+    data = snapshot_of(
+        city=CITIES,
+        weather=[(n, city, fact) for n, (city, fact, _) in enumerate(rows)],
+        weather_data=[(fact, time, n, None, "Rain") for n, (_, fact, time) in enumerate(rows)],
+    )
+    latest = latest_readings(data.readings(), data.cities())
+    found = plain_rows(latest, "city_id", "weather_data_id", "temperature_celsius")
+    assert sorted(found) == [(*rows[n][:2], n) for n in range(0, len(rows), 2)]
+
+
 def test_scoring_joins_the_history_once_and_shuffles_it_once_more(spark, snapshot_of):
     data, scored = snapshot_of(city=CITIES[1:], **hourly_store()), []
 
