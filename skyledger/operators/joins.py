@@ -46,6 +46,21 @@ def known_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return rows.join(cities.select(F.col("id").alias("city_id")), "city_id", "left_semi")
 
 
+def sift_by_city(
+    rows: DataFrame, cities: DataFrame, known: bool = True, crowded: bool = False
+) -> DataFrame:
+    """Keep the rows of known cities, or the others, where rows are about as many as readings.
+
+    Once the cities outgrow a broadcast, Spark would sort all these rows by city. Here they stream
+    past a hash table instead, so a task holds only its share of the city ids. Rows that may crowd
+    on one city (`crowded`) are left to Spark's own tasks, which it can split.
+    """
+    ids = cities.select(F.col("id").alias("city_id"))
+    if not crowded:
+        rows, ids = spread_together(rows, ids, "city_id")
+    return rows.join(ids.hint("shuffle_hash"), "city_id", "left_semi" if known else "left_anti")
+
+
 def with_city_name(rows: DataFrame, cities: DataFrame, name: str = "city_name") -> DataFrame:
     """Add the name of each row's city; rows of unknown cities drop out."""
     names = cities.select(F.col("id").alias("city_id"), F.col("name").alias(name))

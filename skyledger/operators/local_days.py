@@ -12,8 +12,8 @@ from skyledger.domain import LOCAL_ZONE
 from skyledger.functions.numbers import exact_mean, mean_of_parts, mean_parts
 from skyledger.functions.times import hour_number, hours_in_local_day, local_time
 from skyledger.operators.hourly import with_real_temperature
-from skyledger.operators.joins import known_cities, with_city_name
-from skyledger.operators.readings import for_city, on_days
+from skyledger.operators.joins import known_cities, sift_by_city, with_city_name
+from skyledger.operators.readings import for_city, on_days, recency
 from skyledger.operators.sizing import spread
 from skyledger.periods import utc_days_of
 from skyledger.schemas import MEASURE
@@ -88,10 +88,12 @@ def city_curves(slots: DataFrame, cities: DataFrame) -> DataFrame:
 def any_city_curves(slots: DataFrame, cities: DataFrame) -> DataFrame:
     """The `curve` per `local_date` when no city is chosen.
 
-    Each slot comes from the city that reported last in that hour; ties go to the lowest id.
+    Each slot comes from the city that reported last in that hour; ties go to the lowest id. That
+    order is one number, because Spark sorts all of a task's rows to aggregate by a struct.
     """
-    last_word = F.max_by("drawn", F.struct("last_time", F.bitwise_not("city_id"))).alias("drawn")
-    return _curves(known_cities(slots, cities).groupBy("local_date", "hour").agg(last_word))
+    order = recency(F.col("last_time"), F.bitwise_not("city_id"))
+    last_word = F.max_by("drawn", order).alias("drawn")
+    return _curves(sift_by_city(slots, cities).groupBy("local_date", "hour").agg(last_word))
 
 
 def curve_rows(curves: DataFrame) -> DataFrame:

@@ -91,12 +91,12 @@ def flat_history(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def _recency() -> Column:
-    """One exact number that orders readings by time, a missing time first, and then by fact id."""
-    since = F.col("recorded_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+def recency(time: Column, row_id: Column) -> Column:
+    """One exact number that orders rows by time, a missing time first, and then by an id."""
+    since = time - F.lit("1970-01-01").cast("timestamp_ntz")
     microseconds = (since.cast("decimal(19,6)") * 1_000_000).cast("bigint")
     moment = F.coalesce(microseconds, F.lit(-(2**62)))
-    return moment * F.lit(Decimal(2**64)) + F.col("weather_data_id")
+    return moment * F.lit(Decimal(2**64)) + row_id
 
 
 def latest_readings(
@@ -110,7 +110,7 @@ def latest_readings(
     numbers = "weather_data_id", "temperature_celsius", "wind_speed_ms"
     per_status = (
         for_city(readings, city_id)
-        .withColumn("recency", _recency())
+        .withColumn("recency", recency(F.col("recorded_at"), F.col("weather_data_id")))
         .groupBy("city_id", "weather_status")
         .agg(
             F.max("recorded_at").alias("recorded_at"),

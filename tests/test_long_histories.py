@@ -72,6 +72,37 @@ def test_curves_of_any_city_rank_their_readings_in_bounded_tasks(spark, history,
     assert_matches_sql(curves, history.folder, statement("any_city_day_curves"))
 
 
+def test_curves_of_any_city_pick_their_slots_without_sorting_them(
+    spark, history, configure, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    curves = QUERIES["any_city_day_curves"](spark, history.folder)
+    curves.explain()
+    after_ranking = capsys.readouterr().out.partition("Window [")[0]
+    assert "LeftSemi" in after_ranking and "Sort" not in after_ranking
+    assert_matches_sql(curves, history.folder, statement("any_city_day_curves"))
+
+
+def test_the_last_known_city_of_an_hour_is_exact_for_any_time_and_id(spark, snapshot_of):
+    lowest, highest, unknown = -(2**63), 2**63 - 1, 7
+    rows = [
+        (highest, "00:10:00.000002"),
+        (lowest, "00:10:00.000001"),
+        (highest - 1, "01:10"),
+        (highest, "01:10"),
+        (lowest, "02:10"),
+        (highest, "02:10"),
+        (unknown, "02:20"),
+        (None, "02:30"),
+    ]
+    data = snapshot_of(
+        city=[(city, f"City {city}", "Denmark", 56, 9) for city in (lowest, highest - 1, highest)],
+        **store((city, f"2024-10-06 {time}", n, 1, "Rain") for n, (city, time) in enumerate(rows)),
+    )
+    drawn = QUERIES["any_city_day_curves"](spark, data.folder).dropna()
+    assert sorted(plain_rows(drawn, "recorded_hour", "avg_temp")) == [(2, 0), (3, 2), (4, 4)]
+
+
 def test_the_newest_readings_are_found_without_sorting_the_history(history, warehouse, capsys):
     warehouse.import_tables(history, STORE_TABLES)
     latest_readings(warehouse.readings(), warehouse.cities()).explain()
