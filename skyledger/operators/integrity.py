@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import merge_join
+from skyledger.operators.joins import merge_join, sift_by_city
 from skyledger.operators.sizing import spread, spread_together
 from skyledger.schemas import PRIMARY_KEYS
 
@@ -55,7 +55,7 @@ def violations(table: Tables) -> DataFrame:
         return rows.select(F.lit(rule).alias("rule"), *_row_name(row_id, period))
 
     def cityless(rows: DataFrame) -> DataFrame:
-        return rows.join(table("city").select(F.col("id").alias("city_id")), "city_id", "left_anti")
+        return sift_by_city(rows, table("city"), known=False, crowded=True)
 
     links, facts = table("weather"), table("weather_data")
     fact_ids = facts.select(F.col("id").alias("weather_data_id"))

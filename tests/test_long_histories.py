@@ -156,6 +156,17 @@ def test_the_audit_counts_links_and_keys_in_bounded_tasks(snapshot_of):
         assert largest_task(found) <= ROWS_PER_TASK
 
 
+def test_the_audit_does_not_sort_the_links_of_a_busy_city(snapshot_of, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    owners = [999, None, 999, *[1] * READINGS]
+    tables = store((city, "2024-10-06 02:10", 8, 3, "Rain") for city in owners)
+    found = violations(snapshot_of(city=CITIES * 2, **tables).table)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Join [city_id" in plan and "Sort [city_id" not in plan
+    assert sorted(plain_rows(found)) == [("link_without_city", n, None) for n in (1, 2, 3)]
+
+
 def test_deleting_dangling_links_shuffles_only_their_keys(snapshot_of, warehouse):
     tables = hourly_store()
     cityless = [(-fact, 999, fact) for fact in range(10, READINGS, 600)]
